@@ -13,8 +13,7 @@ MOVING_KMH = 5
 TOP_SPEED_KMH = 200
 POSITION_SLACK_KM = 1.0
 
-_EXACT_DECIMAL = "decimal(28, 18)"
-_EXACT_DECIMAL_LIMIT = 1e9
+_UNITS = 10_000
 
 
 def within(column: str, bound: float) -> Column:
@@ -56,8 +55,12 @@ def exact_mean(value: Column, decimals: int) -> Column:
     """Aggregate: the mean in decimal arithmetic, rounded half up.
 
     A mean of doubles that lands on a tie rounds either way, depending on the order of summation.
-    Groups with a value that no decimal holds, such as NaN, get the mean of the doubles.
+    Decimals are slow to add up, so each value is split into whole ten-thousandths, which doubles
+    add exactly, and a rest that is normally 0. Only the two sums become decimals. A group whose
+    sum no decimal holds, such as NaN, gets the mean of the doubles.
     """
-    fits = F.max(F.abs(value)) < _EXACT_DECIMAL_LIMIT
-    exact = F.round(F.avg(value.try_cast(_EXACT_DECIMAL)), decimals).cast("double")
-    return F.when(fits, exact).otherwise(F.round(F.avg(value), decimals))
+    units = F.rint(value * _UNITS)
+    total = (F.sum(units).try_cast("decimal(18, 0)") / _UNITS).cast("decimal(18, 4)")
+    rest = F.sum(value - units / _UNITS).try_cast("decimal(20, 12)")
+    exact = F.round(F.try_divide(total + rest, F.count(value)), decimals).cast("double")
+    return F.coalesce(exact, F.round(F.avg(value), decimals))

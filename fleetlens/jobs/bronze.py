@@ -11,21 +11,24 @@ from fleetlens.sources.landing import file_name, land_files, read_landing
 from fleetlens.sources.namespace import Namespace
 from fleetlens.streaming.runner import stream_settings
 
+_LOAD_COLUMNS = ("_source_file", "_ingest_ts", "_ingest_date")
+
 
 def load_bronze(
-    namespace: Namespace, schema: StructType = EVENT_SCHEMA, files_per_batch: int | None = None
+    namespace: Namespace, schema: StructType | None = None, files_per_batch: int | None = None
 ) -> None:
     """Append the landed files that no earlier run has loaded to Bronze, then stop.
 
     Nothing is validated or deduplicated. The checkpoint and the file sink's log together make
-    sure that each file is loaded whole and once.
+    sure that each file is loaded whole and once. The fields that are loaded are the event's, those
+    of `schema`, and those that earlier runs have added.
     """
     events = (
-        read_landing(namespace, schema, files_per_batch)
+        read_landing(namespace, _loaded_fields(namespace, schema), files_per_batch)
         .withColumn("_ingest_ts", F.current_timestamp())
         .withColumn("_ingest_date", utc_date("_ingest_ts"))
     )
-    namespace.bronze.create(events.schema, ["_ingest_date"])
+    namespace.bronze.create(events.schema, "_ingest_date")
     namespace.bronze.add_columns(events.schema)
     writer = events.writeStream.format("parquet").outputMode("append").partitionBy("_ingest_date")
     with stream_settings(namespace.spark):
@@ -35,9 +38,16 @@ def load_bronze(
     query.awaitTermination()
 
 
+def _loaded_fields(namespace: Namespace, schema: StructType | None) -> StructType:
+    bronze = namespace.bronze
+    stored = bronze.schema.fields if bronze.exists() else []
+    fields = {field.name: field for field in (*EVENT_SCHEMA, *(schema or ()), *stored)}
+    return StructType([field for name, field in fields.items() if name not in _LOAD_COLUMNS])
+
+
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land a dataset's files in a fresh namespace, load them and return Bronze."""
-    namespace = Namespace.fresh(spark)
+    """Land a dataset's files in a temporary namespace, load them and return Bronze."""
+    namespace = Namespace.temporary(spark)
     land_files(namespace, load(spark, data_dir, "landing_files"))
     load_bronze(namespace)
     bronze = namespace.bronze.read().select(*BRONZE_COLUMNS)

@@ -1,6 +1,6 @@
 """Rehearsals of what operations has to cope with: restarts, crashes, reprocessing, migrations.
 
-Each drill runs the real jobs over an exported dataset in a fresh namespace and reports what the
+Each drill runs the real jobs over an exported dataset in a temporary namespace and reports what the
 stored tables hold afterwards. Run them on a new cluster or file system before relying on it.
 """
 
@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from fleetlens.functions.times import utc_date
 from fleetlens.jobs.bronze import load_bronze
 from fleetlens.jobs.register import fill_vehicle_types, seed_register
-from fleetlens.jobs.silver import WRITES, load_silver, namespace_with_history
+from fleetlens.jobs.silver import WRITES, SilverOptions, load_silver, namespace_with_history
 from fleetlens.sources.datasets import load
 from fleetlens.sources.landing import file_name, land_files
 from fleetlens.sources.namespace import Namespace
 from fleetlens.sources.replay import import_bronze, replay_bronze_by_date
-from fleetlens.sources.tables import LOAD_ID, distinct_dates
+from fleetlens.sources.tables import distinct_dates
 
 _PLANNED_CRASH = "Crash planned by a recovery drill"
 
@@ -36,7 +36,7 @@ def load_silver_through_crashes(namespace: Namespace, crashes: list[str]) -> Non
 
     while True:
         try:
-            return load_silver(namespace, after_write=crash)
+            return load_silver(namespace, SilverOptions(after_write=crash))
         except StreamingQueryException as failure:
             if _PLANNED_CRASH not in str(failure):
                 raise
@@ -44,7 +44,7 @@ def load_silver_through_crashes(namespace: Namespace, crashes: list[str]) -> Non
 
 def bronze_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all files but the last day's, then those, then nothing; report each file's run."""
-    namespace = Namespace.fresh(spark)
+    namespace = Namespace.temporary(spark)
     files = load(spark, data_dir, "landing_files")
     last_day = files.agg(F.max(utc_date("arrived_ts"))).first()[0]
     is_earlier = utc_date("arrived_ts") < F.lit(last_day)
@@ -67,7 +67,7 @@ def bronze_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load Silver day by day with a crash after each kind of write; count the rows per day."""
-    namespace = Namespace.fresh(spark)
+    namespace = Namespace.temporary(spark)
     seed_register(namespace, load(spark, data_dir, "truck_details"))
     crashes = list(WRITES)
     for _ in replay_bronze_by_date(namespace, load(spark, data_dir, "bronze_events")):
@@ -102,7 +102,7 @@ def silver_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
 
     passes, processed_before, ids_before = [], 0, rows_with_id()
     for number in (1, 2):
-        load_silver(namespace, checkpoint=f"silver_pass_{number}")
+        load_silver(namespace, SilverOptions(checkpoint=f"silver_pass_{number}"))
         processed = namespace.metrics.read().agg(F.sum("processed_count")).first()[0] or 0
         ids, quarantined = rows_with_id(), namespace.quarantine.read().count()
         passes.append((number, processed - processed_before, ids - ids_before, ids, quarantined))

@@ -22,8 +22,8 @@ def run_full_load(namespace: Namespace) -> int:
 
 
 def landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land a dataset's files in a fresh namespace, run the whole load and return Gold."""
-    namespace = Namespace.fresh(spark)
+    """Land a dataset's files in a temporary namespace, run the whole load and return Gold."""
+    namespace = Namespace.temporary(spark)
     seed_register(namespace, load(spark, data_dir, "truck_details"))
     land_files(namespace, load(spark, data_dir, "landing_files"))
     run_full_load(namespace)

@@ -18,7 +18,6 @@ log = logging.getLogger(__name__)
 SUMMARY_KEYS = ["truck_id", "event_date", "make", "model", "region", "home_depot", "driver"]
 # Gold counts events without a time or an id too, so the position has to break the last ties.
 SUMMARY_ORDER = ["event_ts", "event_id", "lat", "lon"]
-GOLD_PARTITIONS = ["event_date"]
 
 
 def daily_summary(events: DataFrame) -> DataFrame:
@@ -43,7 +42,7 @@ def summarise_steps(steps: DataFrame) -> DataFrame:
 def build_gold(namespace: Namespace, events: DataFrame | None = None) -> int:
     """Rebuild Gold in full from `events`, by default all of Silver; return its row count."""
     summary = daily_summary(namespace.silver.read() if events is None else events)
-    namespace.gold.replace(summary, GOLD_PARTITIONS)
+    namespace.gold.replace(summary.hint("rebalance", "event_date"), "event_date")
     rows = namespace.gold.read().count()
     log.info("Rebuilt %s with %d rows", namespace.gold.name, rows)
     return rows
@@ -56,7 +55,7 @@ def read_gold(namespace: Namespace) -> DataFrame:
 
 
 def gold_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build Gold from a dataset's history in a fresh namespace and return it."""
-    namespace = Namespace.fresh(spark)
+    """Build Gold from a dataset's history in a temporary namespace and return it."""
+    namespace = Namespace.temporary(spark)
     build_gold(namespace, load(spark, data_dir, "silver_history"))
     return read_gold(namespace)

@@ -1,8 +1,6 @@
 """Jobs that rewrite Silver: backfill, compaction and retention.
 
-Each rewrites only the dates that need it. Run them between loads, and after the jobs that follow
-Silver have caught up: those take rewritten rows for rows that they have seen. The command line
-sees to the latter.
+Each rewrites only the dates that need it. Run them between loads, never during one.
 """
 
 import logging
@@ -14,17 +12,17 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.times import time_bucket, utc_date
 from fleetlens.jobs.register import seed_register, truck_attributes
-from fleetlens.jobs.silver import SILVER_PARTITIONS, import_history, namespace_with_history
+from fleetlens.jobs.silver import import_history, namespace_with_history
 from fleetlens.operators.dedup import drop_known
 from fleetlens.operators.joins import lookup
 from fleetlens.operators.tracks import TRACK_ORDER
-from fleetlens.schemas import EVENT_COLUMNS, TRUCK_ATTRIBUTES
+from fleetlens.schemas import EVENT_COLUMNS, REWRITTEN, TRUCK_ATTRIBUTES
 from fleetlens.session import materialize
 from fleetlens.sources.datasets import load
 from fleetlens.sources.namespace import Namespace
 from fleetlens.sources.replay import replay_silver_by_date
 from fleetlens.sources.tables import distinct_dates, on_dates
-from fleetlens.streaming.runner import REWRITTEN
+from fleetlens.streaming.followers import catch_up_with_silver
 
 log = logging.getLogger(__name__)
 
@@ -63,6 +61,7 @@ def backfill_attributes(namespace: Namespace) -> DataFrame:
         unknown = lookup(rows.where(is_bare), described, ["truck_id"], "left_anti")
         updated = rows.where(~is_bare).unionByName(unknown).unionByName(filled)
         _rewrite(namespace, updated, expected_rows=rows.count())
+    log.info("Backfilled events on %d dates of %s", len(dates), namespace.silver.name)
     return filled
 
 
@@ -88,7 +87,7 @@ def apply_retention(namespace: Namespace, cutoff: date | None = None) -> int:
     archive = namespace.table(ARCHIVE_TABLE)
     # An interrupted run may have archived these rows without removing them from Silver.
     archived = archive.read_or_empty(removed.schema).where(on_dates("event_date", dates))
-    archive.append(drop_known(removed, archived, "event_id"), SILVER_PARTITIONS)
+    archive.append(drop_known(removed, archived, "event_id"), "event_date")
 
     remaining = kept.unionByName(rows.where(~is_identified))
     before, after = rows.count(), remaining.count()
@@ -108,16 +107,13 @@ def _first_per_period(events: DataFrame) -> DataFrame:
 
 def _rewrite(namespace: Namespace, rows: DataFrame, expected_rows: int) -> None:
     """Replace the dates of `rows` with few files, each ordered by truck and time."""
-
-    def verify(written: DataFrame) -> None:
-        if (found := written.count()) != expected_rows:
-            raise RuntimeError(f"Wrote {found} rows, not {expected_rows}; Silver is unchanged")
-
+    # The streaming jobs take a rewritten row for one that they have seen, so they must have.
+    catch_up_with_silver(namespace)
     # Ranges, unlike a hash of the date, divide a large date or truck among many tasks.
     layout = ["event_date", "truck_id", *TRACK_ORDER]
     marked = rows.withColumn(REWRITTEN, F.lit(True))
     ordered = marked.repartitionByRange(*layout).sortWithinPartitions(*layout)
-    namespace.silver.replace_partitions(ordered, SILVER_PARTITIONS, verify=verify)
+    namespace.silver.replace_partitions(ordered, "event_date", expected_rows=expected_rows)
 
 
 def _read_with(namespace: Namespace, column: str, sql_type: str) -> DataFrame:
@@ -142,7 +138,7 @@ def silver_backfill_trucks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a dataset's history load by load, compact it and describe each date's files."""
-    namespace = Namespace.fresh(spark)
+    namespace = Namespace.temporary(spark)
     loads = max(replay_silver_by_date(namespace, load(spark, data_dir, "silver_history")))
     log.info("Stored %d daily loads in %s", loads, namespace.silver.name)
     compact_silver(namespace)
@@ -158,7 +154,7 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply retention to a dataset's history and return the rows left in Silver."""
-    namespace = Namespace.fresh(spark)
+    namespace = Namespace.temporary(spark)
     import_history(namespace, load(spark, data_dir, "silver_history"))
     apply_retention(namespace)
     represents = F.coalesce("represents", F.lit(1)).alias("represents")

@@ -1,5 +1,6 @@
 """Recovering quarantined events whose coordinates are only written the wrong way."""
 
+import logging
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ from fleetlens.schemas import EVENT_COLUMNS
 from fleetlens.sources.datasets import load
 from fleetlens.sources.namespace import Namespace
 from fleetlens.sources.replay import import_bronze
-from fleetlens.sources.tables import LOAD_ID
+
+log = logging.getLogger(__name__)
 
 
 def repaired_events(rejected: DataFrame) -> DataFrame:
@@ -51,10 +53,12 @@ def redrive_quarantine(namespace: Namespace) -> int:
     as_sent = (
         namespace.quarantine.read()
         .withColumn("event_ts", F.col("_event_ts_text"))
-        .drop("_event_ts_text", "rejection_reason", "_quarantine_ts", LOAD_ID)
+        .drop("_event_ts_text", "rejection_reason", "_quarantine_ts")
     )
     recovered = with_parsed_time(repaired_events(as_sent))
-    return append_to_silver(namespace, recovered, f"redrive-{uuid4()}")
+    count = append_to_silver(namespace, recovered, f"redrive-{uuid4()}")
+    log.info("Recovered %d events from %s", count, namespace.quarantine.name)
+    return count
 
 
 def quarantine_redrive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,6 +119,6 @@ def truck_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _namespace_with_register(spark: SparkSession, data_dir: str) -> Namespace:
-    namespace = Namespace.fresh(spark)
+    namespace = Namespace.temporary(spark)
     seed_register(namespace, datasets.load(spark, data_dir, "truck_details"))
     return namespace

@@ -44,4 +44,4 @@ def copy_sample(register: DataFrame, events: DataFrame, target: Namespace, seed:
 
 def sample_fleet_for_test(spark: SparkSession, data_dir: str) -> DataFrame:
     register, events = load_all(spark, data_dir, "truck_details", "silver_history")
-    return copy_sample(register, events, Namespace.fresh(spark), seed=0)
+    return copy_sample(register, events, Namespace.temporary(spark), seed=0)

@@ -1,14 +1,14 @@
 """Silver: valid events, each once, with the attributes that their truck had at load time.
 
 Every micro-batch of Bronze writes three tables: the quarantine, Silver and the quality metrics.
-A batch that fails between them is replayed, and each write leaves the same rows however often it
-runs.
+A batch that fails between them is replayed, and then skips the writes that it has made.
 """
 
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.readings import has_valid_position, rejection_reason
@@ -16,18 +16,17 @@ from fleetlens.functions.times import parse_event_time, utc_date
 from fleetlens.jobs.register import seed_register, truck_attributes
 from fleetlens.operators.dedup import COPIES, drop_known, keep_first
 from fleetlens.operators.joins import lookup
-from fleetlens.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
+from fleetlens.schemas import BRONZE_COLUMNS, LOAD_ID, SILVER_COLUMNS
 from fleetlens.sources import datasets
 from fleetlens.sources.namespace import Namespace
 from fleetlens.sources.replay import import_bronze, replay_bronze_by_date
-from fleetlens.sources.tables import LOAD_ID
+from fleetlens.sources.tables import distinct_dates, on_dates
 from fleetlens.streaming.runner import Load, follow_bronze
 
 log = logging.getLogger(__name__)
 
 # Of the copies of one event, the first in this order is kept.
 ARRIVAL_ORDER = ["_ingest_ts", "_source_file", "truck_id", "event_ts", "lat", "lon", "speed_kmh"]
-SILVER_PARTITIONS = ["event_date"]
 WRITES = ("quarantine", "silver", "metrics")
 COUNTERS = [
     "batch_id",
@@ -38,6 +37,24 @@ COUNTERS = [
 ]
 
 
+@dataclass(frozen=True)
+class SilverOptions:
+    """How a namespace's Silver table is loaded.
+
+    checkpoint: Under a new name all of Bronze is processed again. Silver gains no event twice,
+        while the quarantine and the metrics record the new pass beside the old.
+    strict: An unreadable time on a valid event fails the load instead of becoming null.
+    same_dates_only: Look for earlier copies only on the event dates of the batch, so that the
+        cost of a load does not grow with history. An id that returns with another date is missed.
+    after_write: Is told of each of a batch's WRITES as soon as it is done.
+    """
+
+    checkpoint: str = "silver"
+    strict: bool = False
+    same_dates_only: bool = False
+    after_write: Callable[[str], None] = lambda write: None
+
+
 def with_parsed_time(events: DataFrame, strict: bool = False) -> DataFrame:
     return events.withColumn("event_ts", parse_event_time("event_ts", strict))
 
@@ -53,6 +70,12 @@ def rejected_events(raw: DataFrame) -> DataFrame:
     )
 
 
+def accepted_events(raw: DataFrame, strict: bool = False) -> DataFrame:
+    """The first valid copy of each id, with the number of valid COPIES. Null is one id here."""
+    valid = with_parsed_time(raw.where(has_valid_position()), strict)
+    return keep_first(valid, ["event_id"], ARRIVAL_ORDER)
+
+
 def enriched_events(events: DataFrame, trucks: DataFrame) -> DataFrame:
     """Add all of the register's columns; the events of unknown trucks stay, with nulls."""
     return lookup(events, trucks, ["truck_id"]).select(*events.columns, *trucks.columns[1:])
@@ -62,86 +85,68 @@ def import_history(namespace: Namespace, history: DataFrame) -> None:
     """Start a namespace's Silver table from events that were loaded elsewhere."""
     if namespace.silver.exists():
         raise ValueError(f"{namespace.silver.name} exists; history can only start a new table")
-    dated = history.withColumn("event_date", utc_date("event_ts"))
-    namespace.silver.replace(dated.withColumn(LOAD_ID, F.lit(None).cast("string")), SILVER_PARTITIONS)
-
-
-def load_silver(
-    namespace: Namespace,
-    checkpoint: str = "silver",
-    strict: bool = False,
-    after_write: Callable[[str], None] = lambda write: None,
-) -> None:
-    """Load the Bronze rows that are new since the last run, then stop.
-
-    Under another `checkpoint` name all of Bronze is processed again: Silver gains no event twice,
-    while the quarantine and the metrics record the new pass beside the old. With `strict`, an
-    unreadable event time fails the load instead of becoming null. `after_write` is told of each
-    of a batch's WRITES as soon as it is done.
-    """
+    namespace.silver.replace(_in_silver_layout(history, load_id=None), "event_date")
+
+
+def load_silver(namespace: Namespace, options: SilverOptions = SilverOptions()) -> None:
+    """Load the Bronze rows that are new since the last run, then stop."""
 
     def load_batch(batch: DataFrame, load: Load) -> None:
         if not namespace.metrics.has_load(load.id):
-            _load_batch(namespace, batch, load, strict, after_write)
+            _load_batch(namespace, batch, load, options)
 
-    _prepare_tables(namespace)
-    follow_bronze(namespace, checkpoint, load_batch)
+    if not namespace.metrics.exists():
+        _create_tables(namespace)
+    follow_bronze(namespace, options.checkpoint, load_batch)
 
 
-def append_to_silver(namespace: Namespace, events: DataFrame, load_id: str) -> int:
-    """Append the events that Silver lacks, and return how many rows this load now has there.
+def append_to_silver(
+    namespace: Namespace, events: DataFrame, load_id: str, same_dates_only: bool = False
+) -> int:
+    """Append the events that Silver lacks, with their trucks' attributes; return their number.
 
-    `events` holds at most one row per id. A null id matches no earlier load, only what an
-    interrupted attempt at this same load has written.
+    `events` holds at most one row per id. A null id matches nothing, so it is always appended.
     """
-    is_own = F.col(LOAD_ID) == load_id
-    known = namespace.silver.read().where(F.col("event_id").isNotNull() | is_own)
-    new = drop_known(events, known, "event_id", null_safe=True)
-    namespace.silver.append(_silver_rows(namespace, new, load_id), SILVER_PARTITIONS)
-    return namespace.silver.read().where(is_own).count()
-
-
-def _load_batch(
-    namespace: Namespace,
-    raw: DataFrame,
-    load: Load,
-    strict: bool,
-    after_write: Callable[[str], None],
-) -> None:
-    # The invalid rows form one more group, so that a single pass yields all the counters.
-    is_valid = has_valid_position()
-    keyed = with_parsed_time(raw, strict).withColumns(
-        {"_valid": is_valid, "event_id": F.when(is_valid, F.col("event_id"))}
-    )
-    groups = keep_first(keyed, ["_valid", "event_id"], ARRIVAL_ORDER).persist()
+    known = namespace.silver.read()
+    if same_dates_only:
+        known = known.where(on_dates("event_date", distinct_dates(events, utc_date("event_ts"))))
+    new = enriched_events(drop_known(events, known, "event_id"), truck_attributes(namespace))
+    # Without this, every task would write a small file into every date.
+    rows = _in_silver_layout(new, load_id).hint("rebalance", "event_date")
+    return namespace.silver.append(rows, "event_date", load_id)
+
+
+def _load_batch(namespace: Namespace, raw: DataFrame, load: Load, options: SilverOptions) -> None:
+    invalid = namespace.quarantine.append(rejected_events(raw), "_ingest_date", load.id)
+    options.after_write("quarantine")
+
+    accepted = accepted_events(raw, options.strict).persist()
     try:
-        processed, invalid, duplicates = _count_batch(groups)
-        if not processed:
-            return
-        if invalid:
-            namespace.quarantine.append_load(rejected_events(raw), load.id)
-        after_write("quarantine")
-        first_copies = groups.where("_valid").drop("_valid", COPIES)
-        inserted = append_to_silver(namespace, first_copies, load.id) if invalid < processed else 0
-        after_write("silver")
+        valid, duplicates = _count_copies(accepted)
+        events = accepted.drop(COPIES)
+        inserted = valid and append_to_silver(namespace, events, load.id, options.same_dates_only)
     finally:
-        groups.unpersist()
-    counts = dict(zip(COUNTERS, (load.batch_id, processed, invalid, duplicates, inserted)))
-    namespace.metrics.append_load(_metrics_row(namespace.spark, counts), load.id)
-    after_write("metrics")
-    log.info("Loaded a batch into %s: %s", namespace.silver.name, counts)
+        accepted.unpersist()
+    options.after_write("silver")
+
+    if processed := valid + invalid:
+        counts = dict(zip(COUNTERS, (load.batch_id, processed, invalid, duplicates, inserted)))
+        namespace.metrics.append(_metrics_row(namespace.spark, counts), load_id=load.id)
+        options.after_write("metrics")
+        log.info("Loaded a batch into %s: %s", namespace.silver.name, counts)
 
 
-def _count_batch(groups: DataFrame) -> Row:
-    """The numbers of all rows, of invalid rows, and of valid rows that share their id."""
-    is_repeated = F.col("event_id").isNotNull() & (F.col(COPIES) > 1)
-    kinds = (F.lit(True), ~F.col("_valid"), is_repeated)
-    return groups.agg(*(F.sum(F.when(kind, F.col(COPIES)).otherwise(0)) for kind in kinds)).first()
+def _count_copies(accepted: DataFrame) -> tuple[int, int]:
+    """The numbers of valid rows, and of those among them that share a non-null id."""
+    copies = F.col(COPIES)
+    repeated = F.when(F.col("event_id").isNotNull() & (copies > 1), copies)
+    valid, duplicates = accepted.agg(F.sum(copies), F.sum(repeated)).first()
+    return valid or 0, duplicates or 0
 
 
-def _silver_rows(namespace: Namespace, events: DataFrame, load_id: str) -> DataFrame:
-    enriched = enriched_events(events, truck_attributes(namespace))
-    return enriched.withColumns({LOAD_ID: F.lit(load_id), "event_date": utc_date("event_ts")})
+def _in_silver_layout(events: DataFrame, load_id: str | None) -> DataFrame:
+    added = {LOAD_ID: F.lit(load_id).cast("string"), "event_date": utc_date("event_ts")}
+    return events.drop("_ingest_date").withColumns(added)
 
 
 def _metrics_row(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
@@ -150,22 +155,18 @@ def _metrics_row(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return one_row.select(*counters, F.current_timestamp().alias("processed_ts"))
 
 
-def _prepare_tables(namespace: Namespace) -> None:
-    """Create the three output tables, and give Silver any column that the register has gained."""
-    no_rows = namespace.bronze.read().drop("_ingest_date").where(F.lit(False))
-    silver_schema = _silver_rows(namespace, with_parsed_time(no_rows), "").schema
-    namespace.silver.create(silver_schema, SILVER_PARTITIONS)
-    namespace.silver.add_columns(silver_schema)
-    for table, rows in (
-        (namespace.quarantine, rejected_events(no_rows)),
-        (namespace.metrics, _metrics_row(namespace.spark, {})),
-    ):
-        table.create(rows.withColumn(LOAD_ID, F.lit("")).schema, [LOAD_ID])
+def _create_tables(namespace: Namespace) -> None:
+    """Create the three output tables, so that they can be read even before the first event."""
+    raw = namespace.bronze.read().where(F.lit(False))
+    events = enriched_events(with_parsed_time(raw), truck_attributes(namespace))
+    namespace.quarantine.create(rejected_events(raw).schema, "_ingest_date")
+    namespace.silver.create(_in_silver_layout(events, load_id=None).schema, "event_date")
+    namespace.metrics.create(_metrics_row(namespace.spark, {}).schema)
 
 
 def namespace_with_history(spark: SparkSession, data_dir: str) -> Namespace:
-    """A fresh namespace whose Silver table and truck register are those of a dataset."""
-    namespace = Namespace.fresh(spark)
+    """A temporary namespace whose Silver table and truck register are those of a dataset."""
+    namespace = Namespace.temporary(spark)
     import_history(namespace, datasets.load(spark, data_dir, "silver_history"))
     seed_register(namespace, datasets.load(spark, data_dir, "truck_details"))
     return namespace
@@ -181,7 +182,7 @@ def silver_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a dataset's raw events and return the quarantine table."""
-    namespace = Namespace.fresh(spark)
+    namespace = Namespace.temporary(spark)
     import_bronze(namespace, datasets.load(spark, data_dir, "bronze_events"))
     load_silver(namespace)
     return namespace.quarantine.read().select(*BRONZE_COLUMNS, "rejection_reason", "_quarantine_ts")
@@ -189,8 +190,8 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a dataset's raw events day by day on top of its history; return the metrics table."""
-    namespace = Namespace.fresh(spark)
+    namespace = Namespace.temporary(spark)
     import_history(namespace, datasets.load(spark, data_dir, "silver_history"))
     for _ in replay_bronze_by_date(namespace, datasets.load(spark, data_dir, "bronze_events")):
         load_silver(namespace)
-    return namespace.metrics.read().drop(LOAD_ID)
+    return namespace.metrics.read()

@@ -77,7 +77,7 @@ def assignments_at_event_time(
 
 def truck_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the history table from a dataset's edits and return it."""
-    namespace = Namespace.fresh(spark)
+    namespace = Namespace.temporary(spark)
     build_versions(namespace, load(spark, data_dir, "truck_changes"))
     return namespace.table(VERSIONS_TABLE).read()
 

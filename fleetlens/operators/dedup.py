@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.joins import join_on
 from fleetlens.operators.sizing import fits_broadcast
 
 COPIES = "_copies"
@@ -23,13 +22,13 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return grouped.select(*keys, "_first.*", COPIES).select(*rows.columns, COPIES)
 
 
-def drop_known(rows: DataFrame, known: DataFrame, key: str, null_safe: bool = False) -> DataFrame:
-    """The rows whose key is not among the known ones. Expects few rows per key on both sides.
+def drop_known(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is null or not among the known ones. Expects few rows per key.
 
     When the rows are few, their keys are sent to the known keys, so that a long history is only
-    scanned and not shuffled.
+    scanned and not shuffled. The matches are no more than the keys that were sent.
     """
-    wanted, known = rows.select(key), known.select(key)
-    if fits_broadcast(wanted) and not fits_broadcast(known):
-        known = join_on(known, F.broadcast(wanted), [key], "left_semi", null_safe)
-    return join_on(rows, known, [key], "left_anti", null_safe)
+    wanted, known = rows.select(key), known.select(key).dropna()
+    if fits_broadcast(wanted):
+        known = F.broadcast(known.join(F.broadcast(wanted), key, "left_semi").distinct())
+    return rows.join(known, key, "left_anti").select(*rows.columns)

@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.sizing import MAX_SLICES, fits_broadcast, rows_per_slice
+from fleetlens.operators.sizing import MAX_SLICES, fits_broadcast, rough_row_count, rows_per_slice
+from fleetlens.session import materialize
+
+_SAMPLED_ROWS_PER_SALT = 50
 
 
 def join_on(
@@ -42,19 +45,15 @@ def salted_join(
 ) -> DataFrame:
     """Join so that no task gets much more than `rows_per_salt` left rows of one key.
 
-    Only the right rows of hot keys are copied. There are at most MAX_SLICES hot keys, since each
-    holds more than that share of the left rows, so their list is safe to broadcast.
+    The left rows of a hot key are dealt out among several salts, and its right rows are copied to
+    each of them. Other keys are joined as they are.
     """
-    total = left.count()
+    total = rough_row_count(left)
     share = max(rows_per_salt or rows_per_slice(left.sparkSession, total), total / MAX_SLICES)
-    if total <= share:
+    if total <= share or (hot_keys := _hot_keys(left, keys, share)).isEmpty():
         return join_on(left, right, keys, how, null_safe)
 
-    hot_keys = F.broadcast(
-        left.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / share).alias("_salts"))
-        .where(F.col("_salts") > 1)
-    )
+    hot_keys = F.broadcast(hot_keys)
     salts = F.coalesce("_salts", F.lit(1))
     # The partition number tells identical copies apart and, unlike a random number, is the same
     # when a lost task is run again.
@@ -65,3 +64,14 @@ def salted_join(
     )
     joined = join_on(salted.drop("_salts"), copies.drop("_salts"), [*keys, "_salt"], how, null_safe)
     return joined.drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: float) -> DataFrame:
+    """The keys that need several `_salts`, going by a sample; at most MAX_SLICES of them.
+
+    The list is written down because both sides of the join must see the same one.
+    """
+    fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
+    salts = F.ceil(F.count("*") / (fraction * rows_per_salt)).alias("_salts")
+    counted = rows.select(*keys).sample(fraction, seed=1).groupBy(*keys).agg(salts)
+    return materialize(counted.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_SLICES))

@@ -7,17 +7,16 @@ a long history or a clock that stands still. Windows run per slice, and what a s
 others is handed to it, so the results equal those of the plain window.
 
 All orders are ascending with nulls first, and null keys form a group like any other. The input is
-scanned several times but shuffled once; `materialize` it first if it is costly to compute.
+scanned more than once but shuffled once; `materialize` it first if it is costly to compute.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.joins import join_on
-from fleetlens.operators.sizing import rows_per_slice
+from fleetlens.operators.sizing import MAX_SLICES, rough_row_count, rows_per_slice
 
 SLICE = "_slice"
 ENDS_SLICE = "_ends_slice"
@@ -29,6 +28,8 @@ Summary = tuple[Callable[[Column | str], Column], Column | str]
 
 # A key that draws fewer cuts than this is small and stays whole.
 _FEWEST_CUTS = 3
+# The rows may be this many times more than was guessed before their slices grow.
+_CUT_HEADROOM = 2
 
 
 def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -37,19 +38,25 @@ def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     ENDS_SLICE marks the last row of a slice that may be followed by another, and IS_SLICED the
     rows of keys that were cut at all. Rows that tie in `order` share a slice.
     """
-    total = rows.count()
+    total = rough_row_count(rows)
     slice_rows = rows_per_slice(rows.sparkSession, total)
     if total < _FEWEST_CUTS * slice_rows:
         whole = {SLICE: F.lit(0), ENDS_SLICE: F.lit(False), IS_SLICED: F.lit(False)}
         return rows.withColumns(whole)
 
-    # One row in `slice_rows` becomes a cut, which bounds the broadcast to about MAX_SLICES cuts.
+    # One row in `slice_rows` becomes a cut. The limit bounds the broadcast; fewer cuts only make
+    # the slices longer.
+    most_cuts = min(_CUT_HEADROOM * total // slice_rows, MAX_SLICES)
     placed = rows.withColumn("_position", F.struct(*order))
-    is_cut = F.xxhash64(*keys, *order) <= 2**64 // slice_rows - 2**63 - 1
+    draw = F.xxhash64(*keys, "_position")
     cuts = (
-        placed.where(is_cut)
+        placed.select(*keys, "_position")
+        .where(draw <= 2**64 // slice_rows - 2**63 - 1)
+        .distinct()
+        .orderBy(draw, *keys, "_position")
+        .limit(most_cuts)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set("_position")).alias("_cuts"))
+        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
         .where(F.size("_cuts") >= _FEWEST_CUTS)
     )
     located = join_on(placed, F.broadcast(cuts), keys, "left", null_safe=True)
@@ -57,7 +64,7 @@ def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     # A binary search counts the cuts before each row. It is unrolled because a lambda would end
     # code generation here, and the array of cuts would then be copied into every row.
     located = located.withColumn(SLICE, F.lit(0))
-    for bit in reversed(range(math.ceil(math.log2(2 * total / slice_rows)))):
+    for bit in reversed(range(most_cuts.bit_length())):
         passed = f"get(_cuts, {SLICE} + {2**bit - 1}) < _position"
         located = located.withColumn(SLICE, F.expr(f"{SLICE} + IF({passed}, {2**bit}, 0)"))
     marks = {

@@ -11,13 +11,27 @@ LARGEST_PREFERRED_SLICE_ROWS = 200_000
 SLICES_PER_CORE = 16
 MAX_SLICES = 2**18
 
+# Roughly what one event takes in Parquet.
+_BYTES_PER_ROW = 40
+# The planner reports at least this size for an input that it knows nothing about.
+_UNKNOWN_BYTES = 2**60
+
+
+def rough_row_count(rows: DataFrame) -> int:
+    """Guess the number of rows from the size of their input; count them if that is unknown.
+
+    This spares a scan where the number only sizes the work and has no bearing on its result.
+    """
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(_planned_bytes(inputs.apply(index)) for index in range(inputs.size()))
+    return size // _BYTES_PER_ROW if size < _UNKNOWN_BYTES else rows.count()
+
 
 def rows_per_slice(spark: SparkSession, total_rows: int) -> int:
     """The size of the slices into which a key with many rows is cut.
 
     Slices are small enough to spread a hot key over all cores, unless the session setting
-    `spark.fleetlens.sliceRows` names a size. Either way the input makes at most MAX_SLICES of
-    them, so a table with one row per slice can be broadcast whatever the input's size.
+    `spark.fleetlens.sliceRows` names a size, and large enough that MAX_SLICES hold all rows.
     """
     even_share = total_rows / (SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
     preferred = max(SMALLEST_SLICE_ROWS, min(even_share, LARGEST_PREFERRED_SLICE_ROWS))
@@ -28,5 +42,8 @@ def rows_per_slice(spark: SparkSession, total_rows: int) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's size for the rows is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= threshold
+    return _planned_bytes(rows._jdf.queryExecution().optimizedPlan()) <= threshold
+
+
+def _planned_bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))

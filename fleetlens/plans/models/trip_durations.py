@@ -116,4 +116,4 @@ def _grid_km() -> Column:
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return predict_recent_trips(Namespace.fresh(spark), load(spark, data_dir, "silver_history"))
+    return predict_recent_trips(Namespace.temporary(spark), load(spark, data_dir, "silver_history"))

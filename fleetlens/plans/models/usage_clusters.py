@@ -22,7 +22,7 @@ def usage_features(events: DataFrame) -> DataFrame:
     """The FEATURES of each truck that has been seen moving."""
     trucks = timed_events(events).where(has_plausible_speed()).groupBy(*TRUCK)
     return trucks.agg(
-        exact_mean(F.when(is_moving(), F.col("speed_kmh")), 15).alias("moving_speed_kmh"),
+        exact_mean(F.when(is_moving(), F.col("speed_kmh")), 12).alias("moving_speed_kmh"),
         F.avg(is_standing().cast("int")).alias("stopped_share"),
         F.count_distinct("event_date").cast("int").alias("active_days"),
     ).dropna()

@@ -92,4 +92,4 @@ def classify_trucks(namespace: Namespace, events: DataFrame, changes: DataFrame)
 
 def vehicle_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     events, changes = load_all(spark, data_dir, "silver_history", "truck_changes")
-    return classify_trucks(Namespace.fresh(spark), events, changes)
+    return classify_trucks(Namespace.temporary(spark), events, changes)

@@ -153,9 +153,19 @@ def _cells_around(cells_per_degree: int, margin_degrees: float) -> Column:
     return F.array_distinct(F.array(*(cell_key(y, x) for y in rows for x in columns)))
 
 
+def matched_trips(events: DataFrame) -> DataFrame:
+    """Each trip with its length along the inferred roads, beside the sum of its straight hops."""
+    return RoadNetwork(events).trips()
+
+
+def used_segments(events: DataFrame) -> DataFrame:
+    """The inferred road segments, with the number of hops that ran along each."""
+    return RoadNetwork(events).segments()
+
+
 def road_network_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RoadNetwork(load(spark, data_dir, "silver_history")).trips()
+    return matched_trips(load(spark, data_dir, "silver_history"))
 
 
 def road_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RoadNetwork(load(spark, data_dir, "silver_history")).segments()
+    return used_segments(load(spark, data_dir, "silver_history"))

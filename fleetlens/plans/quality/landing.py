@@ -182,7 +182,7 @@ def _common_type(kind: str) -> Column:
 
 
 def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    return infer_schema(Namespace.fresh(spark), load(spark, data_dir, "landing_files"))
+    return infer_schema(Namespace.temporary(spark), load(spark, data_dir, "landing_files"))
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +190,7 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_rescued_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    namespace = Namespace.fresh(spark)
+    namespace = Namespace.temporary(spark)
     rescue_values(namespace, load(spark, data_dir, "landing_files"))
     return namespace.table(RESCUED_TABLE).read()
 

@@ -11,7 +11,7 @@ from fleetlens.functions.readings import (
 )
 from fleetlens.functions.times import HOUR_SECONDS, parse_event_time, time_bucket, utc_date
 from fleetlens.operators.joins import lookup
-from fleetlens.schemas import BRONZE_COLUMNS, EVENT_COLUMNS
+from fleetlens.schemas import BRONZE_COLUMNS, EVENT_COLUMNS, LOAD_ID
 from fleetlens.session import materialize
 from fleetlens.sources.datasets import load, load_all
 
@@ -63,6 +63,11 @@ def fates_per_file(bronze: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def fates_of_loaded_files(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """Account for each file's rows, in daily batches on top of Silver's imported history."""
+    return fates_per_file(bronze, silver.where(F.col(LOAD_ID).isNull()))
+
+
 def tracker_faults(bronze: DataFrame) -> DataFrame:
     """Count each kind of fault per truck, to find the devices that need service."""
     faults = bronze.groupBy("truck_id").agg(

@@ -33,7 +33,7 @@ def store_area_sketches(namespace: Namespace, events: DataFrame) -> None:
     )
     sketch = F.hll_sketch_agg("truck", SKETCH_LOG_REGISTERS).alias("sketch")
     daily = visits.count().groupBy(*AREA, "event_date").agg(F.sum("count").alias("events"), sketch)
-    namespace.table(AREA_SKETCH_TABLE).replace_partitions(daily, ["event_date"])
+    namespace.table(AREA_SKETCH_TABLE).replace_partitions(daily, "event_date")
 
 
 def trucks_per_area(sketches: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def speed_percentiles(events: DataFrame) -> DataFrame:
 
 
 def approx_active_trucks(spark: SparkSession, data_dir: str) -> DataFrame:
-    namespace = Namespace.fresh(spark)
+    namespace = Namespace.temporary(spark)
     store_area_sketches(namespace, load(spark, data_dir, "silver_history"))
     return trucks_per_area(namespace.table(AREA_SKETCH_TABLE).read())
 

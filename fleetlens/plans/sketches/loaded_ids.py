@@ -36,7 +36,7 @@ def add_loaded_ids(namespace: Namespace, events: DataFrame) -> None:
     words = new.union(same_layer).groupBy("block").agg(*(F.bit_or(w).alias(w) for w in _WORDS))
     sizes = {"layer": layer, "blocks": blocks, "ids": held}
     described = words.withColumns({name: F.lit(n).cast("bigint") for name, n in sizes.items()})
-    table.replace_partitions(described, ["layer"])
+    table.replace_partitions(described, "layer")
 
 
 def screen_ids(namespace: Namespace, events: DataFrame) -> DataFrame:
@@ -89,6 +89,6 @@ def _bits() -> list[Column]:
 
 def approx_loaded_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the ids of a dataset's history and screen its raw events against the summary."""
-    namespace = Namespace.fresh(spark)
+    namespace = Namespace.temporary(spark)
     add_loaded_ids(namespace, load(spark, data_dir, "silver_history"))
     return screen_ids(namespace, load(spark, data_dir, "bronze_events"))

@@ -63,5 +63,5 @@ def read_routes(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a dataset's routes and return them as read back from the files."""
-    folder = export_routes(Namespace.fresh(spark), load(spark, data_dir, "silver_history"))
+    folder = export_routes(Namespace.temporary(spark), load(spark, data_dir, "silver_history"))
     return read_routes(spark, folder)

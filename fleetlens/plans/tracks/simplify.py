@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.geo import wrap_longitude
 from fleetlens.operators.joins import lookup
 from fleetlens.operators.scan import STARTS_GROUP, in_sorted_groups
-from fleetlens.operators.sizing import rows_per_slice
+from fleetlens.operators.sizing import rough_row_count, rows_per_slice
 from fleetlens.operators.tracks import TRACK_ORDER, TRUCK_DAY, track_events
 from fleetlens.session import materialize
 from fleetlens.sources.datasets import load
@@ -37,7 +37,7 @@ _EXACT_DEPTH = 12
 def simplified_tracks(events: DataFrame, tolerance_m: float = TOLERANCE_M) -> DataFrame:
     """The events that keep each truck-day's shape to within the tolerance."""
     track = track_events(events).select(*TRUCK_DAY, *TRACK_ORDER, "lat", "lon")
-    slice_rows = rows_per_slice(events.sparkSession, track.count())
+    slice_rows = rows_per_slice(events.sparkSession, rough_row_count(track))
     longest = max(2, min(_SLICES_PER_SEGMENT * slice_rows, _MOST_POINTS_IN_MEMORY))
     segments = _short_segments(_in_plane(track), longest, tolerance_m)
 

@@ -31,3 +31,7 @@ REGISTER_SCHEMA = StructType(
 TRUCK_ATTRIBUTES = REGISTER_SCHEMA.fieldNames()[1:]
 
 SILVER_COLUMNS = [*BRONZE_COLUMNS, *TRUCK_ATTRIBUTES]
+# The load that appended a Silver row; null on imported history.
+LOAD_ID = "_load_id"
+# Set on Silver rows that a maintenance job has written again into new files.
+REWRITTEN = "_rewritten"

@@ -2,7 +2,8 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from uuid import uuid4
+from pathlib import Path
+from tempfile import gettempdir
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,21 +42,26 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This library's folder under `spark.checkpoint.dir`, or under the warehouse if it is unset."""
-    parent = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
-    return f"{parent.rstrip('/')}/fleetlens"
+    """The folder that the cluster names in `spark.checkpoint.dir`.
+
+    Where that is unset, a local session uses the machine's temporary folder and a cluster its
+    warehouse, provided that all executors can reach it.
+    """
+    context = spark.sparkContext
+    if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return named
+    if context.master.startswith("local"):
+        return Path(gettempdir()).as_uri()
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    return warehouse
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder that all executors reach and that is removed when the application ends."""
-    folder = f"{shared_folder(spark)}/scratch-{uuid4().hex}"
-    files = Files(spark, folder)
-    files.make_temporary_folder(folder)
-    return files.qualified(folder)
+    parent = shared_folder(spark)
+    return Files(spark, parent).make_temporary_folder(parent)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -40,20 +40,21 @@ class Files:
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
-    def make_temporary_folder(self, folder: str) -> None:
-        """Make a folder that must be new, and have it removed when the application ends."""
-        if self.exists(folder):
-            raise FileExistsError(folder)
+    def make_temporary_folder(self, parent: str) -> str:
+        """Make a new folder in `parent` that is removed when the application ends."""
+        folder = self.qualified(f"{parent}/fleetlens-{uuid4().hex}")
         self.make_folder(folder)
         self._system.deleteOnExit(self._path(folder))
+        return folder
 
     def move(self, source: str, target: str) -> None:
-        """Rename a file or folder; never replaces anything."""
-        destination = self._path(target)
-        if self._system.exists(destination):
-            raise FileExistsError(target)
-        self._system.mkdirs(destination.getParent())
-        if not self._system.rename(self._path(source), destination):
+        """Rename a file or folder unless that has been done already; never replaces anything."""
+        origin, destination = self._path(source), self._path(target)
+        if not self._system.exists(destination):
+            self._system.mkdirs(destination.getParent())
+            if self._system.rename(origin, destination):
+                return
+        if self._system.exists(origin) or not self._system.exists(destination):
             raise OSError(f"Could not move {source} to {target}")
 
     def read_text(self, path: str) -> str:

@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from fleetlens.session import shared_folder
+from fleetlens.session import scratch_folder
 from fleetlens.sources.files import Files
 from fleetlens.sources.tables import Table, sql_text
 
@@ -24,6 +24,7 @@ class Namespace:
         if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
             raise ValueError(f"A namespace is named with a-z, 0-9 and underscores, not {name!r}")
         self.spark = spark
+        self.root = root
         self.name = name
         self.files = Files(spark, root)
         self.folder = self.files.qualified(f"{root}/{name}")
@@ -41,9 +42,9 @@ class Namespace:
         self.depots = self.table("depots")
 
     @classmethod
-    def fresh(cls, spark: SparkSession) -> "Namespace":
-        """A new, empty namespace in the cluster's shared folder."""
-        return cls(spark, shared_folder(spark), f"run_{uuid4().hex}")
+    def temporary(cls, spark: SparkSession) -> "Namespace":
+        """A new namespace in the shared folder, whose files go when the application ends."""
+        return cls(spark, scratch_folder(spark), f"temporary_{uuid4().hex}")
 
     def table(self, name: str) -> Table:
         if name not in self._tables:
@@ -51,6 +52,11 @@ class Namespace:
             self._tables[name] = Table(self.spark, f"`{self.name}`.`{name}`", home)
         return self._tables[name]
 
+    def table_names(self) -> list[str]:
+        """The tables that have been created."""
+        folders = self.files.names(f"{self.folder}/tables")
+        return [name for name in folders if self.table(name).exists()]
+
     def checkpoint(self, job: str) -> str:
         return f"{self.folder}/checkpoints/{job}"
 

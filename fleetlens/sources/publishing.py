@@ -1,0 +1,75 @@
+"""Moving the files of a finished write into a table, exactly once.
+
+Spark's own append repeats its rows when a micro-batch is replayed, and its overwrite deletes a
+partition before the new one is in place. Tables are therefore written into a draft folder, which
+then gets a list of the file moves that are left to do and is renamed after its load:
+
+    drafts/<any>     being written; a failure leaves the table as it was
+    pending/<load>   complete; whoever next uses the table makes the moves that are still missing
+    done/<load>      published; the same load is skipped from now on
+
+Every move concerns one uniquely named file, so making it twice, or from two jobs, is harmless.
+"""
+
+import json
+from collections.abc import Callable
+from dataclasses import asdict, dataclass
+from uuid import uuid4
+
+from fleetlens.sources.files import Files
+
+_RECEIPT = "_receipt.json"
+
+
+@dataclass(frozen=True)
+class Receipt:
+    """One write: its `added` files with their places in the table, and the files they replace."""
+
+    added: dict[str, str]
+    replaced: list[str]
+    partitions: list[str]
+    rows: int | None
+
+
+class Publisher:
+    """The writes to the table in the folder `home`."""
+
+    def __init__(self, files: Files, home: str, add_partitions: Callable[[list[str]], None]):
+        self._files = files
+        self._home = home
+        self._add_partitions = add_partitions
+
+    def new_draft(self) -> str:
+        return f"{self._home}/drafts/{uuid4().hex}"
+
+    def publish(self, draft: str, receipt: Receipt, load_id: str | None) -> None:
+        self._files.write_text(f"{draft}/{_RECEIPT}", json.dumps(asdict(receipt)))
+        self._files.move(draft, f"{self._home}/pending/{load_id or uuid4().hex}")
+        self.finish_pending()
+
+    def finish_pending(self) -> None:
+        home = self._home
+        for load_id in self._files.names(f"{home}/pending"):
+            folder = f"{home}/pending/{load_id}"
+            receipt = self._read_receipt(folder)
+            self._add_partitions(receipt.partitions)
+            for number, path in enumerate(receipt.replaced):
+                self._files.move(f"{home}/{path}", f"{home}/replaced/{load_id}/{number}.parquet")
+            for written, path in receipt.added.items():
+                self._files.move(f"{folder}/{written}", f"{home}/{path}")
+            self._files.move(folder, f"{home}/done/{load_id}")
+
+    def receipt(self, load_id: str) -> Receipt | None:
+        """The receipt of a load, or None if it has not been written."""
+        self.finish_pending()
+        folder = f"{self._home}/done/{load_id}"
+        return self._read_receipt(folder) if self._files.exists(folder) else None
+
+    def replaced_folders(self) -> list[str]:
+        """The folders that keep the files which published writes have replaced."""
+        self.finish_pending()
+        parent = f"{self._home}/replaced"
+        return [f"{parent}/{load_id}" for load_id in self._files.names(parent)]
+
+    def _read_receipt(self, folder: str) -> Receipt:
+        return Receipt(**json.loads(self._files.read_text(f"{folder}/{_RECEIPT}")))

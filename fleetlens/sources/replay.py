@@ -8,7 +8,7 @@ Each function yields after every delivery, so that a streaming job can be run in
 The rows are read and written once, however many deliveries there are.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from fleetlens.functions.times import DAY_SECONDS, time_bucket, utc_date
 from fleetlens.session import scratch_folder
 from fleetlens.sources.files import Files
 from fleetlens.sources.namespace import Namespace
-from fleetlens.sources.tables import Table, null_partition
+from fleetlens.sources.tables import NULL_PARTITION, Table
 
 DELIVERIES = 3
 
@@ -25,13 +25,13 @@ DELIVERIES = 3
 def import_bronze(namespace: Namespace, events: DataFrame) -> None:
     """Deliver raw events to Bronze all at once."""
     dated = events.withColumn("_ingest_date", utc_date("_ingest_ts"))
-    namespace.bronze.append(dated, ["_ingest_date"])
+    namespace.bronze.append(dated, "_ingest_date")
 
 
 def replay_bronze_by_date(namespace: Namespace, events: DataFrame) -> Iterator[int]:
     """Deliver raw events to Bronze, one UTC date of `_ingest_ts` at a time."""
     dated = events.withColumn("_ingest_date", utc_date("_ingest_ts"))
-    return replay(namespace.bronze, dated, time_bucket("_ingest_ts", DAY_SECONDS), ["_ingest_date"])
+    return replay(namespace.bronze, dated, time_bucket("_ingest_ts", DAY_SECONDS), "_ingest_date")
 
 
 def replay_bronze(
@@ -40,13 +40,13 @@ def replay_bronze(
     """Deliver raw events to Bronze in equal stretches of `_ingest_ts`."""
     dated = events.withColumn("_ingest_date", utc_date("_ingest_ts"))
     stretch = _stretch(events, F.unix_micros("_ingest_ts"), deliveries)
-    return replay(namespace.bronze, dated, stretch, ["_ingest_date"])
+    return replay(namespace.bronze, dated, stretch, "_ingest_date")
 
 
 def replay_silver_by_date(namespace: Namespace, events: DataFrame) -> Iterator[int]:
     """Deliver loaded events to Silver, one UTC date of `_ingest_ts` at a time."""
     dated = events.withColumn("event_date", utc_date("event_ts"))
-    return replay(namespace.silver, dated, time_bucket("_ingest_ts", DAY_SECONDS), ["event_date"])
+    return replay(namespace.silver, dated, time_bucket("_ingest_ts", DAY_SECONDS), "event_date")
 
 
 def replay_silver(
@@ -55,7 +55,7 @@ def replay_silver(
     """Deliver loaded events to Silver in equal stretches of `_ingest_ts`."""
     dated = events.withColumn("event_date", utc_date("event_ts"))
     stretch = _stretch(events, F.unix_micros("_ingest_ts"), deliveries)
-    return replay(namespace.silver, dated, stretch, ["event_date"])
+    return replay(namespace.silver, dated, stretch, "event_date")
 
 
 def replay_truck_changes(
@@ -67,7 +67,7 @@ def replay_truck_changes(
 
 
 def replay(
-    table: Table, rows: DataFrame, delivery: Column, partition_by: Sequence[str] = ()
+    table: Table, rows: DataFrame, delivery: Column, partition_by: str | None = None
 ) -> Iterator[int]:
     """Append rows in ascending order of the integer `delivery`, yielding the count of deliveries.
 
@@ -75,16 +75,16 @@ def replay(
     """
     table.create(rows.schema, partition_by)
     folder = f"{scratch_folder(rows.sparkSession)}/deliveries"
-    numbered = rows.withColumn("delivery", delivery)
-    numbered.write.partitionBy("delivery", *partition_by).parquet(folder)
+    layout = [partition_by] if partition_by else []
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery", *layout).parquet(folder)
     names = Files(rows.sparkSession, folder).names(folder)
+    if not names:
+        names = ["delivery=0"]
+        partition = f"{partition_by}={NULL_PARTITION}" if partition_by else ""
+        rows.drop(*layout).write.parquet(f"{folder}/{names[0]}/{partition}")
     for count, name in enumerate(sorted(names, key=lambda name: int(name.split("=")[1])), 1):
         table.append_files(f"{folder}/{name}")
         yield count
-    if not names:
-        rows.drop(*partition_by).write.parquet(f"{folder}/empty/{null_partition(partition_by)}")
-        table.append_files(f"{folder}/empty")
-        yield 1
 
 
 def _stretch(rows: DataFrame, position: Column, stretches: int) -> Column:
@@ -93,4 +93,4 @@ def _stretch(rows: DataFrame, position: Column, stretches: int) -> Column:
     if low is None:
         return F.lit(0)
     ends = (low + (high - low) * number // stretches for number in range(1, stretches))
-    return sum((position > end).cast("int") for end in ends)
+    return sum(((position > end).cast("int") for end in ends), F.lit(0))

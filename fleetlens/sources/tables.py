@@ -1,42 +1,31 @@
 """External Parquet tables in Spark's catalog, with writes that are safe to repeat.
 
-Plain Parquet has no transactions, so whatever replaces rows is written aside first and switched
-in afterwards: a whole table by pointing the catalog at a new folder, single partitions by
-renaming their folders. A write may carry the name of its load, and a load that a table has
-already taken is skipped, which is what makes a replayed micro-batch harmless.
+The tables are ordinary: `spark.table`, SQL and any other Parquet reader can use them. A write may
+carry the name of its load, and a load that a table has already taken is skipped, which is what
+makes a replayed micro-batch harmless.
 
-Replaced files are kept, never deleted. One job at a time may write a table.
+One job at a time may write a table. Replaced files are kept; `superseded_folders` lists them.
 """
 
 import json
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
+from posixpath import join
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from fleetlens.session import session_settings
 from fleetlens.sources.files import Files
+from fleetlens.sources.publishing import Publisher, Receipt
 
-LOAD_ID = "load_id"
 ROWS_PER_FILE = 10_000_000
 # By default a file stream passes over files that are a week older than the newest it has seen,
 # but a backlog that is copied in keeps its old modification times.
 ANY_FILE_AGE = "36500d"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-@dataclass(frozen=True)
-class _Definition:
-    """What the catalog knows of a table, kept beside its data for sessions without a metastore."""
-
-    folder: str
-    columns: dict[str, str]
-    partition_by: list[str]
-    load_id: str | None = None
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def on_dates(column: str, dates: Iterable[date | None]) -> Column:
@@ -52,14 +41,38 @@ def distinct_dates(rows: DataFrame, column: Column | str) -> list[date | None]:
     return sorted(dates, key=lambda day: day or date.min)
 
 
+def sql_text(value: str) -> str:
+    """A string as an SQL literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+@dataclass(frozen=True)
+class _Definition:
+    """What the catalog knows of a table, kept beside its data for sessions without a metastore."""
+
+    folder: str
+    schema: StructType
+    partition_by: str | None
+    load_id: str | None = None
+
+    def to_json(self) -> str:
+        return json.dumps(vars(self) | {"schema": self.schema.jsonValue()}, indent=2)
+
+    @classmethod
+    def from_json(cls, text: str) -> "_Definition":
+        values = json.loads(text)
+        return cls(**values | {"schema": StructType.fromJson(values["schema"])})
+
+
 class Table:
-    """One table of a namespace. It need not exist yet."""
+    """One table of a namespace, partitioned by at most one column. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, name: str, home: str):
         self.spark = spark
         self.name = name
         self._home = home
         self._files = Files(spark, home)
+        self._publisher = Publisher(self._files, home, self._add_partitions)
         self._version = 0
         self._definition: _Definition | None = None
 
@@ -71,22 +84,18 @@ class Table:
         version = int(latest.removesuffix(".json"))
         if version != self._version:
             text = self._files.read_text(f"{self._home}/definitions/{latest}")
-            self._version, self._definition = version, _Definition(**json.loads(text))
+            self._version, self._definition = version, _Definition.from_json(text)
             if self._catalog_version() != str(version):
                 self._register()
         return True
 
     @property
-    def location(self) -> str:
-        return f"{self._home}/{self._current().folder}"
-
-    @property
-    def partition_by(self) -> list[str]:
-        return self._current().partition_by
+    def schema(self) -> StructType:
+        return self._current().schema
 
     def read(self) -> DataFrame:
         """The table as it stands now."""
-        self._finish_switches()
+        self._current()
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
@@ -97,24 +106,29 @@ class Table:
 
     def stream(self) -> DataFrame:
         """The table's rows as a stream, in the order in which their files appear."""
-        self._finish_switches()
+        self._current()
         return self.spark.readStream.option("maxFileAge", ANY_FILE_AGE).table(self.name)
 
     def has_load(self, load_id: str | None) -> bool:
         """Whether the table has taken the write of this load."""
         if load_id is None or not self.exists():
             return False
-        self._finish_switches()
-        switched = self._files.exists(f"{self._home}/switched/{load_id}")
-        return switched or self._definition.load_id == load_id
+        return self._definition.load_id == load_id or bool(self._publisher.receipt(load_id))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of replaced rows, which can go once no running query reads them."""
+        live = self._current().folder
+        names = self._files.names(self._home)
+        earlier = [name for name in names if name.startswith("data-") and name != live]
+        return [f"{self._home}/{name}" for name in earlier] + self._publisher.replaced_folders()
 
-    def create(self, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+    def create(self, schema: StructType, partition_by: str | None = None) -> None:
         """Create the empty table unless it exists."""
         if not self.exists():
             folder = f"data-{uuid4().hex}"
             self._files.make_folder(f"{self._home}/{folder}")
-            self._define(_Definition(folder, _column_types(schema), list(partition_by)))
-            self._register(has_rows=False)
+            self._define(_Definition(folder, _nullable(schema), partition_by))
+            self._register()
 
     def add_columns(self, fields: Iterable[StructField]) -> list[str]:
         """Add the fields that the table lacks in any letter case, and return their names.
@@ -122,180 +136,141 @@ class Table:
         No file is rewritten: stored rows read null in the new columns.
         """
         definition = self._current()
-        present = {name.lower() for name in definition.columns}
-        added = _column_types(field for field in fields if field.name.lower() not in present)
-        if added:
-            self._define(replace(definition, columns=definition.columns | added))
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_ddl(added)})")
-            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES (version {self._version})")
-        return list(added)
-
-    def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Append rows by column name, first creating the table or adding columns as needed."""
-        rows = self._aligned(rows, partition_by)
-        # Hadoop publishes all finished task output under a job's attempt number. With the default
-        # number, that would include what a killed earlier append has left behind.
-        attempt = {"mapreduce.job.application.attempt.id": str(uuid4().int % 2**31)}
-        with session_settings(rows.sparkSession, attempt):
-            rows.write.insertInto(self.name)
-
-    def append_load(self, rows: DataFrame, load_id: str, partition_by: Sequence[str] = ()) -> None:
-        """Append rows exactly once, in partitions of their own named after the load."""
-        load = rows.withColumn(LOAD_ID, F.lit(load_id))
-        self.replace_partitions(load, [*partition_by, LOAD_ID], load_id=load_id)
+        present = {name.lower() for name in definition.schema.names}
+        added = _nullable(field for field in fields if field.name.lower() not in present)
+        if added.names:
+            self._define(replace(definition, schema=StructType([*definition.schema, *added])))
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
+            self._mark_registered()
+        return added.names
+
+    def append(
+        self, rows: DataFrame, partition_by: str | None = None, load_id: str | None = None
+    ) -> int:
+        """Append rows by column name, first creating the table or adding columns as needed.
+
+        Returns the number of rows that the load appended, now or at its first attempt.
+        """
+        if self.has_load(load_id):
+            return self._publisher.receipt(load_id).rows
+        draft, written = self._publisher.new_draft(), Observation()
+        counted = self._fitted(rows, partition_by).observe(written, F.count("*").alias("rows"))
+        _write(counted, partition_by, draft)
+        count = written.get["rows"]
+        self._publisher.publish(draft, self._receipt(draft, rows=count), load_id)
+        return count
 
     def append_files(self, folder: str) -> None:
-        """Move in Parquet files that already have the table's columns and partition folders."""
-        location = self.location
-        partitions = self._partitions_in(folder)
-        for partition in partitions:
-            for name in self._files.names(f"{folder}/{partition}"):
-                target = f"{location}/{partition}/part-{uuid4()}.parquet"
-                self._files.move(f"{folder}/{partition}/{name}", target)
-        self._add_partitions(partitions)
+        """Take over a folder of Parquet files that have the table's columns and partitioning."""
+        self._publisher.publish(folder, self._receipt(folder), None)
 
     def replace(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), load_id: str | None = None
+        self, rows: DataFrame, partition_by: str | None = None, load_id: str | None = None
     ) -> None:
         """Replace rows and schema. Queries that are reading the old table finish undisturbed."""
         if self.exists() and self.has_load(load_id):
             return
         folder = f"data-{uuid4().hex}"
         _write(rows, partition_by, f"{self._home}/{folder}")
-        self._define(_Definition(folder, _column_types(rows.schema), list(partition_by), load_id))
+        self._define(_Definition(folder, _nullable(rows.schema), partition_by, load_id))
         self._register()
 
     def replace_partitions(
         self,
         rows: DataFrame,
-        partition_by: Sequence[str],
+        partition_by: str,
         dates: Iterable[date | None] = (),
         load_id: str | None = None,
-        verify: Callable[[DataFrame], None] | None = None,
+        expected_rows: int | None = None,
     ) -> None:
         """Replace the partitions that `rows` fall into; `rows` may be derived from the table.
 
-        The partitions of `dates` are replaced even if no row is left for them. `verify` sees the
-        written rows before the switch and raises to call it off.
+        The partitions of `dates` are replaced even if no row is left for them. With
+        `expected_rows`, the new files are counted first and nothing changes if they disagree.
         """
         if self.has_load(load_id):
             return
-        rows = self._aligned(rows, partition_by)
-        draft = f"{self._home}/drafts/{uuid4().hex}"
-        _write(rows, partition_by, f"{draft}/new")
-        if verify:
-            verify(self.spark.read.schema(rows.schema).parquet(f"{draft}/new"))
-        for day in dates:
-            self._files.make_folder(f"{draft}/new/{partition_by[0]}={day or _NULL_PARTITION}")
-        self._files.move(draft, f"{self._home}/switching/{load_id or uuid4().hex}")
-        self._finish_switches()
-
-    def _finish_switches(self) -> None:
-        """Swap fully written partitions in, or go on where an interrupted run stopped doing so."""
-        location = self.location
-        for load_id in self._files.names(f"{self._home}/switching"):
-            switch = f"{self._home}/switching/{load_id}"
-            partitions = self._partitions_in(f"{switch}/new")
-            self._add_partitions(partitions)
-            for partition in partitions:
-                live = f"{location}/{partition}"
-                if self._files.exists(live):
-                    self._files.move(live, f"{switch}/old/{uuid4().hex}-{partition}")
-                self._files.move(f"{switch}/new/{partition}", live)
-            self._files.move(switch, f"{self._home}/switched/{load_id}")
-            self.spark.catalog.refreshTable(self.name)
+        rows, draft = self._fitted(rows, partition_by), self._publisher.new_draft()
+        _write(rows, partition_by, draft)
+        if expected_rows is not None:
+            found = self.spark.read.schema(rows.schema).parquet(draft).count()
+            if found != expected_rows:
+                raise RuntimeError(f"Wrote {found} rows, not {expected_rows}; kept {self.name}")
+        emptied = {f"{partition_by}={day or NULL_PARTITION}" for day in dates}
+        stale = sorted(emptied.union(self._files.names(draft)))
+        self._publisher.publish(draft, self._receipt(draft, stale), load_id)
 
     def _current(self) -> _Definition:
+        """The latest definition, once any interrupted write has been finished."""
         if not self.exists():
             raise LookupError(f"Table {self.name} does not exist; run the job that creates it")
+        self._publisher.finish_pending()
         return self._definition
 
-    def _aligned(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-        """Make the table fit the rows, then put them in its column order, padded with nulls."""
+    def _fitted(self, rows: DataFrame, partition_by: str | None) -> DataFrame:
+        """Make the table fit the rows, then give them its columns and types."""
         self.create(rows.schema, partition_by)
-        if self._definition.partition_by != list(partition_by):
+        if self._definition.partition_by != partition_by:
             raise ValueError(f"{self.name} is partitioned by {self._definition.partition_by}")
         self.add_columns(rows.schema)
-        rows.sparkSession.catalog.refreshTable(self.name)
-        given = {name.lower() for name in rows.columns}
-        types = self._definition.columns
-        order = [*(name for name in types if name not in partition_by), *partition_by]
-        values = (
-            _quoted(name) if name.lower() in given else f"CAST(NULL AS {types[name]})"
-            for name in order
-        )
-        return rows.selectExpr(*values).toDF(*order)
+        return rows.to(self._definition.schema)
+
+    def _receipt(self, draft: str, stale: Sequence[str] = (), rows: int | None = None) -> Receipt:
+        """The moves that add a draft's files to the table and empty its `stale` partitions."""
+        definition = self._current()
+        partitions = self._files.names(draft) if definition.partition_by else []
+        added = {
+            join(partition, name): join(definition.folder, partition, f"part-{uuid4()}.parquet")
+            for partition in partitions or [""]
+            for name in self._files.names(join(draft, partition))
+        }
+        replaced = [
+            join(definition.folder, partition, name)
+            for partition in stale
+            for name in self._files.names(join(self._home, definition.folder, partition))
+        ]
+        return Receipt(added, replaced, partitions, rows)
 
     def _define(self, definition: _Definition) -> None:
-        path = f"{self._home}/definitions/{self._version + 1:09d}.json"
-        self._files.write_text(path, json.dumps(asdict(definition), indent=2))
-        self._version, self._definition = self._version + 1, definition
+        version = self._version + 1
+        self._files.write_text(f"{self._home}/definitions/{version:09d}.json", definition.to_json())
+        self._version, self._definition = version, definition
 
     def _catalog_version(self) -> str | None:
         if not self.spark.catalog.tableExists(self.name):
             return None
         return self.spark.sql(f"SHOW TBLPROPERTIES {self.name} (version)").first()["value"]
 
-    def _register(self, has_rows: bool = True) -> None:
-        definition = self._definition
-        partitioning = ", ".join(map(_quoted, definition.partition_by))
+    def _register(self) -> None:
+        """Enter the definition in the catalog. Dropping an external table leaves its files."""
+        column, location = self._definition.partition_by, f"{self._home}/{self._definition.folder}"
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self.name} ({_ddl(definition.columns)}) USING parquet
-            {f"PARTITIONED BY ({partitioning})" if partitioning else ""}
-            LOCATION {sql_text(f"{self._home}/{definition.folder}")}
-            TBLPROPERTIES (version {self._version})"""
+            f"""CREATE TABLE IF NOT EXISTS {self.name} ({self._definition.schema.toDDL()})
+            USING parquet {f"PARTITIONED BY ({column})" if column else ""}
+            LOCATION {sql_text(location)}"""
         )
-        if partitioning and has_rows:
-            self.spark.catalog.recoverPartitions(self.name)
-
-    def _partitions_in(self, folder: str) -> list[str]:
-        """The relative paths, like `a=1/b=2`, of the innermost partition folders."""
-        paths = [""]
-        for _ in self._definition.partition_by:
-            paths = [
-                f"{path}/{name}".lstrip("/")
-                for path in paths
-                for name in self._files.names(f"{folder}/{path}")
-            ]
-        return paths
-
-    def _add_partitions(self, paths: Sequence[str]) -> None:
-        specs = " ".join(_partition_spec(path) for path in paths if path)
-        if specs:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {specs}")
+        if column:
+            self._add_partitions(self._files.names(location))
+        self._mark_registered()
 
+    def _mark_registered(self) -> None:
+        """The last step of any change to the catalog, so that an interrupted one is made again."""
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES (version {self._version})")
 
-def null_partition(partition_by: Sequence[str]) -> str:
-    """The relative path of the partition in which all partition columns are null."""
-    return "/".join(f"{name}={_NULL_PARTITION}" for name in partition_by)
-
-
-def sql_text(value: str) -> str:
-    """A string as an SQL literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _column_types(fields: Iterable[StructField]) -> dict[str, str]:
-    return {field.name: field.dataType.simpleString() for field in fields}
+    def _add_partitions(self, folders: Sequence[str]) -> None:
+        if specs := " ".join(map(_partition_spec, folders)):
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {specs}")
 
 
-def _ddl(columns: dict[str, str]) -> str:
-    return ", ".join(f"{_quoted(name)} {sql_type}" for name, sql_type in columns.items())
+def _nullable(fields: Iterable[StructField]) -> StructType:
+    return StructType([StructField(field.name, field.dataType) for field in fields]).toNullable()
 
 
-def _partition_spec(path: str) -> str:
-    pairs = (level.split("=") for level in path.split("/"))
-    values = (
-        f"{_quoted(name)} = {'NULL' if value == _NULL_PARTITION else sql_text(value)}"
-        for name, value in pairs
-    )
-    return f"PARTITION ({', '.join(values)})"
+def _partition_spec(folder: str) -> str:
+    column, value = folder.split("=")
+    return f"PARTITION ({column} = {'NULL' if value == NULL_PARTITION else sql_text(value)})"
 
 
-def _write(rows: DataFrame, partition_by: Sequence[str], folder: str) -> None:
-    rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(*partition_by).parquet(folder)
+def _write(rows: DataFrame, partition_by: str | None, folder: str) -> None:
+    rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder, partitionBy=partition_by)

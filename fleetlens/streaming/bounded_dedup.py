@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.readings import has_valid_position
-from fleetlens.functions.times import DAY_SECONDS, add_seconds, utc_date
+from fleetlens.functions.times import DAY_SECONDS, add_seconds
 from fleetlens.jobs.silver import ARRIVAL_ORDER
 from fleetlens.operators.dedup import COPIES, keep_first
 from fleetlens.operators.joins import lookup
@@ -14,7 +14,7 @@ from fleetlens.schemas import BRONZE_COLUMNS
 from fleetlens.sources import datasets
 from fleetlens.sources.namespace import Namespace
 from fleetlens.sources.replay import replay_bronze
-from fleetlens.sources.tables import LOAD_ID, distinct_dates, on_dates
+from fleetlens.sources.tables import distinct_dates, on_dates
 from fleetlens.streaming.runner import Load, follow_bronze
 
 JOB = "deduplicated_events"
@@ -40,20 +40,19 @@ def deduplicate_within_a_day(namespace: Namespace) -> None:
 
     def emit(batch: DataFrame, load: Load) -> None:
         usable = batch.where(has_valid_position() & F.col("event_id").isNotNull())
-        dated = usable.withColumn("_ingest_date", utc_date("_ingest_ts"))
-        emitted.create(dated.withColumn(LOAD_ID, F.lit("")).schema, ["_ingest_date", LOAD_ID])
+        emitted.create(usable.schema, "_ingest_date")
         # An id is emitted at most once a date, so a backlog is worked off date by date.
-        for day in distinct_dates(dated, "_ingest_date"):
+        for day in distinct_dates(usable, "_ingest_date"):
             recent = emitted.read().where(on_dates("_ingest_date", [day - timedelta(days=1), day]))
-            new = unseen_events(dated.where(on_dates("_ingest_date", [day])), recent)
-            emitted.append_load(new, f"{load.id}-{day}", ["_ingest_date"])
+            new = unseen_events(usable.where(on_dates("_ingest_date", [day])), recent)
+            emitted.append(new, "_ingest_date", f"{load.id}-{day}")
 
     follow_bronze(namespace, JOB, emit)
 
 
 def stream_bounded_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay a dataset's raw events through the job and return what it emitted."""
-    namespace = Namespace.fresh(spark)
+    namespace = Namespace.temporary(spark)
     for _ in replay_bronze(namespace, datasets.load(spark, data_dir, "bronze_events")):
         deduplicate_within_a_day(namespace)
     return namespace.table(JOB).read().select(*BRONZE_COLUMNS)

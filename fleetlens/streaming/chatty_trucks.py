@@ -56,7 +56,7 @@ def chatty_trucks(summary: DataFrame, share: float = REPORTED_SHARE) -> DataFram
 
 def approx_chatty_trucks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay a dataset's raw events through the job and report the chatty trucks."""
-    namespace = Namespace.fresh(spark)
+    namespace = Namespace.temporary(spark)
     for _ in replay_bronze(namespace, datasets.load(spark, data_dir, "bronze_events")):
         count_events_per_truck(namespace)
     return chatty_trucks(namespace.table(JOB).read())

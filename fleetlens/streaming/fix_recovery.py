@@ -15,7 +15,7 @@ from fleetlens.session import materialize
 from fleetlens.sources import datasets
 from fleetlens.sources.namespace import Namespace
 from fleetlens.sources.replay import replay_bronze
-from fleetlens.sources.tables import LOAD_ID, distinct_dates, on_dates
+from fleetlens.sources.tables import distinct_dates, on_dates
 from fleetlens.streaming.runner import Load, follow_bronze
 from fleetlens.streaming.upsert import upsert_rows
 
@@ -54,9 +54,9 @@ def track_fix_recoveries(namespace: Namespace) -> None:
         fixes = timed_events(with_parsed_time(batch)).select(
             "truck_id", "event_ts", (~has_valid_position()).alias("is_rejected"), "event_date"
         )
-        fix_times.append_load(fixes.distinct(), load.id, ["event_date"])
-        stored = fix_times.read()
-        nearby = materialize(_fixes_near(stored, stored.where(F.col(LOAD_ID) == load.id)))
+        new = materialize(fixes.distinct())
+        fix_times.append(new, "event_date", load.id)
+        nearby = materialize(_fixes_near(fix_times.read(), new))
         changed = recoveries_of(nearby).where("may_change")
         keys = ["truck_id", "rejected_ts"]
         rows = changed.select(*keys, "recovered_ts", "recovery_seconds", "event_date")
@@ -79,12 +79,12 @@ def _fixes_near(fixes: DataFrame, new: DataFrame) -> DataFrame:
         for shift in (-1, 0, 1)
     ]
     candidates = fixes.where(on_dates("event_date", dates)).withColumn("period", period)
-    return lookup(candidates.drop(LOAD_ID), periods, ["truck_id", "period"], "inner").distinct()
+    return lookup(candidates, periods, ["truck_id", "period"], "inner").distinct()
 
 
 def stream_fix_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay a dataset's raw events through the job and return the matches."""
-    namespace = Namespace.fresh(spark)
+    namespace = Namespace.temporary(spark)
     for _ in replay_bronze(namespace, datasets.load(spark, data_dir, "bronze_events")):
         track_fix_recoveries(namespace)
     return namespace.table(JOB).read().drop("event_date")

@@ -21,7 +21,7 @@ def refresh_gold(namespace: Namespace) -> None:
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay a dataset's history, refreshing Gold after each delivery, and return Gold."""
-    namespace = Namespace.fresh(spark)
+    namespace = Namespace.temporary(spark)
     for _ in replay_silver(namespace, load(spark, data_dir, "silver_history")):
         refresh_gold(namespace)
     return read_gold(namespace)

@@ -46,7 +46,7 @@ def track_home_crossings(namespace: Namespace) -> None:
 
 def stream_home_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay a dataset's history through the job and return the crossings."""
-    namespace = Namespace.fresh(spark)
+    namespace = Namespace.temporary(spark)
     seed_register(namespace, load(spark, data_dir, "truck_details"))
     namespace.depots.replace(load(spark, data_dir, "depots"))
     for _ in replay_silver(namespace, load(spark, data_dir, "silver_history")):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.readings import has_valid_position
-from fleetlens.functions.times import HOUR_SECONDS, add_seconds, seconds_between, utc_date
+from fleetlens.functions.times import HOUR_SECONDS, add_seconds, seconds_between
 from fleetlens.jobs.silver import with_parsed_time
 from fleetlens.sources import datasets
 from fleetlens.sources.namespace import Namespace
@@ -36,12 +36,13 @@ def route_late_events(namespace: Namespace, delay_seconds: int = HOUR_SECONDS) -
 
         is_late = F.coalesce(F.col("event_ts") < watermark, F.lit(False))
         lateness = {
-            "batch_date": utc_date("_ingest_ts"),
+            "batch_date": F.col("_ingest_date"),
             "watermark_ts": watermark,
             "late_seconds": seconds_between("event_ts", watermark),
         }
-        namespace.table(LATE_TABLE).append_load(events.where(is_late).withColumns(lateness), load.id)
-        namespace.table(ON_TIME_TABLE).append_load(events.where(~is_late), load.id)
+        late = events.where(is_late).withColumns(lateness)
+        namespace.table(LATE_TABLE).append(late, "_ingest_date", load.id)
+        namespace.table(ON_TIME_TABLE).append(events.where(~is_late), "_ingest_date", load.id)
 
         candidates = stored.union(events.select(add_seconds("event_ts", -delay_seconds)))
         advanced = candidates.agg(F.max("watermark_ts").alias("watermark_ts"))
@@ -52,7 +53,7 @@ def route_late_events(namespace: Namespace, delay_seconds: int = HOUR_SECONDS) -
 
 def stream_late_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay a dataset's raw events day by day through the job and return the late ones."""
-    namespace = Namespace.fresh(spark)
+    namespace = Namespace.temporary(spark)
     for _ in replay_bronze_by_date(namespace, datasets.load(spark, data_dir, "bronze_events")):
         route_late_events(namespace)
     late = namespace.table(LATE_TABLE).read()

@@ -39,7 +39,7 @@ def track_latest_positions(namespace: Namespace) -> None:
 
 def stream_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay a dataset's raw events through the job and return the positions."""
-    namespace = Namespace.fresh(spark)
+    namespace = Namespace.temporary(spark)
     seed_register(namespace, datasets.load(spark, data_dir, "truck_details"))
     for _ in replay_bronze(namespace, datasets.load(spark, data_dir, "bronze_events")):
         track_latest_positions(namespace)

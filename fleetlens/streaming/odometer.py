@@ -62,7 +62,7 @@ def track_odometers(namespace: Namespace) -> None:
 
 def stream_odometer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay a dataset's history through the job and return the odometers."""
-    namespace = Namespace.fresh(spark)
+    namespace = Namespace.temporary(spark)
     for _ in replay_silver(namespace, datasets.load(spark, data_dir, "silver_history")):
         track_odometers(namespace)
     return namespace.table(JOB).read().drop("lat", "lon")

@@ -55,7 +55,7 @@ def track_region_windows(namespace: Namespace) -> None:
         dates = distinct_dates(new, "window_date")
         stored = windows.read_or_empty(new.schema).where(on_dates("window_date", dates))
         totals = _added_up(stored.unionByName(new))
-        windows.replace_partitions(totals, ["window_date"], load_id=load.id)
+        windows.replace_partitions(totals, "window_date", load_id=load.id)
 
     follow_silver(namespace, JOB, add)
 
@@ -73,7 +73,7 @@ def _added_up(parts: DataFrame) -> DataFrame:
 
 def stream_region_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay a dataset's history through the job and return the windows."""
-    namespace = Namespace.fresh(spark)
+    namespace = Namespace.temporary(spark)
     seed_register(namespace, datasets.load(spark, data_dir, "truck_details"))
     for _ in replay_silver(namespace, datasets.load(spark, data_dir, "silver_history")):
         track_region_windows(namespace)

@@ -8,12 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.schemas import REWRITTEN
 from fleetlens.session import session_settings
 from fleetlens.sources.namespace import Namespace
 
-# Set on Silver rows that a maintenance job has written again into new files.
-REWRITTEN = "_rewritten"
-
 
 @dataclass(frozen=True)
 class Load:
@@ -60,7 +58,7 @@ def drain(
 
 def follow_bronze(namespace: Namespace, job: str, handle: Handler) -> None:
     """Hand every Bronze row to `handle` once."""
-    drain(namespace, job, namespace.bronze.stream().drop("_ingest_date"), handle)
+    drain(namespace, job, namespace.bronze.stream(), handle)
 
 
 def follow_silver(namespace: Namespace, job: str, handle: Handler) -> None:

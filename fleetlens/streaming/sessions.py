@@ -89,7 +89,7 @@ def _parts_of_changed_sessions(stored: DataFrame, pieces: DataFrame) -> DataFram
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay a dataset's history through the job and return the sessions."""
-    namespace = Namespace.fresh(spark)
+    namespace = Namespace.temporary(spark)
     for _ in replay_silver(namespace, datasets.load(spark, data_dir, "silver_history")):
         track_sessions(namespace)
     return namespace.table(JOB).read().drop("end_date")

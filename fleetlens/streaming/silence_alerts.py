@@ -65,7 +65,7 @@ def _gaps(last_heard: DataFrame, batch: DataFrame, now: Column) -> DataFrame:
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay a dataset's raw events through the job and return the alerts."""
-    namespace = Namespace.fresh(spark)
+    namespace = Namespace.temporary(spark)
     for _ in replay_bronze(namespace, datasets.load(spark, data_dir, "bronze_events")):
         watch_for_silence(namespace)
     return namespace.table(JOB).read().drop("alert_date")

@@ -22,12 +22,12 @@ def replace_rows(
 
     `dates` must cover the dates of both.
     """
-    table.create(rows.schema, [date_column])
+    table.create(rows.schema, date_column)
     if dates:
         stored = table.read().where(on_dates(date_column, dates))
         kept = join_on(stored, stale, stale.columns, "left_anti", null_safe=True)
         merged = kept.unionByName(rows).hint("rebalance", date_column)
-        table.replace_partitions(merged, [date_column], dates, load_id)
+        table.replace_partitions(merged, date_column, dates, load_id)
 
 
 def upsert_rows(
