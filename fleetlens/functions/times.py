@@ -7,8 +7,8 @@ MICROS_PER_SECOND = 1_000_000
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 
-# The parts of an ISO-8601 time in the extended format.
-_DATE = r"\d{4}-\d\d-\d\d"
+# The parts of an ISO-8601 time in the extended format. The year 0000 is a clock that was never set.
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _MINUTE = r"[T ]\d\d:\d\d"
 _SECOND = r":\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"

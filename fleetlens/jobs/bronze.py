@@ -9,7 +9,7 @@ from fleetlens.schemas import BRONZE_COLUMNS, EVENT_SCHEMA
 from fleetlens.sources.datasets import load
 from fleetlens.sources.landing import file_name, land_files, read_landing
 from fleetlens.sources.namespace import Namespace
-from fleetlens.streaming.runner import stream_settings
+from fleetlens.streaming.runner import run_until_drained
 
 _LOAD_COLUMNS = ("_source_file", "_ingest_ts", "_ingest_date")
 
@@ -30,12 +30,14 @@ def load_bronze(
     )
     namespace.bronze.create(events.schema, "_ingest_date")
     namespace.bronze.add_columns(events.schema)
-    writer = events.writeStream.format("parquet").outputMode("append").partitionBy("_ingest_date")
-    with stream_settings(namespace.spark):
-        query = writer.trigger(availableNow=True).toTable(
-            namespace.bronze.name, checkpointLocation=namespace.checkpoint("bronze")
-        )
-    query.awaitTermination()
+    writer = (
+        events.writeStream.format("parquet")
+        .outputMode("append")
+        .partitionBy("_ingest_date")
+        .option("checkpointLocation", namespace.checkpoint("bronze"))
+        .trigger(availableNow=True)
+    )
+    run_until_drained(namespace.spark, lambda: writer.toTable(namespace.bronze.name))
 
 
 def _loaded_fields(namespace: Namespace, schema: StructType | None) -> StructType:

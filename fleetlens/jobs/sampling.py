@@ -43,5 +43,6 @@ def copy_sample(register: DataFrame, events: DataFrame, target: Namespace, seed:
 
 
 def sample_fleet_for_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy a sample of a dataset's fleet into a temporary namespace; report on every truck."""
     register, events = load_all(spark, data_dir, "truck_details", "silver_history")
     return copy_sample(register, events, Namespace.temporary(spark), seed=0)

@@ -39,7 +39,8 @@ def _number(field: str) -> str:
 
 
 _IS_NEW = "NOT EXISTS (FROM silver_history old WHERE old.event_id = incoming.event_id)"
-_FULL_REGISTER = "(FROM truck_details UNION ALL FROM truck_roster ANTI JOIN truck_details USING (truck_id))"
+_FULL_REGISTER = """(
+    FROM truck_details UNION ALL FROM truck_roster ANTI JOIN truck_details USING (truck_id))"""
 
 LANDED_EVENTS_SQL = f"""
 SELECT object ->> 'event_id' AS event_id, object ->> 'truck_id' AS truck_id,
@@ -181,7 +182,8 @@ FROM silver_history GROUP BY 1"""
 RETAINED_EVENTS_SQL = """
 WITH marked AS (
     SELECT *, coalesce(event_id IS NOT NULL AND truck_id IS NOT NULL
-        AND event_ts::DATE < (SELECT max(_ingest_ts)::DATE - 7 FROM silver_history), false) AS is_old
+        AND event_ts::DATE < (SELECT max(_ingest_ts)::DATE - 7 FROM silver_history), false)
+        AS is_old
     FROM silver_history)
 SELECT event_id, truck_id, event_ts, lat, lon, speed_kmh,
     if(is_old, count(*) OVER quarter_hour, 1) AS represents

@@ -53,12 +53,13 @@ def assignments_at_event_time(
         return rows.select("truck_id", F.col("changed_ts").alias("event_ts"), values.alias("set"))
 
     undated = {"changed_ts": F.lit(None).cast("timestamp"), "change_id": F.lit(None).cast("bigint")}
+    registered = assignments(register.withColumns(undated), "register")
     # Nulls sort first: the register precedes all edits, and an edit the events of its own instant.
     timeline = (
         track_events(events)
         .select("event_id", "truck_id", "event_ts")
         .unionByName(assignments(changes, "change"), allowMissingColumns=True)
-        .unionByName(assignments(register.withColumns(undated), "register"), allowMissingColumns=True)
+        .unionByName(registered, allowMissingColumns=True)
         .withColumn("change_id", F.col("set.change_id"))
     )
     carried = with_running(
@@ -83,5 +84,6 @@ def truck_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driver_at_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit a dataset's events to who really drove, as edits often arrive after the events."""
     tables = load_all(spark, data_dir, "silver_history", "truck_changes", "truck_details")
     return assignments_at_event_time(*tables)

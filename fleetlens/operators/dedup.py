@@ -23,12 +23,13 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
 
 
 def drop_known(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is null or not among the known ones. Expects few rows per key.
+    """The rows whose key is null or not among the known ones. Neither side may repeat a key.
 
-    When the rows are few, their keys are sent to the known keys, so that a long history is only
-    scanned and not shuffled. The matches are no more than the keys that were sent.
+    When the rows are few enough, the hashes of their keys are sent to the known keys, so that a
+    long history is only scanned and not shuffled. Only the matches go on to the exact comparison.
     """
-    wanted, known = rows.select(key), known.select(key).dropna()
+    known = known.select(key).dropna()
+    wanted = rows.select(F.xxhash64(key).alias("_hash"))
     if fits_broadcast(wanted):
-        known = F.broadcast(known.join(F.broadcast(wanted), key, "left_semi").distinct())
+        known = known.join(F.broadcast(wanted), F.xxhash64(key) == F.col("_hash"), "left_semi")
     return rows.join(known, key, "left_anti").select(*rows.columns)

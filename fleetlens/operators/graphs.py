@@ -1,6 +1,7 @@
 """Connected components and cheapest paths on graphs that are stored as rows of edges."""
 
 import heapq
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 
@@ -96,13 +97,14 @@ def explore(
     links: Links, starts: Iterable[tuple[int, float]], limit: float
 ) -> Iterator[tuple[int, float, int]]:
     """Dijkstra's search within one tile: (node, cost, node before), cheapest first."""
-    queue = sorted((cost, node, node) for node, cost in starts)
-    settled = set()
+    cheapest = dict(starts)
+    queue = sorted((cost, node, node) for node, cost in cheapest.items())
     while queue:
         cost, node, before = heapq.heappop(queue)
-        if node not in settled:
-            settled.add(node)
+        if cost == cheapest[node]:
             yield node, cost, before
             for target, step in links.get(node, ()):
-                if target not in settled and cost + step <= limit:
-                    heapq.heappush(queue, (cost + step, target, node))
+                total = cost + step
+                if total <= limit and total < cheapest.get(target, math.inf):
+                    cheapest[target] = total
+                    heapq.heappush(queue, (total, target, node))

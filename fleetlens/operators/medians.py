@@ -16,7 +16,7 @@ def medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> Data
     value is in the middle if neither the rows below it nor those above it are a majority.
     """
     counts = materialize(rows.dropna(subset=[value]).groupBy(*keys, value).count())
-    rows_at = (F.sum, "count")
-    placed = with_running(counts, keys, [value], before={"below": rows_at}, after={"above": rows_at})
+    total = (F.sum, "count")
+    placed = with_running(counts, keys, [value], before={"below": total}, after={"above": total})
     middle = placed.where(F.abs(F.col("below") - F.col("above")) <= F.col("count"))
     return middle.groupBy(*keys).agg(F.avg(value).alias(name))

@@ -4,7 +4,7 @@ No window function expresses these, so a small Python step runs over the sorted
 Large keys are still cut into slices that run in parallel. Each slice first starts afresh, and is
 then run again from the state that the slice before it ended in, until no starting state changes.
 That is the result of one pass from the beginning. Steps that forget their distant past, as
-filters do, get there in two or three passes.
+filters do, get there in two or three passes. A step that never forgets needs a pass per slice.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -65,7 +65,8 @@ def scan(
     large = materialize(sliced.where(IS_SLICED).select(*needed))
     starts = changed = None
     while not (large if changed is None else changed).isEmpty():
-        starts = materialize(_updated(starts, handed_on(run(large, changed, "inner")), slice_keys))
+        updated = _updated(starts, handed_on(run(large, changed, "inner")), slice_keys)
+        starts = materialize(_skipping_ahead(updated, keys))
         changed = starts.where("_changed")
     return run(sliced, starts, "left").select(*rows.columns, *state_type.names)
 
@@ -81,6 +82,25 @@ def _updated(starts: DataFrame | None, news: DataFrame, slice_keys: Sequence[str
     return both.agg(F.coalesce(new, old).alias("_start"), (change > _SAME_STATE).alias("_changed"))
 
 
+def _skipping_ahead(starts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Where a state came through a whole slice unchanged, try it on all later slices at once.
+
+    A filter that rejects everything after one bad row would else advance by one slice per pass.
+    Only a key's first changed start is certain, so only that one is tried.
+    """
+    along = Window.partitionBy(*keys).orderBy(SLICE)
+    change = F.when(F.col("_changed"), F.struct("_start", "is_stuck"))
+    compared = starts.withColumn("is_stuck", F.lag("_start").over(along) == F.col("_start"))
+    informed = compared.withColumn("certain", F.first(change, ignorenulls=True).over(along))
+    guess = F.when(F.col("certain.is_stuck"), F.col("certain._start"))
+    return informed.select(
+        *keys,
+        SLICE,
+        F.coalesce(guess, "_start").alias("_start"),
+        (guess.isNotNull() | F.col("_changed")).alias("_changed"),
+    )
+
+
 def _step_through(
     rows: DataFrame, inputs: Sequence[str], state_type: StructType, step: Step
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.geo import haversine_km
-from fleetlens.functions.readings import has_plausible_speed
+from fleetlens.functions.readings import has_plausible_speed, reachable_km
 from fleetlens.functions.times import seconds_between, utc_date
 from fleetlens.operators.ordered import with_previous
 
@@ -47,3 +47,8 @@ def with_hops(track: DataFrame, *also_previous: str, keys: Sequence[str] = TRUCK
     return steps.withColumns(
         {"hop_km": hop_km(), "hop_seconds": seconds_between("previous_event_ts", "event_ts")}
     )
+
+
+def is_possible_hop() -> Column:
+    """Whether a truck can have made the hop of a row of `with_hops`; null on a first event."""
+    return F.col("hop_km") <= reachable_km(F.col("hop_seconds"))

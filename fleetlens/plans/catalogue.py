@@ -61,6 +61,8 @@ REPORTS = {
     "local_day_summary": Report(distances.local_days, ("silver", "register", "depots")),
     "driver_weekly_summary": Report(drivers.driver_weeks),
     "driver_daily_hours": Report(drivers.driving_hours),
+    "driving_spells": Report(drivers.spells_between_breaks),
+    "driver_safety_summary": Report(drivers.safety_records),
     "rolling_utilization": Report(utilization.daily_utilization, ("silver", "register")),
     "peak_active_trucks": Report(utilization.peak_concurrency, ("silver", "register")),
     "hop_distances": Report(hops.hops_of),
@@ -75,7 +77,10 @@ REPORTS = {
     "track_simplify": Report(simplify.simplified_tracks),
     "traffic_grid": Report(grids.hourly_traffic),
     "stop_sites": Report(grids.standing_sites),
+    "signal_dead_zones": Report(grids.outages_per_cell),
     "depot_visits": Report(depots.yard_visits, ("silver", "depots", "register")),
+    "depot_occupancy": Report(depots.yard_occupancy, ("silver", "depots", "register")),
+    "home_depot_audit": Report(depots.observed_homes, ("silver", "depots", "register")),
     "nearest_depot": Report(depots.day_end_depots, ("silver", "depots", "register")),
     "depot_service_areas": Report(depots.service_areas, ("silver", "depots")),
     "truck_encounters": Report(encounters.encounters_of),

@@ -91,4 +91,5 @@ def _activity_on(days: list[date]) -> Column:
 
 
 def depot_activity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the last three days of a dataset per depot, beside what really happened."""
     return depot_forecasts(*load_all(spark, data_dir, "silver_history", "truck_details"))

@@ -37,9 +37,9 @@ def estimated_speeds(events: DataFrame) -> DataFrame:
         estimate = F.lit(None).cast("double")
     else:
         label = F.rint((F.col("speed_kmh") - F.col("first_guess")) * _TARGET_UNITS_PER_KMH)
-        training = in_fixed_order(examples.where(is_training), "event_id").withColumn("label", label)
+        training = in_fixed_order(examples.where(is_training), "event_id")
         tree = DecisionTreeRegressor(maxDepth=9, maxBins=64, minInstancesPerNode=10, seed=1)
-        wanted = tree.fit(training).transform(wanted)
+        wanted = tree.fit(training.withColumn("label", label)).transform(wanted)
         corrected = F.col("first_guess") + F.col("prediction") / _TARGET_UNITS_PER_KMH
         estimate = F.least(F.greatest(corrected, F.lit(0)), F.lit(TOP_SPEED_KMH))
     return wanted.select(
@@ -98,4 +98,5 @@ def _implied_kmh(fix: str) -> Column:
 
 
 def speed_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the unusable speeds in a dataset's history, and some held-out ones as a check."""
     return estimated_speeds(load(spark, data_dir, "silver_history"))

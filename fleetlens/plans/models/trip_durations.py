@@ -116,4 +116,5 @@ def _grid_km() -> Column:
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the model on a dataset's earlier trips and predict those of its last days."""
     return predict_recent_trips(Namespace.temporary(spark), load(spark, data_dir, "silver_history"))

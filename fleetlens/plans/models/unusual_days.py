@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.geo import cell_at
-from fleetlens.functions.readings import is_moving, reachable_km
+from fleetlens.functions.readings import is_moving
 from fleetlens.functions.times import utc_hour
-from fleetlens.operators.tracks import TRUCK, TRUCK_DAY, track_events, with_hops
+from fleetlens.operators.tracks import TRUCK, TRUCK_DAY, is_possible_hop, track_events, with_hops
 from fleetlens.session import materialize
 from fleetlens.sources.datasets import load
 
@@ -53,7 +53,6 @@ def scored_truck_days(events: DataFrame) -> DataFrame:
 
 def _daily_measures(events: DataFrame) -> DataFrame:
     """Distance, speed, and the shares of events in areas and hours that no other day has."""
-    is_possible = F.col("hop_km") <= reachable_km(F.col("hop_seconds"))
     speed = F.when(is_moving(), F.col("speed_kmh"))
     visits = materialize(
         with_hops(track_events(events), keys=TRUCK_DAY)
@@ -64,7 +63,7 @@ def _daily_measures(events: DataFrame) -> DataFrame:
         )
         .agg(
             F.count("*").alias("events"),
-            F.sum(F.when(is_possible, F.col("hop_km")).otherwise(0.0)).alias("km"),
+            F.sum(F.when(is_possible_hop(), F.col("hop_km")).otherwise(0.0)).alias("km"),
             F.sum(speed).alias("speed_sum"),
             F.count(speed).alias("speeds"),
         )
@@ -95,4 +94,5 @@ def _departure(measure: str, least_spread: float) -> Column:
 
 
 def unusual_truck_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every truck-day of a dataset, so that the strangest can be looked into first."""
     return scored_truck_days(load(spark, data_dir, "silver_history"))

@@ -59,4 +59,5 @@ def _cost(model: KMeansModel) -> float:
 
 
 def truck_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort a dataset's trucks into usage profiles, to match vehicles and servicing to duty."""
     return usage_profiles(load(spark, data_dir, "silver_history"))

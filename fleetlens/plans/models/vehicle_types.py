@@ -91,5 +91,6 @@ def classify_trucks(namespace: Namespace, events: DataFrame, changes: DataFrame)
 
 
 def vehicle_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the type of each truck in a dataset, to fill the register's empty column."""
     events, changes = load_all(spark, data_dir, "silver_history", "truck_changes")
     return classify_trucks(Namespace.temporary(spark), events, changes)

@@ -49,8 +49,10 @@ def convoys_of(events: DataFrame) -> DataFrame:
 
 
 def truck_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the trucks of a dataset that met, for handovers and inquiries into incidents."""
     return encounters_of(load(spark, data_dir, "silver_history"))
 
 
 def convoy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the trucks of a dataset that travelled together and might have shared a load."""
     return convoys_of(load(spark, data_dir, "silver_history"))

@@ -1,19 +1,22 @@
-"""Maps of where the fleet drives and where it stands."""
+"""Maps of where the fleet drives, where it stands and where its trackers fall silent."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.geo import cell_at, cell_column, cell_index, cell_key, cell_row
 from fleetlens.functions.readings import is_moving, is_standing
-from fleetlens.functions.times import utc_hour
+from fleetlens.functions.times import HOUR_SECONDS, utc_hour
 from fleetlens.operators.graphs import connected_components
 from fleetlens.operators.joins import lookup
+from fleetlens.operators.tracks import MAX_GAP_SECONDS, track_events, with_hops
 from fleetlens.session import materialize
 from fleetlens.sources.datasets import load
 
 TRAFFIC_CELLS_PER_DEGREE = 64
 SITE_CELLS_PER_DEGREE = 4096
 BUSY_CELL_EVENTS = 3
+# A longer silence is taken for the end of a tour.
+LONGEST_OUTAGE_SECONDS = 2 * HOUR_SECONDS
 
 # Half of a cell's neighbours, as steps in row and column; the other half point back at it.
 _NEIGHBOURS = [(0, 1), (1, -1), (1, 0), (1, 1)]
@@ -69,9 +72,41 @@ def standing_sites(events: DataFrame) -> DataFrame:
     )
 
 
+def outages_per_cell(events: DataFrame) -> DataFrame:
+    """The map cells in which trackers of moving trucks fall silent for over ten minutes.
+
+    Many outages of one truck point to its tracker; those of many `trucks`, to the network.
+    """
+    seconds = F.col("hop_seconds")
+    is_outage = (seconds > MAX_GAP_SECONDS) & (seconds <= LONGEST_OUTAGE_SECONDS)
+    return (
+        with_hops(track_events(events), "speed_kmh")
+        .where(is_moving("previous_speed_kmh"))
+        .groupBy(
+            cell_index("previous_lat", TRAFFIC_CELLS_PER_DEGREE).alias("cell_y"),
+            cell_index("previous_lon", TRAFFIC_CELLS_PER_DEGREE).alias("cell_x"),
+        )
+        .agg(
+            F.count("*").alias("hops"),
+            F.count_if(is_outage).alias("outages"),
+            F.count_distinct(F.when(is_outage, F.col("truck_id"))).alias("trucks"),
+            (F.sum(F.when(is_outage, seconds)) / 60).alias("silent_minutes"),
+        )
+        .where(F.col("outages") > 0)
+        .withColumn("outage_share", F.col("outages") / F.col("hops"))
+    )
+
+
 def traffic_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map a dataset's speeds by place and hour, to plan routes around congestion."""
     return hourly_traffic(load(spark, data_dir, "silver_history"))
 
 
 def stop_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discover the customers, yards and rest areas at which a dataset's trucks stand."""
     return standing_sites(load(spark, data_dir, "silver_history"))
+
+
+def signal_dead_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map where a dataset's tracks break off, to tell poor coverage from faulty trackers."""
+    return outages_per_cell(load(spark, data_dir, "silver_history"))

@@ -19,10 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.geo import cell_at, cell_index, cell_key, haversine_km, wrap_longitude
-from fleetlens.functions.readings import is_moving, reachable_km
-from fleetlens.operators.graphs import adjacency, explore
+from fleetlens.functions.readings import is_moving
+from fleetlens.operators.graphs import Links, adjacency, explore
 from fleetlens.operators.joins import lookup
+from fleetlens.operators.tracks import is_possible_hop
 from fleetlens.plans.tracks.episodes import continues_run, speed_runs, speed_steps
+from fleetlens.schemas import EVENT_COLUMNS
 from fleetlens.session import materialize
 from fleetlens.sources.datasets import load
 
@@ -38,21 +40,22 @@ _TILES_PER_DEGREE = 4
 _TILE_MARGIN_DEGREES = 0.1
 
 _HOP = ["from_node", "to_node"]
-_LEG_SCHEMA = "from_node bigint, to_node bigint, hops bigint, source bigint, target bigint, km double"
+_LEG_SCHEMA = (
+    "from_node bigint, to_node bigint, hops bigint, source bigint, target bigint, km double"
+)
 
 
 class RoadNetwork:
     """The roads inferred from a table of Silver events, and the trips matched to them."""
 
     def __init__(self, events: DataFrame):
-        is_possible = F.col("hop_km") <= reachable_km(F.col("hop_seconds"))
-        is_driven = continues_run(is_moving) & is_possible & (F.col("hop_km") <= LONGEST_HOP_KM)
+        is_short = F.col("hop_km") <= LONGEST_HOP_KM
         ends = {
             "from_node": cell_at("previous_lat", "previous_lon", NODES_PER_DEGREE),
             "to_node": cell_at("lat", "lon", NODES_PER_DEGREE),
-            "is_driven": is_driven,
+            "is_driven": continues_run(is_moving) & is_possible_hop() & is_short,
         }
-        readings = events.select("event_id", "truck_id", "event_ts", "lat", "lon", "speed_kmh", "driver")
+        readings = events.select(*EVENT_COLUMNS, "driver")
         self._steps = materialize(speed_steps(readings).where(is_moving()).withColumns(ends))
         driven = self._steps.where("is_driven")
         self._nodes = materialize(_nodes(driven))
@@ -97,7 +100,9 @@ def _nodes(hops: DataFrame) -> DataFrame:
 def _links(nodes: DataFrame) -> DataFrame:
     """Each node's nearest neighbour per direction: source, target, km, and the source's place."""
     block = 1 / _BLOCKS_PER_DEGREE
-    sources = nodes.withColumn("block", F.explode(_cells_around(_BLOCKS_PER_DEGREE, block)))
+    # Each node meets hundreds of others, so their size in bytes understates the work.
+    spread = nodes.repartition(nodes.sparkSession.sparkContext.defaultParallelism, "node")
+    sources = spread.withColumn("block", F.explode(_cells_around(_BLOCKS_PER_DEGREE, block)))
     targets = nodes.withColumn("block", cell_at("lat", "lon", _BLOCKS_PER_DEGREE)).toDF(
         "target", "target_lat", "target_lon", "block"
     )
@@ -128,23 +133,39 @@ def _matched_legs(hops: DataFrame, links: DataFrame) -> DataFrame:
 
 def _match_tile(hops: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
     reverse = links.rename(columns={"source": "target", "target": "source"})
-    both_ways = adjacency(pd.concat([links, reverse]).drop_duplicates(["source", "target"]))
+    both_ways = pd.concat([links, reverse]).drop_duplicates(["source", "target"])
+    roads = adjacency(_without_shortcuts(both_ways))
     legs = []
     for _, start, goal, count, straight_km in hops.itertuples(index=False):
-        costs, path = {}, []
-        for node, cost, before in explore(both_ways, [(start, 0.0)], straight_km**2):
-            costs[node] = cost, before
-            if node == goal:
-                break
-        while goal in costs and node != start:
-            cost, before = costs[node]
-            path.append((start, goal, count, before, node, math.sqrt(cost - costs[before][0])))
-            node = before
-        if sum(leg[-1] for leg in path) <= LONGEST_DETOUR * straight_km:
-            legs += path
+        path = _path(roads, start, goal, straight_km**2)
+        if sum(km for _, _, km in path) <= LONGEST_DETOUR * straight_km:
+            legs += [(start, goal, count, *leg) for leg in path]
     return pd.DataFrame(legs, columns=[*_HOP, "hops", "source", "target", "km"])
 
 
+def _without_shortcuts(links: pd.DataFrame) -> pd.DataFrame:
+    """Drop the links that cost more than a way over two others, as no cheapest path uses them."""
+    pairs = links.merge(links, left_on="target", right_on="source", suffixes=("", "_next"))
+    ways = (pairs["cost"] + pairs["cost_next"]).groupby([pairs["source"], pairs["target_next"]])
+    around = ways.min().reindex(pd.MultiIndex.from_frame(links[["source", "target"]]))
+    return links[~(around.to_numpy() < links["cost"])]
+
+
+def _path(roads: Links, start: int, goal: int, limit: float) -> list[tuple[int, int, float]]:
+    """The cheapest path as legs of (source, target, km); empty if it costs more than `limit`."""
+    reached = {}
+    for node, cost, before in explore(roads, [(start, 0.0)], limit):
+        reached[node] = cost, before
+        if node == goal:
+            break
+    legs, node = [], goal if goal in reached else start
+    while node != start:
+        cost, before = reached[node]
+        legs.append((before, node, math.sqrt(cost - reached[before][0])))
+        node = before
+    return legs
+
+
 def _cells_around(cells_per_degree: int, margin_degrees: float) -> Column:
     """The cells within a margin of at most one cell around `lat` and `lon`."""
     shifts = (-margin_degrees, 0, margin_degrees)
@@ -164,8 +185,10 @@ def used_segments(events: DataFrame) -> DataFrame:
 
 
 def road_network_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure a dataset's trips along the roads inferred from it, as hops cut corners."""
     return matched_trips(load(spark, data_dir, "silver_history"))
 
 
 def road_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the roads inferred from a dataset, to draw them and see which carry the traffic."""
     return used_segments(load(spark, data_dir, "silver_history"))

@@ -8,8 +8,8 @@ _LOCATED_DEPOTS = "(FROM depots WHERE lat IS NOT NULL AND lon IS NOT NULL)"
 def _contacts(events: str, max_seconds: int) -> str:
     """A subquery of the pairs of different trucks' events within this time and 200 metres."""
     return f"""(
-    SELECT a.truck_id AS truck_a, b.truck_id AS truck_b, least(a.event_ts, b.event_ts) AS earlier_ts,
-        greatest(a.event_ts, b.event_ts) AS later_ts,
+    SELECT a.truck_id AS truck_a, b.truck_id AS truck_b,
+        least(a.event_ts, b.event_ts) AS earlier_ts, greatest(a.event_ts, b.event_ts) AS later_ts,
         1000 * {km("a.lat", "a.lon", "b.lat", "b.lon")} AS metres
     FROM {events} a JOIN {events} b ON epoch_us(b.event_ts) BETWEEN
         epoch_us(a.event_ts) - {max_seconds}000000 AND epoch_us(a.event_ts) + {max_seconds}000000
@@ -27,10 +27,36 @@ SELECT depot, arg_min(event_id, position) AS first_event_id, truck_id, min(event
     count(*) AS events, depot IS NOT DISTINCT FROM home_depot AS is_home
 FROM inside LEFT JOIN truck_details USING (truck_id) GROUP BY depot, truck_id, home_depot, visit"""
 
+YARD_OCCUPANCY_SQL = f"""
+WITH stays AS ({YARD_VISITS_SQL}),
+crowded AS (
+    SELECT *, (SELECT count(*) FROM stays other WHERE other.depot = stay.depot
+        AND stay.arrived_ts BETWEEN other.arrived_ts AND other.last_seen_ts) AS present
+    FROM stays stay)
+SELECT depot, count(*) AS visits, count(*) FILTER (NOT is_home) AS guest_visits,
+    count(DISTINCT truck_id) AS trucks, sum(dwell_minutes) / 60 AS dwell_hours,
+    max(present) AS peak_trucks, first(arrived_ts ORDER BY present DESC, arrived_ts) AS peak_ts
+FROM crowded GROUP BY depot"""
+
+_DAY_ENDS = f"""(FROM {TRACK} QUALIFY row_number() OVER (
+    PARTITION BY truck_id, event_date ORDER BY event_ts DESC, event_id DESC) = 1)"""
+
+OBSERVED_HOMES_SQL = f"""
+WITH ends AS {_DAY_ENDS},
+parked AS (
+    SELECT truck_id, d.home_depot AS depot, count(*) AS n FROM ends e
+    JOIN {_LOCATED_DEPOTS} d ON 1000 * {km("e.lat", "e.lon", "d.lat", "d.lon")} <= radius_m
+    GROUP BY ALL)
+SELECT t.truck_id, home_depot,
+    (SELECT count(*) FROM ends WHERE ends.truck_id = t.truck_id) AS active_days,
+    first(depot ORDER BY n DESC, depot IS DISTINCT FROM home_depot, depot) AS observed_depot,
+    coalesce(max(n), 0) AS days_at_observed,
+    coalesce(max(n) FILTER (depot = home_depot), 0) AS days_at_home,
+    days_at_observed > days_at_home AND days_at_observed >= 3 AS has_moved
+FROM truck_details t LEFT JOIN parked USING (truck_id) GROUP BY t.truck_id, home_depot"""
+
 DAY_END_DEPOTS_SQL = f"""
-WITH ends AS (
-    FROM {TRACK} QUALIFY row_number() OVER (
-        PARTITION BY truck_id, event_date ORDER BY event_ts DESC, event_id DESC) = 1)
+WITH ends AS {_DAY_ENDS}
 SELECT e.truck_id, event_date, e.lat, e.lon, d.home_depot AS nearest_depot,
     {km("d.lat", "d.lon", "e.lat", "e.lon")} AS nearest_km,
     {km("home.lat", "home.lon", "e.lat", "e.lon")} AS home_km
@@ -67,6 +93,16 @@ SELECT cell_y, cell_x, hour(event_ts)::INT AS hour_of_day, count(*) AS events,
     avg_speed_kmh / max(usual_kmh) AS speed_ratio
 FROM moving GROUP BY 1, 2, 3"""
 
+OUTAGES_PER_CELL_SQL = f"""
+WITH moving AS (
+    SELECT *, hop_seconds > 600 AND hop_seconds <= 7200 AS is_outage
+    FROM {HOPS} WHERE previous_speed BETWEEN 5 AND 200)
+SELECT floor(previous_lat * 64)::INT AS cell_y, floor(previous_lon * 64)::INT AS cell_x,
+    count(*) AS hops, count(*) FILTER (is_outage) AS outages,
+    count(DISTINCT truck_id) FILTER (is_outage) AS trucks,
+    sum(hop_seconds) FILTER (is_outage) / 60 AS silent_minutes, outages / hops AS outage_share
+FROM moving GROUP BY 1, 2 HAVING outages > 0"""
+
 STANDING_SITES_SQL = """
 WITH RECURSIVE busy AS (
     SELECT *, floor(lat * 4096)::INT AS y, floor(lon * 4096)::INT AS x FROM silver_history
@@ -77,7 +113,8 @@ connected (y, x, other_y, other_x) AS (
     SELECT y, x, y, x FROM cells
     UNION
     SELECT c.y, c.x, beside.y, beside.x FROM connected c JOIN cells beside
-    ON beside.y BETWEEN other_y - 1 AND other_y + 1 AND beside.x BETWEEN other_x - 1 AND other_x + 1),
+    ON beside.y BETWEEN other_y - 1 AND other_y + 1
+        AND beside.x BETWEEN other_x - 1 AND other_x + 1),
 sites AS (SELECT y, x, min([other_y, other_x]) AS site FROM connected GROUP BY ALL)
 SELECT site[1] AS site_y, site[2] AS site_x, count(DISTINCT (y, x)) AS cells, count(*) AS events,
     count(DISTINCT truck_id) AS trucks, avg(lat) AS lat, avg(lon) AS lon

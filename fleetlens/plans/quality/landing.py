@@ -115,7 +115,8 @@ def audit_files(files: DataFrame) -> DataFrame:
 def lost_values(files: DataFrame) -> DataFrame:
     """The values that the event schema drops: unknown fields, and non-numbers in numeric ones."""
     as_text = _file_objects(MapType(StringType(), StringType()))
-    as_json = _file_objects(StructType([StructField(name, VariantType()) for name in NUMERIC_FIELDS]))
+    untyped = StructType([StructField(name, VariantType()) for name in NUMERIC_FIELDS])
+    as_json = _file_objects(untyped)
     both = F.arrays_zip(as_text.alias("text"), as_json.alias("json"))
     objects = files.select("file_name", F.posexplode(both).alias("object_index", "object"))
     numbers = (
@@ -182,18 +183,22 @@ def _common_type(kind: str) -> Column:
 
 
 def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile and store the fields of a dataset's files, to notice when senders change them."""
     return infer_schema(Namespace.temporary(spark), load(spark, data_dir, "landing_files"))
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each of a dataset's files, to know which must be sent again or were sent twice."""
     return audit_files(load(spark, data_dir, "landing_files"))
 
 
 def landing_rescued_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the values in a dataset's files that Bronze would silently lose."""
     namespace = Namespace.temporary(spark)
     rescue_values(namespace, load(spark, data_dir, "landing_files"))
     return namespace.table(RESCUED_TABLE).read()
 
 
 def landing_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the files that never reached a dataset, from the holes in their numbering."""
     return missing_file_ranges(*load_all(spark, data_dir, "landing_files", "bronze_events"))

@@ -5,13 +5,13 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.readings import is_moving, reachable_km
+from fleetlens.functions.readings import is_moving
 from fleetlens.functions.times import seconds_between, utc_date
 from fleetlens.operators.dedup import COPIES, keep_first
 from fleetlens.operators.joins import lookup
 from fleetlens.operators.medians import medians
 from fleetlens.operators.ordered import with_running
-from fleetlens.operators.tracks import TRUCK, timed_events, track_events, with_hops
+from fleetlens.operators.tracks import TRUCK, is_possible_hop, timed_events, track_events, with_hops
 from fleetlens.session import materialize
 from fleetlens.sources.datasets import load, load_all
 
@@ -64,7 +64,7 @@ def lateness_per_truck(events: DataFrame) -> DataFrame:
 def anomalous_positions(events: DataFrame) -> DataFrame:
     """Events at (0, 0), between two impossible hops, or unmoved although the truck is driving."""
     event = ["event_id", "event_ts", "lat", "lon"]
-    is_impossible = F.col("hop_km") > reachable_km(F.col("hop_seconds"))
+    is_impossible = ~is_possible_hop()
     is_unmoved = (F.col("lat") == F.col("previous_lat")) & (F.col("lon") == F.col("previous_lon"))
 
     def finding(sign: str, applies: Column, prefix: str = "") -> Column:
@@ -125,16 +125,20 @@ def registration_status(events: DataFrame, register: DataFrame) -> DataFrame:
 
 
 def resent_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the repeats in a dataset's history that deduplication by id could not see."""
     return resent_events(load(spark, data_dir, "silver_history"))
 
 
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the delays in a dataset's history, to decide how long a day must stay open."""
     return lateness_per_truck(load(spark, data_dir, "silver_history"))
 
 
 def position_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the positions in a dataset's history that are within bounds and still wrong."""
     return anomalous_positions(load(spark, data_dir, "silver_history"))
 
 
 def register_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare a dataset's register with its history, to see where the register is stale."""
     return registration_status(*load_all(spark, data_dir, "silver_history", "truck_details"))

@@ -109,16 +109,20 @@ def hourly_rejection_rates(bronze: DataFrame) -> DataFrame:
 
 
 def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the repeated raw events of a dataset, to see whether the copies of an id agree."""
     return repeated_events(load(spark, data_dir, "bronze_events"))
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what becomes of every raw row of a dataset, as proof that a load loses none."""
     return fates_per_file(*load_all(spark, data_dir, "bronze_events", "silver_history"))
 
 
 def tracker_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the faults in a dataset's raw events per truck, to plan tracker repairs."""
     return tracker_faults(load(spark, data_dir, "bronze_events"))
 
 
 def rejection_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the hours in which a dataset's rejections jump, as after a bad firmware update."""
     return hourly_rejection_rates(load(spark, data_dir, "bronze_events"))

@@ -57,4 +57,5 @@ def _km(origin: str, target: Column) -> Column:
 
 
 def gold_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the truck-days of a dataset that consumers must fetch again because of late events."""
     return restated_days(load(spark, data_dir, "silver_history"))

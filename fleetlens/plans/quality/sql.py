@@ -30,7 +30,8 @@ SELECT field_name, CASE WHEN bool_and(kind = 'NULL') THEN 'string'
         WHEN bool_and(kind = 'NULL'
             OR kind IN ('BIGINT', 'UBIGINT') AND try_cast(text AS BIGINT) NOTNULL) THEN 'bigint'
         WHEN bool_and(kind = 'NULL' OR kind IN {JSON_NUMBERS}) THEN 'double'
-        WHEN bool_and(kind IN ('NULL', 'BOOLEAN')) THEN 'boolean' ELSE 'string' END AS inferred_type,
+        WHEN bool_and(kind IN ('NULL', 'BOOLEAN')) THEN 'boolean'
+        ELSE 'string' END AS inferred_type,
     count(*) AS present_count, count(*) FILTER (kind = 'NULL') AS null_count,
     min(arrived_ts) AS first_seen_ts, field_name IN {_EVENT_FIELDS} AS expected
 FROM {_FIELDS} GROUP BY field_name"""

@@ -86,12 +86,15 @@ def _time_zones(spark: SparkSession) -> list[str]:
 
 
 def fleet_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report a dataset's work at every level, from one depot's day to the whole fleet."""
     return depot_rollup(load(spark, data_dir, "silver_history"))
 
 
 def top_trucks_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the five hardest-working trucks of each region and day in a dataset."""
     return farthest_trucks(*load_all(spark, data_dir, "silver_history", "truck_details"))
 
 
 def local_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise a dataset's trucks by local day, so that no shift is cut at UTC midnight."""
     return local_days(*load_all(spark, data_dir, "silver_history", "truck_details", "depots"))

@@ -1,22 +1,38 @@
 """What each driver did, over all the trucks they drove."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.readings import is_moving
-from fleetlens.functions.times import HOUR_SECONDS, MICROS_PER_SECOND, utc_date, utc_midnight
-from fleetlens.operators.ordered import SLICE, with_running
+from fleetlens.functions.times import (
+    HOUR_SECONDS,
+    MICROS_PER_SECOND,
+    seconds_between,
+    time_bucket,
+    utc_date,
+    utc_midnight,
+)
+from fleetlens.operators.intervals import with_coverage
+from fleetlens.operators.ordered import SLICE
 from fleetlens.operators.tracks import (
     MAX_GAP_SECONDS,
     TRACK_ORDER,
     TRUCK,
+    is_possible_hop,
     speed_track_events,
     track_events,
     with_hops,
 )
-from fleetlens.session import materialize
+from fleetlens.plans.tracks.episodes import SPEEDING_GAP_SECONDS, SPEEDING_KMH, continues_run
+from fleetlens.plans.tracks.hops import HARSH_KMH_PER_SECOND, speed_change_rate
 from fleetlens.sources.datasets import load
 
+# A common rule for drivers' hours: a break of 45 minutes after at most 4.5 hours at the wheel.
+BREAK_SECONDS = 45 * 60
+LONGEST_SPELL_HOURS = 4.5
+
+_HOUR_MICROS = HOUR_SECONDS * MICROS_PER_SECOND
+
 
 def driver_weeks(events: DataFrame) -> DataFrame:
     """Each driver's week, from Monday, beside their distance in the week before."""
@@ -35,7 +51,8 @@ def driver_weeks(events: DataFrame) -> DataFrame:
             F.max("speed_kmh").alias("max_speed_kmh"),
         )
     )
-    week_before = Window.partitionBy("driver").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    by_week = Window.partitionBy("driver").orderBy(F.unix_date("week_start"))
+    week_before = by_week.rangeBetween(-7, -7)
     return weeks.withColumn("previous_distance_km", F.max("distance_km").over(week_before))
 
 
@@ -44,50 +61,135 @@ def driving_hours(events: DataFrame) -> DataFrame:
 
     `logged_hours` above `driving_hours` is time that was booked on several trucks at once.
     """
-    covered = with_running(
-        materialize(_driving_intervals(events)),
-        ["driver", "work_date"],
-        ["start", "truck_id"],
-        before={"covered_until": (F.max, "end")},
+    dates = F.explode(F.sequence(utc_date("start_ts"), utc_date("end_ts")))
+    within_date = {
+        "start_ts": F.greatest("start_ts", utc_midnight("work_date")),
+        "end_ts": F.least("end_ts", utc_midnight(F.date_add("work_date", 1))),
+    }
+    pieces = _driving_intervals(events).withColumn("work_date", dates).withColumns(within_date)
+    day = ["driver", "work_date"]
+    length = F.unix_micros("end_ts") - F.unix_micros("start_ts")
+    return (
+        with_coverage(pieces.where(length > 0), day, "truck_id")
+        .groupBy(*day)
+        .agg(
+            (F.sum(length) / _HOUR_MICROS).alias("logged_hours"),
+            (F.sum("new_micros") / _HOUR_MICROS).alias("driving_hours"),
+            F.count_distinct("truck_id").alias("trucks"),
+        )
+    )
+
+
+def spells_between_breaks(
+    events: DataFrame,
+    break_seconds: int = BREAK_SECONDS,
+    longest_hours: float = LONGEST_SPELL_HOURS,
+) -> DataFrame:
+    """Each driver's spells of driving between proper breaks, and which of them ran too long.
+
+    Neither a short stop nor a change of truck ends a spell. `break_minutes` is the break before
+    it, null for a driver's first.
+    """
+    # No break fits within one period, so only a period's first interval can open a spell. That
+    # leaves a driver a few rows a day to sort, however many trucks carry their name.
+    periods = (
+        with_coverage(_driving_intervals(events), ["driver"], "truck_id")
+        .groupBy("driver", time_bucket("start_ts", break_seconds))
+        .agg(
+            F.min("start_ts").alias("start_ts"),
+            F.max("end_ts").alias("end_ts"),
+            F.sum("new_micros").alias("micros"),
+            F.max(seconds_between("covered_until", "start_ts")).alias("pause"),
+        )
+    )
+    is_break = F.col("pause") >= break_seconds
+    spell = F.count_if(is_break).over(Window.partitionBy("driver").orderBy("start_ts"))
+    return (
+        periods.withColumn("spell", spell)
+        .groupBy("driver", "spell")
+        .agg(
+            F.min("start_ts").alias("start_ts"),
+            F.max("end_ts").alias("end_ts"),
+            (F.max(F.when(is_break, F.col("pause"))) / 60).alias("break_minutes"),
+            (F.sum("micros") / _HOUR_MICROS).alias("driving_hours"),
+        )
+        .withColumn("is_too_long", F.col("driving_hours") > longest_hours)
+        .drop("spell")
+    )
+
+
+def safety_records(events: DataFrame) -> DataFrame:
+    """Each driver's speeding and harsh manoeuvres, set against how much they drove.
+
+    Only a tracker that reports every few seconds can see a harsh manoeuvre. Their rate is
+    therefore per 100 km of such `watched_km`, and null for a driver who has none.
+    """
+    rate = speed_change_rate()
+    is_speeding = continues_run(lambda speed: F.col(speed) > SPEEDING_KMH, SPEEDING_GAP_SECONDS)
+
+    def total(column: str, counts: Column) -> Column:
+        return F.sum(F.when(_is_driving() & counts, F.col(column)).otherwise(0.0))
+
+    records = (
+        with_hops(speed_track_events(events), "speed_kmh", "driver")
+        .where(F.col("previous_driver").isNotNull())
+        .groupBy(F.col("previous_driver").alias("driver"))
+        .agg(
+            total("hop_km", is_possible_hop()).alias("distance_km"),
+            total("hop_km", is_possible_hop() & rate.isNotNull()).alias("watched_km"),
+            (total("hop_seconds", F.lit(True)) / HOUR_SECONDS).alias("logged_hours"),
+            (total("hop_seconds", is_speeding) / HOUR_SECONDS).alias("speeding_hours"),
+            F.count_if(rate < -HARSH_KMH_PER_SECOND).alias("harsh_brakings"),
+            F.count_if(rate > HARSH_KMH_PER_SECOND).alias("harsh_accelerations"),
+        )
     )
-    uncovered = F.greatest(F.col("end") - F.greatest("start", "covered_until"), F.lit(0))
-    hour = HOUR_SECONDS * MICROS_PER_SECOND
-    return covered.groupBy("driver", "work_date").agg(
-        (F.sum(F.col("end") - F.col("start")) / hour).alias("logged_hours"),
-        (F.sum(uncovered) / hour).alias("driving_hours"),
-        F.count_distinct("truck_id").alias("trucks"),
+    harsh = F.col("harsh_brakings") + F.col("harsh_accelerations")
+    return records.withColumns(
+        {
+            "speeding_share": F.try_divide("speeding_hours", "logged_hours"),
+            "harsh_per_100_km": F.try_divide(100 * harsh, "watched_km"),
+        }
     )
 
 
+def _is_driving() -> Column:
+    """Whether a hop is time at the wheel. It belongs to the driver of its earlier event."""
+    return is_moving("previous_speed_kmh") & (F.col("hop_seconds") <= MAX_GAP_SECONDS)
+
+
 def _driving_intervals(events: DataFrame) -> DataFrame:
-    """Stretches of driving with one driver, cut at midnight, from `start` to `end` in micros."""
-    is_driving = is_moving("previous_speed_kmh") & (F.col("hop_seconds") <= MAX_GAP_SECONDS)
+    """Stretches in which one driver drove one truck, from `start_ts` to `end_ts`."""
     steps = with_hops(speed_track_events(events), "speed_kmh", "driver")
-    hops = steps.withColumn("driver", F.when(is_driving, F.col("previous_driver")))
+    hops = steps.withColumn("driver", F.when(_is_driving(), F.col("previous_driver")))
     # Joining a driver's consecutive hops first leaves far fewer intervals to sort.
     in_slice = Window.partitionBy(*TRUCK, SLICE).orderBy(*TRACK_ORDER)
     changes_hands = ~F.col("driver").eqNullSafe(F.lag("driver").over(in_slice))
-    stretches = (
+    return (
         hops.withColumn("changes_hands", changes_hands)
         .withColumn("stretch", F.count_if("changes_hands").over(in_slice))
         .where(F.col("driver").isNotNull())
         .groupBy(*TRUCK, SLICE, "stretch", "driver")
         .agg(F.min("previous_event_ts").alias("start_ts"), F.max("event_ts").alias("end_ts"))
+        .where(F.col("end_ts") > F.col("start_ts"))
+        .drop(SLICE, "stretch")
     )
-    dates = F.explode(F.sequence(utc_date("start_ts"), utc_date("end_ts")))
-    pieces = stretches.withColumn("work_date", dates).select(
-        "driver",
-        "work_date",
-        "truck_id",
-        F.unix_micros(F.greatest("start_ts", utc_midnight("work_date"))).alias("start"),
-        F.unix_micros(F.least("end_ts", utc_midnight(F.date_add("work_date", 1)))).alias("end"),
-    )
-    return pieces.where(F.col("end") > F.col("start"))
 
 
 def driver_weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise each driver's weeks in a dataset, to see whose workload is changing."""
     return driver_weeks(load(spark, data_dir, "silver_history"))
 
 
 def driver_daily_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total each driver's daily hours in a dataset, exposing time booked on two trucks at once."""
     return driving_hours(load(spark, data_dir, "silver_history"))
+
+
+def driving_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the spells of driving in a dataset, to find drivers who skip their breaks."""
+    return spells_between_breaks(load(spark, data_dir, "silver_history"))
+
+
+def driver_safety_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare a dataset's drivers by speeding and harsh manoeuvres, to choose whom to coach."""
+    return safety_records(load(spark, data_dir, "silver_history"))

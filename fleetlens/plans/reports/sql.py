@@ -53,6 +53,42 @@ SELECT driver, work_date, sum({seconds("start_ts", "end_ts")}) / 3600 AS logged_
     count(DISTINCT truck_id) AS trucks
 FROM covered GROUP BY ALL"""
 
+DRIVING_SPELLS_SQL = f"""
+WITH driven AS (
+    SELECT previous_driver AS driver, previous_ts, event_ts, row_number() OVER in_order AS number,
+        max(event_ts) OVER (in_order ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS busy_ts
+    FROM {SPEED_HOPS}
+    WHERE previous_speed >= 5 AND hop_seconds > 0 AND hop_seconds <= 600
+        AND previous_driver IS NOT NULL
+    WINDOW in_order AS (PARTITION BY previous_driver ORDER BY previous_ts, truck_id)),
+numbered AS (
+    SELECT *, {seconds("busy_ts", "previous_ts")} AS pause,
+        count(*) FILTER (pause >= 2700) OVER (PARTITION BY driver ORDER BY number) AS spell
+    FROM driven)
+SELECT driver, min(previous_ts) AS start_ts, max(event_ts) AS end_ts,
+    max(pause) FILTER (pause >= 2700) / 60 AS break_minutes,
+    sum(greatest({seconds("greatest(previous_ts, busy_ts)", "event_ts")}, 0)) / 3600
+        AS driving_hours,
+    driving_hours > 4.5 AS is_too_long
+FROM numbered GROUP BY driver, spell"""
+
+SAFETY_RECORDS_SQL = f"""
+WITH judged AS (
+    SELECT previous_driver, previous_speed >= 5 AND hop_seconds <= 600 AS is_driving,
+        if(is_driving, hop_seconds / 3600, 0) AS driven_hours,
+        if(is_driving AND hop_km <= 1 + 200 * hop_seconds / 3600, hop_km, 0) AS km,
+        least(previous_speed, speed_kmh) > 100 AND hop_seconds <= 300 AS is_speeding,
+        if(hop_seconds BETWEEN 1 AND 5, (speed_kmh - previous_speed) / hop_seconds, NULL) AS rate
+    FROM {SPEED_HOPS} WHERE previous_driver IS NOT NULL)
+SELECT previous_driver AS driver, sum(km) AS distance_km,
+    sum(if(rate IS NULL, 0, km)) AS watched_km, sum(driven_hours) AS logged_hours,
+    sum(if(is_speeding, driven_hours, 0)) AS speeding_hours,
+    count(*) FILTER (rate < -10.591) AS harsh_brakings,
+    count(*) FILTER (rate > 10.591) AS harsh_accelerations,
+    speeding_hours / nullif(logged_hours, 0) AS speeding_share,
+    100 * (harsh_brakings + harsh_accelerations) / nullif(watched_km, 0) AS harsh_per_100_km
+FROM judged GROUP BY 1"""
+
 DAILY_UTILIZATION_SQL = f"""
 WITH calendar AS (SELECT DISTINCT event_ts::DATE AS event_date FROM silver_history),
 used AS (

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import active_hours, utc_date
-from fleetlens.operators.ordered import with_running
+from fleetlens.operators.intervals import peak_overlap
 from fleetlens.operators.tracks import TRUCK, TRUCK_DAY, timed_events
-from fleetlens.session import materialize
 from fleetlens.sources.datasets import load_all
 
 TRAILING_DAYS = 7
@@ -42,28 +41,18 @@ def peak_concurrency(events: DataFrame, register: DataFrame) -> DataFrame:
     shifts = (
         timed_events(events)
         .groupBy(*TRUCK_DAY)
-        .agg(F.min("event_ts").alias("starts"), F.max("event_ts").alias("stops"))
+        .agg(F.min("event_ts").alias("start_ts"), F.max("event_ts").alias("end_ts"))
         .join(register.select("truck_id", "region"), TRUCK, "left")
     )
-    day = ["region", "event_date"]
-    instants = materialize(
-        shifts.unpivot(day, ["starts", "stops"], "edge", "instant")
-        .groupBy(*day, "instant")
-        .agg(*(F.count_if(F.col("edge") == edge).alias(edge) for edge in ("starts", "stops")))
-    )
-    net_change = F.col("starts") - F.col("stops")
-    swept = with_running(instants, day, ["instant"], before={"still_out": (F.sum, net_change)})
-    in_use = F.col("still_out") + F.col("starts")
-    return swept.groupBy(*day).agg(
-        F.sum("starts").alias("trucks"),
-        F.max(in_use).alias("peak_trucks"),
-        F.min_by("instant", F.struct(-in_use, "instant")).alias("peak_ts"),
-    )
+    peaks = peak_overlap(shifts, ["region", "event_date"])
+    return peaks.withColumnsRenamed({"intervals": "trucks", "peak": "peak_trucks"})
 
 
 def rolling_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much each truck of a dataset is used, to find those that could be spared."""
     return daily_utilization(*load_all(spark, data_dir, "silver_history", "truck_details"))
 
 
 def peak_active_trucks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find how many trucks each region of a dataset needs at its busiest moment."""
     return peak_concurrency(*load_all(spark, data_dir, "silver_history", "truck_details"))

@@ -59,10 +59,12 @@ def speed_percentiles(events: DataFrame) -> DataFrame:
 
 
 def approx_active_trucks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch a dataset's trucks per area and day, and estimate their numbers from the sketches."""
     namespace = Namespace.temporary(spark)
     store_area_sketches(namespace, load(spark, data_dir, "silver_history"))
     return trucks_per_area(namespace.table(AREA_SKETCH_TABLE).read())
 
 
 def approx_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare how fast a dataset's makes and models are driven, without sorting the speeds."""
     return speed_percentiles(load(spark, data_dir, "silver_history"))

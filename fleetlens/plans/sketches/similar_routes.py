@@ -108,4 +108,5 @@ def _route_pairs(routes: DataFrame, shape_pairs: DataFrame) -> DataFrame:
 
 
 def approx_similar_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the nearly equal routes in a dataset, as candidates for being merged."""
     return similar_routes(load(spark, data_dir, "silver_history"))

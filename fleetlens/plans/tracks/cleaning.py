@@ -8,8 +8,17 @@ from pyspark.sql import functions as F
 from fleetlens.functions.geo import EARTH_RADIUS_KM
 from fleetlens.functions.readings import reachable_km
 from fleetlens.functions.times import MICROS_PER_SECOND
+from fleetlens.operators.joins import lookup
 from fleetlens.operators.scan import scan
-from fleetlens.operators.tracks import TRACK_ORDER, TRUCK, TRUCK_DAY, track_events
+from fleetlens.operators.tracks import (
+    TRACK_ORDER,
+    TRUCK,
+    TRUCK_DAY,
+    is_possible_hop,
+    track_events,
+    with_hops,
+)
+from fleetlens.session import materialize
 from fleetlens.sources.datasets import load
 
 # The variance of one fix, and how fast that of an estimate grows while no fix arrives.
@@ -20,17 +29,34 @@ _FIX = ["micros", "lat", "lon"]
 
 
 def distance_without_glitches(events: DataFrame) -> DataFrame:
-    """Each truck-day's distance over the events that are within reach of the last one kept."""
-    state = (
-        "kept_micros bigint, kept_lat double, kept_lon double, seen_lat double, seen_lon double, "
-        "kept int, clean_km double, raw_km double"
+    """Each truck-day's distance over the events that are within reach of the last one kept.
+
+    A day without an impossible hop keeps all its events, so only the others are stepped through.
+    """
+    days = materialize(
+        with_hops(track_events(events), keys=TRUCK_DAY)
+        .groupBy(*TRUCK_DAY)
+        .agg(
+            F.count("*").alias("events"),
+            F.sum("hop_km").alias("raw_km"),
+            F.some(~is_possible_hop()).alias("has_glitch"),
+        )
     )
-    judged = scan(_fixes(events, TRUCK_DAY), TRUCK_DAY, TRACK_ORDER, _FIX, state, _judge_fix)
-    return judged.groupBy(*TRUCK_DAY).agg(
-        F.sum("kept").alias("kept_events"),
-        F.sum(1 - F.col("kept")).alias("dropped_events"),
-        F.sum("clean_km").alias("clean_km"),
-        F.sum("raw_km").alias("raw_km"),
+    with_glitches = days.where("has_glitch").select(*TRUCK_DAY)
+    fixes = lookup(_fixes(events, TRUCK_DAY), with_glitches, TRUCK_DAY, "left_semi")
+    state = "kept_micros bigint, kept_lat double, kept_lon double, dropped int, km double"
+    cleaned = (
+        scan(fixes, TRUCK_DAY, TRACK_ORDER, _FIX, state, _judge_fix)
+        .groupBy(*TRUCK_DAY)
+        .agg(F.sum("dropped").alias("dropped"), F.sum("km").alias("km"))
+    )
+    dropped = F.coalesce("dropped", F.lit(0))
+    return days.join(cleaned, TRUCK_DAY, "left").select(
+        *TRUCK_DAY,
+        (F.col("events") - dropped).alias("kept_events"),
+        dropped.alias("dropped_events"),
+        F.coalesce("km", "raw_km").alias("clean_km"),
+        "raw_km",
     )
 
 
@@ -50,13 +76,12 @@ def _fixes(events: DataFrame, keys: list[str]) -> DataFrame:
 
 def _judge_fix(state: tuple | None, micros: int, lat: float, lon: float) -> tuple:
     if state is None:
-        return micros, lat, lon, lat, lon, 1, 0.0, 0.0
-    kept_micros, kept_lat, kept_lon, seen_lat, seen_lon, was_kept, _, _ = state
-    raw_km = _distance_km(seen_lat, seen_lon, lat, lon)
-    km = raw_km if was_kept else _distance_km(kept_lat, kept_lon, lat, lon)
+        return micros, lat, lon, 0, 0.0
+    kept_micros, kept_lat, kept_lon, _, _ = state
+    km = _distance_km(kept_lat, kept_lon, lat, lon)
     if km <= reachable_km((micros - kept_micros) / MICROS_PER_SECOND):
-        return micros, lat, lon, lat, lon, 1, km, raw_km
-    return kept_micros, kept_lat, kept_lon, lat, lon, 0, 0.0, raw_km
+        return micros, lat, lon, 0, km
+    return kept_micros, kept_lat, kept_lon, 1, 0.0
 
 
 def _update_estimate(state: tuple | None, micros: int, lat: float, lon: float) -> tuple:
@@ -83,8 +108,10 @@ def _wrapped(degrees: float) -> float:
 
 
 def glitch_free_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give a dataset's daily distances without the jumps that inflate the plain sum of hops."""
     return distance_without_glitches(load(spark, data_dir, "silver_history"))
 
 
 def track_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the receiver noise out of a dataset's tracks."""
     return smoothed_tracks(load(spark, data_dir, "silver_history"))

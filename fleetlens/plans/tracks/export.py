@@ -52,7 +52,8 @@ def read_routes(spark: SparkSession, folder: str) -> DataFrame:
         "properties struct<truck_id: string, event_date: date, piece: int>"
     ).json(folder)
     text = F.col("geometry.coordinates")
-    listed = F.when(F.col("geometry.type") == "Point", F.format_string("[%s]", text)).otherwise(text)
+    is_point = F.col("geometry.type") == "Point"
+    listed = F.when(is_point, F.format_string("[%s]", text)).otherwise(text)
     return features.withColumn("coordinates", F.from_json(listed, "array<array<double>>")).select(
         "properties.*",
         F.col("geometry.type").alias("geometry_type"),

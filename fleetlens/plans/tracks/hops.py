@@ -1,6 +1,6 @@
 """What happened between each event and the one before it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.geo import wrap_longitude
@@ -37,13 +37,19 @@ def hops_of(events: DataFrame) -> DataFrame:
     )
 
 
+def speed_change_rate() -> Column:
+    """The change in km/h per second over a hop; null unless its ends are a few seconds apart."""
+    change = F.col("speed_kmh") - F.col("previous_speed_kmh")
+    is_close = F.col("hop_seconds").between(*HARSH_WITHIN_SECONDS)
+    return F.when(is_close, F.try_divide(change, "hop_seconds"))
+
+
 def harsh_changes(events: DataFrame) -> DataFrame:
     """Events whose speed differs harshly from a reading a few seconds before."""
-    rate = F.try_divide(F.col("speed_kmh") - F.col("previous_speed_kmh"), "hop_seconds")
-    is_close = F.col("hop_seconds").between(*HARSH_WITHIN_SECONDS)
+    rate = speed_change_rate()
     return (
         with_hops(speed_track_events(events), "speed_kmh")
-        .where(is_close & (F.abs(rate) > HARSH_KMH_PER_SECOND))
+        .where(F.abs(rate) > HARSH_KMH_PER_SECOND)
         .select(
             *EVENT_COLUMNS,
             "driver",
@@ -61,14 +67,15 @@ def resampled_tracks(events: DataFrame, tick_seconds: int = TICK_SECONDS) -> Dat
     """
     # The least of these is the latest time so far and, at that time, the smallest id.
     recency = F.struct((-F.unix_micros("event_ts")).alias("age"), *TRACK_ORDER, "lat", "lon")
-    steps = with_running(track_events(events), TRUCK, TRACK_ORDER, before={"last": (F.min, recency)})
+    track = track_events(events)
+    steps = with_running(track, TRUCK, TRACK_ORDER, before={"last": (F.min, recency)})
 
     # An event yields the ticks after the previous event, up to and including its own time.
     gap = seconds_between("last.event_ts", "event_ts")
     last_tick = time_bucket("event_ts", tick_seconds)
-    first_tick = F.when(gap <= MAX_GAP_SECONDS, time_bucket("last.event_ts", tick_seconds) + 1).when(
-        F.timestamp_seconds(last_tick * tick_seconds) == F.col("event_ts"), last_tick
-    )
+    next_tick = time_bucket("last.event_ts", tick_seconds) + 1
+    is_on_tick = F.timestamp_seconds(last_tick * tick_seconds) == F.col("event_ts")
+    first_tick = F.when(gap <= MAX_GAP_SECONDS, next_tick).when(is_on_tick, last_tick)
     ticks = F.explode(F.when(first_tick <= last_tick, F.sequence(first_tick, last_tick)))
 
     tick_ts = F.timestamp_seconds(F.col("tick") * tick_seconds)
@@ -86,12 +93,15 @@ def resampled_tracks(events: DataFrame, tick_seconds: int = TICK_SECONDS) -> Dat
 
 
 def hop_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every hop in a dataset's history; all reported distances are sums of these."""
     return hops_of(load(spark, data_dir, "silver_history"))
 
 
 def harsh_speed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the harsh braking and acceleration in a dataset's history."""
     return harsh_changes(load(spark, data_dir, "silver_history"))
 
 
 def track_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put a dataset's tracks on one five-minute grid, to replay and compare them."""
     return resampled_tracks(load(spark, data_dir, "silver_history"))

@@ -152,4 +152,5 @@ def _kept_points(plane: np.ndarray, starts: np.ndarray, tolerance_m: float) -> n
 
 
 def track_simplify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shrink a dataset's daily tracks for storage and display, to within 50 metres."""
     return simplified_tracks(load(spark, data_dir, "silver_history"))

@@ -37,8 +37,8 @@ def hops(events: str) -> str:
             lag(lat) OVER track AS previous_lat, lag(lon) OVER track AS previous_lon,
             lag(speed_kmh) OVER track AS previous_speed, lag(driver) OVER track AS previous_driver
         FROM {events}
-        WINDOW track AS (
-            PARTITION BY truck_id ORDER BY event_ts NULLS FIRST, event_id NULLS FIRST, lat, lon)))"""
+        WINDOW track AS (PARTITION BY truck_id
+            ORDER BY event_ts NULLS FIRST, event_id NULLS FIRST, lat, lon)))"""
 
 
 ACTIVE_HOURS = f"{whole_seconds('min(event_ts)', 'max(event_ts)')} / 3600"

@@ -1,6 +1,6 @@
 """Matching each rejected fix with the truck's next good one, to tell glitches from outages."""
 
-from datetime import timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,11 +73,10 @@ def _fixes_near(fixes: DataFrame, new: DataFrame) -> DataFrame:
         .groupBy("truck_id", (period + F.col("shift")).alias("period"))
         .agg((F.min("shift") <= 0).alias("may_change"))
     )
-    dates = [
-        day + timedelta(days=shift)
-        for day in distinct_dates(new, "event_date")
-        for shift in (-1, 0, 1)
-    ]
+    days = (day.toordinal() for day in distinct_dates(new, "event_date"))
+    around = (day + shift for day in days for shift in (-1, 0, 1))
+    # An unset clock often reports the very first or last date of the calendar.
+    dates = [date.fromordinal(day) for day in around if 1 <= day <= date.max.toordinal()]
     candidates = fixes.where(on_dates("event_date", dates)).withColumn("period", period)
     return lookup(candidates, periods, ["truck_id", "period"], "inner").distinct()
 

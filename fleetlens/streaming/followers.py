@@ -6,6 +6,7 @@ from fleetlens.sources.namespace import Namespace
 from fleetlens.streaming import (
     bounded_dedup,
     chatty_trucks,
+    feed_monitor,
     fix_recovery,
     gold_refresh,
     home_crossings,
@@ -22,6 +23,7 @@ Follower = Callable[[Namespace], None]
 BRONZE_FOLLOWERS: dict[str, Follower] = {
     bounded_dedup.JOB: bounded_dedup.deduplicate_within_a_day,
     chatty_trucks.JOB: chatty_trucks.count_events_per_truck,
+    feed_monitor.JOB: feed_monitor.monitor_feed,
     fix_recovery.JOB: fix_recovery.track_fix_recoveries,
     late_routing.JOB: late_routing.route_late_events,
     latest_position.JOB: latest_position.track_latest_positions,

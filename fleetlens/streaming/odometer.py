@@ -25,7 +25,7 @@ def advanced_odometers(odometers: DataFrame, events: DataFrame) -> DataFrame:
     and repeated times are ignored.
     """
     arrival = ["_ingest_ts", "event_ts", "event_id"]
-    # The stored odometer joins its truck's events as a row without `_ingest_ts`, and so comes first.
+    # The stored odometer joins its truck's events without an `_ingest_ts`, and so comes first.
     rows = odometers.withColumnRenamed("last_event_ts", "event_ts").unionByName(
         track_events(events).select("truck_id", *arrival, "lat", "lon"), allowMissingColumns=True
     )

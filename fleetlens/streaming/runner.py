@@ -2,16 +2,18 @@
 
 import json
 from collections.abc import Callable
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.schemas import REWRITTEN
 from fleetlens.session import session_settings
 from fleetlens.sources.namespace import Namespace
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class Load:
@@ -28,12 +30,14 @@ class Load:
 Handler = Callable[[DataFrame, Load], None]
 
 
-def stream_settings(spark: SparkSession) -> AbstractContextManager:
-    """Settings to start a file stream with. Spark would list a batch with one task per file."""
-    tasks = str(spark.sparkContext.defaultParallelism)
-    return session_settings(
-        spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-    )
+def run_until_drained(spark: SparkSession, start: Callable[[], StreamingQuery]) -> None:
+    """Start a query that stops by itself, and wait for it.
+
+    Spark would look up a batch's files with one task per file. It reads the setting against that
+    when it plans each batch, so the setting has to last for the whole run.
+    """
+    with session_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        start().awaitTermination()
 
 
 def drain(
@@ -50,10 +54,13 @@ def drain(
         stream_id = json.loads(namespace.files.read_text(f"{checkpoint}/metadata"))["id"]
         handle(batch, Load(stream_id, batch_id))
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch)
-    with stream_settings(namespace.spark):
-        query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
-    query.awaitTermination()
+    writer = (
+        stream.writeStream.outputMode(mode)
+        .foreachBatch(handle_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+    )
+    run_until_drained(namespace.spark, writer.start)
 
 
 def follow_bronze(namespace: Namespace, job: str, handle: Handler) -> None:

@@ -95,3 +95,12 @@ SELECT bad.truck_id, bad.event_ts AS rejected_ts, min(good.event_ts) AS recovere
 FROM fixes bad LEFT JOIN fixes good ON good.truck_id = bad.truck_id AND good.is_valid
     AND good.event_ts > bad.event_ts AND good.event_ts <= bad.event_ts + INTERVAL 300 SECONDS
 WHERE NOT bad.is_valid GROUP BY bad.truck_id, bad.event_ts"""
+
+FEED_HOURS_SQL = f"""
+SELECT date_trunc('hour', _ingest_ts) AS hour_start, count(*) AS events,
+    count(*) FILTER (NOT coalesce(lat BETWEEN -90 AND 90, false)) AS bad_latitude,
+    count(*) FILTER (NOT {VALID}) - bad_latitude AS bad_longitude,
+    count(*) - count(event_ts) AS bad_time,
+    avg({seconds("event_ts", "_ingest_ts")}) AS avg_delay_seconds,
+    max({seconds("event_ts", "_ingest_ts")}) AS max_delay_seconds
+FROM {PARSED_BRONZE} GROUP BY 1"""

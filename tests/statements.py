@@ -22,6 +22,7 @@ from fleetlens.plans.tracks import episodes, export, hops
 from fleetlens.plans.tracks import sql as tracks_sql
 from fleetlens.streaming import (
     bounded_dedup,
+    feed_monitor,
     fix_recovery,
     gold_refresh,
     home_crossings,
@@ -99,6 +100,12 @@ STATEMENTS = {
     grids.stop_sites: places_sql.STANDING_SITES_SQL,
     encounters.convoy_groups: places_sql.CONVOYS_SQL,
     depots.depot_service_areas: places_sql.SERVICE_AREAS_SQL,
+    drivers.driving_spells: reports_sql.DRIVING_SPELLS_SQL,
+    drivers.driver_safety_summary: reports_sql.SAFETY_RECORDS_SQL,
+    depots.depot_occupancy: places_sql.YARD_OCCUPANCY_SQL,
+    depots.home_depot_audit: places_sql.OBSERVED_HOMES_SQL,
+    grids.signal_dead_zones: places_sql.OUTAGES_PER_CELL_SQL,
+    feed_monitor.stream_feed_monitor: streaming_sql.FEED_HOURS_SQL,
 }
 
 # Columns that differ from run to run. They have no counterpart in SQL, but are never null.
