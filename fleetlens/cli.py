@@ -24,11 +24,10 @@ from fleetlens.jobs.sampling import copy_sample
 from fleetlens.jobs.silver import SilverOptions, import_history, load_silver
 from fleetlens.jobs.truck_history import build_versions
 from fleetlens.plans.catalogue import REPORTS, publish_report
-from fleetlens.plans.models.trip_durations import predict_recent_trips
-from fleetlens.plans.models.vehicle_types import classify_trucks
+from fleetlens.plans.models import trip_durations, vehicle_types
 from fleetlens.plans.quality.landing import infer_schema, rescue_values, schema_with_fields
 from fleetlens.plans.sketches.counts import store_area_sketches
-from fleetlens.plans.sketches.loaded_ids import add_loaded_ids
+from fleetlens.plans.sketches.loaded_ids import add_loaded_ids, screen_ids
 from fleetlens.plans.tracks.export import export_routes
 from fleetlens.schemas import REGISTER_SCHEMA
 from fleetlens.session import build_session
@@ -196,6 +195,19 @@ def _superseded(namespace: Namespace) -> None:
             print(folder)
 
 
+@_command(
+    "show",
+    _argument("table", "leave it out to list the tables", nargs="?"),
+    _argument("--rows", "how many rows to print", type=int, default=20),
+)
+def _show(namespace: Namespace, table: str | None, rows: int) -> None:
+    """Print some rows of a table."""
+    if table:
+        namespace.table(table).read().show(rows)
+    else:
+        print(*namespace.table_names(), sep="\n")
+
+
 @_command("inspect-landing")
 def _inspect_landing(namespace: Namespace) -> None:
     """Store the schema of the landed JSON, and the values that the event schema drops."""
@@ -216,10 +228,27 @@ def _report(namespace: Namespace, names: list[str]) -> None:
 
 @_command("train")
 def _train(namespace: Namespace) -> None:
-    """Train and store the vehicle type and trip duration models, with their predictions."""
+    """Train and store the vehicle type and trip duration models, with held-out checks."""
     events, changes = namespace.silver.read(), namespace.truck_changes.read()
-    namespace.table("predicted_vehicle_types").replace(classify_trucks(namespace, events, changes))
-    namespace.table("predicted_trip_durations").replace(predict_recent_trips(namespace, events))
+    types = vehicle_types.classify_trucks(namespace, events, changes)
+    namespace.table("vehicle_type_checks").replace(types)
+    durations = trip_durations.predict_recent_trips(namespace, events)
+    namespace.table("trip_duration_checks").replace(durations)
+
+
+@_command("predict-types", _SINCE)
+def _predict_types(namespace: Namespace, since: date | None) -> None:
+    """Predict every truck's vehicle type with the stored model."""
+    styles = vehicle_types.driving_styles(_silver_since(namespace, since))
+    typed = vehicle_types.with_predicted_type(styles, vehicle_types.stored_type_model(namespace))
+    namespace.table("predicted_vehicle_types").replace(typed)
+
+
+@_command("predict-trips", _PARQUET_SOURCE)
+def _predict_trips(namespace: Namespace, source: str) -> None:
+    """Predict the minutes of trips given as truck_id, start_lat, start_lon, end_lat, end_lon."""
+    model = trip_durations.stored_duration_model(namespace)
+    namespace.table("predicted_trips").replace(model.predict(namespace.spark.read.parquet(source)))
 
 
 @_command("sketch", _SINCE)
@@ -230,6 +259,13 @@ def _sketch(namespace: Namespace, since: date | None) -> None:
     add_loaded_ids(namespace, events)
 
 
+@_command("screen-ids", _PARQUET_SOURCE)
+def _screen_ids(namespace: Namespace, source: str) -> None:
+    """Tell from the sketch of loaded ids which of these events Silver may already hold."""
+    events = namespace.spark.read.parquet(source)
+    namespace.table("screened_ids").replace(screen_ids(namespace, events))
+
+
 @_command("export-routes", _SINCE)
 def _export_routes(namespace: Namespace, since: date | None) -> None:
     """Write each truck's daily route as GeoJSON and print the folder."""

@@ -124,7 +124,7 @@ def _load_batch(namespace: Namespace, raw: DataFrame, load: Load, options: Silve
     try:
         valid, duplicates = _count_copies(accepted)
         events = accepted.drop(COPIES)
-        inserted = valid and append_to_silver(namespace, events, load.id, options.same_dates_only)
+        inserted = append_to_silver(namespace, events, load.id, options.same_dates_only)
     finally:
         accepted.unpersist()
     options.after_write("silver")

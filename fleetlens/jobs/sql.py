@@ -18,16 +18,16 @@ from fleetlens.sql_parts import (
 
 
 def _half_up(value: str) -> str:
-    return f"round(({value})::VARCHAR::DECIMAL(38, 18), 2)::DOUBLE"
+    return f"coalesce(round(try_cast({value}::VARCHAR AS DECIMAL(38, 18)), 2)::DOUBLE, {value})"
 
 
 def _daily_summary(events: str) -> str:
-    units = "sum((speed_kmh::VARCHAR::DECIMAL(24, 10) * 10000000000)::HUGEINT)"
+    units = "sum((try_cast(speed_kmh::VARCHAR AS DECIMAL(24, 10)) * 10000000000)::HUGEINT)"
     divisor = "(100000000 * nullif(count(speed_kmh), 0))"
+    mean = f"sign({units}) * ((2 * abs({units}) + {divisor}) // (2 * {divisor})) / 100"
     return f"""
 SELECT truck_id, event_ts::DATE AS event_date, make, model, region, home_depot, driver,
-    count(*) AS total_events,
-    sign({units}) * ((2 * abs({units}) + {divisor}) // (2 * {divisor})) / 100 AS avg_speed_kmh,
+    count(*) AS total_events, if(isnan(max(speed_kmh)), max(speed_kmh), {mean}) AS avg_speed_kmh,
     {_half_up("max(speed_kmh)")} AS max_speed_kmh, {_half_up("min(speed_kmh)")} AS min_speed_kmh,
     round(sum(hop_km), 2) AS distance_km, {ACTIVE_HOURS} AS active_hours
 FROM {hops(events)} GROUP BY ALL"""

@@ -15,6 +15,7 @@ from fleetlens.plans.tracks import cleaning, episodes, hops, simplify
 from fleetlens.sources.landing import landed_files
 from fleetlens.sources.namespace import Namespace
 from fleetlens.sources.tables import Table
+from fleetlens.streaming import chatty_trucks
 
 _INPUTS: dict[str, Callable[[Namespace], DataFrame]] = {
     "landing": landed_files,
@@ -23,6 +24,8 @@ _INPUTS: dict[str, Callable[[Namespace], DataFrame]] = {
     "register": lambda namespace: namespace.register.read(),
     "changes": lambda namespace: namespace.truck_changes.read(),
     "depots": lambda namespace: namespace.depots.read(),
+    "area_sketches": lambda namespace: namespace.table(counts.AREA_SKETCH_TABLE).read(),
+    "event_counters": lambda namespace: namespace.table(chatty_trucks.JOB).read(),
 }
 
 
@@ -87,6 +90,8 @@ REPORTS = {
     "convoy_groups": Report(encounters.convoys_of),
     "road_segments": Report(roads.used_segments),
     "road_network_inference": Report(roads.matched_trips),
+    "approx_active_trucks": Report(counts.trucks_per_area, ("area_sketches",)),
+    "approx_chatty_trucks": Report(chatty_trucks.chatty_trucks, ("event_counters",)),
     "approx_speed_percentiles": Report(counts.speed_percentiles),
     "approx_similar_routes": Report(similar_routes.similar_routes),
     "truck_usage_clusters": Report(usage_clusters.usage_profiles),

@@ -32,8 +32,9 @@ def new_version(namespace: Namespace, model: str) -> Iterator[str]:
     namespace.files.move(draft, f"{home}/{int(last) + 1:06d}")
 
 
-def latest_version(namespace: Namespace, model: str) -> str | None:
-    """The folder of a model's latest version, or None if it has never been trained."""
+def latest_version(namespace: Namespace, model: str) -> str:
+    """The folder of a model's latest version."""
     home = f"{namespace.folder}/models/{model}"
-    last = namespace.files.last_name(home, "[0-9]*")
-    return last and f"{home}/{last}"
+    if last := namespace.files.last_name(home, "[0-9]*"):
+        return f"{home}/{last}"
+    raise LookupError(f"No {model} model has been trained in {namespace.name}")

@@ -69,9 +69,10 @@ def train_duration_model(namespace: Namespace, trips: DataFrame) -> DurationMode
     return DurationModel(habits, regression)
 
 
-def stored_duration_model(namespace: Namespace) -> DurationModel | None:
+def stored_duration_model(namespace: Namespace) -> DurationModel:
+    """The model that was trained last, to score new trips with."""
     folder = latest_version(namespace, MODEL)
-    return folder and DurationModel(
+    return DurationModel(
         namespace.spark.read.parquet(f"{folder}/habits"),
         LinearRegressionModel.load(f"{folder}/regression"),
     )

@@ -31,7 +31,8 @@ def usage_features(events: DataFrame) -> DataFrame:
 def usage_profiles(events: DataFrame) -> DataFrame:
     """Each truck's features and its `cluster_id`, numbered from the slowest profile upwards."""
     trucks = materialize(usage_features(events))
-    if trucks.isEmpty():
+    # K-means fails unless at least two points differ.
+    if len(trucks.select(*FEATURES).distinct().take(2)) < 2:
         return trucks.withColumn("cluster_id", F.lit(0))
     standardise = Pipeline(
         stages=[

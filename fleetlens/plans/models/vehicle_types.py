@@ -58,12 +58,13 @@ def train_type_model(namespace: Namespace, labelled: DataFrame) -> PipelineModel
     model = pipeline.fit(in_fixed_order(labelled, "truck_id"))
     with new_version(namespace, MODEL) as folder:
         model.save(folder)
-    return model
+    # A copy has no training summary. With two types that holds the session, which tasks can't take.
+    return model.copy()
 
 
-def stored_type_model(namespace: Namespace) -> PipelineModel | None:
-    folder = latest_version(namespace, MODEL)
-    return folder and PipelineModel.load(folder)
+def stored_type_model(namespace: Namespace) -> PipelineModel:
+    """The model that was trained last, to score new trucks with."""
+    return PipelineModel.load(latest_version(namespace, MODEL))
 
 
 def with_predicted_type(styles: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -41,7 +41,7 @@ def add_loaded_ids(namespace: Namespace, events: DataFrame) -> None:
 
 def screen_ids(namespace: Namespace, events: DataFrame) -> DataFrame:
     """Each distinct id of `events`, its `copies`, and `maybe_loaded`: never false if it is."""
-    stored = namespace.table(SUMMARY_TABLE).read_or_empty(_SCHEMA)
+    stored = namespace.table(SUMMARY_TABLE).read()
     sizes = F.lit([blocks for _, blocks, _ in _layers(stored)]).cast("array<bigint>")
     probes = (
         events.where(F.col("event_id").isNotNull())

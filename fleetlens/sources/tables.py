@@ -31,7 +31,9 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 def on_dates(column: str, dates: Iterable[date | None]) -> Column:
     """A filter that prunes a table to these date partitions; None is the null date."""
     dates = set(dates)
-    condition = F.col(column).isin(sorted(dates - {None}))
+    # As text, because PySpark makes no literal of a date before the year 1000.
+    days = [F.lit(day.isoformat()).cast("date") for day in sorted(dates - {None})]
+    condition = F.col(column).isin(days)
     return condition | F.col(column).isNull() if None in dates else condition
 
 
