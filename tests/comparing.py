@@ -2,11 +2,14 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tests.statements import STATEMENTS, VARYING_COLUMNS
@@ -23,6 +26,27 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in records(chosen)), key=_sort_key)
 
 
+def stored_rows(data_dir: str, table: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def distance_km(one: dict, other: dict) -> float:
+    """The great-circle distance between two rows, from the chord and not the haversine."""
+
+    def on_unit_sphere(row: dict) -> tuple:
+        north, east = math.radians(row["lat"]), math.radians(row["lon"])
+        return math.cos(north) * math.cos(east), math.cos(north) * math.sin(east), math.sin(north)
+
+    a, b = on_unit_sphere(one), on_unit_sphere(other)
+    return 2 * 6371 * math.atan2(math.dist(a, b), math.dist(a, [-axis for axis in b]))
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a statement in DuckDB over a dataset's tables."""
     with duckdb.connect() as connection:
