@@ -1,10 +1,10 @@
 """Calculations in which each row depends on the result for the row before, such as a filter.
 
 No window function expresses these, so a small Python step runs over the sorted rows in each task.
-Large keys are still cut into slices that run in parallel. Each slice first starts afresh, and is
-then run again from the state that the slice before it ended in, until no starting state changes.
-That is the result of one pass from the beginning. Steps that forget their distant past, as
-filters do, get there in two or three passes. A step that never forgets needs a pass per slice.
+Large keys are still cut into slices that run in parallel, as in the parareal method of Lions, Maday
+and Turinici (2001). Each slice first starts afresh. Where it ended gives a guess at the state that
+the next slice starts in, and slices run again until each starts just as the one before it ends.
+That is the result of one pass from the beginning; good guesses get there in two or three passes.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -12,7 +12,6 @@ from collections.abc import Callable, Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetlens.operators.joins import join_on
@@ -25,6 +24,8 @@ _SAME_STATE = 1e-12
 
 # Takes the state so far, None on a key's first row, and the row's inputs; returns the new state.
 Step = Callable[..., tuple]
+# Takes the start and the end of a slice's last run, and a new start; guesses the new end.
+Shortcut = Callable[[tuple | None, tuple, tuple], tuple]
 
 
 def in_sorted_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -40,88 +41,83 @@ def scan(
     inputs: Sequence[str],
     state: str,
     step: Step,
+    shortcut: Shortcut = lambda start, end, new_start: end,
 ) -> DataFrame:
     """Add to each row the state after it, whose numeric fields `state` declares in DDL.
 
-    `order` must have no ties, and the `inputs` must be numbers without nulls.
+    `order` must have no ties, and the `inputs` must be numbers without nulls. A wrong `shortcut`
+    costs passes but never changes the result. The default suits a step that forgets its past.
     """
     state_type = StructType.fromDDL(state)
     slice_keys = [*keys, SLICE]
 
-    def run(sliced: DataFrame, starts: DataFrame | None, how: str) -> DataFrame:
-        if starts is None:
-            started = sliced.withColumn("_start", F.lit(None).cast(state_type))
-        else:
-            one_per_slice = F.broadcast(starts.select(*slice_keys, "_start"))
-            started = join_on(sliced, one_per_slice, slice_keys, how, null_safe=True)
-        return _step_through(in_sorted_groups(started, slice_keys, order), inputs, state_type, step)
+    def run(started: DataFrame) -> DataFrame:
+        return _step_through(in_sorted_groups(started, slice_keys, order), inputs, step)
 
-    def handed_on(stepped: DataFrame) -> DataFrame:
-        ending = F.struct(*state_type.names).alias("_next_start")
-        return stepped.where(ENDS_SLICE).select(*keys, (F.col(SLICE) + 1).alias(SLICE), ending)
+    def starting_from(starts: DataFrame, sliced: DataFrame, how: str) -> DataFrame:
+        one_per_slice = F.broadcast(starts.select(*slice_keys, "_start"))
+        return join_on(sliced, one_per_slice, slice_keys, how, null_safe=True)
+
+    def trials(started: DataFrame) -> DataFrame:
+        end = F.struct(*state_type.names).alias("_end")
+        return run(started).where(ENDS_SLICE).select(*slice_keys, "_start", end)
 
     sliced = in_slices(rows, keys, order)
     needed = dict.fromkeys([*slice_keys, ENDS_SLICE, *order, *inputs])
     large = materialize(sliced.where(IS_SLICED).select(*needed))
-    starts = changed = None
-    while not (large if changed is None else changed).isEmpty():
-        updated = _updated(starts, handed_on(run(large, changed, "inner")), slice_keys)
-        starts = materialize(_skipping_ahead(updated, keys))
-        changed = starts.where("_changed")
-    return run(sliced, starts, "left").select(*rows.columns, *state_type.names)
-
-
-def _updated(starts: DataFrame | None, news: DataFrame, slice_keys: Sequence[str]) -> DataFrame:
-    """The slices' starting states after a pass, with `_changed` set on those to run again."""
-    if starts is None:
-        return news.withColumnRenamed("_next_start", "_start").withColumn("_changed", F.lit(True))
-    both = starts.unionByName(news, allowMissingColumns=True).groupBy(*slice_keys)
-    old, new = F.max("_start"), F.max("_next_start")
-    fields = news.schema["_next_start"].dataType.names
-    change = F.greatest(F.lit(0), *(F.abs(new[name] - old[name]) for name in fields))
-    return both.agg(F.coalesce(new, old).alias("_start"), (change > _SAME_STATE).alias("_changed"))
-
-
-def _skipping_ahead(starts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Where a state came through a whole slice unchanged, try it on all later slices at once.
-
-    A filter that rejects everything after one bad row would else advance by one slice per pass.
-    Only a key's first changed start is certain, so only that one is tried.
+    tried = trials(large.withColumn("_start", F.lit(None).cast(state_type)))
+    while True:
+        slices = materialize(_with_revised_starts(tried, keys, shortcut))
+        if (changed := slices.where("_changed")).isEmpty():
+            break
+        settled = slices.where(~F.col("_changed")).drop("_changed")
+        tried = settled.unionByName(trials(starting_from(changed, large, "inner")))
+
+    handed_on = slices.withColumns({SLICE: F.col(SLICE) + 1, "_start": F.col("_end")})
+    return run(starting_from(handed_on, sliced, "left")).select(*rows.columns, *state_type.names)
+
+
+def _with_revised_starts(tried: DataFrame, keys: Sequence[str], shortcut: Shortcut) -> DataFrame:
+    """Give each slice the best guess at its `_start`, and mark those that it has `_changed`.
+
+    A key has one small row per slice here, and the number of all slices is bounded.
     """
-    along = Window.partitionBy(*keys).orderBy(SLICE)
-    change = F.when(F.col("_changed"), F.struct("_start", "is_stuck"))
-    compared = starts.withColumn("is_stuck", F.lag("_start").over(along) == F.col("_start"))
-    informed = compared.withColumn("certain", F.first(change, ignorenulls=True).over(along))
-    guess = F.when(F.col("certain.is_stuck"), F.col("certain._start"))
-    return informed.select(
-        *keys,
-        SLICE,
-        F.coalesce(guess, "_start").alias("_start"),
-        (guess.isNotNull() | F.col("_changed")).alias("_changed"),
-    )
-
-
-def _step_through(
-    rows: DataFrame, inputs: Sequence[str], state_type: StructType, step: Step
-) -> DataFrame:
-    passed_on = rows.drop("_start", STARTS_GROUP).schema
-    kept_names, state_fields = passed_on.names, to_arrow_schema(state_type)
+    fields = tried.schema["_end"].dataType.names
+
+    def revise(table: pa.Table) -> pa.Table:
+        slices = table.sort_by(SLICE).to_pylist()
+        state = _state(slices[0]["_end"])
+        for row in slices[1:]:
+            start, end = _state(row["_start"]), _state(row["_end"])
+            if start and all(abs(old - new) <= _SAME_STATE for old, new in zip(start, state)):
+                state = end
+            else:
+                row.update(_start=dict(zip(fields, state)), _changed=True)
+                state = shortcut(start, end, state)
+        return pa.Table.from_pylist(slices, table.schema)
+
+    unchanged = tried.withColumn("_changed", F.lit(False))
+    return unchanged.groupBy(*keys).applyInArrow(revise, unchanged.schema)
+
+
+def _step_through(rows: DataFrame, inputs: Sequence[str], step: Step) -> DataFrame:
+    """Add the state's fields to sorted groups of rows, each group beginning from its `_start`."""
 
     def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = None
         for batch in batches:
-            starts = iter(batch["_start"].filter(batch[STARTS_GROUP]).to_pylist())
+            starts = map(_state, batch["_start"].filter(batch[STARTS_GROUP]).to_pylist())
             columns = (batch[name].to_numpy(False).tolist() for name in (STARTS_GROUP, *inputs))
             states = []
             for is_first, *values in zip(*columns):
-                if is_first:
-                    start = next(starts)
-                    state = tuple(start.values()) if start else None
-                state = step(state, *values)
+                state = step(next(starts) if is_first else state, *values)
                 states.append(state)
-            result = batch.select(kept_names)
-            for field, column in zip(state_fields, zip(*states)):
-                result = result.append_column(field, pa.array(column, field.type))
-            yield result
+            for field, column in zip(batch["_start"].type, zip(*states)):
+                batch = batch.append_column(field, pa.array(column, field.type))
+            yield batch
+
+    return rows.mapInArrow(advance, StructType([*rows.schema, *rows.schema["_start"].dataType]))
+
 
-    return rows.mapInArrow(advance, StructType([*passed_on, *state_type]))
+def _state(struct: dict | None) -> tuple | None:
+    return struct and tuple(struct.values())

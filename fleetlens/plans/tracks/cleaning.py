@@ -46,7 +46,7 @@ def distance_without_glitches(events: DataFrame) -> DataFrame:
     fixes = lookup(_fixes(events, TRUCK_DAY), with_glitches, TRUCK_DAY, "left_semi")
     state = "kept_micros bigint, kept_lat double, kept_lon double, dropped int, km double"
     cleaned = (
-        scan(fixes, TRUCK_DAY, TRACK_ORDER, _FIX, state, _judge_fix)
+        scan(fixes, TRUCK_DAY, TRACK_ORDER, _FIX, state, _judge_fix, _judge_slice)
         .groupBy(*TRUCK_DAY)
         .agg(F.sum("dropped").alias("dropped"), F.sum("km").alias("km"))
     )
@@ -63,7 +63,8 @@ def distance_without_glitches(events: DataFrame) -> DataFrame:
 def smoothed_tracks(events: DataFrame) -> DataFrame:
     """The estimate of a Kalman filter on position after each event, over a truck's history."""
     state = "estimate_micros bigint, smooth_lat double, smooth_lon double, variance_m2 double"
-    estimates = scan(_fixes(events, TRUCK), TRUCK, TRACK_ORDER, _FIX, state, _update_estimate)
+    fixes = _fixes(events, TRUCK)
+    estimates = scan(fixes, TRUCK, TRACK_ORDER, _FIX, state, _update_estimate, _skip_slice)
     return estimates.select(
         "event_id", "truck_id", "event_ts", "smooth_lat", "smooth_lon", "variance_m2"
     )
@@ -84,6 +85,13 @@ def _judge_fix(state: tuple | None, micros: int, lat: float, lon: float) -> tupl
     return kept_micros, kept_lat, kept_lon, 1, 0.0
 
 
+def _judge_slice(start: tuple | None, end: tuple, new_start: tuple) -> tuple:
+    """Guess that a slice is dropped whole if it ends out of reach, as after a bad first fix."""
+    judged = _judge_fix(new_start, *end[:3])
+    _, _, _, is_dropped, _ = judged
+    return judged if is_dropped else end
+
+
 def _update_estimate(state: tuple | None, micros: int, lat: float, lon: float) -> tuple:
     if state is None:
         return micros, lat, lon, FIX_VARIANCE_M2
@@ -94,6 +102,25 @@ def _update_estimate(state: tuple | None, micros: int, lat: float, lon: float) -
     return micros, last_lat + gain * (lat - last_lat), new_lon, FIX_VARIANCE_M2 * gain
 
 
+def _skip_slice(start: tuple | None, end: tuple, new_start: tuple) -> tuple:
+    """Guess the estimate at a slice's end. The filter forgets its start as soon as time passes.
+
+    While a clock stands still, it is a mean weighted by precision instead. The old start can then
+    be taken out of that mean and the new one put in.
+    """
+    micros, lat, lon, variance = end
+    if new_start[0] != micros:
+        return end
+    precision, north, east = 1 / variance, 0.0, 0.0
+    for sign, estimate in ((1, new_start), (-1, start)):
+        if estimate:
+            _, start_lat, start_lon, start_variance = estimate
+            precision += sign / start_variance
+            north += sign * (start_lat - lat) / start_variance
+            east += sign * _wrapped(start_lon - lon) / start_variance
+    return micros, lat + north / precision, _wrapped(lon + east / precision), 1 / precision
+
+
 def _distance_km(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
     north1, north2 = radians(lat1), radians(lat2)
     along, across = sin((north2 - north1) / 2), sin((radians(lon2) - radians(lon1)) / 2)

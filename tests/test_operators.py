@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetlens.operators import scan as scanning
 from fleetlens.operators.dedup import drop_known, keep_first
 from fleetlens.operators.graphs import cheapest_costs, connected_components
 from fleetlens.operators.intervals import peak_overlap, with_coverage
@@ -17,7 +16,8 @@ from fleetlens.operators.nearest import with_nearest
 from fleetlens.operators.ordered import SLICE, in_slices, with_previous, with_running
 from fleetlens.operators.proximity import close_pairs
 from fleetlens.operators.runs import summarise_runs
-from fleetlens.session import materialize, session_settings
+from fleetlens.operators.scan import scan
+from fleetlens.session import session_settings
 from tests.building import at, columns, event, history
 from tests.comparing import assert_same_rows, distance_km, plan_of, records, tuples
 
@@ -93,24 +93,14 @@ class TestWithAHotKey:
             sizes = dict(joined.groupBy(F.spark_partition_id()).agg(F.count("label")).collect())
         assert max(sizes.values()) < hot.count() / 3
 
-    def test_scan_is_exact_for_a_step_that_never_forgets(self, spark):
+    @pytest.mark.parametrize("guessed_total", [0, 10**9])
+    def test_scan_is_exact_however_bad_its_guesses(self, spark, guessed_total):
         def add(state, number):
             return (number + (state[0] if state else 0),)
 
-        rows = columns(spark, key=["hot"] * 150, n=range(150))
-        totals = scanning.scan(rows, ["key"], ["n"], ["n"], "total bigint", add)
-        assert sorted(row["total"] for row in records(totals)) == list(accumulate(range(150)))
-
-    def test_scan_skips_ahead_while_its_state_is_stuck(self, spark, monkeypatch):
-        def hold(state, number):
-            return state if state and number < 1_200 else (number,)
-
-        passes = []
-        monkeypatch.setattr(scanning, "materialize", lambda df: passes.append(1) or materialize(df))
-        rows = columns(spark, key=["hot"] * ROWS, n=range(ROWS))
-        held = scanning.scan(rows, ["key"], ["n"], ["n"], "held bigint", hold)
-        assert dict(tuples(held, "n", "held")) == {n: n if n >= 1_200 else 0 for n in range(ROWS)}
-        assert len(passes) <= 6
+        rows = columns(spark, key=["hot"] * 120, n=range(120))
+        totals = scan(rows, ["key"], ["n"], ["n"], "total bigint", add, lambda *_: (guessed_total,))
+        assert sorted(row["total"] for row in records(totals)) == list(accumulate(range(120)))
 
 
 def test_lookup_broadcasts_only_within_the_threshold(spark, skewed):

@@ -5,11 +5,18 @@ import math
 from collections import defaultdict
 from itertools import pairwise
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
+from fleetlens.operators import scan
 from fleetlens.plans.places.roads import RoadNetwork
-from fleetlens.plans.tracks.cleaning import glitch_free_distance, smoothed_tracks, track_smoothing
+from fleetlens.plans.tracks.cleaning import (
+    distance_without_glitches,
+    glitch_free_distance,
+    smoothed_tracks,
+    track_smoothing,
+)
 from fleetlens.plans.tracks.export import export_routes, read_routes
 from fleetlens.plans.tracks.simplify import track_simplify
 from tests.building import DAY, event, history, local_path
@@ -27,6 +34,12 @@ def cleaned(request, spark):
     return stored_rows(data_dir, "silver_history"), lambda job: results[job].result().to_pylist()
 
 
+@pytest.fixture
+def passes():
+    with patch.object(scan, "_with_revised_starts", wraps=scan._with_revised_starts) as revisions:
+        yield revisions
+
+
 def tracks_of(events: list[dict], daily: bool) -> dict[tuple, list[dict]]:
     usable = (e for e in events if None not in (e["event_id"], e["truck_id"], e["event_ts"]))
     tracks = defaultdict(list)
@@ -43,8 +56,7 @@ def short_way(degrees: float) -> float:
     return math.remainder(degrees, 360)
 
 
-def test_glitch_free_distance_equals_a_plain_loop(cleaned):
-    events, rows_of = cleaned
+def assert_is_glitch_free(rows: list[dict], events: list[dict]) -> None:
     expected = {}
     for key, track in tracks_of(events, daily=True).items():
         kept = track[:1]
@@ -53,9 +65,21 @@ def test_glitch_free_distance_equals_a_plain_loop(cleaned):
                 kept.append(row)
         km = (sum(distance_km(*hop) for hop in pairwise(rows)) for rows in (kept, track))
         expected[key] = pytest.approx((len(kept), len(track) - len(kept), *km), rel=1e-7)
-    rows = [tuple(row.values()) for row in rows_of(glitch_free_distance)]
-    assert len(rows) == len(expected)
-    assert {row[:2]: row[2:] for row in rows} == expected
+    days = [tuple(row.values()) for row in rows]
+    assert len(days) == len(expected)
+    assert {day[:2]: day[2:] for day in days} == expected
+
+
+def test_glitch_free_distance_equals_a_plain_loop(cleaned):
+    events, rows_of = cleaned
+    assert_is_glitch_free(rows_of(glitch_free_distance), events)
+
+
+@pytest.mark.usefixtures("strained")
+def test_a_bad_first_fix_does_not_cost_a_pass_per_slice(spark, passes):
+    events = [event(f"{n:04d}", n, lat=40 + n / 1e5 if n else 39.5) for n in range(1_500)]
+    assert_is_glitch_free(records(distance_without_glitches(history(spark, events))), events)
+    assert passes.call_count <= 4
 
 
 def assert_is_kalman_filter(rows: list[dict], events: list[dict]) -> None:
@@ -80,13 +104,14 @@ def test_smoothing_equals_a_plain_loop(cleaned):
 
 
 @pytest.mark.usefixtures("strained")
-def test_smoothing_a_tracker_whose_clock_stands_still(spark):
+def test_a_clock_that_stands_still_does_not_cost_a_pass_per_slice(spark, passes):
     draw = Random(1)
     events = [
-        event(f"{n:04d}", lat=draw.gauss(40, 0.1), lon=short_way(draw.gauss(180, 0.1)))
-        for n in range(200)
+        event(f"{n:04d}", min(n, 50), lat=draw.gauss(40, 0.1), lon=short_way(draw.gauss(180, 0.1)))
+        for n in range(1_500)
     ]
     assert_is_kalman_filter(records(smoothed_tracks(history(spark, events))), events)
+    assert passes.call_count <= 5
 
 
 def offset(point: complex, start: complex, end: complex) -> float:
