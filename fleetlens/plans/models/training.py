@@ -25,16 +25,17 @@ def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
 @contextmanager
 def new_version(namespace: Namespace, model: str) -> Iterator[str]:
     """A folder to save a model in. It becomes the latest version if the block succeeds."""
-    home = f"{namespace.folder}/models/{model}"
-    draft = f"{home}/drafts/{uuid4().hex}"
-    yield draft
-    last = namespace.files.last_name(home, "[0-9]*") or "0"
-    namespace.files.move(draft, f"{home}/{int(last) + 1:06d}")
+    home, name = f"{namespace.folder}/models/{model}", uuid4().hex
+    yield f"{home}/{name}"
+    last = namespace.files.last_name(f"{home}/versions", "[0-9]*") or "0"
+    namespace.files.write_text(f"{home}/versions/{int(last) + 1:06d}", name)
 
 
 def latest_version(namespace: Namespace, model: str) -> str:
     """The folder of a model's latest version."""
     home = f"{namespace.folder}/models/{model}"
-    if last := namespace.files.last_name(home, "[0-9]*"):
-        return f"{home}/{last}"
-    raise LookupError(f"No {model} model has been trained in {namespace.name}")
+    last = namespace.files.last_name(f"{home}/versions", "[0-9]*")
+    if last is None:
+        raise LookupError(f"No {model} model has been trained in {namespace.name}")
+    name = namespace.files.read_text(f"{home}/versions/{last}")
+    return f"{home}/{name}"

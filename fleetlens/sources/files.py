@@ -48,14 +48,12 @@ class Files:
         return folder
 
     def move(self, source: str, target: str) -> None:
-        """Rename a file or folder unless that has been done already; never replaces anything."""
+        """Rename a file unless it has arrived already; never replaces anything."""
         origin, destination = self._path(source), self._path(target)
         if not self._system.exists(destination):
             self._system.mkdirs(destination.getParent())
-            if self._system.rename(origin, destination):
-                return
-        if self._system.exists(origin) or not self._system.exists(destination):
-            raise OSError(f"Could not move {source} to {target}")
+            if not (self._system.rename(origin, destination) or self._system.exists(destination)):
+                raise OSError(f"Could not move {source} to {target}")
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
@@ -66,6 +64,8 @@ class Files:
 
     def write_text(self, path: str, text: str) -> None:
         """Write a small new file, which appears whole or not at all."""
+        if self.exists(path):
+            raise FileExistsError(f"Another job has written {path}")
         draft = f"{path.rpartition('/')[0]}/.{uuid4().hex}"
         stream = self._system.create(self._path(draft), False)
         try:

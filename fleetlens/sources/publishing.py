@@ -1,24 +1,26 @@
 """Moving the files of a finished write into a table, exactly once.
 
 Spark's own append repeats its rows when a micro-batch is replayed, and its overwrite deletes a
-partition before the new one is in place. Tables are therefore written into a draft folder, which
-then gets a list of the file moves that are left to do and is renamed after its load:
+partition before the new one is in place. Spark therefore writes into a draft folder, and the moves
+that are left to do are noted in a receipt, a small file named after the load:
 
     drafts/<any>     being written; a failure leaves the table as it was
-    pending/<load>   complete; whoever next uses the table makes the moves that are still missing
+    pending/<load>   the draft is complete; whoever next uses the table makes the missing moves
     done/<load>      published; the same load is skipped from now on
 
-Every move concerns one uniquely named file, so making it twice, or from two jobs, is harmless.
+Every move concerns one uniquely named file and can be made again. That holds on an object store
+too, where a move is a copy that may stop before the original is removed.
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from uuid import uuid4
 
 from fleetlens.sources.files import Files
 
-_RECEIPT = "_receipt.json"
+_MOVES_AT_ONCE = 32
 
 
 @dataclass(frozen=True)
@@ -42,28 +44,26 @@ class Publisher:
     def new_draft(self) -> str:
         return f"{self._home}/drafts/{uuid4().hex}"
 
-    def publish(self, draft: str, receipt: Receipt, load_id: str | None) -> None:
-        self._files.write_text(f"{draft}/{_RECEIPT}", json.dumps(asdict(receipt)))
-        self._files.move(draft, f"{self._home}/pending/{load_id or uuid4().hex}")
+    def publish(self, receipt: Receipt, load_id: str | None = None) -> None:
+        pending = f"{self._home}/pending/{load_id or uuid4().hex}"
+        self._files.write_text(pending, json.dumps(asdict(receipt)))
         self.finish_pending()
 
     def finish_pending(self) -> None:
-        home = self._home
-        for load_id in self._files.names(f"{home}/pending"):
-            folder = f"{home}/pending/{load_id}"
-            receipt = self._read_receipt(folder)
-            self._add_partitions(receipt.partitions)
-            for number, path in enumerate(receipt.replaced):
-                self._files.move(f"{home}/{path}", f"{home}/replaced/{load_id}/{number}.parquet")
-            for written, path in receipt.added.items():
-                self._files.move(f"{folder}/{written}", f"{home}/{path}")
-            self._files.move(folder, f"{home}/done/{load_id}")
+        for load_id in self._files.names(f"{self._home}/pending"):
+            pending, done = f"{self._home}/pending/{load_id}", f"{self._home}/done/{load_id}"
+            if not self._files.exists(done):
+                receipt = self._read_receipt(pending)
+                self._add_partitions(receipt.partitions)
+                _for_each(self._set_aside, [(path, load_id) for path in receipt.replaced])
+                _for_each(self._files.move, receipt.added.items())
+                self._files.move(pending, done)
 
     def receipt(self, load_id: str) -> Receipt | None:
         """The receipt of a load, or None if it has not been written."""
         self.finish_pending()
-        folder = f"{self._home}/done/{load_id}"
-        return self._read_receipt(folder) if self._files.exists(folder) else None
+        done = f"{self._home}/done/{load_id}"
+        return self._read_receipt(done) if self._files.exists(done) else None
 
     def replaced_folders(self) -> list[str]:
         """The folders that keep the files which published writes have replaced."""
@@ -71,5 +71,18 @@ class Publisher:
         parent = f"{self._home}/replaced"
         return [f"{parent}/{load_id}" for load_id in self._files.names(parent)]
 
-    def _read_receipt(self, folder: str) -> Receipt:
-        return Receipt(**json.loads(self._files.read_text(f"{folder}/{_RECEIPT}")))
+    def _read_receipt(self, path: str) -> Receipt:
+        return Receipt(**json.loads(self._files.read_text(path)))
+
+    def _set_aside(self, path: str, load_id: str) -> None:
+        if self._files.exists(path):
+            self._files.move(path, f"{self._home}/replaced/{load_id}/{uuid4().hex}.parquet")
+
+
+def _for_each(move: Callable[[str, str], None], moves: Collection[tuple[str, str]]) -> None:
+    if len(moves) < _MOVES_AT_ONCE:
+        for arguments in moves:
+            move(*arguments)
+    else:
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(move, *zip(*moves)))

@@ -159,12 +159,12 @@ class Table:
         counted = self._fitted(rows, partition_by).observe(written, F.count("*").alias("rows"))
         _write(counted, partition_by, draft)
         count = written.get["rows"]
-        self._publisher.publish(draft, self._receipt(draft, rows=count), load_id)
+        self._publisher.publish(self._receipt(draft, rows=count), load_id)
         return count
 
     def append_files(self, folder: str) -> None:
         """Take over a folder of Parquet files that have the table's columns and partitioning."""
-        self._publisher.publish(folder, self._receipt(folder), None)
+        self._publisher.publish(self._receipt(folder))
 
     def replace(
         self, rows: DataFrame, partition_by: str | None = None, load_id: str | None = None
@@ -200,7 +200,7 @@ class Table:
                 raise RuntimeError(f"Wrote {found} rows, not {expected_rows}; kept {self.name}")
         emptied = {f"{partition_by}={day or NULL_PARTITION}" for day in dates}
         stale = sorted(emptied.union(self._files.names(draft)))
-        self._publisher.publish(draft, self._receipt(draft, stale), load_id)
+        self._publisher.publish(self._receipt(draft, stale), load_id)
 
     def _current(self) -> _Definition:
         """The latest definition, once any interrupted write has been finished."""
@@ -220,16 +220,17 @@ class Table:
     def _receipt(self, draft: str, stale: Sequence[str] = (), rows: int | None = None) -> Receipt:
         """The moves that add a draft's files to the table and empty its `stale` partitions."""
         definition = self._current()
+        live = join(self._home, definition.folder)
         partitions = self._files.names(draft) if definition.partition_by else []
         added = {
-            join(partition, name): join(definition.folder, partition, f"part-{uuid4()}.parquet")
+            join(draft, partition, name): join(live, partition, f"part-{uuid4()}.parquet")
             for partition in partitions or [""]
             for name in self._files.names(join(draft, partition))
         }
         replaced = [
-            join(definition.folder, partition, name)
+            join(live, partition, name)
             for partition in stale
-            for name in self._files.names(join(self._home, definition.folder, partition))
+            for name in self._files.names(join(live, partition))
         ]
         return Receipt(added, replaced, partitions, rows)
 

@@ -1,7 +1,8 @@
 """Tables take each load once, survive interrupted writes and outlive their session."""
 
-from datetime import date
+from datetime import date, timedelta
 from itertools import count
+from shutil import copyfile
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +11,7 @@ from fleetlens.session import materialize, session_settings, shared_folder
 from fleetlens.sources.files import Files
 from fleetlens.sources.namespace import Namespace
 from fleetlens.sources.tables import on_dates
-from tests.building import columns
+from tests.building import columns, local_path
 from tests.comparing import tuples
 
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
@@ -59,19 +60,39 @@ def test_a_rewrite_with_the_wrong_row_count_changes_nothing(spark, table):
     assert tuples(table.read()) == STORED
 
 
-@pytest.mark.parametrize("failing_move", range(9))
-def test_an_interrupted_rewrite_is_seen_whole_or_not_at_all(table, monkeypatch, failing_move):
+@pytest.mark.parametrize("after_copying", [False, True])
+@pytest.mark.parametrize("failing_move", range(8))
+def test_an_interrupted_rewrite_is_seen_whole_or_not_at_all(
+    table, monkeypatch, failing_move, after_copying
+):
+    """A move may fail at once or, as in an object store, between copying and removing a file."""
     move, moves = Files.move, count()
 
     def unreliable(files: Files, source: str, target: str) -> None:
         if next(moves) == failing_move:
+            if after_copying:
+                local_path(target).parent.mkdir(parents=True, exist_ok=True)
+                copyfile(local_path(source), local_path(target))
             raise OSError("Planned outage")
         move(files, source, target)
 
+    def rewrite() -> None:
+        rows = table.read().selectExpr("repeat(id, 2) AS id", "day")
+        table.replace_partitions(rows, "day", load_id="second")
+
+    rewritten = [(2 * name, day) for name, day in STORED]
     monkeypatch.setattr(Files, "move", unreliable)
     with pytest.raises(OSError, match="Planned outage"):
-        table.replace_partitions(table.read().selectExpr("upper(id) AS id", "day"), "day")
-    assert tuples(table.read()) in (STORED, [(name.upper(), day) for name, day in STORED])
+        rewrite()
+    assert tuples(table.read()) in (STORED, rewritten)
+    rewrite()
+    assert tuples(table.read()) == rewritten
+
+
+def test_a_load_of_many_files_arrives_whole(spark, table):
+    days = [MONDAY + timedelta(days=number) for number in range(40)]
+    assert table.append(columns(spark, id="x" * 40, day=days), "day") == 40
+    assert table.read().count() == 43
 
 
 def test_a_catalog_that_has_forgotten_a_table_learns_it_again(spark, namespace, table):
