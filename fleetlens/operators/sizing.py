@@ -13,6 +13,8 @@ MAX_SLICES = 2**18
 
 # Roughly what one event takes in Parquet.
 _BYTES_PER_ROW = 40
+# The usual size of a Parquet row group, which one task reads whole.
+_SPLIT_BYTES = 128 * 2**20
 # The planner reports at least this size for an input that it knows nothing about.
 _UNKNOWN_BYTES = 2**60
 
@@ -22,8 +24,7 @@ def rough_row_count(rows: DataFrame) -> int:
 
     This spares a scan where the number only sizes the work and has no bearing on its result.
     """
-    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    size = sum(_planned_bytes(inputs.apply(index)) for index in range(inputs.size()))
+    size = _input_bytes(rows)
     return size // _BYTES_PER_ROW if size < _UNKNOWN_BYTES else rows.count()
 
 
@@ -45,5 +46,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _planned_bytes(rows._jdf.queryExecution().optimizedPlan()) <= threshold
 
 
+def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows that are costly to process out by a unique key, if their input has few splits.
+
+    An input that is large enough to keep all cores busy by itself is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if _input_bytes(rows) < cores * _SPLIT_BYTES else rows
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(_planned_bytes(inputs.apply(index)) for index in range(inputs.size()))
+
+
 def _planned_bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))

@@ -22,6 +22,7 @@ from fleetlens.functions.geo import cell_at, cell_index, cell_key, haversine_km,
 from fleetlens.functions.readings import is_moving
 from fleetlens.operators.graphs import Links, adjacency, explore
 from fleetlens.operators.joins import lookup
+from fleetlens.operators.sizing import on_all_cores
 from fleetlens.operators.tracks import is_possible_hop
 from fleetlens.plans.tracks.episodes import continues_run, speed_runs, speed_steps
 from fleetlens.schemas import EVENT_COLUMNS
@@ -99,10 +100,8 @@ def _nodes(hops: DataFrame) -> DataFrame:
 
 def _links(nodes: DataFrame) -> DataFrame:
     """Each node's nearest neighbour per direction: source, target, km, and the source's place."""
-    block = 1 / _BLOCKS_PER_DEGREE
-    # Each node meets hundreds of others, so their size in bytes understates the work.
-    spread = nodes.repartition(nodes.sparkSession.sparkContext.defaultParallelism, "node")
-    sources = spread.withColumn("block", F.explode(_cells_around(_BLOCKS_PER_DEGREE, block)))
+    blocks = _cells_around(_BLOCKS_PER_DEGREE, 1 / _BLOCKS_PER_DEGREE)
+    sources = on_all_cores(nodes, "node").withColumn("block", F.explode(blocks))
     targets = nodes.withColumn("block", cell_at("lat", "lon", _BLOCKS_PER_DEGREE)).toDF(
         "target", "target_lat", "target_lon", "block"
     )

@@ -11,6 +11,7 @@ from pyspark.sql.types import DataType, MapType, StringType, StructField, Struct
 from fleetlens.functions.json_lines import filled_lines, json_kind, line_objects, object_fields
 from fleetlens.operators.joins import lookup
 from fleetlens.operators.ordered import with_previous
+from fleetlens.operators.sizing import on_all_cores
 from fleetlens.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 from fleetlens.session import materialize
 from fleetlens.sources.datasets import load, load_all
@@ -28,11 +29,11 @@ NUMBERED_FILE = r"^gps_(\d{8}_\d{6})_(\d{6})\.json\z"
 def field_profile(files: DataFrame) -> DataFrame:
     """One row per top-level field: its type, how often it occurs and when it first did."""
     objects = _file_objects(MapType(StringType(), VariantType()))
-    fields = files.select("arrived_ts", F.explode(objects).alias("object")).select(
-        "arrived_ts", F.inline(object_fields(F.col("object")))
-    )
     return (
-        fields.withColumn("kind", json_kind(F.col("value")))
+        on_all_cores(files, "file_name")
+        .select("arrived_ts", F.explode(objects).alias("object"))
+        .select("arrived_ts", F.inline(object_fields(F.col("object"))))
+        .withColumn("kind", json_kind(F.col("value")))
         .groupBy(F.col("key").alias("field_name"))
         .agg(
             _common_type("kind").alias("inferred_type"),
@@ -82,9 +83,10 @@ def audit_files(files: DataFrame) -> DataFrame:
         .when(F.col("object_count") == 0, "empty")
         .otherwise("ok")
     )
-    # Only a digest of the content goes on to be shuffled.
+    # Files are compared by a digest, so that their content is not grouped or joined on.
     audited = materialize(
-        files.withColumn("lines", lines)
+        on_all_cores(files, "file_name")
+        .withColumn("lines", lines)
         .select(
             "file_name",
             "arrived_ts",
@@ -118,24 +120,29 @@ def lost_values(files: DataFrame) -> DataFrame:
     untyped = StructType([StructField(name, VariantType()) for name in NUMERIC_FIELDS])
     as_json = _file_objects(untyped)
     both = F.arrays_zip(as_text.alias("text"), as_json.alias("json"))
-    objects = files.select("file_name", F.posexplode(both).alias("object_index", "object"))
     numbers = (
         F.when(json_kind(F.col("object.json")[name]).isin("bigint", "double"), name)
         for name in NUMERIC_FIELDS
     )
-    fields = objects.withColumn("numbers", F.array_compact(F.array(*numbers))).select(
-        "file_name",
-        "object_index",
-        "numbers",
-        F.col("object.text")["event_id"].alias("event_id"),
-        F.inline(object_fields(F.col("object.text"))).alias("field_name", "raw_value"),
-    )
+    texts = (F.lit(name) for name in EVENT_COLUMNS if name not in NUMERIC_FIELDS)
+    # Reversed, so that of a repeated name the last value is found first.
+    names, values = (F.reverse(part("object.text")) for part in (F.map_keys, F.map_values))
+    lost_names = F.array_except(names, F.array(*texts, *numbers))
+
+    def text_of(name: Column | str) -> Column:
+        return F.get(values, F.array_position(names, name).cast("int") - 1)
+
     name = F.col("field_name")
-    reason = F.when(~name.isin(EVENT_COLUMNS), "UNKNOWN_FIELD").when(
-        name.isin(NUMERIC_FIELDS) & ~F.array_contains("numbers", name), "WRONG_TYPE"
+    reason = F.when(name.isin(NUMERIC_FIELDS), "WRONG_TYPE").otherwise("UNKNOWN_FIELD")
+    return (
+        on_all_cores(files, "file_name")
+        .select("file_name", F.posexplode(both).alias("object_index", "object"))
+        .withColumn("field_name", F.explode(lost_names))
+        .withColumns({"event_id": text_of("event_id"), "reason": reason})
+        .withColumn("raw_value", text_of(name))
+        .where(F.col("raw_value").isNotNull())
+        .drop("object")
     )
-    lost = fields.withColumn("reason", reason).dropna(subset=["reason", "raw_value"])
-    return lost.select("file_name", "object_index", "field_name", "event_id", "reason", "raw_value")
 
 
 def rescue_values(namespace: Namespace, files: DataFrame) -> None:

@@ -19,7 +19,6 @@ def spark(tmp_path_factory):
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
