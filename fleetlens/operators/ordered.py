@@ -32,14 +32,17 @@ _FEWEST_CUTS = 3
 _CUT_HEADROOM = 2
 
 
-def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], fewest_rows: int = 1
+) -> DataFrame:
     """Number the consecutive slices of each key from 0, as SLICE.
 
     ENDS_SLICE marks the last row of a slice that may be followed by another, and IS_SLICED the
-    rows of keys that were cut at all. Rows that tie in `order` share a slice.
+    rows of keys that were cut at all. Rows that tie in `order` share a slice. On average a slice
+    has no less than `fewest_rows`.
     """
     total = rough_row_count(rows)
-    slice_rows = rows_per_slice(rows.sparkSession, total)
+    slice_rows = max(rows_per_slice(rows.sparkSession, total), fewest_rows)
     if total < _FEWEST_CUTS * slice_rows:
         whole = {SLICE: F.lit(0), ENDS_SLICE: F.lit(False), IS_SLICED: F.lit(False)}
         return rows.withColumns(whole)
@@ -74,7 +77,7 @@ def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return located.withColumns(marks).drop("_cuts", "_position")
 
 
-def in_overlapping_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _in_overlapping_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Slices that each begin with a copy, marked IS_OVERLAP, of the row before them."""
     copies = F.expr(f"explode(IF({ENDS_SLICE}, array(false, true), array(false)))")
     overlapping = in_slices(rows, keys, order).withColumn(IS_OVERLAP, copies)
@@ -92,7 +95,7 @@ def with_previous(
     """Add `previous_<column>` from the key's preceding row, keeping the columns of `in_slices`."""
     window = Window.partitionBy(*keys, SLICE).orderBy(*order)
     previous = {f"previous_{name}": F.lag(name).over(window) for name in columns}
-    paired = in_overlapping_slices(rows, keys, order).withColumns(previous)
+    paired = _in_overlapping_slices(rows, keys, order).withColumns(previous)
     return paired.where(~F.col(IS_OVERLAP)).drop(IS_OVERLAP)
 
 

@@ -4,7 +4,8 @@ A tracker reports every kilometre or so, and the straight hop between two fixes
 the fixes of many trips line the roads densely. So:
 
 1. The fixes in each cell of about 100 metres become one node, at their mean position.
-2. Each node is linked to its nearest neighbour in each of eight directions.
+2. Each node is linked to its nearest neighbour in each of eight directions, unless the way over
+   another neighbour is better.
 3. Each hop is matched to the path between its ends with the least sum of squared link lengths.
    That path prefers many short links to one long one, so it follows the line of fixes.
 4. The links that hops were matched to are the roads.
@@ -18,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.geo import cell_at, cell_index, cell_key, haversine_km, wrap_longitude
+from fleetlens.functions.geo import KM_PER_DEGREE, cell_at, cell_index, cell_key, wrap_longitude
 from fleetlens.functions.readings import is_moving
 from fleetlens.operators.graphs import Links, adjacency, explore
 from fleetlens.operators.joins import lookup
@@ -105,18 +106,31 @@ def _links(nodes: DataFrame) -> DataFrame:
     targets = nodes.withColumn("block", cell_at("lat", "lon", _BLOCKS_PER_DEGREE)).toDF(
         "target", "target_lat", "target_lon", "block"
     )
-    east = wrap_longitude(F.col("target_lon") - F.col("lon")) * F.cos(F.radians("lat"))
-    eighths = F.rint(F.atan2(F.col("target_lat") - F.col("lat"), east) * 4 / math.pi)
+    middle = F.radians((F.col("lat") + F.col("target_lat")) / 2)
+    east = wrap_longitude(F.col("target_lon") - F.col("lon")) * F.cos(middle)
+    north = F.col("target_lat") - F.col("lat")
+    direction = F.pmod(F.rint(F.col("angle") * 4 / math.pi), F.lit(8))
     return (
         sources.join(targets, "block")
-        .withColumn("km", haversine_km("lat", "lon", "target_lat", "target_lon"))
+        .withColumns({"km": KM_PER_DEGREE * F.hypot(east, north), "angle": F.atan2(north, east)})
         .where((F.col("node") != F.col("target")) & (F.col("km") <= LONGEST_LINK_KM))
-        .groupBy(F.col("node").alias("source"), "lat", "lon", F.pmod(eighths, F.lit(8)))
-        .agg(F.min(F.struct("km", "target")).alias("nearest"))
-        .select("source", "lat", "lon", "nearest.*")
+        .groupBy(F.col("node").alias("source"), "lat", "lon", direction)
+        .agg(F.min(F.struct("km", "target", "angle")).alias("nearest"))
+        .groupBy("source", "lat", "lon")
+        .agg(F.collect_list("nearest").alias("links"))
+        .select("source", "lat", "lon", F.inline(_without_shortcuts(F.col("links"))))
     )
 
 
+def _without_shortcuts(links: Column) -> Column:
+    """Of a node's eight links, drop those for which the way over another's end costs less."""
+
+    def is_needed(link: Column) -> Column:
+        return F.forall(links, lambda via: via.km >= link.km * F.cos(via.angle - link.angle))
+
+    return F.filter(links, is_needed)
+
+
 def _matched_legs(hops: DataFrame, links: DataFrame) -> DataFrame:
     """One row per distinct hop between two nodes and link on its path."""
     distinct_hops = (
@@ -132,8 +146,7 @@ def _matched_legs(hops: DataFrame, links: DataFrame) -> DataFrame:
 
 def _match_tile(hops: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
     reverse = links.rename(columns={"source": "target", "target": "source"})
-    both_ways = pd.concat([links, reverse]).drop_duplicates(["source", "target"])
-    roads = adjacency(_without_shortcuts(both_ways))
+    roads = adjacency(pd.concat([links, reverse]).drop_duplicates())
     legs = []
     for _, start, goal, count, straight_km in hops.itertuples(index=False):
         path = _path(roads, start, goal, straight_km**2)
@@ -142,14 +155,6 @@ def _match_tile(hops: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(legs, columns=[*_HOP, "hops", "source", "target", "km"])
 
 
-def _without_shortcuts(links: pd.DataFrame) -> pd.DataFrame:
-    """Drop the links that cost more than a way over two others, as no cheapest path uses them."""
-    pairs = links.merge(links, left_on="target", right_on="source", suffixes=("", "_next"))
-    ways = (pairs["cost"] + pairs["cost_next"]).groupby([pairs["source"], pairs["target_next"]])
-    around = ways.min().reindex(pd.MultiIndex.from_frame(links[["source", "target"]]))
-    return links[~(around.to_numpy() < links["cost"])]
-
-
 def _path(roads: Links, start: int, goal: int, limit: float) -> list[tuple[int, int, float]]:
     """The cheapest path as legs of (source, target, km); empty if it costs more than `limit`."""
     reached = {}

@@ -1,131 +1,80 @@
 """Shrinking daily tracks with the method of Douglas and Peucker.
 
-The method splits a segment of a track at the point farthest from its chord, until no point is too
-far. Segments too long for one task are split by Spark aggregations; the rest are finished in
-numpy, all segments of a batch at once. Distances are measured in a plane that touches the Earth at
-the track's first position.
+The method splits a track at the point farthest from its chord, until no point is too far. Tasks do
+that in numpy, for all tracks of a batch at once. A very long track is first cut into slices whose
+ends are kept, which costs a few points but no accuracy. Distances are measured in a plane that
+touches the Earth at the track's first position.
 """
 
 from collections.abc import Iterator
-from functools import reduce
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.geo import wrap_longitude
-from fleetlens.operators.joins import lookup
+from fleetlens.operators.ordered import IS_SLICED, SLICE, in_slices
 from fleetlens.operators.scan import STARTS_GROUP, in_sorted_groups
-from fleetlens.operators.sizing import rough_row_count, rows_per_slice
 from fleetlens.operators.tracks import TRACK_ORDER, TRUCK_DAY, track_events
-from fleetlens.session import materialize
 from fleetlens.sources.datasets import load
 
 TOLERANCE_M = 50.0
 METRES_PER_DEGREE = 111_195
 
-_SEGMENT = [*TRUCK_DAY, "segment"]
-_SLICES_PER_SEGMENT = 8
+# A cut keeps two points, as every track does anyway, so cuts add about a twentieth at most.
+_TRACKS_PER_CUT = 20
 _MOST_POINTS_IN_MEMORY = 1_000_000
-# A spiral loses one point per split. From this depth on, every other split of a long segment is
-# at an arbitrary point, which bounds the depth and keeps very few points more.
-_EXACT_DEPTH = 12
 
 
 def simplified_tracks(events: DataFrame, tolerance_m: float = TOLERANCE_M) -> DataFrame:
     """The events that keep each truck-day's shape to within the tolerance."""
     track = track_events(events).select(*TRUCK_DAY, *TRACK_ORDER, "lat", "lon")
-    slice_rows = rows_per_slice(events.sparkSession, rough_row_count(track))
-    longest = max(2, min(_SLICES_PER_SEGMENT * slice_rows, _MOST_POINTS_IN_MEMORY))
-    segments = _short_segments(_in_plane(track), longest, tolerance_m)
+    rows, tracks = track.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*TRUCK_DAY))).first()
+    fewest_rows = min(_TRACKS_PER_CUT * rows // max(tracks, 1), _MOST_POINTS_IN_MEMORY)
+    points = _in_plane(in_slices(track, TRUCK_DAY, TRACK_ORDER, fewest_rows))
 
     def simplify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for points in _whole_groups(batches):
-            x, y, starts = (points[name].to_numpy() for name in ("x", "y", STARTS_GROUP))
-            yield from points.filter(_kept_points(x + 1j * y, starts, tolerance_m)).to_batches()
+        for slices in _whole_groups(batches):
+            x, y, starts = (slices[name].to_numpy() for name in ("x", "y", STARTS_GROUP))
+            yield from slices.filter(_kept_points(x + 1j * y, starts, tolerance_m)).to_batches()
 
-    ordered = in_sorted_groups(segments, _SEGMENT, TRACK_ORDER)
-    kept = ordered.mapInArrow(simplify, ordered.schema).where(~F.col("is_copy"))
+    ordered = in_sorted_groups(points, [*TRUCK_DAY, SLICE], TRACK_ORDER)
+    kept = ordered.mapInArrow(simplify, ordered.schema)
     return kept.select("event_id", "truck_id", "event_ts", "lat", "lon")
 
 
-def _in_plane(track: DataFrame) -> DataFrame:
-    """Add `x` and `y` in metres, and make each truck-day one segment."""
-    first = F.min_by(F.struct("lat", "lon"), F.struct(*TRACK_ORDER)).alias("origin")
-    origins = materialize(track.groupBy(*TRUCK_DAY).agg(first))
-    east = wrap_longitude(F.col("lon") - F.col("origin.lon")) * F.cos(F.radians("origin.lat"))
-    plane = {
-        "x": METRES_PER_DEGREE * east,
-        "y": METRES_PER_DEGREE * (F.col("lat") - F.col("origin.lat")),
-        "segment": F.lit(""),
-        "is_copy": F.lit(False),
-    }
-    return lookup(track, origins, TRUCK_DAY, "inner").withColumns(plane).drop("origin")
-
-
-def _short_segments(points: DataFrame, longest: int, tolerance_m: float) -> DataFrame:
-    """Split segments until none has more than `longest` points."""
-    point = F.struct(*TRACK_ORDER, "x", "y")
-    finished = []
-    for depth in count():
-        chords = materialize(
-            points.groupBy(*_SEGMENT)
-            .agg(F.min(point).alias("a"), F.max(point).alias("b"), F.count("*").alias("points"))
-            .where(F.col("points") > longest)
-        )
-        if chords.isEmpty():
-            return reduce(DataFrame.unionByName, finished, points)
-        finished.append(lookup(points, chords.select(*_SEGMENT), _SEGMENT, "left_anti"))
-        long = lookup(points, chords, _SEGMENT, "inner").withColumn("point", point)
-        arbitrary = depth >= _EXACT_DEPTH and depth % 2 == 0
-        points = materialize(_split(long, tolerance_m, arbitrary).select(*points.columns))
-
-
-def _split(points: DataFrame, tolerance_m: float, arbitrary: bool) -> DataFrame:
-    """Cut each segment in two that share a point, or reduce it to its ends if it is straight."""
-    point, offset = F.col("point"), _offset_from_chord()
-    is_end = (point == F.col("a")) | (point == F.col("b"))
-    merit = F.xxhash64("event_id", "segment") if arbitrary else offset
-    pivots = materialize(
-        points.where(~is_end)
-        .groupBy(*_SEGMENT)
-        .agg(F.max_by(point, F.struct(merit, point)).alias("pivot"), F.max(offset).alias("offset"))
-        .where(F.col("offset") > tolerance_m)
-    )
-    is_pivot = point.eqNullSafe(F.col("pivot"))
-    halves = (
-        F.when(is_pivot, F.lit(["0", "1"]))
-        .when(point > F.col("pivot"), F.lit(["1"]))
-        .when((point < F.col("pivot")) | is_end, F.lit(["0"]))
+def _in_plane(sliced: DataFrame) -> DataFrame:
+    """Add `x` and `y`, in metres from the first position of the truck-day."""
+    position = F.struct("lat", "lon")
+    # One row per track that was cut, so their number is bounded like that of the slices.
+    origins = (
+        sliced.where(F.col(IS_SLICED) & (F.col(SLICE) == 0))
+        .groupBy(*TRUCK_DAY)
+        .agg(F.min_by(position, F.struct(*TRACK_ORDER)).alias("origin"))
     )
-    halved = lookup(points, pivots, _SEGMENT).withColumn("half", F.explode(halves))
-    return halved.withColumns(
-        {
-            "segment": F.concat("segment", "half"),
-            "is_copy": F.col("is_copy") | (is_pivot & (F.col("half") == "1")),
-        }
+    first = F.first(position).over(Window.partitionBy(*TRUCK_DAY, SLICE).orderBy(*TRACK_ORDER))
+    east = wrap_longitude(F.col("lon") - F.col("origin.lon")) * F.cos(F.radians("origin.lat"))
+    north = F.col("lat") - F.col("origin.lat")
+    return (
+        sliced.join(F.broadcast(origins), TRUCK_DAY, "left")
+        .withColumn("origin", F.coalesce("origin", first))
+        .withColumns({"x": METRES_PER_DEGREE * east, "y": METRES_PER_DEGREE * north})
+        .drop("origin")
     )
 
 
-def _offset_from_chord() -> Column:
-    """The distance of (x, y) from the line segment between `a` and `b`."""
-    dx, dy = F.col("b.x") - F.col("a.x"), F.col("b.y") - F.col("a.y")
-    x, y = F.col("x") - F.col("a.x"), F.col("y") - F.col("a.y")
-    along = F.try_divide(x * dx + y * dy, dx * dx + dy * dy)
-    share = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
-    return F.hypot(x - share * dx, y - share * dy)
-
-
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup a task's sorted batches so that no group is cut."""
+    """Regroup a task's sorted batches so that a group is cut only if it outgrows memory."""
     unfinished = []
     for batch in batches:
         starts = np.flatnonzero(batch[STARTS_GROUP].to_numpy(False))
         if len(starts) and (unfinished or starts[-1]):
             yield pa.Table.from_batches([*unfinished, batch.slice(0, starts[-1])])
             unfinished, batch = [], batch.slice(starts[-1])
+        elif sum(map(len, unfinished)) >= _MOST_POINTS_IN_MEMORY:
+            yield pa.Table.from_batches(unfinished)
+            unfinished = []
         unfinished.append(batch)
     if unfinished:
         yield pa.Table.from_batches(unfinished)
@@ -134,6 +83,7 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _kept_points(plane: np.ndarray, starts: np.ndarray, tolerance_m: float) -> np.ndarray:
     """Which of the complex points to keep; `starts` marks where each of several tracks begins."""
     keep = starts | np.roll(starts, -1)
+    keep[[0, -1]] = True
     undecided = np.flatnonzero(~keep)
     while len(undecided):
         kept = np.flatnonzero(keep)

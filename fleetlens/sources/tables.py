@@ -127,7 +127,7 @@ class Table:
     def create(self, schema: StructType, partition_by: str | None = None) -> None:
         """Create the empty table unless it exists."""
         if not self.exists():
-            folder = f"data-{uuid4().hex}"
+            folder = self._new_data_folder()
             self._files.make_folder(f"{self._home}/{folder}")
             self._define(_Definition(folder, _nullable(schema), partition_by))
             self._register()
@@ -172,7 +172,7 @@ class Table:
         """Replace rows and schema. Queries that are reading the old table finish undisturbed."""
         if self.exists() and self.has_load(load_id):
             return
-        folder = f"data-{uuid4().hex}"
+        folder = self._new_data_folder()
         _write(rows, partition_by, f"{self._home}/{folder}")
         self._define(_Definition(folder, _nullable(rows.schema), partition_by, load_id))
         self._register()
@@ -209,6 +209,12 @@ class Table:
         self._publisher.finish_pending()
         return self._definition
 
+    def _new_data_folder(self) -> str:
+        """A name for a new set of the table's files, unless the table is somebody else's."""
+        if not self.exists() and self.spark.catalog.tableExists(self.name):
+            raise ValueError(f"{self.name} exists and was not created by fleetlens")
+        return f"data-{uuid4().hex}"
+
     def _fitted(self, rows: DataFrame, partition_by: str | None) -> DataFrame:
         """Make the table fit the rows, then give them its columns and types."""
         self.create(rows.schema, partition_by)

@@ -102,6 +102,16 @@ def test_a_catalog_that_has_forgotten_a_table_learns_it_again(spark, namespace,
     assert tuples(spark.sql(f"SELECT * FROM {namespace.name}.things")) == STORED
 
 
+def test_a_table_that_somebody_else_made_is_left_alone(spark, namespace):
+    theirs = namespace.table("theirs")
+    spark.range(3).write.saveAsTable(theirs.name)
+    for write in (theirs.replace, theirs.append):
+        with pytest.raises(ValueError, match="not created by fleetlens"):
+            write(spark.range(1))
+    assert spark.table(theirs.name).count() == 3
+    assert namespace.table_names() == []
+
+
 def test_a_date_filter_can_name_the_null_date(table):
     assert tuples(table.read().where(on_dates("day", [None, MONDAY])), "id") == [("a",), ("c",)]
 

@@ -11,6 +11,7 @@ import pytest
 
 from fleetlens.operators import scan
 from fleetlens.plans.places.roads import RoadNetwork
+from fleetlens.plans.tracks import simplify
 from fleetlens.plans.tracks.cleaning import (
     distance_without_glitches,
     glitch_free_distance,
@@ -131,9 +132,7 @@ def douglas_peucker_size(points: list[complex]) -> int:
     return len(kept)
 
 
-def test_simplified_tracks_keep_their_shape_with_few_points(cleaned):
-    events, rows_of = cleaned
-    rows = rows_of(track_simplify)
+def assert_keeps_shape_with_few_points(rows: list[dict], events: list[dict]) -> None:
     kept, fewest = {row["event_id"]: row for row in rows}, 0
     for track in tracks_of(events, daily=True).values():
         squeeze, meridian = math.cos(math.radians(track[0]["lat"])), track[0]["lon"]
@@ -148,6 +147,26 @@ def test_simplified_tracks_keep_their_shape_with_few_points(cleaned):
     assert len(kept) == len(rows) <= 1.05 * fewest
 
 
+def test_simplified_tracks_keep_their_shape_with_few_points(cleaned):
+    events, rows_of = cleaned
+    assert_keeps_shape_with_few_points(rows_of(track_simplify), events)
+
+
+@pytest.mark.usefixtures("strained")
+def test_a_track_that_outgrows_memory_keeps_its_shape(spark, monkeypatch):
+    monkeypatch.setattr(simplify, "_MOST_POINTS_IN_MEMORY", 400)
+    draw = Random(1)
+    events = [event(f"{n}", n, lat=n / 50, lon=draw.gauss(0, 0.0005)) for n in range(4_000)]
+    kept = records(simplify.simplified_tracks(history(spark, events)))
+    assert_keeps_shape_with_few_points(kept, events)
+
+
+@pytest.mark.usefixtures("strained")
+def test_a_lone_straight_track_shrinks_to_its_ends(spark):
+    events = history(spark, (event(f"{n}", n, lat=n / 1e4) for n in range(4_000)))
+    assert tuples(simplify.simplified_tracks(events), "event_id") == [("0",), ("3999",)]
+
+
 def test_an_export_is_geojson_in_pieces_and_replaces_only_its_dates(spark, namespace):
     two_days = [*(event(f"{n}", n) for n in range(1_001)), event("next", DAY), event("too", DAY)]
     export_routes(namespace, history(spark, two_days))
