@@ -160,7 +160,10 @@ def _create_tables(namespace: Namespace) -> None:
     raw = namespace.bronze.read().where(F.lit(False))
     events = enriched_events(with_parsed_time(raw), truck_attributes(namespace))
     namespace.quarantine.create(rejected_events(raw).schema, "_ingest_date")
-    namespace.silver.create(_in_silver_layout(events, load_id=None).schema, "event_date")
+    schema = _in_silver_layout(events, load_id=None).schema
+    namespace.silver.create(schema, "event_date")
+    # Imported history may predate some of the register's columns.
+    namespace.silver.add_columns(schema)
     namespace.metrics.create(_metrics_row(namespace.spark, {}).schema)
 
 

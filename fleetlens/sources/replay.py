@@ -5,7 +5,8 @@ Each function yields after every delivery, so that a streaming job can be run in
     for _ in replay_bronze(namespace, exported_events):
         load_silver(namespace)
 
-The rows are read and written once, however many deliveries there are.
+The rows are read and written once, however many deliveries there are. Fill a Bronze table either
+this way or from landed files: once a streaming sink writes a table, Spark reads only its files.
 """
 
 from collections.abc import Iterator

@@ -253,12 +253,19 @@ class Table:
     def _register(self) -> None:
         """Enter the definition in the catalog. Dropping an external table leaves its files."""
         column, location = self._definition.partition_by, f"{self._home}/{self._definition.folder}"
+        first_location = location
+        # Created over the log of a streaming sink, a table would lose its schema and partitioning.
+        if self._files.exists(f"{location}/_spark_metadata"):
+            first_location = f"{self._home}/empty"
+            self._files.make_folder(first_location)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.name} ({self._definition.schema.toDDL()})
             USING parquet {f"PARTITIONED BY ({column})" if column else ""}
-            LOCATION {sql_text(location)}"""
+            LOCATION {sql_text(first_location)}"""
         )
+        if first_location != location:
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(location)}")
         if column:
             self._add_partitions(self._files.names(location))
         self._mark_registered()

@@ -96,6 +96,13 @@ def local_path(uri: str) -> Path:
     return Path(uri.removeprefix("file:"))
 
 
+def as_in_a_new_process(namespace: Namespace) -> Namespace:
+    """The namespace, opened again with a catalog that knows none of its tables."""
+    for name in namespace.table_names():
+        namespace.spark.sql(f"DROP TABLE {namespace.table(name).name}")
+    return Namespace(namespace.spark, namespace.root, namespace.name)
+
+
 def land(namespace: Namespace, name: str, content: str) -> Path:
     path = local_path(namespace.landing) / name
     path.parent.mkdir(parents=True, exist_ok=True)

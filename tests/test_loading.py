@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetlens.jobs.bronze import load_bronze
 from fleetlens.jobs.drills import load_silver_through_crashes
@@ -15,10 +16,12 @@ from fleetlens.jobs.silver import COUNTERS, WRITES, SilverOptions, import_histor
 from fleetlens.plans.quality.landing import infer_schema, rescue_values, schema_with_fields
 from fleetlens.sources.landing import landed_files
 from fleetlens.sources.namespace import Namespace
+from fleetlens.streaming.gold_refresh import refresh_gold
 from tests.building import (
     DAY,
     HOUR,
     add_to_bronze,
+    as_in_a_new_process,
     as_json,
     event,
     frame,
@@ -70,6 +73,22 @@ def test_three_minutes_of_a_faulty_feed_in_two_runs_and_a_rerun(spark, namespace
     assert contents() == before
 
 
+def test_each_load_may_run_in_a_process_of_its_own(spark, namespace):
+    seed_register(namespace, trucks(spark, ("A", "Ada")))
+    for day, schema in enumerate([None, StructType.fromDDL("fuel bigint"), None]):
+        namespace = as_in_a_new_process(namespace)
+        events = [raw_event("0"), raw_event(f"{day}", day * DAY, fuel=day)]
+        land(namespace, f"{day}.json", as_json(events))
+        load_bronze(namespace, schema)
+        namespace = as_in_a_new_process(namespace)
+        load_silver(namespace)
+        refresh_gold(namespace)
+    loaded = tuples(namespace.silver.read(), "event_id", "driver", "fuel")
+    assert loaded == [("0", "Ada", None), ("1", "Ada", 1), ("2", "Ada", 2)]
+    assert namespace.bronze.read().dropna(subset=["_ingest_date"]).count() == 6
+    assert namespace.gold.read().count() == 3
+
+
 def test_the_load_halts_at_the_first_failure(spark, namespace):
     namespace.silver.replace(spark.range(1))
     land(namespace, "gps.json", as_json([raw_event("a")]))

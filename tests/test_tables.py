@@ -11,7 +11,7 @@ from fleetlens.session import materialize, session_settings, shared_folder
 from fleetlens.sources.files import Files
 from fleetlens.sources.namespace import Namespace
 from fleetlens.sources.tables import on_dates
-from tests.building import columns, local_path
+from tests.building import as_in_a_new_process, columns, local_path
 from tests.comparing import tuples
 
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
@@ -96,9 +96,7 @@ def test_a_load_of_many_files_arrives_whole(spark, table):
 
 
 def test_a_catalog_that_has_forgotten_a_table_learns_it_again(spark, namespace, table):
-    spark.sql(f"DROP TABLE {table.name}")
-    reopened = Namespace(spark, namespace.root, namespace.name)
-    assert reopened.table_names() == ["things"]
+    assert as_in_a_new_process(namespace).table_names() == ["things"]
     assert tuples(spark.sql(f"SELECT * FROM {namespace.name}.things")) == STORED
 
 
