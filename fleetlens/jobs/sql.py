@@ -13,6 +13,7 @@ from fleetlens.sql_parts import (
     PARSED_TIME,
     TRACK,
     VALID,
+    VALID_LATITUDE,
     hops,
 )
 
@@ -65,7 +66,7 @@ WHERE {_IS_NEW}
 QUALIFY event_id IS NULL OR _ingest_ts = min(_ingest_ts) OVER (PARTITION BY event_id)"""
 
 QUARANTINED_EVENTS_SQL = f"""
-SELECT *, if(lat BETWEEN -90 AND 90, 'INVALID_LONGITUDE', 'INVALID_LATITUDE') AS rejection_reason
+SELECT *, if({VALID_LATITUDE}, 'INVALID_LONGITUDE', 'INVALID_LATITUDE') AS rejection_reason
 FROM {PARSED_BRONZE} WHERE NOT {VALID}"""
 
 BATCH_METRICS_SQL = f"""

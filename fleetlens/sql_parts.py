@@ -4,6 +4,8 @@ Those modules state what each job returns in the plainest SQL, over a dataset's
 UTC session, with no regard for scale. The tests compare the Spark jobs with them.
 """
 
+# NaN is tested by name: DuckDB may settle a range from Parquet statistics, which leave NaN out.
+VALID_LATITUDE = "coalesce(abs(lat) <= 90 AND NOT isnan(lat), false)"
 VALID = "coalesce(abs(lat) <= 90 AND abs(lon) <= 180 AND NOT isnan(lat + lon), false)"
 ATTRIBUTES = "make, model, capacity_lbs, home_depot, region, driver"
 ARRIVAL_ORDER = """_ingest_ts, _source_file, truck_id NULLS FIRST, event_ts NULLS FIRST,

@@ -7,6 +7,7 @@ from fleetlens.sql_parts import (
     TIMED,
     TRACK,
     VALID,
+    VALID_LATITUDE,
     hops,
     km,
     seconds,
@@ -98,7 +99,7 @@ WHERE NOT bad.is_valid GROUP BY bad.truck_id, bad.event_ts"""
 
 FEED_HOURS_SQL = f"""
 SELECT date_trunc('hour', _ingest_ts) AS hour_start, count(*) AS events,
-    count(*) FILTER (NOT coalesce(lat BETWEEN -90 AND 90, false)) AS bad_latitude,
+    count(*) FILTER (NOT {VALID_LATITUDE}) AS bad_latitude,
     count(*) FILTER (NOT {VALID}) - bad_latitude AS bad_longitude,
     count(*) - count(event_ts) AS bad_time,
     avg({seconds("event_ts", "_ingest_ts")}) AS avg_delay_seconds,

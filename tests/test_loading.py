@@ -1,5 +1,6 @@
 """The way from landed files to Gold, and the register that it draws on."""
 
+import math
 import os
 
 import pytest
@@ -160,6 +161,14 @@ def test_nothing_is_written_where_a_batch_has_nothing(namespace):
     assert namespace.quarantine.read().inputFiles() == []
 
 
+def test_nan_is_quarantined_although_file_statistics_show_no_bad_coordinate(namespace):
+    events = [raw_event(f"{n}", lat=math.nan if n == 20 else 40.0) for n in range(1_000)]
+    add_to_bronze(namespace, *events)
+    load_silver(namespace)
+    rejected = tuples(namespace.quarantine.read(), "event_id", "rejection_reason")
+    assert rejected == [("20", "INVALID_LATITUDE")]
+
+
 def test_a_strict_load_stops_at_an_unreadable_time_and_a_lenient_one_resumes(namespace):
     add_to_bronze(namespace, raw_event("a", event_ts="soon"), raw_event("b", lon=181.0))
     with pytest.raises(StreamingQueryException, match="Unreadable event time"):
