@@ -70,11 +70,12 @@ def in_slices(
     for bit in reversed(range(most_cuts.bit_length())):
         passed = f"get(_cuts, {SLICE} + {2**bit - 1}) < _position"
         located = located.withColumn(SLICE, F.expr(f"{SLICE} + IF({passed}, {2**bit}, 0)"))
-    marks = {
-        ENDS_SLICE: F.expr(f"get(_cuts, {SLICE}) <=> _position"),
-        IS_SLICED: F.col("_cuts").isNotNull(),
-    }
-    return located.withColumns(marks).drop("_cuts", "_position")
+    place = F.struct(SLICE, F.expr(f"get(_cuts, {SLICE}) <=> _position").alias(ENDS_SLICE))
+    # The generator hides the search from the optimiser. For a later join or filter on the slice,
+    # that would write it out as one expression, which doubles in size with each step.
+    return located.select(
+        *rows.columns, F.inline(F.array(place)), F.col("_cuts").isNotNull().alias(IS_SLICED)
+    )
 
 
 def _in_overlapping_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from fleetlens.cli import main
 from fleetlens.jobs.gold import daily_summary, read_gold
+from fleetlens.operators import ordered
 from fleetlens.plans.catalogue import REPORTS
 from fleetlens.plans.tracks.episodes import trips_of
 from fleetlens.sources.namespace import Namespace
@@ -36,7 +37,10 @@ def loaded(spark, awkward_dataset, tmp_path_factory) -> Namespace:
     return namespace
 
 
-def test_every_report_runs_over_a_namespace_without_a_cross_join(spark, loaded):
+def test_every_report_runs_over_a_namespace_without_a_cross_join(spark, loaded, monkeypatch):
+    """The plans are those for a trillion rows, where the search for a row's slice is deepest."""
+    monkeypatch.setattr(ordered, "rough_row_count", lambda rows: 10**12)
+
     def job_of(name: str):
         def job(session, root):
             report = REPORTS[name].over(Namespace(session, root, loaded.name))
