@@ -5,41 +5,84 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.session import materialize
+from fleetlens.operators.joins import lookup
+from fleetlens.session import materialize, next_pass
 
 Links = Mapping[int, list[tuple[int, float]]]
 
+EDGES_PER_TASK = 500_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Give each `node` of the two-column edges the smallest node that it reaches, as `component`.
 
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), so that long chains take few passes. Both steps aggregate and
-    join: no node's neighbours are ever gathered in one place. Loops are ignored.
+    In each pass, tasks first contract a bounded share of the edges each. The large-star and
+    small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), then
+    connect the shares, so that long chains take few passes. Both steps aggregate and use salted
+    joins: no node's neighbours are ever gathered in one place. Loops are ignored.
     """
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share = []
+        for batch in batches:
+            share.append(batch)
+            if sum(map(len, share)) >= edges_per_task:
+                yield _as_stars(pa.Table.from_batches(share))
+                share = []
+        if share:
+            yield _as_stars(pa.Table.from_batches(share))
+
     one, other = edges.columns
     edges = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = materialize(edges.where("high != low").distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+    edges = materialize(edges.where("high != low"))
+    while tasks := math.ceil(edges.count() / edges_per_task):
+        edges = next_pass(edges, edges.coalesce(tasks).mapInArrow(contract, edges.schema))
+        if tasks == 1 or _are_stars(edges):
+            break
+        edges = next_pass(edges, _large_star(edges))
+        edges = next_pass(edges, _small_star(edges))
     centres = edges.select("low", "low").distinct()
     return edges.union(centres).toDF("node", "component")
 
 
+def smallest_reached(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within one task: the smallest node that each of `count` nodes reaches over the edges."""
+    label = np.arange(count)
+    while len(left):
+        np.minimum.at(label, np.maximum(left, right), np.minimum(left, right))
+        while ((jumped := label[label]) != label).any():
+            label = jumped
+        apart = label[left] != label[right]
+        left, right = label[left[apart]], label[right[apart]]
+    return label
+
+
+def _as_stars(edges: pa.Table) -> pa.RecordBatch:
+    """Replace edges by one from each node to the smallest node that it reaches over them."""
+    nodes = pa.chunked_array(edges["high"].chunks + edges["low"].chunks).unique().sort()
+    high, low = (pc.index_in(ends, nodes).to_numpy() for ends in edges.columns)
+    label = smallest_reached(len(nodes), high, low)
+    moved = np.flatnonzero(label != np.arange(len(nodes)))
+    return pa.record_batch({"high": nodes.take(moved), "low": nodes.take(label[moved])})
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to its smallest neighbour."""
     smallest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
-    linked = edges.join(smallest, "low", "left")
+    linked = lookup(edges, smallest, ["low"])
     return linked.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    linked = edges.join(edges.groupBy("high").agg(F.min("low").alias("lowest")), "high")
+    linked = lookup(edges, edges.groupBy("high").agg(F.min("low").alias("lowest")), ["high"])
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return linked.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
@@ -76,11 +119,12 @@ def cheapest_costs(links: DataFrame, starts: DataFrame, limit: int) -> DataFrame
         tiles = frontier.alias("frontier").groupBy("tile").cogroup(nearby.groupBy("tile"))
         options = tiles.applyInPandas(search_tile, best.schema)
         # A node stays open only if it was reached more cheaply than it has been searched from.
-        best = materialize(
+        best = next_pass(
+            best,
             options.union(best.withColumn("is_open", F.lit(False)))
             .groupBy("node", "tile")
             .agg(F.min(F.struct("cost", "is_open")).alias("best"))
-            .select("node", "tile", "best.*")
+            .select("node", "tile", "best.*"),
         )
     return best.select("node", "cost")
 

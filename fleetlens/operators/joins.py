@@ -9,6 +9,7 @@ from fleetlens.operators.sizing import MAX_SLICES, fits_broadcast, rough_row_cou
 from fleetlens.session import materialize
 
 _SAMPLED_ROWS_PER_SALT = 50
+_SCREEN_WORDS = 2**19
 
 
 def join_on(
@@ -35,6 +36,21 @@ def lookup(
     return salted_join(rows, table, keys, how, null_safe)
 
 
+def screened(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, without a shuffle, most rows whose key is not among the wanted ones.
+
+    Use it ahead of an exact join to spare that join most of its input. The wanted keys are hashed
+    to the bits of a bitmap of 4 MB, which is broadcast. No wanted row is ever dropped; beyond some
+    tens of millions of wanted keys, few others are.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_SCREEN_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,

@@ -38,13 +38,17 @@ def convoys_of(events: DataFrame) -> DataFrame:
         .where(F.col("minutes") >= CONVOY_MINUTES)
     )
     truck_days = (
-        F.struct("event_date", F.col(truck).alias("truck_id")).alias(truck)
+        F.concat_ws(" ", F.unix_date("event_date"), truck).alias(truck)
         for truck in ("truck_a", "truck_b")
     )
     members = connected_components(links.select(*truck_days))
     sizes = members.groupBy("component").agg(F.count("*").cast("int").alias("convoy_size"))
+    member, leader = (F.split(truck_day, " ", 2) for truck_day in ("node", "component"))
     return lookup(members, sizes, ["component"], "inner").select(
-        "node.*", F.col("component.truck_id").alias("convoy_id"), "convoy_size"
+        F.date_from_unix_date(member[0].cast("int")).alias("event_date"),
+        member[1].alias("truck_id"),
+        leader[1].alias("convoy_id"),
+        "convoy_size",
     )
 
 

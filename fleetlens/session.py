@@ -1,9 +1,11 @@
 """The Spark session and the shared folder in which jobs keep intermediate results."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from tempfile import gettempdir
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +23,11 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_FREE_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_working_tables: ContextVar[list[DataFrame]] = ContextVar("working_tables")
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings, overridden by `settings`."""
@@ -76,4 +83,44 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _folders[stored] = folder
+    _working_tables.get([]).append(stored)
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Free the files behind a result of `materialize` that nothing will read again."""
+    if folder := _folders.pop(stored, None):
+        Files(stored.sparkSession, folder).remove_temporary_folder(folder)
+
+
+def next_pass(previous: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize one pass of a loop and free the pass before it."""
+    stored = materialize(rows)
+    discard(previous)
+    return stored
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free all that is materialized in a `with` block at its end, and each shuffle once it is read.
+
+    Yields a function that materializes a result which outlives the block.
+    """
+    outer, inner = _working_tables.get([]), []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        stored = materialize(rows)
+        inner.remove(stored)
+        outer.append(stored)
+        return stored
+
+    token = _working_tables.set(inner)
+    try:
+        with session_settings(spark, _FREE_FINISHED_SHUFFLES):
+            yield keep
+    finally:
+        _working_tables.reset(token)
+        for stored in inner:
+            discard(stored)

@@ -47,6 +47,11 @@ class Files:
         self._system.deleteOnExit(self._path(folder))
         return folder
 
+    def remove_temporary_folder(self, folder: str) -> None:
+        """Remove a folder of `make_temporary_folder` early; any other path is left alone."""
+        if self._system.cancelDeleteOnExit(self._path(folder)):
+            self._system.delete(self._path(folder), True)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file unless it has arrived already; never replaces anything."""
         origin, destination = self._path(source), self._path(target)
