@@ -33,15 +33,19 @@ _CUT_HEADROOM = 2
 
 
 def in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], fewest_rows: int = 1
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    fewest_rows: int = 1,
+    total_rows: int | None = None,
 ) -> DataFrame:
     """Number the consecutive slices of each key from 0, as SLICE.
 
     ENDS_SLICE marks the last row of a slice that may be followed by another, and IS_SLICED the
     rows of keys that were cut at all. Rows that tie in `order` share a slice. On average a slice
-    has no less than `fewest_rows`.
+    has no less than `fewest_rows`. Give the `total_rows` if rows are much wider than events.
     """
-    total = rough_row_count(rows)
+    total = rough_row_count(rows) if total_rows is None else total_rows
     slice_rows = max(rows_per_slice(rows.sparkSession, total), fewest_rows)
     if total < _FEWEST_CUTS * slice_rows:
         whole = {SLICE: F.lit(0), ENDS_SLICE: F.lit(False), IS_SLICED: F.lit(False)}
