@@ -9,18 +9,40 @@ embeddings   vec_id and embedding
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.llm.embeddings import embedding_classes
+from fleetlens.llm.html_text import with_main_text
 from fleetlens.llm.jaccard import jaccard_classes
+from fleetlens.llm.language import fit_language_model, with_language
+from fleetlens.llm.lines import drop_repeated_lines
+from fleetlens.llm.mixing import fit_mixture, with_copies, with_profile
+from fleetlens.llm.pieces import load_tokenizer, with_token_ids
 from fleetlens.llm.quality import fit_quality_model, with_quality
 from fleetlens.llm.secret_scan import BASE_RULES, scan_versions
 from fleetlens.session import scratch_folder
 from fleetlens.sources.datasets import load, load_all
 
 
+def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token ids, and whether decoding them gives its text back."""
+    encoded = with_token_ids(load(spark, data_dir, "documents"), load_tokenizer())
+    return encoded.select("doc_id", "token_ids", "n_tokens", "round_trips")
+
+
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, by exact similarity of five-word shingles."""
     return jaccard_classes(load(spark, data_dir, "documents"))
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, from models that have not seen the held-out quarter."""
+    docs = load(spark, data_dir, "documents")
+    held_out = _is_in_fold(2, folds=4)
+    identified = with_language(docs, fit_language_model(docs.where(~held_out)))
+    return identified.select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected"
+    )
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as `kind:start:end`, with counts and a digest of the base kinds."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
@@ -41,6 +63,30 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that came before, exactly or nearly, in any document."""
+    shortened = drop_repeated_lines(load(spark, data_dir, "documents").select("doc_id", "text"))
+    return shortened.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, and its class of near duplicates."""
+    return embedding_classes(load(spark, data_dir, "embeddings"))
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    extracted = with_main_text(load(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's calibrated rate in a balanced mixture, and the copies that it draws."""
+    profiled = with_profile(load(spark, data_dir, "documents"))
+    drawn = with_copies(profiled, fit_mixture(profiled))
+    return drawn.select("doc_id", "source", "lang", "topic", "n_tokens", "rate", "copies")
+
+
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, from a model that has not seen the held-out third."""
     docs, labels = load_all(spark, data_dir, "documents", "labels")
