@@ -38,7 +38,7 @@ _BATCH_BYTES = 3 * 2**20
 class Tokenizer:
     """A BPE or unigram model that keeps text as it is, with or without byte fallback."""
 
-    def __init__(self, model: ModelProto):
+    def __init__(self, model: "ModelProto"):
         kinds, training, normalizer = model.SentencePiece, model.trainer_spec, model.normalizer_spec
         if (
             training.model_type not in (training.BPE, training.UNIGRAM)
