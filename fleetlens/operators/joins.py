@@ -12,6 +12,14 @@ _SAMPLED_ROWS_PER_SALT = 50
 _SCREEN_WORDS = 2**19
 
 
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A lower-case name for a working column that none of the rows' own columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False
 ) -> DataFrame:
@@ -36,19 +44,23 @@ def lookup(
     return salted_join(rows, table, keys, how, null_safe)
 
 
-def screened(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def screened(
+    rows: DataFrame, wanted: DataFrame, key: str, words: int = _SCREEN_WORDS
+) -> DataFrame:
     """Drop, without a shuffle, most rows whose key is not among the wanted ones.
 
-    Use it ahead of an exact join to spare that join most of its input. The wanted keys are hashed
-    to the bits of a bitmap of 4 MB, which is broadcast. No wanted row is ever dropped; beyond some
-    tens of millions of wanted keys, few others are.
+    Use it ahead of an exact join to spare that join most of its input. Each wanted key sets three
+    bits in one of a fixed number of 64-bit words, which are broadcast. No wanted row is ever
+    dropped. Of the others, 1% pass at five wanted keys per word, and 10% at thirteen.
     """
-    hashed = F.xxhash64(key)
-    word = F.pmod(F.shiftright(hashed, 6), F.lit(_SCREEN_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    hashed = f"xxhash64(`{key}`)"
+    word = F.expr(f"pmod(shiftright({hashed}, 18), {words})")
+    places = (f"int(shiftright({hashed}, {shift}) & 63)" for shift in (0, 6, 12))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    number, filled = spare_name(rows, "_word"), spare_name(rows, "_bits")
+    bitmap = wanted.groupBy(word.alias(number)).agg(F.bit_or(bits).alias(filled))
+    are_set = (word == F.col(number)) & (bits.bitwiseAND(F.col(filled)) == bits)
+    return rows.join(F.broadcast(bitmap), are_set, "left_semi")
 
 
 def salted_join(
@@ -69,17 +81,17 @@ def salted_join(
     if total <= share or (hot_keys := _hot_keys(left, keys, share)).isEmpty():
         return join_on(left, right, keys, how, null_safe)
 
-    hot_keys = F.broadcast(hot_keys)
-    salts = F.coalesce("_salts", F.lit(1))
+    salt, count = spare_name(left, "_salt"), spare_name(left, "_salts")
+    hot_keys = F.broadcast(hot_keys.withColumnRenamed("_salts", count))
+    salts = F.coalesce(count, F.lit(1))
     # The partition number tells identical copies apart and, unlike a random number, is the same
     # when a lost task is run again.
-    salt = F.pmod(F.xxhash64(F.xxhash64(left["*"]), F.spark_partition_id()), salts)
-    salted = join_on(left, hot_keys, keys, "left", null_safe=True).withColumn("_salt", salt)
+    drawn = F.pmod(F.xxhash64(F.xxhash64(left["*"]), F.spark_partition_id()), salts)
+    salted = join_on(left, hot_keys, keys, "left", null_safe=True).withColumn(salt, drawn)
     copies = join_on(right, hot_keys, keys, "left", null_safe=True).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+        salt, F.explode(F.sequence(F.lit(0), salts - 1))
     )
-    joined = join_on(salted.drop("_salts"), copies.drop("_salts"), [*keys, "_salt"], how, null_safe)
-    return joined.drop("_salt")
+    return join_on(salted.drop(count), copies.drop(count), [*keys, salt], how, null_safe).drop(salt)
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: float) -> DataFrame:
