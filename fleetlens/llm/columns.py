@@ -29,14 +29,6 @@ def row_key(id_col: str, content_col: str) -> Column:
     )
 
 
-def spare_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def in_batches(values: pa.Array, size: int = BATCH_SIZE) -> Iterator[pa.Array]:
     """Cut texts or lists into batches of `size` bytes or elements, plus at most one whole row."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length

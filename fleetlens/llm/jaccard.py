@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.arrays import Ragged, digests
-from fleetlens.llm.columns import in_batches, row_key, spare_name, text_or_empty, with_computed
+from fleetlens.llm.columns import in_batches, row_key, text_or_empty, with_computed
 from fleetlens.llm.linking import Matcher, with_leaders
 from fleetlens.llm.words import are_similar, as_fraction, shingle_sets
 from fleetlens.operators.graphs import smallest_reached
-from fleetlens.operators.joins import screened
+from fleetlens.operators.joins import screened, spare_name
 
 _COUNTERS = 2**22
 _STRIPES = 256

@@ -23,12 +23,12 @@ from fleetlens.llm.arrays import (
     unicode_categories,
     utf8,
 )
-from fleetlens.llm.columns import row_key, spare_name, text_or_empty, with_computed
+from fleetlens.llm.columns import row_key, text_or_empty, with_computed
 from fleetlens.llm.edit_distance import edit_distance
 from fleetlens.llm.linking import Matcher, with_leaders
 from fleetlens.llm.simhash import BLOCKS, simhash_blocks
 from fleetlens.llm.words import as_fraction
-from fleetlens.operators.joins import lookup, screened
+from fleetlens.operators.joins import lookup, screened, spare_name
 from fleetlens.session import working_tables
 
 

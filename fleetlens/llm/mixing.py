@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.columns import row_key, spare_name, text_or_empty, with_computed
+from fleetlens.llm.columns import row_key, text_or_empty, with_computed
 from fleetlens.llm.words import hashed_words
-from fleetlens.operators.joins import lookup
+from fleetlens.operators.joins import lookup, spare_name
 from fleetlens.session import materialize
 
 # A column's target: weights by value, or a power to which its present shares are raised. A power

@@ -13,8 +13,8 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.columns import spare_name, text_or_empty
-from fleetlens.operators.joins import lookup, screened
+from fleetlens.llm.columns import text_or_empty
+from fleetlens.operators.joins import lookup, screened, spare_name
 from fleetlens.session import materialize, working_tables
 from fleetlens.sources.files import Files
 
