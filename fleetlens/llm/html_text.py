@@ -72,6 +72,12 @@ class _Element:
     declared: "_Element | None" = None
     container: "_Element | None" = None
 
+    @property
+    def kind(self) -> object:
+        """Equal for siblings that look like parts of one whole."""
+        is_marked = self.classes or self.tag == "section"
+        return (self.parent, self.tag, self.classes) if is_marked else self
+
 
 @dataclass
 class _Line:
@@ -229,6 +235,7 @@ def _settle_roles(elements: list[_Element], lines: list[_Line]) -> None:
     """Hand down, from parents to children, what counts as chrome and which region it is in."""
     chars = np.cumsum([0, *(len(line.text) for line in lines)]).tolist()
     elements[0].container = elements[0]
+    grouping = {element.kind for element in elements if element.end - element.first > 1}
     for element in elements[1:]:
         parent, outer = element.parent, element.parent.declared
         holds_most = 2 * (chars[element.end] - chars[element.first]) > chars[-1]
@@ -241,7 +248,7 @@ def _settle_roles(elements: list[_Element], lines: list[_Line]) -> None:
         if not (in_own_header and element.tag in _HEADINGS):
             element.is_chrome |= parent.is_chrome or bool(is_comment and not element.holds_main)
         element.declared = element if element.is_main else outer
-        is_container = element.tag in _CONTAINERS and element.end - element.first > 1
+        is_container = element.tag in _CONTAINERS and element.kind in grouping
         element.container = element if is_container else parent.container
 
 
@@ -250,25 +257,26 @@ def _region(chosen: _Element, page: _LineReader, is_content: np.ndarray) -> list
     lines = page.lines
     if chosen.is_main:
         return lines[chosen.first : chosen.end]
+
+    def directly_in(container: _Element, tags: set[str] = _BLOCKS) -> list[int]:
+        blocks = enumerate(line.block for line in lines)
+        return [at for at, block in blocks if block.container is container and block.tag in tags]
+
     if chosen.tag in ("html", "body"):
-        own = [number for number, line in enumerate(lines) if line.block.container is chosen]
-        prose = [number for number in own if lines[number].block.tag in _PROSE]
-        kept = prose if is_content[prose].any() else [at for at in own if is_content[at]]
-        return [lines[number] for number in kept]
-
-    # An article may be split over several elements of one kind, and its title may precede them.
-    kind = (chosen.parent, chosen.tag, chosen.classes)
-    parts = [
-        part
-        for part in page.elements
-        if (part.parent, part.tag, part.classes) == kind
-        and (part is chosen or part.classes or part.tag == "section")
-    ]
+        prose = directly_in(chosen, _PROSE)
+        dense = [number for number in directly_in(chosen) if is_content[number]]
+        return [lines[number] for number in (prose if is_content[prose].any() else dense)]
+
+    # An article may be split over several elements, and its title and lead may lie beside them.
+    parts = [part for part in page.elements if part.kind == chosen.kind]
     numbers = [number for part in parts for number in range(part.first, part.end)]
-    before = [line for line in lines[: numbers[0]] if _is_kept(line)][-1:]
-    has_title = any(part.holds_title for part in parts)
-    title = [line for line in before if line.block.tag == "h1" and not has_title]
-    return title + [lines[number] for number in numbers]
+    if not any(part.holds_title for part in parts):
+        outer = chosen.parent.container
+        if outer.holds_title and outer.tag not in ("html", "body"):
+            numbers = sorted(numbers + directly_in(outer, _PROSE))
+        before = [number for number in range(numbers[0]) if _is_kept(lines[number])][-1:]
+        numbers = [number for number in before if lines[number].block.tag == "h1"] + numbers
+    return [lines[number] for number in numbers]
 
 
 def _is_kept(line: _Line) -> bool:
