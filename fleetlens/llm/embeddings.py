@@ -135,11 +135,13 @@ def _indexed(distinct: DataFrame, settings: IndexSettings) -> DataFrame:
 
 
 def _search_all_shards(indexed: DataFrame, threshold: float, settings: IndexSettings) -> DataFrame:
-    """For each `node` and shard: its `links` to rows there, a `root` it reaches, and the `recall`."""
+    """For each `node` and shard: its `links` to rows there, a `root` it reaches, the `recall`."""
 
     def search(key: tuple, rows: pa.Table) -> pa.Table:
         numbers = sorted({number.as_py() for number in key[1:]})
-        own_rows = (rows.filter(pc.field("shard") == number) for number in numbers)
+        own_rows = [rows.filter(pc.field("shard") == number) for number in numbers]
+        if not all(map(len, own_rows)):
+            return pa.table({})
         shards = [_Shard.read(own, settings.degree) for own in own_rows]
         nodes = pa.concat_arrays([shard.nodes for shard in shards])
         copies = np.concatenate([shard.copies for shard in shards])
@@ -209,8 +211,10 @@ class _Answers:
     recall: float
 
 
-def _query(graph: Graph, queries: np.ndarray, threshold: float, settings: IndexSettings) -> _Answers:
-    """Search with the narrowest beam that passes the audit; if none does, call all queries crowded."""
+def _query(
+    graph: Graph, queries: np.ndarray, threshold: float, settings: IndexSettings
+) -> _Answers:
+    """Search with the narrowest beam that passes the audit; without one, all count as crowded."""
 
     def answers(vectors: np.ndarray, beam: int, recall: float = 1.0) -> _Answers:
         pairs, crowded = [], []

@@ -89,7 +89,8 @@ class Graph:
         entries = self._descend(queries, top)
         for layer in self.layers[top::-1]:
             entries = self._search_layer(queries, entries, layer, beam)
-            layer[nodes, :degree] = self._diverse(nodes, np.hstack([_nodes(entries), peers]), degree)
+            candidates = np.hstack([_nodes(entries), peers])
+            layer[nodes, :degree] = self._diverse(nodes, candidates, degree)
             self._link_back(layer, np.repeat(nodes, degree), layer[nodes, :degree].ravel())
 
     def _link_back(self, layer: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> None:

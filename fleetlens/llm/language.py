@@ -140,8 +140,8 @@ def fit_language_model(
     them, to reject the share `false_rejections` of such texts; with under 20 of them, nothing will
     be rejected. Repeated rows count as often as they come.
     """
-    texts = docs.select(F.col(lang_col).cast("string"), text_or_empty(text_col)).toDF("lang", "text")
-    texts = texts.where(F.col("lang").isNotNull())
+    texts = docs.select(F.col(lang_col).cast("string"), text_or_empty(text_col))
+    texts = texts.toDF("lang", "text").where(F.col("lang").isNotNull())
     texts = texts.withColumn("aside", F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0)
     with working_tables(docs.sparkSession):
         counts = _commonest(_gram_counts(texts), max_grams)
@@ -274,7 +274,7 @@ def _calibrated(
 
     schema = "bits array<double>, losses array<double>, steadiness double"
     own = F.array_position(F.lit(list(trial.languages)), F.col("lang")) - 1
-    # A loss counts up to 16 bits, so that one long text with a wrong label cannot outweigh the rest.
+    # A loss counts up to 16 bits, so that one long text with a wrong label cannot outweigh all.
     losses = {
         f"loss_{heat}": F.least(F.col("losses")[own + number * len(trial.languages)], F.lit(16))
         for number, heat in enumerate(_TEMPERATURES)

@@ -70,10 +70,10 @@ def fit_mixture(
 ) -> Mixture:
     """Find rates under which a sample has `token_share` of all tokens, spread as the targets say.
 
-    No rate exceeds `max_copies`. Where that, or targets that contradict each other, leave a
-    marginal unmet, the `shortfall` says by how much. Null is a value like any other. A value that
-    a mapping omits gets no weight, and the weight of a value without tokens goes to the others.
-    Null and negative token counts are 0. The table of at most MAX_CELLS sums is raked locally.
+    No rate exceeds `max_copies`: a value with too few tokens gives all that it may, and the others
+    make up the budget. The `shortfall` tells of that, and of targets that contradict each other.
+    Null is a value like any other. A value that a mapping omits, or that has no tokens, gets no
+    weight. Null and negative token counts are 0. The at most MAX_CELLS sums are raked locally.
     """
     if not targets or token_share <= 0 or max_copies <= 0:
         raise ValueError("A mixture needs a target, a positive share and a positive most of copies")
@@ -140,11 +140,13 @@ def rake(
     def reached(codes: np.ndarray) -> np.ndarray:
         return np.bincount(codes, weights * rates())
 
+    feasible = []
     for codes, wanted in marginals:
         log_factors[wanted[codes] == 0] = -np.inf
+        feasible.append((codes, _within_supply(wanted, most * np.bincount(codes, weights))))
     for _ in range(_MOST_SWEEPS):
         before = rates()
-        for codes, wanted in marginals:
+        for codes, wanted in feasible:
             totals = reached(codes)
             ratios = np.divide(wanted, totals, out=np.ones(len(wanted)), where=totals > 0)
             log_factors = np.minimum(log_factors + np.log(ratios)[codes], _LOG_FACTOR_LIMIT)
@@ -154,6 +156,14 @@ def rake(
     return rates(), float(max(gaps))
 
 
+def _within_supply(wanted: np.ndarray, supply: np.ndarray) -> np.ndarray:
+    """Cut totals down to their supply, and raise the others in proportion by what was cut."""
+    while (excess := np.maximum(wanted - supply, 0).sum()) > 0:
+        wanted, has_room = np.minimum(wanted, supply), (0 < wanted) & (wanted < supply)
+        wanted[has_room] += excess * wanted[has_room] / wanted[has_room].sum()
+    return wanted
+
+
 def _target_shares(values: list, tokens: np.ndarray, target: Target) -> np.ndarray:
     if isinstance(target, Mapping):
         weights = np.array([target.get(value, 0) for value in values], float)

@@ -128,7 +128,7 @@ def _scanned(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _matches(rule: Rule) -> Column:
-    """A rule's matches in `text`, each with the `step` from the end of the one before to its own."""
+    """A rule's matches in `text`, each with the `step` from the end before it to its own."""
     pattern = F.lit(rule.pattern)
     parts = F.arrays_zip(
         F.split("text", pattern).alias("gap"),
