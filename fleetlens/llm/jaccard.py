@@ -4,8 +4,11 @@ Shingles are put in one order, rarest first. Two sets can reach the threshold on
 prefixes in that order share a shingle, early enough for the rest of both sets to make up the
 needed overlap. Documents with identical prefix and size collapse into one group, pairs of groups
 are filtered by these tests, and the members of the surviving ones are verified on their whole
-sets (Bouros, Ge and Mamoulis, "Spatio-Textual Similarity Joins", 2012). Shingles are compared by
-64-bit hashes.
+sets (Bouros, Ge and Mamoulis, "Spatio-Textual Similarity Joins", 2012).
+
+In a large corpus most prefixes share some shingle by chance. So each prefix is lengthened by a
+tenth of its set, and similar sets then share as many more of its shingles (Wang, Li and Feng, "Can
+We Beat the Prefix Filtering?", 2012). Shingles are compared by 64-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -25,6 +28,7 @@ from fleetlens.operators.joins import screened, spare_name
 
 _COUNTERS = 2**22
 _STRIPES = 256
+_SHINGLES_PER_EXTRA = 10
 
 
 def jaccard_classes(
@@ -94,19 +98,23 @@ def _leaders(
         # The overlap must be t / (1 + t) of both sizes together, and is at most what is left.
         return F.call_function("div", (size - position) * (above + below), F.lit(above)) - size
 
+    def quorum(size: Column) -> Column:
+        return 1 + F.call_function("div", size * above, F.lit(below * _SHINGLES_PER_EXTRA))
+
     def verify(batch: pa.Array) -> np.ndarray:
         similar = are_similar(shingle_sets(batch, width), threshold)
         return smallest_reached(len(batch), *np.nonzero(similar))
 
     schema = "node binary, size bigint, buckets array<bigint>"
     items = with_computed(texts, F.col("payload"), describe, schema)
-    return with_leaders(items, Matcher(reach, lambda keys: screened(texts, keys, "key"), verify))
+    matcher = Matcher(reach, lambda keys: screened(texts, keys, "key"), verify, quorum)
+    return with_leaders(items, matcher)
 
 
 def _prefixes(sets: Ragged, ranks: np.ndarray, threshold: Fraction) -> Ragged:
-    """The rarest shingles of each set: one more than a similar set may lack."""
+    """The rarest shingles of each set: one more than a similar set may lack, and the extra ones."""
     spare = sets.lengths * (threshold.denominator - threshold.numerator) // threshold.denominator
-    lengths = np.minimum(spare + 1, sets.lengths)
+    lengths = np.minimum(spare + 1 + sets.lengths // _SHINGLES_PER_EXTRA, sets.lengths)
     frequencies = Ragged(ranks[_counter_of(sets.values)], sets.offsets)
     prefixes = [
         shingles[np.argsort(frequency, kind="stable")[:length]]

@@ -37,11 +37,13 @@ class Matcher:
               partner may have if this is the first bucket which they share.
     payloads  From a table of wanted `key`s, rows of `key` and `payload` that include those keys.
     verify    From the payloads of one cell, the first of them that each is connected with.
+    quorum    From an item's size, the fewest buckets that it shares with any partner.
     """
 
     reach: Callable[[Column, Column], Column]
     payloads: Callable[[DataFrame], DataFrame]
     verify: Callable[[pa.Array], np.ndarray]
+    quorum: Callable[[Column], Column] | None = None
 
 
 def with_leaders(items: DataFrame, matcher: Matcher) -> DataFrame:
@@ -82,8 +84,11 @@ def _shared_postings(items: DataFrame, matcher: Matcher) -> DataFrame:
     crowds = materialize(crowds.where("crowd > 1"))
     reach = matcher.reach(F.col("size"), F.col("position")).alias("reach")
     postings = screened(postings.select("bucket", "group", "size", reach), crowds, "bucket")
-    shared = lookup(postings, crowds, ["bucket"], "inner").where("reach >= smallest")
-    shared = materialize(shared.drop("smallest"))
+    shared = lookup(postings, crowds, ["bucket"], "inner")
+    if matcher.quorum:
+        counted = shared.withColumn("shared", F.count("*").over(Window.partitionBy("group")))
+        shared = counted.where(F.col("shared") >= matcher.quorum(F.col("size"))).drop("shared")
+    shared = materialize(shared.where("reach >= smallest").drop("smallest"))
     discard(groups)
     return shared
 
