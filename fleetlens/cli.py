@@ -9,7 +9,7 @@ is its help text. A job that fails raises, so the process ends with a status oth
 import logging
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +17,10 @@ from pyspark.sql.types import DataType
 
 from fleetlens.jobs import maintenance, register
 from fleetlens.jobs.bronze import load_bronze
+from fleetlens.jobs.erasure import erase_former_drivers
 from fleetlens.jobs.full_load import run_full_load
 from fleetlens.jobs.gold import build_gold
+from fleetlens.jobs.nightly import run_night
 from fleetlens.jobs.redrive import redrive_quarantine
 from fleetlens.jobs.sampling import copy_sample
 from fleetlens.jobs.silver import SilverOptions, import_history, load_silver
@@ -31,8 +33,9 @@ from fleetlens.plans.sketches.loaded_ids import add_loaded_ids, screen_ids
 from fleetlens.plans.tracks.export import export_routes
 from fleetlens.schemas import REGISTER_SCHEMA
 from fleetlens.session import build_session
+from fleetlens.sources.history import all_events
 from fleetlens.sources.landing import landed_files
-from fleetlens.sources.namespace import Namespace
+from fleetlens.sources.namespace import SESSION_CATALOG, Namespace
 from fleetlens.streaming.followers import FOLLOWERS
 
 Argument = tuple[str, dict]
@@ -44,15 +47,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fleetlens").setLevel(logging.INFO)
     arguments = vars(_parser().parse_args(argv))
-    command, root, name = (arguments.pop(key) for key in ("command", "root", "namespace"))
+    common = ("command", "root", "namespace", "catalog")
+    command, root, name, catalog = (arguments.pop(key) for key in common)
     run, _ = _COMMANDS[command]
-    run(Namespace(build_session(f"fleetlens {name} {command}"), root, name), **arguments)
+    run(Namespace(build_session(f"fleetlens {name} {command}"), root, name, catalog), **arguments)
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("fleetlens", description="Load and analyse a fleet's GPS events.")
     parser.add_argument("--root", required=True, help="the folder that holds all namespaces")
     parser.add_argument("--namespace", required=True, help="the environment, such as dev or prod")
+    parser.add_argument("--catalog", default=SESSION_CATALOG, help="the catalog of its tables")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -75,6 +80,9 @@ def _argument(flag: str, purpose: str, **options) -> Argument:
 
 _PARQUET_SOURCE = _argument("source", "a Parquet file or folder")
 _SINCE = _argument("--since", "the first event date to include", type=date.fromisoformat)
+_FIXED_SCHEMA = _argument(
+    "--fixed-schema", "drop new fields instead of adding them", action="store_false", dest="evolve"
+)
 
 
 @_command("seed", _argument("source", "the trucks: Parquet, or a .csv file with a header"))
@@ -119,28 +127,37 @@ def _import_history(namespace: Namespace, source: str) -> None:
     import_history(namespace, namespace.spark.read.parquet(source))
 
 
-@_command("load")
-def _load(namespace: Namespace) -> None:
+@_command("load", _FIXED_SCHEMA)
+def _load(namespace: Namespace, evolve: bool) -> None:
     """Run bronze, silver and gold in order."""
-    run_full_load(namespace)
+    run_full_load(namespace, evolve)
+
+
+@_command(
+    "nightly", _argument("--night", "its UTC date, by default today", type=date.fromisoformat)
+)
+def _nightly(namespace: Namespace, night: date | None) -> None:
+    """Run silver, redrive, retain and compact in order, and refresh Gold."""
+    run_night(namespace, night or datetime.now(timezone.utc).date())
 
 
 @_command(
     "bronze",
     _argument("--files-per-batch", "cut a backlog into batches of this many files", type=int),
     _argument("--add-fields", "load these fields from now on; see inspect-landing", nargs="+"),
+    _FIXED_SCHEMA,
 )
-def _bronze(namespace: Namespace, files_per_batch: int | None, add_fields: list | None) -> None:
+def _bronze(namespace: Namespace, add_fields: list | None, **options) -> None:
     """Load the newly landed files into Bronze."""
     schema = schema_with_fields(namespace, add_fields) if add_fields else None
-    load_bronze(namespace, schema, files_per_batch)
+    load_bronze(namespace, schema, **options)
 
 
 @_command(
     "silver",
     _argument("--checkpoint", "a new name processes all of Bronze again", default="silver"),
     _argument("--strict", "fail on an unreadable event time", action="store_true"),
-    _argument("--same-dates-only", "seek copies only on the batch's dates", action="store_true"),
+    _argument("--bytes-per-batch", "cut a backlog into batches of this size", type=int),
 )
 def _silver(namespace: Namespace, **options) -> None:
     """Validate, deduplicate and enrich the new Bronze rows into Silver."""
@@ -149,7 +166,7 @@ def _silver(namespace: Namespace, **options) -> None:
 
 @_command("gold")
 def _gold(namespace: Namespace) -> None:
-    """Rebuild the daily summary per truck from all of Silver."""
+    """Rebuild the daily summary per truck from Silver and its archive."""
     build_gold(namespace)
 
 
@@ -187,12 +204,10 @@ def _retain(namespace: Namespace, cutoff: date | None) -> None:
     maintenance.apply_retention(namespace, cutoff)
 
 
-@_command("superseded")
-def _superseded(namespace: Namespace) -> None:
-    """List the folders that hold only replaced rows. Nothing is deleted."""
-    for name in namespace.table_names():
-        for folder in namespace.table(name).superseded_folders():
-            print(folder)
+@_command("erase-drivers")
+def _erase_drivers(namespace: Namespace) -> None:
+    """Erase the drivers that the register no longer has from Silver, its archive and Gold."""
+    erase_former_drivers(namespace)
 
 
 @_command(
@@ -229,7 +244,7 @@ def _report(namespace: Namespace, names: list[str]) -> None:
 @_command("train")
 def _train(namespace: Namespace) -> None:
     """Train and store the vehicle type and trip duration models, with held-out checks."""
-    events, changes = namespace.silver.read(), namespace.truck_changes.read()
+    events, changes = all_events(namespace), namespace.truck_changes.read()
     types = vehicle_types.classify_trucks(namespace, events, changes)
     namespace.table("vehicle_type_checks").replace(types)
     durations = trip_durations.predict_recent_trips(namespace, events)
@@ -279,10 +294,10 @@ def _export_routes(namespace: Namespace, since: date | None) -> None:
 )
 def _sample(namespace: Namespace, target: str, seed: int) -> None:
     """Fill a test namespace with a tenth of each region's trucks and their events."""
-    trucks, events = register.truck_attributes(namespace), namespace.silver.read()
+    trucks, events = register.truck_attributes(namespace), all_events(namespace)
     copy_sample(trucks, events, Namespace(namespace.spark, namespace.root, target), seed)
 
 
 def _silver_since(namespace: Namespace, since: date | None) -> DataFrame:
-    events = namespace.silver.read()
+    events = all_events(namespace)
     return events.where(F.col("event_date") >= since) if since else events

@@ -1,11 +1,26 @@
-"""Strict parsing of landed text, where each line is a JSON object or an array of objects."""
+"""Strict parsing of landed text, where each line is a JSON object or an array of objects.
+
+Spark's parser would pass a number such as 1.50 through a double. Numbers and booleans are therefore
+put in quotes first, behind a mark. Every value then parses as a *token*: a string that tells both
+its kind and its exact text.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType
+
+ANY_OBJECT = MapType(StringType(), StringType())
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A code point that Unicode reserves for internal use.
+_MARK = "\ufdd0"
+# Everything up to the next number or boolean outside a string, and then that value.
+_NEXT_BARE_VALUE = (
+    r'\G((?:[^"\-0-9tf]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(true|false|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
+
 
 def is_blank(line: Column) -> Column:
     return ~line.rlike(r"\S")
@@ -19,12 +34,15 @@ def filled_lines(content: Column | str) -> Column:
 def line_objects(line: Column, object_type: DataType) -> Column:
     """The objects on a line as an array of `object_type`; null if the line is anything else.
 
+    The type is a struct or a map of strings, which are tokens.
+
     `from_json` stops after the first complete value. The line is therefore parsed inside a list
     that ends with the marker `[null]`, which is reached only if nothing else follows the value.
     """
     is_single = line.rlike(r"^\s*\{")
     listed = F.when(is_single, F.concat(F.lit("["), line, F.lit("]"))).otherwise(line)
-    marked = F.concat(F.lit("["), listed, F.lit(",[null]]"))
+    quoted = F.regexp_replace(listed, _NEXT_BARE_VALUE, f'$1"{_MARK}$2"')
+    marked = F.concat(F.lit("["), quoted, F.lit(",[null]]"))
     parsed = F.from_json(marked, ArrayType(ArrayType(object_type)), _STANDARD_JSON)
 
     def checked(lists: Column) -> Column:
@@ -37,22 +55,44 @@ def line_objects(line: Column, object_type: DataType) -> Column:
     return F.get(F.transform(F.array(parsed), checked), 0)
 
 
-def json_kind(value: Column) -> Column:
-    """The kind of a variant: 'null', 'bigint', 'double', 'boolean', or 'string' for the rest."""
-    kind = F.schema_of_variant(value)
+def json_kind(token: Column) -> Column:
+    """The kind of a token: 'null', 'bigint', 'double', 'boolean', or 'string' for the rest."""
+    is_integer = ~token.contains(".") & _bare(token).try_cast("bigint").isNotNull()
     return (
-        F.when(kind.startswith("DECIMAL") | (kind == "DOUBLE"), "double")
-        .when(kind == "BIGINT", "bigint")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind != "VOID", "string")
-        .otherwise("null")
+        F.when(token.isNull(), "null")
+        .when(~token.startswith(_MARK), "string")
+        .when(_is_boolean(token), "boolean")
+        .when(is_integer, "bigint")
+        .otherwise("double")
     )
 
 
-def json_value(value: Column, sql_type: str) -> Column:
-    """A variant as 'double', 'bigint' or 'boolean'; null if it is of another kind, such as "12"."""
-    kinds = ["double", "bigint"] if sql_type == "double" else [sql_type]
-    return F.when(json_kind(value).isin(kinds), F.try_variant_get(value, "$", sql_type))
+def json_value(token: Column, sql_type: str = "string") -> Column:
+    """A token as 'double', 'bigint' or 'boolean'; null if it is of another kind, such as "12".
+
+    As a 'string', it is a string's own text and any other value's JSON text.
+    """
+    is_bare = token.startswith(_MARK)
+    if sql_type == "string":
+        nested = F.regexp_replace(token, f'"{_MARK}([^"]*)"', "$1")
+        return F.when(is_bare, _bare(token)).when(token.contains(_MARK), nested).otherwise(token)
+    fits = is_bare & ~_is_boolean(token) if sql_type == "double" else json_kind(token) == sql_type
+    return F.when(fits, _bare(token).try_cast(sql_type))
+
+
+def common_type(kind: Column) -> Column:
+    """Aggregate: the narrowest type that holds values of all the group's JSON kinds."""
+
+    def all_are(*kinds: str) -> Column:
+        return F.every(kind.isin("null", *kinds))
+
+    return (
+        F.when(all_are(), "string")
+        .when(all_are("bigint"), "bigint")
+        .when(all_are("bigint", "double"), "double")
+        .when(all_are("boolean"), "boolean")
+        .otherwise("string")
+    )
 
 
 def object_fields(fields: Column) -> Column:
@@ -64,3 +104,11 @@ def object_fields(fields: Column) -> Column:
 
     all_differ = F.size(F.array_distinct(names)) == F.size(names)
     return F.when(all_differ, entries).otherwise(F.filter(entries, is_last))
+
+
+def _bare(token: Column) -> Column:
+    return F.substr(token, F.lit(2))
+
+
+def _is_boolean(token: Column) -> Column:
+    return token.isin(f"{_MARK}true", f"{_MARK}false")

@@ -1,34 +1,63 @@
 """Bronze: every event as it landed, with the time of loading and the file it came from."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
+from fleetlens.functions.json_lines import common_type, json_kind
 from fleetlens.functions.times import utc_date
-from fleetlens.schemas import BRONZE_COLUMNS, EVENT_SCHEMA
+from fleetlens.operators.joins import lookup
+from fleetlens.schemas import BRONZE_COLUMNS, EVENT_SCHEMA, RESCUED
 from fleetlens.sources.datasets import load
-from fleetlens.sources.landing import file_name, land_files, read_landing
+from fleetlens.sources.landing import (
+    file_name,
+    land_files,
+    landed_fields,
+    parse_lines,
+    parse_lines_with_rescue,
+    read_landing,
+)
 from fleetlens.sources.namespace import Namespace
-from fleetlens.streaming.runner import run_until_drained
+from fleetlens.sources.tables import Load, distinct_dates
+from fleetlens.streaming.runner import drain, run_until_drained
+
+log = logging.getLogger(__name__)
+
+# A faulty sender can make up names without end. Beyond this many, fields are only rescued.
+MAX_COLUMNS = 1000
 
-_LOAD_COLUMNS = ("_source_file", "_ingest_ts", "_ingest_date")
+_LOAD_SCHEMA = "_source_file string, _ingest_ts timestamp, _ingest_date date"
+_OWN_COLUMNS = ("_source_file", "_ingest_ts", "_ingest_date", "_metadata", RESCUED)
 
 
 def load_bronze(
-    namespace: Namespace, schema: StructType | None = None, files_per_batch: int | None = None
+    namespace: Namespace,
+    schema: StructType | None = None,
+    files_per_batch: int | None = None,
+    evolve: bool = False,
 ) -> None:
     """Append the landed files that no earlier run has loaded to Bronze, then stop.
 
     Nothing is validated or deduplicated. The checkpoint and the file sink's log together make
     sure that each file is loaded whole and once. The fields that are loaded are the event's, those
     of `schema`, and those that earlier runs have added.
+
+    With `evolve`, the other fields of the new files become columns first. A column's type never
+    changes, and a value that fits no column is kept as text in RESCUED.
     """
+    first_columns = StructType([*EVENT_SCHEMA, *StructType.fromDDL(_LOAD_SCHEMA)])
+    namespace.bronze.create(first_columns, "_ingest_date")
+    namespace.bronze.add_columns(schema or [])
+    if evolve:
+        _add_new_fields(namespace)
+    parse = parse_lines_with_rescue if evolve else parse_lines
     events = (
-        read_landing(namespace, _loaded_fields(namespace, schema), files_per_batch)
+        parse(read_landing(namespace, files_per_batch), _loaded_fields(namespace))
         .withColumn("_ingest_ts", F.current_timestamp())
         .withColumn("_ingest_date", utc_date("_ingest_ts"))
     )
-    namespace.bronze.create(events.schema, "_ingest_date")
     namespace.bronze.add_columns(events.schema)
     writer = (
         events.writeStream.format("parquet")
@@ -40,11 +69,40 @@ def load_bronze(
     run_until_drained(namespace.spark, lambda: writer.toTable(namespace.bronze.name))
 
 
-def _loaded_fields(namespace: Namespace, schema: StructType | None) -> StructType:
-    bronze = namespace.bronze
-    stored = bronze.schema.fields if bronze.exists() else []
-    fields = {field.name: field for field in (*EVENT_SCHEMA, *(schema or ()), *stored)}
-    return StructType([field for name, field in fields.items() if name not in _LOAD_COLUMNS])
+def new_fields(lines: DataFrame, taken: list[str]) -> list[StructField]:
+    """The fields with values in landed lines whose names are not taken, in any letter case.
+
+    Each gets the narrowest type that fits all its values. Of names that differ only in case, the
+    smallest wins.
+    """
+    folded = F.lower(F.upper("key"))
+    found = (
+        landed_fields(lines)
+        .select(F.inline("fields"))
+        .where(F.col("value").isNotNull() & ~F.col("key").isin("", *taken))
+        .groupBy("key")
+        .agg(common_type(json_kind(F.col("value"))).alias("type"))
+        .where(~folded.isin([name.upper().lower() for name in taken]))
+        .groupBy(folded)
+        .agg(F.min("key").alias("name"), F.min_by("type", "key").alias("type"))
+    )
+    chosen = found.orderBy("name").take(max(MAX_COLUMNS - len(taken), 0))
+    return [StructField(row["name"], DataType.fromDDL(row["type"])) for row in chosen]
+
+
+def _add_new_fields(namespace: Namespace) -> None:
+    """Look through the files that are new since the last run, and give Bronze their fields."""
+
+    def widen(lines: DataFrame, _: Load) -> None:
+        taken = [*_loaded_fields(namespace).names, *_OWN_COLUMNS]
+        if added := namespace.bronze.add_columns(new_fields(lines, taken)):
+            log.info("Added the columns %s to %s", added, namespace.bronze.name)
+
+    drain(namespace, "bronze_schema", read_landing(namespace), widen)
+
+
+def _loaded_fields(namespace: Namespace) -> StructType:
+    return StructType([each for each in namespace.bronze.schema if each.name not in _OWN_COLUMNS])
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +112,32 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     load_bronze(namespace)
     bronze = namespace.bronze.read().select(*BRONZE_COLUMNS)
     return bronze.withColumn("_source_file", file_name("_source_file"))
+
+
+def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a dataset's files day by day with a growing schema; count where each field went."""
+    namespace = Namespace.temporary(spark)
+    files = load(spark, data_dir, "landing_files").withColumn("load_date", utc_date("arrived_ts"))
+    for day in distinct_dates(files, "load_date") or [None]:
+        land_files(namespace, files.where(F.col("load_date") == F.lit(day)))
+        load_bronze(namespace, evolve=True)
+
+    types = {field.name: field.dataType.simpleString() for field in _loaded_fields(namespace)}
+    filled = (F.when(F.col(f"`{name.replace('`', '``')}`").isNotNull(), name) for name in types)
+    places = F.create_map(
+        F.lit("stored"), F.array_compact(F.array(*filled)), F.lit("rescued"), F.col(RESCUED)["name"]
+    )
+    values = (
+        namespace.bronze.read()
+        .select(file_name("_source_file").alias("file_name"), F.explode(places))
+        .withColumn("field_name", F.explode("value"))
+    )
+    column_type = F.map_from_arrays(F.lit(list(types)), F.lit(list(types.values())))
+    return (
+        lookup(values, files.select("file_name", "load_date"), ["file_name"])
+        .groupBy("load_date", "field_name", column_type[F.col("field_name")].alias("column_type"))
+        .agg(
+            F.count_if(F.col("key") == "stored").alias("stored_values"),
+            F.count_if(F.col("key") == "rescued").alias("rescued_values"),
+        )
+    )

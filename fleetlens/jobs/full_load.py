@@ -11,12 +11,13 @@ from fleetlens.sources.landing import land_files
 from fleetlens.sources.namespace import Namespace
 
 
-def run_full_load(namespace: Namespace) -> int:
+def run_full_load(namespace: Namespace, evolve: bool = False) -> int:
     """Run Bronze, Silver and Gold in order, halting at the first failure; return Gold's row count.
 
-    Seed the register first, or the events are loaded without their trucks' attributes.
+    Seed the register first, or the events are loaded without their trucks' attributes. With
+    `evolve`, new fields of the landed files become columns of Bronze and Silver.
     """
-    load_bronze(namespace)
+    load_bronze(namespace, evolve=evolve)
     load_silver(namespace)
     return build_gold(namespace)
 

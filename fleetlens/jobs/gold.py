@@ -10,6 +10,7 @@ from fleetlens.functions.times import active_hours, utc_date
 from fleetlens.operators.ordered import with_previous
 from fleetlens.operators.tracks import TRUCK, hop_km
 from fleetlens.sources.datasets import load
+from fleetlens.sources.history import all_events
 from fleetlens.sources.namespace import Namespace
 
 log = logging.getLogger(__name__)
@@ -40,8 +41,8 @@ def summarise_steps(steps: DataFrame) -> DataFrame:
 
 
 def build_gold(namespace: Namespace, events: DataFrame | None = None) -> int:
-    """Rebuild Gold in full from `events`, by default all of Silver; return its row count."""
-    summary = daily_summary(namespace.silver.read() if events is None else events)
+    """Rebuild Gold from `events`, by default Silver and its archive; return its row count."""
+    summary = daily_summary(all_events(namespace) if events is None else events)
     namespace.gold.replace(summary.hint("rebalance", "event_date"), "event_date")
     rows = namespace.gold.read().count()
     log.info("Rebuilt %s with %d rows", namespace.gold.name, rows)

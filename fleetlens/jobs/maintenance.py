@@ -1,6 +1,7 @@
 """Jobs that rewrite Silver: backfill, compaction and retention.
 
-Each rewrites only the dates that need it. Run them between loads, never during one.
+Each rewrites only the dates that need it, and leaves no old file behind. Run them between loads,
+never during one.
 """
 
 import logging
@@ -16,7 +17,7 @@ from fleetlens.jobs.silver import import_history, namespace_with_history
 from fleetlens.operators.dedup import drop_known
 from fleetlens.operators.joins import lookup
 from fleetlens.operators.tracks import TRACK_ORDER
-from fleetlens.schemas import EVENT_COLUMNS, REWRITTEN, TRUCK_ATTRIBUTES
+from fleetlens.schemas import EVENT_COLUMNS, REPRESENTS, REWRITTEN, TRUCK_ATTRIBUTES
 from fleetlens.session import materialize
 from fleetlens.sources.datasets import load
 from fleetlens.sources.namespace import Namespace
@@ -26,18 +27,18 @@ from fleetlens.streaming.followers import catch_up_with_silver
 
 log = logging.getLogger(__name__)
 
-ARCHIVE_TABLE = "silver_archive"
 FULL_DETAIL_DAYS = 7
 THINNED_TO_SECONDS = 15 * 60
 
 
 def compact_silver(namespace: Namespace) -> list[date | None]:
     """Rewrite the dates that have had loads since their last rewrite, and return them."""
+    prepare_rewrite(namespace)
     silver = _read_with(namespace, REWRITTEN, "boolean")
     dates = distinct_dates(silver.where(F.col(REWRITTEN).isNull()), "event_date")
     if dates:
         rows = silver.where(on_dates("event_date", dates))
-        _rewrite(namespace, rows, expected_rows=rows.count())
+        rewrite_silver(namespace, rows, expected_rows=rows.count())
     log.info("Compacted %d dates of %s", len(dates), namespace.silver.name)
     return dates
 
@@ -47,6 +48,7 @@ def backfill_attributes(namespace: Namespace) -> DataFrame:
 
     Events with any attribute keep what they have. Returns the events that were filled in.
     """
+    prepare_rewrite(namespace)
     silver = namespace.silver.read()
     register = truck_attributes(namespace)
     attributes = [name for name in register.columns[1:] if name in silver.columns]
@@ -60,7 +62,7 @@ def backfill_attributes(namespace: Namespace) -> DataFrame:
         rows = silver.where(on_dates("event_date", dates))
         unknown = lookup(rows.where(is_bare), described, ["truck_id"], "left_anti")
         updated = rows.where(~is_bare).unionByName(unknown).unionByName(filled)
-        _rewrite(namespace, updated, expected_rows=rows.count())
+        rewrite_silver(namespace, updated, expected_rows=rows.count())
     log.info("Backfilled events on %d dates of %s", len(dates), namespace.silver.name)
     return filled
 
@@ -69,51 +71,61 @@ def apply_retention(namespace: Namespace, cutoff: date | None = None) -> int:
     """Thin events before `cutoff` to one per truck and quarter hour; return the number archived.
 
     The cutoff defaults to a week before the latest load. A kept row counts the rows that it stands
-    for in `represents`, where null means one. Archived ids no longer guard against repeats.
+    for in `represents`, where null means one. Loads and Gold go on seeing the archived events.
     """
-    silver = _read_with(namespace, "represents", "bigint")
+    prepare_rewrite(namespace)
+    silver = _read_with(namespace, REPRESENTS, "bigint")
     if cutoff is None:
         last_load = silver.agg(utc_date(F.max("_ingest_ts"))).first()[0]
         cutoff = last_load and last_load - timedelta(days=FULL_DETAIL_DAYS)
     is_identified = F.col("event_id").isNotNull() & F.col("truck_id").isNotNull()
-    is_due = is_identified & (F.col("event_date") < F.lit(cutoff)) & F.col("represents").isNull()
+    is_due = is_identified & (F.col("event_date") < F.lit(cutoff)) & F.col(REPRESENTS).isNull()
     dates = distinct_dates(silver.where(is_due), "event_date")
     if not dates:
         return 0
 
     rows = silver.where(on_dates("event_date", dates))
     kept = materialize(_first_per_period(rows.where(is_identified)))
-    removed = drop_known(rows.where(is_identified), kept, "event_id").drop("represents", REWRITTEN)
-    archive = namespace.table(ARCHIVE_TABLE)
+    removed = drop_known(rows.where(is_identified), kept, "event_id").drop(REPRESENTS, REWRITTEN)
+    archive = namespace.archive
     # An interrupted run may have archived these rows without removing them from Silver.
     archived = archive.read_or_empty(removed.schema).where(on_dates("event_date", dates))
-    archive.append(drop_known(removed, archived, "event_id"), "event_date")
+    moved = drop_known(removed, archived, "event_id").hint("rebalance", "event_date")
+    archive.append(moved, "event_date")
 
     remaining = kept.unionByName(rows.where(~is_identified))
     before, after = rows.count(), remaining.count()
-    _rewrite(namespace, remaining, expected_rows=after)
+    rewrite_silver(namespace, remaining, expected_rows=after)
     log.info("Moved %d rows from %s to %s", before - after, namespace.silver.name, archive.name)
     return before - after
 
 
 def _first_per_period(events: DataFrame) -> DataFrame:
-    values = [name for name in events.columns if name != "represents"]
+    values = [name for name in events.columns if name != REPRESENTS]
     periods = events.groupBy("truck_id", time_bucket("event_ts", THINNED_TO_SECONDS)).agg(
         F.min_by(F.struct(*values), F.struct(*TRACK_ORDER)).alias("first"),
-        F.sum(F.coalesce("represents", F.lit(1))).alias("represents"),
+        F.sum(F.coalesce(REPRESENTS, F.lit(1))).alias(REPRESENTS),
     )
-    return periods.select("first.*", "represents")
+    return periods.select("first.*", REPRESENTS)
 
 
-def _rewrite(namespace: Namespace, rows: DataFrame, expected_rows: int) -> None:
-    """Replace the dates of `rows` with few files, each ordered by truck and time."""
+def prepare_rewrite(namespace: Namespace) -> None:
+    """What a job has to do before it reads the events that it is going to rewrite."""
+    for table in (namespace.silver, namespace.archive):
+        if table.exists():
+            table.finish_interrupted_write()
     # The streaming jobs take a rewritten row for one that they have seen, so they must have.
     catch_up_with_silver(namespace)
+
+
+def rewrite_silver(namespace: Namespace, rows: DataFrame, expected_rows: int) -> None:
+    """Replace the dates of `rows` with few files, each ordered by truck and time."""
     # Ranges, unlike a hash of the date, divide a large date or truck among many tasks.
-    layout = ["event_date", "truck_id", *TRACK_ORDER]
-    marked = rows.withColumn(REWRITTEN, F.lit(True))
-    ordered = marked.repartitionByRange(*layout).sortWithinPartitions(*layout)
-    namespace.silver.replace_partitions(ordered, "event_date", expected_rows=expected_rows)
+    order = ["truck_id", *TRACK_ORDER]
+    marked = rows.withColumn(REWRITTEN, F.lit(True)).repartitionByRange("event_date", *order)
+    namespace.silver.replace_partitions(
+        marked, "event_date", expected_rows=expected_rows, sort_by=order
+    )
 
 
 def _read_with(namespace: Namespace, column: str, sql_type: str) -> DataFrame:
@@ -157,5 +169,5 @@ def silver_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     namespace = Namespace.temporary(spark)
     import_history(namespace, load(spark, data_dir, "silver_history"))
     apply_retention(namespace)
-    represents = F.coalesce("represents", F.lit(1)).alias("represents")
-    return _read_with(namespace, "represents", "bigint").select(*EVENT_COLUMNS, represents)
+    represents = F.coalesce(REPRESENTS, F.lit(1)).alias(REPRESENTS)
+    return _read_with(namespace, REPRESENTS, "bigint").select(*EVENT_COLUMNS, represents)

@@ -1,10 +1,10 @@
 """Recovering quarantined events whose coordinates are only written the wrong way."""
 
 import logging
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from fleetlens.functions.readings import MAX_LATITUDE, MAX_LONGITUDE, within
 from fleetlens.jobs.silver import (
@@ -19,6 +19,8 @@ from fleetlens.schemas import EVENT_COLUMNS
 from fleetlens.sources.datasets import load
 from fleetlens.sources.namespace import Namespace
 from fleetlens.sources.replay import import_bronze
+from fleetlens.sources.tables import Load
+from fleetlens.streaming.runner import drain
 
 log = logging.getLogger(__name__)
 
@@ -44,21 +46,26 @@ def repaired_events(rejected: DataFrame) -> DataFrame:
     )
 
 
-def redrive_quarantine(namespace: Namespace) -> int:
-    """Load the repairable events that Silver lacks, and return their number.
+def redrive_quarantine(namespace: Namespace, by_parsed_time: bool = False) -> int:
+    """Load the newly quarantined events that can be repaired, and return their number.
 
-    Silver names the repair on these rows. The quarantine stays as it is, as the record of what
-    trackers really sent.
+    An id that was ever loaded is left out, even if it has been archived since. Copies that arrived
+    together are ordered by their time as it was sent, or `by_parsed_time`. Silver names the repair
+    on these rows. The quarantine stays as it is, as the record of what trackers really sent.
     """
-    as_sent = (
-        namespace.quarantine.read()
-        .withColumn("event_ts", F.col("_event_ts_text"))
-        .drop("_event_ts_text", "rejection_reason", "_quarantine_ts")
-    )
-    recovered = with_parsed_time(repaired_events(as_sent))
-    count = append_to_silver(namespace, recovered, f"redrive-{uuid4()}")
-    log.info("Recovered %d events from %s", count, namespace.quarantine.name)
-    return count
+    counts = []
+
+    def recover(batch: DataFrame, load: Load) -> None:
+        if not by_parsed_time:
+            batch = batch.withColumn("event_ts", F.col("_event_ts_text"))
+        repaired = repaired_events(batch.drop("rejection_reason", "_quarantine_ts"))
+        as_sent = repaired.withColumn("event_ts", F.col("_event_ts_text")).drop("_event_ts_text")
+        counts.append(append_to_silver(namespace, with_parsed_time(as_sent), load))
+
+    namespace.silver.add_columns([StructField("repair", StringType())])
+    drain(namespace, "redrive", namespace.quarantine.stream(), recover)
+    log.info("Recovered %d events from %s", sum(counts), namespace.quarantine.name)
+    return sum(counts)
 
 
 def quarantine_redrive(spark: SparkSession, data_dir: str) -> DataFrame:

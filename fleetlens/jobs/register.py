@@ -10,7 +10,8 @@ from fleetlens.schemas import REGISTER_SCHEMA, TRUCK_ATTRIBUTES
 from fleetlens.sources import datasets
 from fleetlens.sources.namespace import Namespace
 from fleetlens.sources.replay import replay_truck_changes
-from fleetlens.streaming.runner import Load, drain
+from fleetlens.sources.tables import Load
+from fleetlens.streaming.runner import drain
 
 log = logging.getLogger(__name__)
 
@@ -90,7 +91,7 @@ def apply_truck_changes(namespace: Namespace) -> None:
     register.add_columns(changes.select(*CHANGED_ATTRIBUTES, "change_id", "changed_ts").schema)
 
     def upsert(batch: DataFrame, load: Load) -> None:
-        register.replace(with_changes_applied(register.read(), batch), load_id=load.id)
+        register.replace(with_changes_applied(register.read(), batch), load=load)
 
     drain(namespace, "truck_changes", changes, upsert)
 

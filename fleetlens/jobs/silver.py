@@ -1,10 +1,11 @@
 """Silver: valid events, each once, with the attributes that their truck had at load time.
 
 Every micro-batch of Bronze writes three tables: the quarantine, Silver and the quality metrics.
-A batch that fails between them is replayed, and then skips the writes that it has made.
+A batch that fails between them is replayed, and then writes only what is still missing.
 """
 
 import logging
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -16,12 +17,13 @@ from fleetlens.functions.times import parse_event_time, utc_date
 from fleetlens.jobs.register import seed_register, truck_attributes
 from fleetlens.operators.dedup import COPIES, drop_known, keep_first
 from fleetlens.operators.joins import lookup
-from fleetlens.schemas import BRONZE_COLUMNS, LOAD_ID, SILVER_COLUMNS
+from fleetlens.schemas import BRONZE_COLUMNS, LOAD_ID, REPRESENTS, SILVER_COLUMNS
 from fleetlens.sources import datasets
+from fleetlens.sources.history import loaded_ids
 from fleetlens.sources.namespace import Namespace
 from fleetlens.sources.replay import import_bronze, replay_bronze_by_date
-from fleetlens.sources.tables import distinct_dates, on_dates
-from fleetlens.streaming.runner import Load, follow_bronze
+from fleetlens.sources.tables import Load
+from fleetlens.streaming.runner import drain
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +37,8 @@ COUNTERS = [
     "duplicate_count",
     "silver_inserted_count",
 ]
+# The columns that the load and its upkeep add to events. No landed field may take their place.
+_OWN_COLUMNS = ("event_date", "rejection_reason", "repair", REPRESENTS)
 
 
 @dataclass(frozen=True)
@@ -44,14 +48,13 @@ class SilverOptions:
     checkpoint: Under a new name all of Bronze is processed again. Silver gains no event twice,
         while the quarantine and the metrics record the new pass beside the old.
     strict: An unreadable time on a valid event fails the load instead of becoming null.
-    same_dates_only: Look for earlier copies only on the event dates of the batch, so that the
-        cost of a load does not grow with history. An id that returns with another date is missed.
+    bytes_per_batch: A backlog is worked off in batches of about this much of Bronze's files.
     after_write: Is told of each of a batch's WRITES as soon as it is done.
     """
 
     checkpoint: str = "silver"
     strict: bool = False
-    same_dates_only: bool = False
+    bytes_per_batch: int | None = None
     after_write: Callable[[str], None] = lambda write: None
 
 
@@ -60,14 +63,12 @@ def with_parsed_time(events: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def rejected_events(raw: DataFrame) -> DataFrame:
-    """Every copy of every raw event with impossible coordinates, with the reason and the time.
+    """Every copy of every raw event with impossible coordinates, with the reason.
 
     `_event_ts_text` keeps the event's time as it was sent, for whoever looks into the fault.
     """
     invalid = raw.where(~has_valid_position()).withColumn("_event_ts_text", F.col("event_ts"))
-    return with_parsed_time(invalid).withColumns(
-        {"rejection_reason": rejection_reason(), "_quarantine_ts": F.current_timestamp()}
-    )
+    return with_parsed_time(invalid).withColumn("rejection_reason", rejection_reason())
 
 
 def accepted_events(raw: DataFrame, strict: bool = False) -> DataFrame:
@@ -77,7 +78,11 @@ def accepted_events(raw: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def enriched_events(events: DataFrame, trucks: DataFrame) -> DataFrame:
-    """Add all of the register's columns; the events of unknown trucks stay, with nulls."""
+    """Add all of the register's columns; the events of unknown trucks stay, with nulls.
+
+    The register wins over a landed field of the same name.
+    """
+    events = events.drop(*trucks.columns[1:])
     return lookup(events, trucks, ["truck_id"]).select(*events.columns, *trucks.columns[1:])
 
 
@@ -85,86 +90,99 @@ def import_history(namespace: Namespace, history: DataFrame) -> None:
     """Start a namespace's Silver table from events that were loaded elsewhere."""
     if namespace.silver.exists():
         raise ValueError(f"{namespace.silver.name} exists; history can only start a new table")
-    namespace.silver.replace(_in_silver_layout(history, load_id=None), "event_date")
+    namespace.silver.replace(_in_silver_layout(history), "event_date")
 
 
 def load_silver(namespace: Namespace, options: SilverOptions = SilverOptions()) -> None:
     """Load the Bronze rows that are new since the last run, then stop."""
 
     def load_batch(batch: DataFrame, load: Load) -> None:
-        if not namespace.metrics.has_load(load.id):
-            _load_batch(namespace, batch, load, options)
+        if not load.is_replay or namespace.metrics.appended_by(load).isEmpty():
+            _load_batch(namespace, _carried_columns(batch), load, options)
 
     if not namespace.metrics.exists():
         _create_tables(namespace)
-    follow_bronze(namespace, options.checkpoint, load_batch)
+    stream = namespace.bronze.stream(options.bytes_per_batch)
+    drain(namespace, options.checkpoint, stream, load_batch)
 
 
-def append_to_silver(
-    namespace: Namespace, events: DataFrame, load_id: str, same_dates_only: bool = False
-) -> int:
-    """Append the events that Silver lacks, with their trucks' attributes; return their number.
+def append_to_silver(namespace: Namespace, events: DataFrame, load: Load) -> int:
+    """Append the events that were never loaded, with their trucks' attributes.
 
-    `events` holds at most one row per id. A null id matches nothing, so it is always appended.
+    `events` holds at most one row per id. A null id matches nothing but the load's own earlier
+    attempt. Returns the number of events that all attempts at the load have appended.
     """
-    known = namespace.silver.read()
-    if same_dates_only:
-        known = known.where(on_dates("event_date", distinct_dates(events, utc_date("event_ts"))))
-    new = enriched_events(drop_known(events, known, "event_id"), truck_attributes(namespace))
-    # Without this, every task would write a small file into every date.
-    rows = _in_silver_layout(new, load_id).hint("rebalance", "event_date")
-    return namespace.silver.append(rows, "event_date", load_id)
+    earlier = 0
+    if load.is_replay:
+        stored = namespace.silver.appended_by(load)
+        earlier, with_id = stored.agg(F.count("*"), F.count("event_id")).first()
+        events = events.dropna(subset=["event_id"]) if earlier > with_id else events
+    new = drop_known(events, loaded_ids(namespace), "event_id")
+    rows = _in_silver_layout(enriched_events(new, truck_attributes(namespace)))
+    return earlier + namespace.silver.append(rows, "event_date", load)
 
 
 def _load_batch(namespace: Namespace, raw: DataFrame, load: Load, options: SilverOptions) -> None:
-    invalid = namespace.quarantine.append(rejected_events(raw), "_ingest_date", load.id)
+    processed, invalid, duplicates = _count_rows(raw)
+    if not processed:
+        return
+    if invalid:
+        namespace.quarantine.append(rejected_events(raw), "_ingest_date", load, "_quarantine_ts")
     options.after_write("quarantine")
 
-    accepted = accepted_events(raw, options.strict).persist()
-    try:
-        valid, duplicates = _count_copies(accepted)
-        events = accepted.drop(COPIES)
-        inserted = append_to_silver(namespace, events, load.id, options.same_dates_only)
-    finally:
-        accepted.unpersist()
+    inserted = 0
+    if processed > invalid:
+        accepted = accepted_events(raw, options.strict).drop(COPIES)
+        inserted = append_to_silver(namespace, accepted, load)
     options.after_write("silver")
 
-    if processed := valid + invalid:
-        counts = dict(zip(COUNTERS, (load.batch_id, processed, invalid, duplicates, inserted)))
-        namespace.metrics.append(_metrics_row(namespace.spark, counts), load_id=load.id)
-        options.after_write("metrics")
-        log.info("Loaded a batch into %s: %s", namespace.silver.name, counts)
+    counts = dict(zip(COUNTERS, (load.batch_id, processed, invalid, duplicates, inserted)))
+    namespace.metrics.append(_metrics_row(namespace.spark, counts), load=load, stamp="processed_ts")
+    options.after_write("metrics")
+    log.info("Loaded a batch into %s: %s", namespace.silver.name, counts)
+
+
+def _count_rows(raw: DataFrame) -> list[int]:
+    """The numbers of all rows, of invalid ones, and of valid ones that share a non-null id."""
+    is_valid, rows = has_valid_position(), F.col("count")
+    ids = raw.groupBy(is_valid.alias("is_valid"), F.when(is_valid, raw.event_id).alias("id"))
+    invalid = F.when(~F.col("is_valid"), rows)
+    repeated = F.when(F.col("id").isNotNull() & (rows > 1), rows)
+    return [total or 0 for total in ids.count().agg(*map(F.sum, (rows, invalid, repeated))).first()]
+
+
+def _carried_columns(raw: DataFrame) -> DataFrame:
+    """Leave behind in Bronze the rescued values, and fields with odd or reserved names."""
 
+    def is_carried(name: str) -> bool:
+        is_plain = re.fullmatch(r"[^\W_]\w*", name) and name.lower() not in _OWN_COLUMNS
+        return bool(is_plain) or name in (*BRONZE_COLUMNS, "_ingest_date")
 
-def _count_copies(accepted: DataFrame) -> tuple[int, int]:
-    """The numbers of valid rows, and of those among them that share a non-null id."""
-    copies = F.col(COPIES)
-    repeated = F.when(F.col("event_id").isNotNull() & (copies > 1), copies)
-    valid, duplicates = accepted.agg(F.sum(copies), F.sum(repeated)).first()
-    return valid or 0, duplicates or 0
+    return raw.select(*filter(is_carried, raw.columns))
 
 
-def _in_silver_layout(events: DataFrame, load_id: str | None) -> DataFrame:
-    added = {LOAD_ID: F.lit(load_id).cast("string"), "event_date": utc_date("event_ts")}
-    return events.drop("_ingest_date").withColumns(added)
+def _in_silver_layout(events: DataFrame) -> DataFrame:
+    added = {LOAD_ID: F.lit(None).cast("string"), "event_date": utc_date("event_ts")}
+    # Without the hint, every task would write a small file into every date.
+    return events.drop("_ingest_date").withColumns(added).hint("rebalance", "event_date")
 
 
 def _metrics_row(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
-    counters = (F.lit(counts.get(name)).cast("bigint").alias(name) for name in COUNTERS)
-    one_row = spark.range(1, numPartitions=1)
-    return one_row.select(*counters, F.current_timestamp().alias("processed_ts"))
+    counters = (f"{counts.get(name, 0)}L AS {name}" for name in COUNTERS)
+    return spark.range(1, numPartitions=1).selectExpr(*counters)
 
 
 def _create_tables(namespace: Namespace) -> None:
     """Create the three output tables, so that they can be read even before the first event."""
-    raw = namespace.bronze.read().where(F.lit(False))
-    events = enriched_events(with_parsed_time(raw), truck_attributes(namespace))
-    namespace.quarantine.create(rejected_events(raw).schema, "_ingest_date")
-    schema = _in_silver_layout(events, load_id=None).schema
-    namespace.silver.create(schema, "event_date")
+    raw, now = _carried_columns(namespace.bronze.read().where(F.lit(False))), F.current_timestamp()
+    rejected = rejected_events(raw).withColumn("_quarantine_ts", now)
+    namespace.quarantine.create(rejected.schema, "_ingest_date")
+    events = _in_silver_layout(enriched_events(with_parsed_time(raw), truck_attributes(namespace)))
+    namespace.silver.create(events.schema, "event_date")
     # Imported history may predate some of the register's columns.
-    namespace.silver.add_columns(schema)
-    namespace.metrics.create(_metrics_row(namespace.spark, {}).schema)
+    namespace.silver.add_columns(events.schema)
+    metrics = _metrics_row(namespace.spark, {}).withColumn("processed_ts", now)
+    namespace.metrics.create(metrics.schema)
 
 
 def namespace_with_history(spark: SparkSession, data_dir: str) -> Namespace:
@@ -197,4 +215,4 @@ def silver_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     import_history(namespace, datasets.load(spark, data_dir, "silver_history"))
     for _ in replay_bronze_by_date(namespace, datasets.load(spark, data_dir, "bronze_events")):
         load_silver(namespace)
-    return namespace.metrics.read()
+    return namespace.metrics.read().drop(LOAD_ID)

@@ -8,6 +8,7 @@ from fleetlens.sql_parts import (
     ARRIVAL_ORDER,
     ATTRIBUTES,
     JSON_NUMBERS,
+    LANDED_FIELDS,
     LANDED_LINES,
     PARSED_BRONZE,
     PARSED_TIME,
@@ -191,3 +192,58 @@ SELECT event_id, truck_id, event_ts, lat, lon, speed_kmh,
 FROM marked
 WINDOW quarter_hour AS (PARTITION BY is_old, truck_id, floor(epoch(event_ts) / 900))
 QUALIFY NOT is_old OR row_number() OVER (quarter_hour ORDER BY event_ts, event_id) = 1"""
+
+VALUES_PER_RUN_AND_FIELD_SQL = f"""
+WITH present AS (
+    SELECT arrived_ts::DATE AS load_date, field_name, kind IN {JSON_NUMBERS} AS is_number,
+        kind IN ('BIGINT', 'UBIGINT') AND try_cast(text AS BIGINT) NOTNULL AS is_integer,
+        kind = 'BOOLEAN' AS is_boolean
+    FROM {LANDED_FIELDS} WHERE kind != 'NULL'),
+types AS (
+    SELECT unnest(['event_id', 'truck_id', 'event_ts']) AS field_name, 'string' AS column_type,
+        NULL::DATE AS since
+    UNION ALL SELECT unnest(['lat', 'lon', 'speed_kmh']), 'double', NULL
+    UNION ALL SELECT field_name, CASE WHEN bool_and(is_integer) THEN 'bigint'
+        WHEN bool_and(is_number) THEN 'double' WHEN bool_and(is_boolean) THEN 'boolean'
+        ELSE 'string' END, load_date
+    FROM present GROUP BY field_name, load_date),
+chosen AS (
+    FROM types QUALIFY row_number() OVER (
+        PARTITION BY lower(field_name) ORDER BY since NULLS FIRST, field_name) = 1)
+SELECT load_date, field_name, column_type,
+    count(*) FILTER (CASE column_type WHEN 'bigint' THEN is_integer WHEN 'double' THEN is_number
+        WHEN 'boolean' THEN is_boolean WHEN 'string' THEN true END) AS stored_values,
+    count(*) - stored_values AS rescued_values
+FROM present LEFT JOIN chosen USING (field_name) GROUP BY 1, 2, 3"""
+
+EVENTS_AFTER_ERASURE_SQL = """
+WITH judged AS (
+    SELECT *, driver IS NOT NULL AND NOT EXISTS (FROM truck_details t
+        WHERE upper(trim(t.driver, ' ')) = upper(trim(s.driver, ' '))) AS has_left
+    FROM silver_history s)
+SELECT truck_id, event_ts::DATE AS event_date, if(has_left, NULL, driver) AS driver,
+    count(*) AS silver_events, count(*) FILTER (has_left) AS erased_events, count(*) AS gold_events
+FROM judged GROUP BY 1, 2, 3"""
+
+EVENTS_AFTER_ALL_NIGHTS_SQL = f"""
+WITH offered AS (
+    SELECT *, _ingest_ts::DATE AS night, {VALID} AS is_valid FROM {PARSED_BRONZE} incoming
+    WHERE {_IS_NEW}),
+admitted AS (
+    SELECT event_id, truck_id, event_ts FROM silver_history
+    UNION ALL SELECT event_id, truck_id, event_ts FROM offered
+    WHERE is_valid OR event_id IS NOT NULL AND NOT isnan(lat + lon)
+        AND (abs(lat) <= 90 AND lon > 180 AND lon <= 360 OR abs(lat) <= 180 AND abs(lon) <= 90)
+    QUALIFY row_number() OVER (PARTITION BY event_id, if(event_id IS NULL, night, NULL)
+        ORDER BY night, is_valid DESC, {ARRIVAL_ORDER}) = 1),
+placed AS (
+    SELECT *, is_old AND row_number() OVER (
+        PARTITION BY is_old, truck_id, floor(epoch(event_ts) / 900)) > 1 AS is_archived
+    FROM (
+        SELECT *, coalesce(event_id IS NOT NULL AND truck_id IS NOT NULL
+            AND event_ts::DATE <= (SELECT max(_ingest_ts)::DATE - 3 FROM bronze_events), false)
+            AS is_old
+        FROM admitted))
+SELECT truck_id, event_ts::DATE AS event_date, count(*) FILTER (NOT is_archived) AS silver_events,
+    count(*) FILTER (is_archived) AS archived_events, count(*) AS gold_events
+FROM placed GROUP BY 1, 2"""

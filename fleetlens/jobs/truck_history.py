@@ -62,9 +62,8 @@ def assignments_at_event_time(
         .unionByName(registered, allowMissingColumns=True)
         .withColumn("change_id", F.col("set.change_id"))
     )
-    carried = with_running(
-        timeline, TRUCK, ["event_ts", "event_id", "change_id"], before={"in_force": (F.max, "set")}
-    )
+    order, in_force = ["event_ts", "event_id", "change_id"], {"in_force": (F.max, "set")}
+    carried = with_running(timeline, TRUCK, order, before=in_force, has_free_text=True)
     return carried.where(F.col("event_id").isNotNull()).select(
         "event_id",
         "truck_id",

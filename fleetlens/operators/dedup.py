@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.sizing import fits_broadcast
+from fleetlens.operators.joins import screened
 
 COPIES = "_copies"
 
+# A screen of up to 32 MB, which passes 1% of history for a batch of 20 million rows.
+_SCREEN_WORDS = 2**22
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the first by `order`, nulls first, with the group's size as COPIES.
@@ -23,13 +26,10 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
 
 
 def drop_known(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is null or not among the known ones. Neither side may repeat a key.
+    """The rows whose key is null or not among the known ones. The rows may not repeat a key.
 
-    When the rows are few enough, the hashes of their keys are sent to the known keys, so that a
-    long history is only scanned and not shuffled. Only the matches go on to the exact comparison.
+    A long history is only scanned: a bitmap of bounded size, made from the rows' keys, screens it,
+    and only the keys that pass are shuffled for the exact comparison.
     """
-    known = known.select(key).dropna()
-    wanted = rows.select(F.xxhash64(key).alias("_hash"))
-    if fits_broadcast(wanted):
-        known = known.join(F.broadcast(wanted), F.xxhash64(key) == F.col("_hash"), "left_semi")
-    return rows.join(known, key, "left_anti").select(*rows.columns)
+    suspects = screened(known.select(key).dropna(), rows, key, _SCREEN_WORDS)
+    return rows.join(suspects, key, "left_anti").select(*rows.columns)

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.joins import join_on
-from fleetlens.operators.sizing import MAX_SLICES, rough_row_count, rows_per_slice
+from fleetlens.operators.sizing import MAX_SLICES, fits_broadcast, rough_row_count, rows_per_slice
+from fleetlens.session import materialize
 
 SLICE = "_slice"
 ENDS_SLICE = "_ends_slice"
@@ -110,10 +111,12 @@ def with_running(
     order: Sequence[str],
     before: Mapping[str, Summary] | None = None,
     after: Mapping[str, Summary] | None = None,
+    has_free_text: bool = False,
 ) -> DataFrame:
     """Add summaries of all the key's rows strictly before, or strictly after, each row.
 
-    A sum over no rows is 0; a minimum or maximum over no rows is null.
+    A sum over no rows is 0; a minimum or maximum over no rows is null. One summary per slice is
+    broadcast; if a summary `has_free_text`, only after a check of their size.
     """
     summaries = {**(before or {}), **(after or {})}
 
@@ -139,7 +142,9 @@ def with_running(
         name: _combine(aggregate, f"_carried_{name}", so_far(name, value, [*keys, SLICE], order))
         for name, (aggregate, value) in summaries.items()
     }
-    joined = join_on(sliced, F.broadcast(carried), [*keys, SLICE], "left", null_safe=True)
+    if not has_free_text or fits_broadcast(carried := materialize(carried)):
+        carried = F.broadcast(carried)
+    joined = join_on(sliced, carried, [*keys, SLICE], "left", null_safe=True)
     return joined.withColumns(running).select(*rows.columns, *summaries)
 
 

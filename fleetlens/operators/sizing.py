@@ -57,7 +57,18 @@ def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
 
 def _input_bytes(rows: DataFrame) -> int:
     inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(_planned_bytes(inputs.apply(index)) for index in range(inputs.size()))
+    return sum(_source_bytes(inputs.apply(index)) for index in range(inputs.size()))
+
+
+def _source_bytes(source) -> int:
+    """A partitioned table has no size in the catalog, but the listing for its scan tells it."""
+    size = _planned_bytes(source)
+    if size >= _UNKNOWN_BYTES and source.nodeName() == "LogicalRelation":
+        relation = source.relation()
+        if relation.getClass().getSimpleName() == "HadoopFsRelation":
+            no_filters = source.children()
+            return relation.location().filterPartitions(no_filters).sizeInBytes()
+    return size
 
 
 def _planned_bytes(plan) -> int:

@@ -12,6 +12,7 @@ from fleetlens.plans.quality import landing, loaded_events, raw_events, restatem
 from fleetlens.plans.reports import distances, drivers, utilization
 from fleetlens.plans.sketches import counts, similar_routes
 from fleetlens.plans.tracks import cleaning, episodes, hops, simplify
+from fleetlens.sources.history import all_events
 from fleetlens.sources.landing import landed_files
 from fleetlens.sources.namespace import Namespace
 from fleetlens.sources.tables import Table
@@ -20,7 +21,7 @@ from fleetlens.streaming import chatty_trucks
 _INPUTS: dict[str, Callable[[Namespace], DataFrame]] = {
     "landing": landed_files,
     "bronze": lambda namespace: namespace.bronze.read(),
-    "silver": lambda namespace: namespace.silver.read(),
+    "silver": all_events,
     "register": lambda namespace: namespace.register.read(),
     "changes": lambda namespace: namespace.truck_changes.read(),
     "depots": lambda namespace: namespace.depots.read(),

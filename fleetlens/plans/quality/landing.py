@@ -6,9 +6,17 @@ landing folder in that shape.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType, VariantType
-
-from fleetlens.functions.json_lines import filled_lines, json_kind, line_objects, object_fields
+from pyspark.sql.types import DataType, StringType, StructField, StructType
+
+from fleetlens.functions.json_lines import (
+    ANY_OBJECT,
+    common_type,
+    filled_lines,
+    json_kind,
+    json_value,
+    line_objects,
+    object_fields,
+)
 from fleetlens.operators.joins import lookup
 from fleetlens.operators.ordered import with_previous
 from fleetlens.operators.sizing import on_all_cores
@@ -28,7 +36,7 @@ NUMBERED_FILE = r"^gps_(\d{8}_\d{6})_(\d{6})\.json\z"
 
 def field_profile(files: DataFrame) -> DataFrame:
     """One row per top-level field: its type, how often it occurs and when it first did."""
-    objects = _file_objects(MapType(StringType(), VariantType()))
+    objects = _file_objects(ANY_OBJECT)
     return (
         on_all_cores(files, "file_name")
         .select("arrived_ts", F.explode(objects).alias("object"))
@@ -36,7 +44,7 @@ def field_profile(files: DataFrame) -> DataFrame:
         .withColumn("kind", json_kind(F.col("value")))
         .groupBy(F.col("key").alias("field_name"))
         .agg(
-            _common_type("kind").alias("inferred_type"),
+            common_type(F.col("kind")).alias("inferred_type"),
             F.count("*").alias("present_count"),
             F.count_if(F.col("kind") == "null").alias("null_count"),
             F.min("arrived_ts").alias("first_seen_ts"),
@@ -57,7 +65,8 @@ def infer_schema(namespace: Namespace, files: DataFrame) -> DataFrame:
 
     table = namespace.table(SCHEMA_TABLE)
     fields = table.read_or_empty(seen.schema).union(seen).groupBy("field_name")
-    widest = F.when(F.every(F.col("kind") == "null"), "null").otherwise(_common_type("kind"))
+    kinds = F.col("kind")
+    widest = F.when(F.every(kinds == "null"), "null").otherwise(common_type(kinds))
     table.replace(fields.agg(widest.alias("kind"), F.min("first_seen_ts").alias("first_seen_ts")))
     return profile
 
@@ -116,32 +125,26 @@ def audit_files(files: DataFrame) -> DataFrame:
 
 def lost_values(files: DataFrame) -> DataFrame:
     """The values that the event schema drops: unknown fields, and non-numbers in numeric ones."""
-    as_text = _file_objects(MapType(StringType(), StringType()))
-    untyped = StructType([StructField(name, VariantType()) for name in NUMERIC_FIELDS])
-    as_json = _file_objects(untyped)
-    both = F.arrays_zip(as_text.alias("text"), as_json.alias("json"))
-    numbers = (
-        F.when(json_kind(F.col("object.json")[name]).isin("bigint", "double"), name)
-        for name in NUMERIC_FIELDS
-    )
-    texts = (F.lit(name) for name in EVENT_COLUMNS if name not in NUMERIC_FIELDS)
-    # Reversed, so that of a repeated name the last value is found first.
-    names, values = (F.reverse(part("object.text")) for part in (F.map_keys, F.map_values))
-    lost_names = F.array_except(names, F.array(*texts, *numbers))
 
-    def text_of(name: Column | str) -> Column:
-        return F.get(values, F.array_position(names, name).cast("int") - 1)
+    def is_lost(field: Column) -> Column:
+        is_no_number = field.key.isin(NUMERIC_FIELDS) & json_value(field.value, "double").isNull()
+        return field.value.isNotNull() & (is_no_number | ~field.key.isin(EVENT_COLUMNS))
 
-    name = F.col("field_name")
-    reason = F.when(name.isin(NUMERIC_FIELDS), "WRONG_TYPE").otherwise("UNKNOWN_FIELD")
+    objects = F.posexplode(_file_objects(ANY_OBJECT)).alias("object_index", "object")
+    reason = F.when(F.col("lost.key").isin(NUMERIC_FIELDS), "WRONG_TYPE").otherwise("UNKNOWN_FIELD")
     return (
         on_all_cores(files, "file_name")
-        .select("file_name", F.posexplode(both).alias("object_index", "object"))
-        .withColumn("field_name", F.explode(lost_names))
-        .withColumns({"event_id": text_of("event_id"), "reason": reason})
-        .withColumn("raw_value", text_of(name))
-        .where(F.col("raw_value").isNotNull())
-        .drop("object")
+        .select("file_name", objects)
+        .withColumn("fields", object_fields(F.col("object")))
+        .withColumn("lost", F.explode(F.filter("fields", is_lost)))
+        .select(
+            "file_name",
+            "object_index",
+            F.col("lost.key").alias("field_name"),
+            json_value(F.map_from_entries("fields")["event_id"]).alias("event_id"),
+            reason.alias("reason"),
+            json_value(F.col("lost.value")).alias("raw_value"),
+        )
     )
 
 
@@ -174,21 +177,6 @@ def _file_objects(object_type: DataType) -> Column:
     return F.flatten(F.array_compact(lines))
 
 
-def _common_type(kind: str) -> Column:
-    """Aggregate: the narrowest type that holds values of all the group's JSON kinds."""
-
-    def all_are(*kinds: str) -> Column:
-        return F.every(F.col(kind).isin("null", *kinds))
-
-    return (
-        F.when(all_are(), "string")
-        .when(all_are("bigint"), "bigint")
-        .when(all_are("bigint", "double"), "double")
-        .when(all_are("boolean"), "boolean")
-        .otherwise("string")
-    )
-
-
 def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile and store the fields of a dataset's files, to notice when senders change them."""
     return infer_schema(Namespace.temporary(spark), load(spark, data_dir, "landing_files"))

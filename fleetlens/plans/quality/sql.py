@@ -3,6 +3,7 @@
 from fleetlens.sql_parts import (
     HOPS,
     JSON_NUMBERS,
+    LANDED_FIELDS,
     LANDED_LINES,
     PARSED_BRONZE,
     TIMED,
@@ -13,17 +14,6 @@ from fleetlens.sql_parts import (
 )
 
 _EVENT_FIELDS = "('event_id', 'truck_id', 'event_ts', 'lat', 'lon', 'speed_kmh')"
-_FIELDS = f"""(
-    SELECT *, json_type(object, '/' || field_name) AS kind, object ->> ('/' || field_name) AS text
-    FROM (
-        SELECT *, unnest(json_keys(object)) AS field_name
-        FROM (
-            SELECT *, (row_number() OVER (PARTITION BY file_name ORDER BY number, place) - 1)::INT
-                AS object_index
-            FROM (
-                SELECT file_name, arrived_ts, number, unnest(objects) AS object,
-                    generate_subscripts(objects, 1) AS place
-                FROM {LANDED_LINES}))))"""
 
 FIELD_PROFILE_SQL = f"""
 SELECT field_name, CASE WHEN bool_and(kind = 'NULL') THEN 'string'
@@ -34,7 +24,7 @@ SELECT field_name, CASE WHEN bool_and(kind = 'NULL') THEN 'string'
         ELSE 'string' END AS inferred_type,
     count(*) AS present_count, count(*) FILTER (kind = 'NULL') AS null_count,
     min(arrived_ts) AS first_seen_ts, field_name IN {_EVENT_FIELDS} AS expected
-FROM {_FIELDS} GROUP BY field_name"""
+FROM {LANDED_FIELDS} GROUP BY field_name"""
 
 FILE_AUDIT_SQL = f"""
 WITH counted AS (
@@ -55,7 +45,7 @@ SELECT file_name, object_index, field_name, object ->> 'event_id' AS event_id,
         WHEN field_name IN ('lat', 'lon', 'speed_kmh') AND kind NOT IN {JSON_NUMBERS}
         THEN 'WRONG_TYPE' END AS reason,
     text AS raw_value
-FROM {_FIELDS} WHERE reason IS NOT NULL AND kind != 'NULL'"""
+FROM {LANDED_FIELDS} WHERE reason IS NOT NULL AND kind != 'NULL'"""
 
 MISSING_FILES_SQL = r"""
 WITH names AS (

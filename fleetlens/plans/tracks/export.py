@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators.ordered import with_row_number
 from fleetlens.operators.tracks import TRACK_ORDER, TRUCK_DAY, track_events
 from fleetlens.sources.datasets import load
+from fleetlens.sources.history import all_events
 from fleetlens.sources.namespace import Namespace
 
 POINTS_PER_FEATURE = 1_000
@@ -34,12 +35,13 @@ def route_features(events: DataFrame, points_per_feature: int = POINTS_PER_FEATU
 
 
 def export_routes(namespace: Namespace, events: DataFrame | None = None) -> str:
-    """Write the routes of `events`, by default all of Silver, and return the export's folder.
+    """Write the routes of `events`, by default all loaded ones, and return the export's folder.
 
     Each date has a folder of its own. An export replaces the dates it has, so give it whole dates.
     """
     folder = f"{namespace.folder}/exports/routes"
-    features = route_features(namespace.silver.read() if events is None else events)
+    features = route_features(all_events(namespace) if events is None else events)
+    features = features.hint("rebalance", "event_date")
     writer = features.write.partitionBy("event_date").option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").text(folder)
     return folder

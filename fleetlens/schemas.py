@@ -31,7 +31,11 @@ REGISTER_SCHEMA = StructType(
 TRUCK_ATTRIBUTES = REGISTER_SCHEMA.fieldNames()[1:]
 
 SILVER_COLUMNS = [*BRONZE_COLUMNS, *TRUCK_ATTRIBUTES]
-# The load that appended a Silver row; null on imported history.
+# The load that appended a row; null on imported history.
 LOAD_ID = "_load_id"
 # Set on Silver rows that a maintenance job has written again into new files.
 REWRITTEN = "_rewritten"
+# The number of events that a Silver row stands for since retention has thinned its quarter hour.
+REPRESENTS = "represents"
+# The landed values of a Bronze row that fit no column, each with its field's name.
+RESCUED = "_rescued"

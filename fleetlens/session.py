@@ -92,7 +92,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def discard(stored: DataFrame) -> None:
     """Free the files behind a result of `materialize` that nothing will read again."""
     if folder := _folders.pop(stored, None):
-        Files(stored.sparkSession, folder).remove_temporary_folder(folder)
+        Files(stored.sparkSession, folder).remove_own_folder(folder)
 
 
 def next_pass(previous: DataFrame, rows: DataFrame) -> DataFrame:

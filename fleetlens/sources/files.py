@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,14 @@ class Files:
         matches = self._system.globStatus(self._path(f"{escaped}/{pattern}"))
         return matches[-1].getPath().getName() if matches else None
 
+    def newest(self, paths: Iterable[str]) -> str | None:
+        """Of some files, the one that was written last; None if none of them exists."""
+
+        def written(path: str) -> int:
+            return self._system.getFileStatus(self._path(path)).getModificationTime()
+
+        return max(filter(self.exists, paths), key=written, default=None)
+
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
@@ -47,20 +56,15 @@ class Files:
         self._system.deleteOnExit(self._path(folder))
         return folder
 
-    def remove_temporary_folder(self, folder: str) -> None:
-        """Remove a folder of `make_temporary_folder` early; any other path is left alone."""
-        if self._system.cancelDeleteOnExit(self._path(folder)):
-            self._system.delete(self._path(folder), True)
+    def remove_own_folder(self, folder: str) -> None:
+        """Remove a working folder that the caller itself has made in this run."""
+        self._system.cancelDeleteOnExit(self._path(folder))
+        self._system.delete(self._path(folder), True)
 
-    def move(self, source: str, target: str) -> None:
-        """Rename a file unless it has arrived already; never replaces anything."""
-        origin, destination = self._path(source), self._path(target)
-        if not self._system.exists(destination):
-            self._system.mkdirs(destination.getParent())
-            if not (self._system.rename(origin, destination) or self._system.exists(destination)):
-                raise OSError(f"Could not move {source} to {target}")
-
-    def read_text(self, path: str) -> str:
+    def read_text(self, path: str, default: str | None = None) -> str:
+        """The text of a small file, which may be absent if there is a default."""
+        if default is not None and not self.exists(path):
+            return default
         stream = self._system.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -72,9 +76,16 @@ class Files:
         if self.exists(path):
             raise FileExistsError(f"Another job has written {path}")
         draft = f"{path.rpartition('/')[0]}/.{uuid4().hex}"
-        stream = self._system.create(self._path(draft), False)
+        self._put(draft, text)
+        if not self._system.rename(self._path(draft), self._path(path)):
+            raise OSError(f"Could not write {path}")
+
+    def overwrite_text(self, path: str, text: str) -> None:
+        (self._put if self.exists(path) else self.write_text)(path, text)
+
+    def _put(self, path: str, text: str) -> None:
+        stream = self._system.create(self._path(path), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, path)

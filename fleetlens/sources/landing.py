@@ -8,41 +8,65 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
-
-from fleetlens.functions.json_lines import is_blank, json_value, line_objects
-from fleetlens.schemas import EVENT_SCHEMA
+from pyspark.sql.types import DataType, StringType, StructField, StructType
+
+from fleetlens.functions.json_lines import (
+    ANY_OBJECT,
+    is_blank,
+    json_value,
+    line_objects,
+    object_fields,
+)
+from fleetlens.schemas import EVENT_SCHEMA, RESCUED
 from fleetlens.sources.namespace import Namespace
 from fleetlens.sources.tables import ANY_FILE_AGE
 
 
-def read_landing(
-    namespace: Namespace, schema: StructType = EVENT_SCHEMA, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream the landed events with the fields of `schema` and their `_source_file`.
+def read_landing(namespace: Namespace, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the landed lines as `value`, with their `_source_file`.
 
-    A line that is not an object or an array of objects gives one row of nulls, so that a damaged
-    file shows up in the quarantine. Names that start with `_` or `.` are never read.
+    Names that start with `_` or `.` are never read.
     """
     namespace.files.make_folder(namespace.landing)
     reader = namespace.spark.readStream.option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    lines = reader.text(namespace.landing).select("value", path.alias("_source_file"))
-    return parse_lines(lines, schema)
+    return reader.text(namespace.landing).select("value", path.alias("_source_file"))
 
 
 def parse_lines(lines: DataFrame, schema: StructType = EVENT_SCHEMA) -> DataFrame:
-    """Turn rows of (value, _source_file) into events. A value of the wrong type becomes null."""
-    untyped = StructType(
-        [field if _is_text(field) else StructField(field.name, VariantType()) for field in schema]
-    )
-    objects = F.coalesce(line_objects(F.col("value"), untyped), F.array(F.lit(None)))
-    events = lines.where(~is_blank(F.col("value"))).select(
-        F.explode(objects).alias("event"), "_source_file"
+    """Turn rows of (value, _source_file) into events. A value of the wrong type becomes null.
+
+    A line that is not an object or an array of objects gives one row of nulls, so that a damaged
+    file shows up in the quarantine.
+    """
+    tokens = StructType([StructField(name, StringType()) for name in schema.names])
+    return _objects(lines, tokens).select(*map(_typed, schema), "_source_file")
+
+
+def parse_lines_with_rescue(lines: DataFrame, schema: StructType) -> DataFrame:
+    """As `parse_lines`, and keep the text of every value that fits no column in RESCUED."""
+
+    def is_lost(field: Column) -> Column:
+        is_stored = F.lit(False)
+        for sql_type in {column.dataType.simpleString() for column in schema}:
+            names = [each.name for each in schema if each.dataType.simpleString() == sql_type]
+            is_stored |= field.key.isin(names) & json_value(field.value, sql_type).isNotNull()
+        return field.value.isNotNull() & ~is_stored
+
+    rescued = F.transform(
+        F.filter("fields", is_lost),
+        lambda field: F.struct(field.key.alias("name"), json_value(field.value).alias("text")),
     )
-    return events.select(*(_typed(field) for field in schema), "_source_file")
+    events = landed_fields(lines).withColumn("event", F.map_from_entries("fields"))
+    return events.select(*map(_typed, schema), "_source_file", rescued.alias(RESCUED))
+
+
+def landed_fields(lines: DataFrame) -> DataFrame:
+    """One row per object, with its `fields` as keys and tokens."""
+    fields = object_fields(F.col("event")).alias("fields")
+    return _objects(lines, ANY_OBJECT).select(fields, "_source_file")
 
 
 def landed_files(namespace: Namespace) -> DataFrame:
@@ -83,11 +107,11 @@ def land_files(namespace: Namespace, files: DataFrame) -> None:
     files.select("file_name", "content").mapInArrow(write, "file_name string").count()
 
 
-def _is_text(field: StructField) -> bool:
-    return field.dataType == StringType()
+def _objects(lines: DataFrame, object_type: DataType) -> DataFrame:
+    objects = F.coalesce(line_objects(F.col("value"), object_type), F.array(F.lit(None)))
+    filled = lines.where(~is_blank(F.col("value")))
+    return filled.select(F.explode(objects).alias("event"), "_source_file")
 
 
 def _typed(field: StructField) -> Column:
-    value = F.col("event")[field.name]
-    typed = value if _is_text(field) else json_value(value, field.dataType.simpleString())
-    return typed.alias(field.name)
+    return json_value(F.col("event")[field.name], field.dataType.simpleString()).alias(field.name)

@@ -6,12 +6,15 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 from fleetlens.session import scratch_folder
+from fleetlens.sources.catalog import sql_text
 from fleetlens.sources.files import Files
-from fleetlens.sources.tables import Table, sql_text
+from fleetlens.sources.tables import Table
+
+SESSION_CATALOG = "spark_catalog"
 
 
 class Namespace:
-    """A catalog database called `name`, and the folder `root/name` that holds its files.
+    """The database `catalog.name`, and the folder `root/name` that holds its files.
 
     root/name/landing       JSON files as trackers deliver them
     root/name/tables        one folder per table
@@ -20,12 +23,16 @@ class Namespace:
     root/name/exports       files for other tools
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str):
+    def __init__(self, spark: SparkSession, root: str, name: str, catalog: str = SESSION_CATALOG):
         if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
             raise ValueError(f"A namespace is named with a-z, 0-9 and underscores, not {name!r}")
+        if not re.fullmatch(r"\w+", catalog):
+            raise ValueError(f"A catalog is named with letters, digits and _, not {catalog!r}")
         self.spark = spark
         self.root = root
         self.name = name
+        self.catalog = catalog
+        self._database = f"`{catalog}`.`{name}`"
         self.files = Files(spark, root)
         self.folder = self.files.qualified(f"{root}/{name}")
         self.landing = f"{self.folder}/landing"
@@ -34,6 +41,7 @@ class Namespace:
 
         self.bronze = self.table("bronze_gps_events")
         self.silver = self.table("silver_gps_events")
+        self.archive = self.table("silver_archive")
         self.quarantine = self.table("quarantine_gps_events")
         self.metrics = self.table("gps_quality_metrics")
         self.gold = self.table("truck_daily_summary")
@@ -49,7 +57,7 @@ class Namespace:
     def table(self, name: str) -> Table:
         if name not in self._tables:
             home = f"{self.folder}/tables/{name}"
-            self._tables[name] = Table(self.spark, f"`{self.name}`.`{name}`", home)
+            self._tables[name] = Table(self.spark, f"{self._database}.`{name}`", home)
         return self._tables[name]
 
     def table_names(self) -> list[str]:
@@ -64,8 +72,8 @@ class Namespace:
         """Create the database, and refuse one of the same name that belongs to something else."""
         comment = f"fleetlens namespace in {self.folder}"
         self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self.name}` COMMENT {sql_text(comment)} "
+            f"CREATE DATABASE IF NOT EXISTS {self._database} COMMENT {sql_text(comment)} "
             f"LOCATION {sql_text(self.folder + '/tables')}"
         )
-        if self.spark.catalog.getDatabase(self.name).description != comment:
+        if self.spark.catalog.getDatabase(self._database).description != comment:
             raise ValueError(f"Database {self.name} exists and is not the {comment}")

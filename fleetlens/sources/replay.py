@@ -5,7 +5,7 @@ Each function yields after every delivery, so that a streaming job can be run in
     for _ in replay_bronze(namespace, exported_events):
         load_silver(namespace)
 
-The rows are read and written once, however many deliveries there are. Fill a Bronze table either
+The exported table is read once, however many deliveries there are. Fill a Bronze table either
 this way or from landed files: once a streaming sink writes a table, Spark reads only its files.
 """
 
@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.times import DAY_SECONDS, time_bucket, utc_date
 from fleetlens.session import scratch_folder
+from fleetlens.sources.catalog import NULL_PARTITION
 from fleetlens.sources.files import Files
 from fleetlens.sources.namespace import Namespace
-from fleetlens.sources.tables import NULL_PARTITION, Table
+from fleetlens.sources.tables import Table
 
 DELIVERIES = 3
 
@@ -75,17 +76,16 @@ def replay(
     Without any rows it delivers one empty file, so that the caller's job still creates its tables.
     """
     table.create(rows.schema, partition_by)
-    folder = f"{scratch_folder(rows.sparkSession)}/deliveries"
-    layout = [partition_by] if partition_by else []
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery", *layout).parquet(folder)
-    names = Files(rows.sparkSession, folder).names(folder)
-    if not names:
-        names = ["delivery=0"]
-        partition = f"{partition_by}={NULL_PARTITION}" if partition_by else ""
-        rows.drop(*layout).write.parquet(f"{folder}/{names[0]}/{partition}")
+    spark, folder = rows.sparkSession, f"{scratch_folder(rows.sparkSession)}/deliveries"
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder)
+    names = Files(spark, folder).names(folder)
     for count, name in enumerate(sorted(names, key=lambda name: int(name.split("=")[1])), 1):
-        table.append_files(f"{folder}/{name}")
+        table.append(spark.read.schema(rows.schema).parquet(f"{folder}/{name}"), partition_by)
         yield count
+    if not names:
+        partition = f"{partition_by}={NULL_PARTITION}" if partition_by else ""
+        rows.drop(partition_by or "").write.mode("append").parquet(f"{table.folder}/{partition}")
+        yield 1
 
 
 def _stretch(rows: DataFrame, position: Column, stretches: int) -> Column:

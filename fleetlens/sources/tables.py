@@ -1,31 +1,34 @@
-"""External Parquet tables in Spark's catalog, with writes that are safe to repeat.
+"""External Parquet tables, written by Spark's writers and switched through Spark's catalog.
 
-The tables are ordinary: `spark.table`, SQL and any other Parquet reader can use them. A write may
-carry the name of its load, and a load that a table has already taken is skipped, which is what
-makes a replayed micro-batch harmless.
+The tables are ordinary: `spark.table` and SQL return all their rows after a stop at any step of a
+write. One job at a time may write a table, whose home has up to three folders:
 
-One job at a time may write a table. Replaced files are kept; `superseded_folders` lists them.
+    blue, green   one holds the table; `replace` overwrites the other and then switches to it
+    staging       serves some partitions while `replace_partitions` overwrites their usual place
+
+A data folder also holds its schema, so that a session without a metastore can register it again.
 """
 
 import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from posixpath import join
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from fleetlens.schemas import LOAD_ID
+from fleetlens.sources.catalog import NULL_PARTITION, CatalogEntry
 from fleetlens.sources.files import Files
-from fleetlens.sources.publishing import Publisher, Receipt
 
 ROWS_PER_FILE = 10_000_000
 # By default a file stream passes over files that are a week older than the newest it has seen,
 # but a backlog that is copied in keeps its old modification times.
 ANY_FILE_AGE = "36500d"
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+_SCHEMA_FILE, _LOAD_FILE, _PENDING_FILE = "_schema.json", "_last_load", "_pending.json"
 
 
 def on_dates(column: str, dates: Iterable[date | None]) -> Column:
@@ -43,27 +46,24 @@ def distinct_dates(rows: DataFrame, column: Column | str) -> list[date | None]:
     return sorted(dates, key=lambda day: day or date.min)
 
 
-def sql_text(value: str) -> str:
-    """A string as an SQL literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+@dataclass(frozen=True)
+class Load:
+    """One micro-batch. Its `id` stays the same in a replay and differs between checkpoints."""
 
+    stream_id: str
+    batch_id: int
+    is_replay: bool = False
+
+    @property
+    def id(self) -> str:
+        return f"{self.stream_id}-{self.batch_id:09d}"
 
-@dataclass(frozen=True)
-class _Definition:
-    """What the catalog knows of a table, kept beside its data for sessions without a metastore."""
 
+@dataclass(frozen=True)
+class _Layout:
     folder: str
     schema: StructType
     partition_by: str | None
-    load_id: str | None = None
-
-    def to_json(self) -> str:
-        return json.dumps(vars(self) | {"schema": self.schema.jsonValue()}, indent=2)
-
-    @classmethod
-    def from_json(cls, text: str) -> "_Definition":
-        values = json.loads(text)
-        return cls(**values | {"schema": StructType.fromJson(values["schema"])})
 
 
 class Table:
@@ -72,32 +72,35 @@ class Table:
     def __init__(self, spark: SparkSession, name: str, home: str):
         self.spark = spark
         self.name = name
-        self._home = home
+        self.home = home
         self._files = Files(spark, home)
-        self._publisher = Publisher(self._files, home, self._add_partitions)
-        self._version = 0
-        self._definition: _Definition | None = None
+        self._entry = CatalogEntry(spark, name)
+        self._staging = f"{home}/staging"
+        self._is_registered = False
+        self._served: _Layout | None = None
+        self._partitions: set[str] = set()
 
     def exists(self) -> bool:
         """Whether the table has been created; if so, it is in the catalog afterwards."""
-        latest = self._files.last_name(f"{self._home}/definitions", "*.json")
-        if latest is None:
-            return False
-        version = int(latest.removesuffix(".json"))
-        if version != self._version:
-            text = self._files.read_text(f"{self._home}/definitions/{latest}")
-            self._version, self._definition = version, _Definition.from_json(text)
-            if self._catalog_version() != str(version):
-                self._register()
-        return True
+        if not self._is_registered and (layout := self._stored_layout()):
+            if not self._entry.exists():
+                self._serve(layout)
+                if pending := self._files.read_text(f"{self._staging}/{_PENDING_FILE}", ""):
+                    self._serve_partitions(json.loads(pending)["partitions"], self._staging)
+            self._is_registered = True
+        return self._is_registered
 
     @property
     def schema(self) -> StructType:
-        return self._current().schema
+        return self.read().schema
+
+    @property
+    def folder(self) -> str:
+        return self._settled().folder
 
     def read(self) -> DataFrame:
         """The table as it stands now."""
-        self._current()
+        self._require()
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
@@ -106,187 +109,227 @@ class Table:
             return self.read()
         return self.spark.createDataFrame([], schema).where(F.lit(False))
 
-    def stream(self) -> DataFrame:
+    def stream(self, bytes_per_batch: int | None = None) -> DataFrame:
         """The table's rows as a stream, in the order in which their files appear."""
-        self._current()
-        return self.spark.readStream.option("maxFileAge", ANY_FILE_AGE).table(self.name)
-
-    def has_load(self, load_id: str | None) -> bool:
-        """Whether the table has taken the write of this load."""
-        if load_id is None or not self.exists():
+        self._require()
+        reader = self.spark.readStream.option("maxFileAge", ANY_FILE_AGE)
+        if bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+        return reader.table(self.name)
+
+    def appended_by(self, load: Load) -> DataFrame:
+        """The rows that earlier attempts at a load have appended."""
+        self.finish_interrupted_write()
+        rows = self.read()
+        return rows.where(F.col(LOAD_ID) == load.id if LOAD_ID in rows.columns else F.lit(False))
+
+    def was_replaced_by(self, load: Load | None) -> bool:
+        """Whether an earlier attempt at a load has replaced the table or some partitions."""
+        if not (load and load.is_replay and self.exists()):
             return False
-        return self._definition.load_id == load_id or bool(self._publisher.receipt(load_id))
-
-    def superseded_folders(self) -> list[str]:
-        """The folders of replaced rows, which can go once no running query reads them."""
-        live = self._current().folder
-        names = self._files.names(self._home)
-        earlier = [name for name in names if name.startswith("data-") and name != live]
-        return [f"{self._home}/{name}" for name in earlier] + self._publisher.replaced_folders()
+        return self._files.read_text(f"{self.folder}/{_LOAD_FILE}", "") == load.id
 
     def create(self, schema: StructType, partition_by: str | None = None) -> None:
         """Create the empty table unless it exists."""
         if not self.exists():
-            folder = self._new_data_folder()
-            self._files.make_folder(f"{self._home}/{folder}")
-            self._define(_Definition(folder, _nullable(schema), partition_by))
-            self._register()
+            self._publish(_Layout(self._free_folder(), _nullable(schema), partition_by))
 
     def add_columns(self, fields: Iterable[StructField]) -> list[str]:
         """Add the fields that the table lacks in any letter case, and return their names.
 
         No file is rewritten: stored rows read null in the new columns.
         """
-        definition = self._current()
-        present = {name.lower() for name in definition.schema.names}
+        layout = self._settled()
+        present = {name.lower() for name in layout.schema.names}
         added = _nullable(field for field in fields if field.name.lower() not in present)
         if added.names:
-            self._define(replace(definition, schema=StructType([*definition.schema, *added])))
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
-            self._mark_registered()
+            self._publish(replace(layout, schema=StructType([*layout.schema, *added])))
         return added.names
 
     def append(
-        self, rows: DataFrame, partition_by: str | None = None, load_id: str | None = None
+        self,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        load: Load | None = None,
+        stamp: str | None = None,
     ) -> int:
         """Append rows by column name, first creating the table or adding columns as needed.
 
-        Returns the number of rows that the load appended, now or at its first attempt.
+        Rows carry the id of their load, and a replay appends only those that are still missing.
+        `stamp` names a column for the time of writing. Returns the number of rows written now.
         """
-        if self.has_load(load_id):
-            return self._publisher.receipt(load_id).rows
-        draft, written = self._publisher.new_draft(), Observation()
-        counted = self._fitted(rows, partition_by).observe(written, F.count("*").alias("rows"))
-        _write(counted, partition_by, draft)
-        count = written.get["rows"]
-        self._publisher.publish(self._receipt(draft, rows=count), load_id)
-        return count
-
-    def append_files(self, folder: str) -> None:
-        """Take over a folder of Parquet files that have the table's columns and partitioning."""
-        self._publisher.publish(self._receipt(folder))
+        stamps = {stamp: F.current_timestamp()} if stamp else {}
+        rows = rows.withColumns(stamps | ({LOAD_ID: F.lit(load.id)} if load else {}))
+        layout = self._fitted_to(rows, partition_by)
+        if load and load.is_replay:
+            compared = rows.drop(*stamps)
+            rows = compared.exceptAll(self.appended_by(load).to(compared.schema.toNullable()))
+            rows = rows.withColumns(stamps)
+        written = Observation()
+        counted = rows.to(layout.schema).observe(written, F.count("*").alias("rows"))
+        _writer(counted, partition_by).mode("append").save(layout.folder)
+        self._serve(layout)
+        self.spark.catalog.refreshTable(self.name)
+        return written.get["rows"]
 
     def replace(
-        self, rows: DataFrame, partition_by: str | None = None, load_id: str | None = None
+        self, rows: DataFrame, partition_by: str | None = None, load: Load | None = None
     ) -> None:
         """Replace rows and schema. Queries that are reading the old table finish undisturbed."""
-        if self.exists() and self.has_load(load_id):
+        if self.was_replaced_by(load):
             return
-        folder = self._new_data_folder()
-        _write(rows, partition_by, f"{self._home}/{folder}")
-        self._define(_Definition(folder, _nullable(rows.schema), partition_by, load_id))
-        self._register()
+        folder = self._free_folder()
+        _writer(rows, partition_by, overwrite="static").save(folder)
+        if load:
+            self._files.write_text(f"{folder}/{_LOAD_FILE}", load.id)
+        self._publish(_Layout(folder, _nullable(rows.schema), partition_by))
 
     def replace_partitions(
         self,
         rows: DataFrame,
         partition_by: str,
         dates: Iterable[date | None] = (),
-        load_id: str | None = None,
+        load: Load | None = None,
         expected_rows: int | None = None,
+        sort_by: Sequence[str] = (),
     ) -> None:
         """Replace the partitions that `rows` fall into; `rows` may be derived from the table.
 
         The partitions of `dates` are replaced even if no row is left for them. With
         `expected_rows`, the new files are counted first and nothing changes if they disagree.
+        No old file of these partitions is left behind.
         """
-        if self.has_load(load_id):
+        if self.was_replaced_by(load):
             return
-        rows, draft = self._fitted(rows, partition_by), self._publisher.new_draft()
-        _write(rows, partition_by, draft)
-        if expected_rows is not None:
-            found = self.spark.read.schema(rows.schema).parquet(draft).count()
-            if found != expected_rows:
-                raise RuntimeError(f"Wrote {found} rows, not {expected_rows}; kept {self.name}")
-        emptied = {f"{partition_by}={day or NULL_PARTITION}" for day in dates}
-        stale = sorted(emptied.union(self._files.names(draft)))
-        self._publisher.publish(self._receipt(draft, stale), load_id)
-
-    def _current(self) -> _Definition:
-        """The latest definition, once any interrupted write has been finished."""
+        layout = self._fitted_to(rows, partition_by)
+        _writer(rows.to(layout.schema), partition_by, overwrite="static").save(self._staging)
+        if expected_rows is not None and (found := self._staged(layout).count()) != expected_rows:
+            raise RuntimeError(f"Wrote {found} rows, not {expected_rows}; kept {self.name}")
+        filled = self._files.names(self._staging)
+        named = {f"{partition_by}={day or NULL_PARTITION}" for day in dates}
+        emptied = sorted(named.intersection(self._partitions).difference(filled))
+        for name in emptied:
+            self._files.make_folder(f"{self._staging}/{name}")
+        pending = {
+            "partitions": filled + emptied,
+            "emptied": emptied,
+            "sort_by": list(sort_by),
+            "load_id": load and load.id,
+        }
+        self._files.write_text(f"{self._staging}/{_PENDING_FILE}", json.dumps(pending))
+        self._take_in_staged(layout, **pending)
+        self._files.remove_own_folder(self._staging)
+
+    def finish_interrupted_write(self) -> None:
+        """Every write does this first. Call it before reading what a write will be based on."""
+        self._settled()
+
+    def _settled(self) -> _Layout:
+        self._require()
+        layout = self._stored_layout()
+        self._serve(layout)
+        if pending := self._files.read_text(f"{self._staging}/{_PENDING_FILE}", ""):
+            self._take_in_staged(layout, **json.loads(pending))
+        return layout
+
+    def _take_in_staged(
+        self, layout: _Layout, partitions: list, emptied: list, sort_by: list, load_id: str | None
+    ) -> None:
+        """Overwrite partitions while readers are sent to their staged copies; safe to repeat."""
+        self._serve_partitions(partitions, self._staging)
+        staged = self._staged(layout).sortWithinPartitions(layout.partition_by, *sort_by)
+        _writer(staged, layout.partition_by, overwrite="dynamic").save(layout.folder)
+        for name in emptied:
+            no_rows = staged.drop(layout.partition_by).where(F.lit(False))
+            _writer(no_rows, overwrite="static").save(f"{layout.folder}/{name}")
+        self._serve_partitions(partitions, layout.folder)
+        if load_id:
+            self._files.overwrite_text(f"{layout.folder}/{_LOAD_FILE}", load_id)
+        self._files.overwrite_text(f"{self._staging}/{_PENDING_FILE}", "")
+
+    def _staged(self, layout: _Layout) -> DataFrame:
+        return self.spark.read.schema(layout.schema).parquet(self._staging)
+
+    def _require(self) -> None:
         if not self.exists():
             raise LookupError(f"Table {self.name} does not exist; run the job that creates it")
-        self._publisher.finish_pending()
-        return self._definition
-
-    def _new_data_folder(self) -> str:
-        """A name for a new set of the table's files, unless the table is somebody else's."""
-        if not self.exists() and self.spark.catalog.tableExists(self.name):
-            raise ValueError(f"{self.name} exists and was not created by fleetlens")
-        return f"data-{uuid4().hex}"
 
-    def _fitted(self, rows: DataFrame, partition_by: str | None) -> DataFrame:
-        """Make the table fit the rows, then give them its columns and types."""
+    def _fitted_to(self, rows: DataFrame, partition_by: str | None) -> _Layout:
         self.create(rows.schema, partition_by)
-        if self._definition.partition_by != partition_by:
-            raise ValueError(f"{self.name} is partitioned by {self._definition.partition_by}")
+        if (actual := self._settled().partition_by) != partition_by:
+            raise ValueError(f"{self.name} is partitioned by {actual}")
         self.add_columns(rows.schema)
-        return rows.to(self._definition.schema)
-
-    def _receipt(self, draft: str, stale: Sequence[str] = (), rows: int | None = None) -> Receipt:
-        """The moves that add a draft's files to the table and empty its `stale` partitions."""
-        definition = self._current()
-        live = join(self._home, definition.folder)
-        partitions = self._files.names(draft) if definition.partition_by else []
-        added = {
-            join(draft, partition, name): join(live, partition, f"part-{uuid4()}.parquet")
-            for partition in partitions or [""]
-            for name in self._files.names(join(draft, partition))
-        }
-        replaced = [
-            join(live, partition, name)
-            for partition in stale
-            for name in self._files.names(join(live, partition))
-        ]
-        return Receipt(added, replaced, partitions, rows)
-
-    def _define(self, definition: _Definition) -> None:
-        version = self._version + 1
-        self._files.write_text(f"{self._home}/definitions/{version:09d}.json", definition.to_json())
-        self._version, self._definition = version, definition
-
-    def _catalog_version(self) -> str | None:
-        if not self.spark.catalog.tableExists(self.name):
+        return self._served
+
+    def _free_folder(self) -> str:
+        """The data folder that is not in use, unless the table is somebody else's."""
+        if not self.exists() and self._entry.exists():
+            raise ValueError(f"{self.name} exists and was not created by fleetlens")
+        is_blue = self.exists() and self.folder.endswith("/blue")
+        return f"{self.home}/{'green' if is_blue else 'blue'}"
+
+    def _stored_layout(self) -> _Layout | None:
+        """The data folder that was completed last. Its schema is the last thing written to it."""
+        path = self._files.newest(f"{self.home}/{n}/{_SCHEMA_FILE}" for n in ("blue", "green"))
+        if path is None:
             return None
-        return self.spark.sql(f"SHOW TBLPROPERTIES {self.name} (version)").first()["value"]
-
-    def _register(self) -> None:
-        """Enter the definition in the catalog. Dropping an external table leaves its files."""
-        column, location = self._definition.partition_by, f"{self._home}/{self._definition.folder}"
-        first_location = location
-        # Created over the log of a streaming sink, a table would lose its schema and partitioning.
-        if self._files.exists(f"{location}/_spark_metadata"):
-            first_location = f"{self._home}/empty"
-            self._files.make_folder(first_location)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self.name} ({self._definition.schema.toDDL()})
-            USING parquet {f"PARTITIONED BY ({column})" if column else ""}
-            LOCATION {sql_text(first_location)}"""
-        )
-        if first_location != location:
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(location)}")
-        if column:
-            self._add_partitions(self._files.names(location))
-        self._mark_registered()
-
-    def _mark_registered(self) -> None:
-        """The last step of any change to the catalog, so that an interrupted one is made again."""
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES (version {self._version})")
-
-    def _add_partitions(self, folders: Sequence[str]) -> None:
-        if specs := " ".join(map(_partition_spec, folders)):
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {specs}")
+        stored = json.loads(self._files.read_text(path))
+        return _Layout(path.rpartition("/")[0], StructType.fromJson(stored), stored["partition_by"])
+
+    def _publish(self, layout: _Layout) -> None:
+        stored = layout.schema.jsonValue() | {"partition_by": layout.partition_by}
+        self._files.overwrite_text(f"{layout.folder}/{_SCHEMA_FILE}", json.dumps(stored))
+        self._serve(layout)
+        self._is_registered = True
+
+    def _serve(self, layout: _Layout) -> None:
+        """Bring the catalog in line with a data folder."""
+        names = set(self._files.names(layout.folder)) if layout.partition_by else set()
+        if layout != self._served:
+            self._served = None
+            self._switch(layout, names)
+            self._served = layout
+        self._entry.add_partitions(names - self._partitions, layout.folder)
+        self._partitions |= names
+
+    def _switch(self, layout: _Layout, names: set[str]) -> None:
+        """Point the catalog at a data folder. The table's own location changes last.
+
+        Only a table that loses a column, a type or its partitioning has to be entered anew.
+        """
+        entry, folder = self._entry, None
+        if entry.exists():
+            folder, partition_by = entry.placement()
+            if partition_by != layout.partition_by or not entry.widen_to(layout.schema):
+                entry.drop()
+                folder = None
+        self._partitions = entry.partitions() if folder and layout.partition_by else set()
+        if folder is None:
+            folder = self.home if layout.partition_by else layout.folder
+            entry.create(layout.schema, layout.partition_by, folder)
+        if folder.rpartition("/")[2] != layout.folder.rpartition("/")[2]:
+            self._serve_partitions(names, layout.folder)
+            entry.drop_partitions(self._partitions - names)
+            self._partitions = names
+            entry.move(layout.folder)
+
+    def _serve_partitions(self, names: Iterable[str], folder: str) -> None:
+        self._entry.add_partitions(set(names) - self._partitions, folder)
+        self._entry.move_partitions(self._partitions.intersection(names), folder)
+        self._partitions |= set(names)
 
 
 def _nullable(fields: Iterable[StructField]) -> StructType:
     return StructType([StructField(field.name, field.dataType) for field in fields]).toNullable()
 
 
-def _partition_spec(folder: str) -> str:
-    column, value = folder.split("=")
-    return f"PARTITION ({column} = {'NULL' if value == NULL_PARTITION else sql_text(value)})"
-
-
-def _write(rows: DataFrame, partition_by: str | None, folder: str) -> None:
-    rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder, partitionBy=partition_by)
+def _writer(
+    rows: DataFrame, partition_by: str | None = None, overwrite: str | None = None
+) -> DataFrameWriter:
+    """`overwrite` is "static" for the whole folder or "dynamic" for the partitions of the rows."""
+    # Under a number of its own, a write cannot commit what the tasks of a killed one left behind.
+    attempt = {"mapreduce.job.application.attempt.id": uuid4().int % 2**31}
+    writer = rows.write.format("parquet").options(maxRecordsPerFile=ROWS_PER_FILE, **attempt)
+    if overwrite:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite)
+    return writer.partitionBy(partition_by) if partition_by else writer

@@ -66,3 +66,15 @@ LANDED_LINES = r"""(
             FROM (SELECT *, regexp_split_to_array(content, '[\r\n]+') AS lines FROM landing_files))
         WHERE regexp_matches(line, '\S')))"""
 JSON_NUMBERS = "('BIGINT', 'UBIGINT', 'DOUBLE')"
+# Each field of each landed object, with its `kind` and `text`.
+LANDED_FIELDS = f"""(
+    SELECT *, json_type(object, '/' || field_name) AS kind, object ->> ('/' || field_name) AS text
+    FROM (
+        SELECT *, unnest(json_keys(object)) AS field_name
+        FROM (
+            SELECT *, (row_number() OVER (PARTITION BY file_name ORDER BY number, place) - 1)::INT
+                AS object_index
+            FROM (
+                SELECT file_name, arrived_ts, number, unnest(objects) AS object,
+                    generate_subscripts(objects, 1) AS place
+                FROM {LANDED_LINES}))))"""

@@ -14,8 +14,8 @@ from fleetlens.schemas import BRONZE_COLUMNS
 from fleetlens.sources import datasets
 from fleetlens.sources.namespace import Namespace
 from fleetlens.sources.replay import replay_bronze
-from fleetlens.sources.tables import distinct_dates, on_dates
-from fleetlens.streaming.runner import Load, follow_bronze
+from fleetlens.sources.tables import Load, distinct_dates, on_dates
+from fleetlens.streaming.runner import follow_bronze
 
 JOB = "deduplicated_events"
 
@@ -41,11 +41,13 @@ def deduplicate_within_a_day(namespace: Namespace) -> None:
     def emit(batch: DataFrame, load: Load) -> None:
         usable = batch.where(has_valid_position() & F.col("event_id").isNotNull())
         emitted.create(usable.schema, "_ingest_date")
+        # What a failed attempt has emitted is remembered too, so a replay repeats nothing.
+        emitted.finish_interrupted_write()
         # An id is emitted at most once a date, so a backlog is worked off date by date.
         for day in distinct_dates(usable, "_ingest_date"):
             recent = emitted.read().where(on_dates("_ingest_date", [day - timedelta(days=1), day]))
             new = unseen_events(usable.where(on_dates("_ingest_date", [day])), recent)
-            emitted.append(new, "_ingest_date", f"{load.id}-{day}")
+            emitted.append(new, "_ingest_date")
 
     follow_bronze(namespace, JOB, emit)
 

@@ -12,7 +12,8 @@ from fleetlens.session import materialize
 from fleetlens.sources import datasets
 from fleetlens.sources.namespace import Namespace
 from fleetlens.sources.replay import replay_bronze
-from fleetlens.streaming.runner import Load, follow_bronze
+from fleetlens.sources.tables import Load
+from fleetlens.streaming.runner import follow_bronze
 
 JOB = "event_counters"
 COUNTERS = 400
@@ -38,7 +39,7 @@ def count_events_per_truck(namespace: Namespace) -> None:
 
     def merge(batch: DataFrame, load: Load) -> None:
         stored = summary.read_or_empty("truck_id string, events bigint")
-        summary.replace(merged_summary(stored, batch), load_id=load.id)
+        summary.replace(merged_summary(stored, batch), load=load)
 
     follow_bronze(namespace, JOB, merge)
 

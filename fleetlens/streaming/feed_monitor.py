@@ -9,7 +9,8 @@ from fleetlens.jobs.silver import with_parsed_time
 from fleetlens.sources import datasets
 from fleetlens.sources.namespace import Namespace
 from fleetlens.sources.replay import replay_bronze
-from fleetlens.streaming.runner import Load, drain
+from fleetlens.sources.tables import Load
+from fleetlens.streaming.runner import drain
 from fleetlens.streaming.upsert import upsert_rows
 
 JOB = "feed_hours"
@@ -43,7 +44,7 @@ def monitor_feed(namespace: Namespace) -> None:
 
     def upsert(changed: DataFrame, load: Load) -> None:
         dated = changed.withColumn("hour_date", utc_date("hour_start"))
-        upsert_rows(namespace.table(JOB), dated, ["hour_start"], "hour_date", load.id)
+        upsert_rows(namespace.table(JOB), dated, ["hour_start"], "hour_date", load)
 
     drain(namespace, JOB, hours, upsert, mode="update")
 

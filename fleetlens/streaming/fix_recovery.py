@@ -15,8 +15,8 @@ from fleetlens.session import materialize
 from fleetlens.sources import datasets
 from fleetlens.sources.namespace import Namespace
 from fleetlens.sources.replay import replay_bronze
-from fleetlens.sources.tables import distinct_dates, on_dates
-from fleetlens.streaming.runner import Load, follow_bronze
+from fleetlens.sources.tables import Load, distinct_dates, on_dates
+from fleetlens.streaming.runner import follow_bronze
 from fleetlens.streaming.upsert import upsert_rows
 
 JOB = "fix_recoveries"
@@ -55,12 +55,12 @@ def track_fix_recoveries(namespace: Namespace) -> None:
             "truck_id", "event_ts", (~has_valid_position()).alias("is_rejected"), "event_date"
         )
         new = materialize(fixes.distinct())
-        fix_times.append(new, "event_date", load.id)
+        fix_times.append(new, "event_date", load)
         nearby = materialize(_fixes_near(fix_times.read(), new))
         changed = recoveries_of(nearby).where("may_change")
         keys = ["truck_id", "rejected_ts"]
         rows = changed.select(*keys, "recovered_ts", "recovery_seconds", "event_date")
-        upsert_rows(recoveries, rows, keys, "event_date", load.id)
+        upsert_rows(recoveries, rows, keys, "event_date", load)
 
     follow_bronze(namespace, JOB, update)
 

@@ -12,7 +12,8 @@ from fleetlens.jobs.silver import with_parsed_time
 from fleetlens.sources import datasets
 from fleetlens.sources.namespace import Namespace
 from fleetlens.sources.replay import replay_bronze_by_date
-from fleetlens.streaming.runner import Load, follow_bronze
+from fleetlens.sources.tables import Load
+from fleetlens.streaming.runner import follow_bronze
 
 JOB = "late_routing"
 LATE_TABLE = "late_events"
@@ -41,12 +42,12 @@ def route_late_events(namespace: Namespace, delay_seconds: int = HOUR_SECONDS) -
             "late_seconds": seconds_between("event_ts", watermark),
         }
         late = events.where(is_late).withColumns(lateness)
-        namespace.table(LATE_TABLE).append(late, "_ingest_date", load.id)
-        namespace.table(ON_TIME_TABLE).append(events.where(~is_late), "_ingest_date", load.id)
+        namespace.table(LATE_TABLE).append(late, "_ingest_date", load)
+        namespace.table(ON_TIME_TABLE).append(events.where(~is_late), "_ingest_date", load)
 
         candidates = stored.union(events.select(add_seconds("event_ts", -delay_seconds)))
         advanced = candidates.agg(F.max("watermark_ts").alias("watermark_ts"))
-        watermarks.replace(advanced, load_id=load.id)
+        watermarks.replace(advanced, load=load)
 
     follow_bronze(namespace, JOB, route)
 

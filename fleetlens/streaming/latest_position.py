@@ -10,7 +10,8 @@ from fleetlens.operators.tracks import TRUCK, timed_events
 from fleetlens.sources import datasets
 from fleetlens.sources.namespace import Namespace
 from fleetlens.sources.replay import replay_bronze
-from fleetlens.streaming.runner import Load, drain
+from fleetlens.sources.tables import Load
+from fleetlens.streaming.runner import drain
 
 JOB = "latest_positions"
 RECENCY = ["event_ts", "event_id", "lat", "lon", "speed_kmh"]

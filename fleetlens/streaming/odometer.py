@@ -9,7 +9,8 @@ from fleetlens.operators.tracks import TRUCK, track_events
 from fleetlens.sources import datasets
 from fleetlens.sources.namespace import Namespace
 from fleetlens.sources.replay import replay_silver
-from fleetlens.streaming.runner import Load, follow_silver
+from fleetlens.sources.tables import Load
+from fleetlens.streaming.runner import follow_silver
 
 JOB = "odometers"
 ODOMETER_SCHEMA = (
@@ -55,7 +56,7 @@ def track_odometers(namespace: Namespace) -> None:
 
     def advance(batch: DataFrame, load: Load) -> None:
         stored = odometers.read_or_empty(ODOMETER_SCHEMA)
-        odometers.replace(advanced_odometers(stored, batch), load_id=load.id)
+        odometers.replace(advanced_odometers(stored, batch), load=load)
 
     follow_silver(namespace, JOB, advance)
 

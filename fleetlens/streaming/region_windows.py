@@ -10,8 +10,8 @@ from fleetlens.session import materialize
 from fleetlens.sources import datasets
 from fleetlens.sources.namespace import Namespace
 from fleetlens.sources.replay import replay_silver
-from fleetlens.sources.tables import distinct_dates, on_dates
-from fleetlens.streaming.runner import Load, follow_silver
+from fleetlens.sources.tables import Load, distinct_dates, on_dates
+from fleetlens.streaming.runner import follow_silver
 
 JOB = "region_windows"
 WINDOW_SECONDS = 60 * 60
@@ -55,7 +55,7 @@ def track_region_windows(namespace: Namespace) -> None:
         dates = distinct_dates(new, "window_date")
         stored = windows.read_or_empty(new.schema).where(on_dates("window_date", dates))
         totals = _added_up(stored.unionByName(new))
-        windows.replace_partitions(totals, "window_date", load_id=load.id)
+        windows.replace_partitions(totals, "window_date", load=load)
 
     follow_silver(namespace, JOB, add)
 

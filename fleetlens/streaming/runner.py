@@ -2,7 +2,6 @@
 
 import json
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,23 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.schemas import REWRITTEN
 from fleetlens.session import session_settings
+from fleetlens.sources.history import with_archived
 from fleetlens.sources.namespace import Namespace
+from fleetlens.sources.tables import Load
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-
-@dataclass(frozen=True)
-class Load:
-    """One micro-batch. Its `id` stays the same in a replay and differs between checkpoints."""
-
-    stream_id: str
-    batch_id: int
-
-    @property
-    def id(self) -> str:
-        return f"{self.stream_id}-{self.batch_id:09d}"
-
-
 Handler = Callable[[DataFrame, Load], None]
 
 
@@ -45,14 +33,15 @@ def drain(
 ) -> None:
     """Hand each new micro-batch to `handle` and return once none is left.
 
-    After a failure the next run hands over the same batch again, so `handle` must be safe to
-    repeat.
+    After a failure the next run hands over the same batch again, marked as a replay, so `handle`
+    must be safe to repeat.
     """
     checkpoint = namespace.checkpoint(job)
+    begun_before = namespace.files.names(f"{checkpoint}/offsets")
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         stream_id = json.loads(namespace.files.read_text(f"{checkpoint}/metadata"))["id"]
-        handle(batch, Load(stream_id, batch_id))
+        handle(batch, Load(stream_id, batch_id, is_replay=str(batch_id) in begun_before))
 
     writer = (
         stream.writeStream.outputMode(mode)
@@ -72,12 +61,14 @@ def follow_silver(namespace: Namespace, job: str, handle: Handler) -> None:
     """Hand every Silver event to `handle` once.
 
     Rewritten files look new to a file stream. Their rows count only in a job's first batch,
-    which is the table as the job found it.
+    which is the table as the job found it together with the archive.
     """
 
     def handle_new(batch: DataFrame, load: Load) -> None:
         if load.batch_id > 0 and REWRITTEN in batch.columns:
             batch = batch.where(F.col(REWRITTEN).isNull())
+        if load.batch_id == 0 and namespace.archive.exists():
+            batch = with_archived(batch, namespace.archive.read())
         handle(batch, load)
 
     drain(namespace, job, namespace.silver.stream(), handle_new)

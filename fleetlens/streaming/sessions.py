@@ -10,8 +10,8 @@ from fleetlens.session import materialize
 from fleetlens.sources import datasets
 from fleetlens.sources.namespace import Namespace
 from fleetlens.sources.replay import replay_silver
-from fleetlens.sources.tables import distinct_dates
-from fleetlens.streaming.runner import Load, follow_silver
+from fleetlens.sources.tables import Load, distinct_dates
+from fleetlens.streaming.runner import follow_silver
 from fleetlens.streaming.upsert import replace_rows
 
 JOB = "sessions"
@@ -33,7 +33,7 @@ def track_sessions(namespace: Namespace) -> None:
         absorbed = parts.where(~F.col("is_new")).select("truck_id", "start_ts")
         merged = _joined(parts, "session")
         dates = distinct_dates(parts, "end_date")
-        replace_rows(sessions, absorbed, merged, "end_date", dates, load.id)
+        replace_rows(sessions, absorbed, merged, "end_date", dates, load)
 
     follow_silver(namespace, JOB, merge)
 

@@ -9,7 +9,8 @@ from fleetlens.session import materialize
 from fleetlens.sources import datasets
 from fleetlens.sources.namespace import Namespace
 from fleetlens.sources.replay import replay_bronze
-from fleetlens.streaming.runner import Load, follow_bronze
+from fleetlens.sources.tables import Load
+from fleetlens.streaming.runner import follow_bronze
 from fleetlens.streaming.upsert import upsert_rows
 
 JOB = "silence_alerts"
@@ -36,9 +37,9 @@ def watch_for_silence(namespace: Namespace) -> None:
             "truck_id", "last_heard_ts", "alert_ts", "resumed_ts"
         )
         dated = news.withColumn("alert_date", utc_date("alert_ts"))
-        upsert_rows(alerts, dated, ["truck_id", "last_heard_ts"], "alert_date", load.id)
+        upsert_rows(alerts, dated, ["truck_id", "last_heard_ts"], "alert_date", load)
         state = gaps.where(is_open).select("truck_id", "last_heard_ts", "is_silent")
-        last_heard.replace(state, load_id=load.id)
+        last_heard.replace(state, load=load)
 
     follow_bronze(namespace, JOB, watch)
 

@@ -15,9 +15,10 @@ from fleetlens.operators.joins import join_on, lookup
 from fleetlens.operators.ordered import with_previous
 from fleetlens.operators.tracks import TRUCK, TRUCK_DAY
 from fleetlens.session import materialize
+from fleetlens.sources.history import all_events
 from fleetlens.sources.namespace import Namespace
-from fleetlens.sources.tables import Table, distinct_dates, on_dates
-from fleetlens.streaming.runner import Load, follow_silver
+from fleetlens.sources.tables import Load, Table, distinct_dates
+from fleetlens.streaming.runner import follow_silver
 from fleetlens.streaming.upsert import replace_rows
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -38,14 +39,14 @@ def follow_track_days(
     day_ends = namespace.table(f"{job}_day_ends")
 
     def refresh(batch: DataFrame, load: Load) -> None:
-        if day_ends.has_load(load.id):
+        if day_ends.was_replaced_by(load) or (result.exists() and batch.isEmpty()):
             return
         affected = materialize(_affected_days(usable(batch), day_ends))
         dates = distinct_dates(affected, "event_date")
-        events = usable(namespace.silver.read().where(on_dates("event_date", dates)))
+        events = usable(all_events(namespace, dates))
         days = affected.select(*TRUCK_DAY)
-        replace_rows(result, days, derive(_steps(events, affected)), "event_date", dates, load.id)
-        replace_rows(day_ends, days, affected.drop("start"), "event_date", dates, load.id)
+        replace_rows(result, days, derive(_steps(events, affected)), "event_date", dates, load)
+        replace_rows(day_ends, days, affected.drop("start"), "event_date", dates, load)
 
     follow_silver(namespace, job, refresh)
 

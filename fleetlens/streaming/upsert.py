@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from fleetlens.operators.joins import join_on
 from fleetlens.session import materialize
-from fleetlens.sources.tables import Table, distinct_dates, on_dates
+from fleetlens.sources.tables import Load, Table, distinct_dates, on_dates
 
 
 def replace_rows(
@@ -16,7 +16,7 @@ def replace_rows(
     rows: DataFrame,
     date_column: str,
     dates: Sequence[date | None],
-    load_id: str,
+    load: Load,
 ) -> None:
     """Drop the stored rows that match a row of `stale` in all its columns, and add `rows`.
 
@@ -27,13 +27,13 @@ def replace_rows(
         stored = table.read().where(on_dates(date_column, dates))
         kept = join_on(stored, stale, stale.columns, "left_anti", null_safe=True)
         merged = kept.unionByName(rows).hint("rebalance", date_column)
-        table.replace_partitions(merged, date_column, dates, load_id)
+        table.replace_partitions(merged, date_column, dates, load)
 
 
 def upsert_rows(
-    table: Table, rows: DataFrame, keys: Sequence[str], date_column: str, load_id: str
+    table: Table, rows: DataFrame, keys: Sequence[str], date_column: str, load: Load
 ) -> None:
     """Insert rows, or replace the stored ones with the same keys. The keys determine the date."""
     rows = materialize(rows)
     dates = distinct_dates(rows, date_column)
-    replace_rows(table, rows.select(*keys), rows, date_column, dates, load_id)
+    replace_rows(table, rows.select(*keys), rows, date_column, dates, load)

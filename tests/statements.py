@@ -3,9 +3,11 @@
 from fleetlens.jobs import (
     bronze,
     drills,
+    erasure,
     full_load,
     gold,
     maintenance,
+    nightly,
     redrive,
     register,
     silver,
@@ -53,6 +55,9 @@ STATEMENTS = {
     redrive.quarantine_redrive: jobs_sql.REDRIVEN_EVENTS_SQL,
     maintenance.silver_compaction: jobs_sql.ROWS_PER_EVENT_DATE_SQL,
     maintenance.silver_retention: jobs_sql.RETAINED_EVENTS_SQL,
+    bronze.bronze_schema_evolution: jobs_sql.VALUES_PER_RUN_AND_FIELD_SQL,
+    nightly.nightly_cycle: jobs_sql.EVENTS_AFTER_ALL_NIGHTS_SQL,
+    erasure.former_driver_erasure: jobs_sql.EVENTS_AFTER_ERASURE_SQL,
     register.truck_upsert: jobs_sql.UPSERTED_REGISTER_SQL,
     truck_history.truck_versions: jobs_sql.TRUCK_VERSIONS_SQL,
     truck_history.driver_at_event_time: jobs_sql.ASSIGNMENTS_SQL,

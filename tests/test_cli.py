@@ -9,6 +9,7 @@ from fleetlens.jobs.gold import daily_summary, read_gold
 from fleetlens.operators import ordered
 from fleetlens.plans.catalogue import REPORTS
 from fleetlens.plans.tracks.episodes import trips_of
+from fleetlens.sources.history import all_events
 from fleetlens.sources.namespace import Namespace
 from fleetlens.streaming.followers import FOLLOWERS
 from tests.building import land, local_path
@@ -64,7 +65,7 @@ def test_a_report_is_stored_as_a_table(loaded, capsys):
     assert " hot|" in capsys.readouterr().out
 
 
-def test_streams_and_maintenance_work_together(loaded, capsys):
+def test_streams_and_maintenance_work_together(loaded):
     run(loaded, "follow", *FOLLOWERS)
     for command in ("redrive", "compact"):
         run(loaded, command)
@@ -74,17 +75,14 @@ def test_streams_and_maintenance_work_together(loaded, capsys):
     assert tuples(read_gold(loaded), *counts) == tuples(summary, *counts)
 
     events = loaded.silver.read().count()
-    for command in ("backfill", "retain", "gold", "superseded"):
+    for command in ("backfill", "retain", "gold", "erase-drivers", "nightly"):
         run(loaded, command)
-    assert loaded.silver.read().count() + loaded.table("silver_archive").read().count() == events
-    superseded = [local_path(folder) for folder in capsys.readouterr().out.splitlines()]
-    live = (loaded.table(name).read().inputFiles() for name in loaded.table_names())
-    parents = {parent for files in live for uri in files for parent in local_path(uri).parents}
-    assert superseded and parents.isdisjoint(superseded)
+    assert loaded.silver.read().count() + loaded.archive.read().count() == events
+    assert loaded.gold.read().groupBy().sum("total_events").first()[0] == events
 
 
 def test_models_are_trained_and_then_used(loaded, tmp_path):
-    planned = trips_of(loaded.silver.read())
+    planned = trips_of(all_events(loaded))
     planned.write.parquet(str(tmp_path / "planned"))
     run(loaded, "train")
     run(loaded, "predict-types")

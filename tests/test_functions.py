@@ -129,6 +129,10 @@ def test_exact_mean_rounds_ties_away_from_zero(spark, speeds, mean):
         ('[{"event_id": "a", "lat": 1}, {"event_id": "b"}]', [("a", 1.0), ("b", None)]),
         ('{"event_id": 7, "lat": "1.5", "other": 1}', [("7", None)]),
         ('{"event_id": "a", "LAT": 1.5}', [("a", None)]),
+        ('[{"event_id": 1.50}, {"event_id": 1e3, "lat": -1E1}]', [("1.50", None), ("1e3", -10.0)]),
+        (r'{"event_id": "say \"1\", 2]", "lat": true}', [('say "1", 2]', None)]),
+        ('{"event_id": "a", "lat": 01}', [(None, None)]),
+        ('{"event_id": "a", 1: 2}', [(None, None)]),
         ("[]", []),
         ("  ", []),
         ('[{"event_id": "a"}, {"event_id": ', [(None, None)]),

@@ -14,7 +14,12 @@ from fleetlens.jobs.full_load import run_full_load
 from fleetlens.jobs.gold import build_gold, daily_summary
 from fleetlens.jobs.register import add_register_column, seed_register
 from fleetlens.jobs.silver import COUNTERS, WRITES, SilverOptions, import_history, load_silver
-from fleetlens.plans.quality.landing import infer_schema, rescue_values, schema_with_fields
+from fleetlens.plans.quality.landing import (
+    infer_schema,
+    lost_values,
+    rescue_values,
+    schema_with_fields,
+)
 from fleetlens.sources.landing import landed_files
 from fleetlens.sources.namespace import Namespace
 from fleetlens.streaming.gold_refresh import refresh_gold
@@ -178,11 +183,55 @@ def test_a_strict_load_stops_at_an_unreadable_time_and_a_lenient_one_resumes(nam
     assert namespace.quarantine.read().count() == 1
 
 
-def test_seeking_copies_on_the_same_dates_only(spark, namespace):
+def test_an_id_that_returns_with_another_date_is_not_loaded_again(spark, namespace):
     import_history(namespace, history(spark, [event("same"), event("moved", -DAY)]))
     add_to_bronze(namespace, raw_event("same"), raw_event("moved"))
-    load_silver(namespace, SilverOptions(same_dates_only=True))
-    assert tuples(namespace.silver.read(), "event_id") == [("moved",), ("moved",), ("same",)]
+    load_silver(namespace)
+    assert tuples(namespace.silver.read(), "event_id") == [("moved",), ("same",)]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches_of_few_jobs(spark, namespace):
+    seed_register(namespace, trucks(spark, ("A", "Ada")))
+    for name in "aba":
+        add_to_bronze(namespace, raw_event(name))
+    context, runs = spark.sparkContext, set()
+
+    def note_run(write: str) -> None:
+        runs.add(context.getLocalProperty("spark.jobGroup.id"))
+
+    load_silver(namespace, SilverOptions(bytes_per_batch=1, after_write=note_run))
+    counts = tuples(namespace.metrics.read(), "batch_id", "silver_inserted_count")
+    assert counts == [(0, 1), (1, 1), (2, 0)]
+    assert 0 < len(context.statusTracker().getJobIdsForGroup(*runs)) <= 3 * 12
+
+
+def test_new_fields_become_columns_and_misfits_keep_their_own_text(spark, namespace):
+    def load(name: str, *fields: str) -> None:
+        lines = (f'{{"event_id": "{name}{n}", "lat": 1, {more}}}' for n, more in enumerate(fields))
+        path = land(namespace, name, "\n".join(lines))
+        run_full_load(namespace, evolve=True)
+        path.write_text('{"read_again": true}')
+
+    seed_register(namespace, trucks(spark, ("A", "Ada")))
+    load("a", '"lon": 2, "fuel": 3, "Fuel": 4, "door": null', '"lon": "2", "LAT": 1e400')
+    load("b", '"lon": 2, "Fuel": 2.50, "door": true, "a.b": [1.0], "driver": 7, "_ingest_ts": 1')
+    bronze = namespace.bronze.read()
+    added = {name: kind for name, kind in bronze.dtypes[6:] if not name.startswith("_")}
+    assert added == {"Fuel": "bigint", "a.b": "string", "door": "boolean", "driver": "bigint"}
+    assert tuples(bronze, "event_id", "Fuel", "`a.b`", "_rescued.name", "_rescued.text") == [
+        ("a0", 4, None, ["fuel"], ["3"]),
+        ("a1", None, None, ["lon", "LAT"], ["2", "1e400"]),
+        ("b0", None, "[1.0]", ["Fuel", "_ingest_ts"], ["2.50", "1"]),
+    ]
+    loaded = tuples(namespace.silver.read(), "event_id", "Fuel", "door", "driver")
+    assert loaded == [("a0", 4, None, None), ("b0", None, True, None)]
+
+
+def test_rescued_numbers_keep_every_digit(spark):
+    content = '{"event_id": 1e3, "a": 12345678901234567.891, "b": 1e400, "c": {"d": [1.10, "2"]}}'
+    lost = lost_values(frame(spark, "landing_files", [{"file_name": "f", "content": content}]))
+    texts = ["12345678901234567.891", "1e400", '{"d":[1.10,"2"]}']
+    assert tuples(lost, "event_id", "raw_value") == [("1e3", text) for text in texts]
 
 
 def test_a_hop_across_midnight_counts_for_the_later_day(spark):

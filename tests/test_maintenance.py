@@ -7,11 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetlens.jobs import maintenance
+from fleetlens.jobs.erasure import erase_former_drivers
+from fleetlens.jobs.gold import build_gold
+from fleetlens.jobs.nightly import run_night
 from fleetlens.jobs.redrive import redrive_quarantine
 from fleetlens.jobs.register import seed_register
 from fleetlens.jobs.sampling import copy_sample, draw_trucks
 from fleetlens.jobs.silver import load_silver
 from fleetlens.schemas import SILVER_COLUMNS
+from fleetlens.sources.history import all_events
 from fleetlens.sources.tables import Table
 from fleetlens.streaming.sessions import track_sessions
 from tests.building import (
@@ -78,8 +82,9 @@ def test_retention_archives_first_and_once_even_if_interrupted(namespace, monkey
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Table, "replace_partitions", fail)
         maintenance.apply_retention(namespace, CUTOFF)
-    archive = namespace.table(maintenance.ARCHIVE_TABLE)
+    archive = namespace.archive
     assert (archive.read().count(), namespace.silver.read().count()) == (1, 4)
+    assert all_events(namespace).count() == 4
 
     assert [maintenance.apply_retention(namespace, CUTOFF) for _ in range(2)] == [1, 0]
     add_to_silver(namespace, event("late", 5))
@@ -109,6 +114,53 @@ def test_redrive_loads_each_repairable_event_once(namespace):
     assert ("hopeless",) in tuples(namespace.quarantine.read(), "event_id")
 
 
+def in_all_files(table: Table, column: str) -> list:
+    files = local_path(table.home).rglob("*.parquet")
+    return [cell for file in files for cell in pq.ParquetFile(file).read()[column].to_pylist()]
+
+
+def test_later_nights_neither_reload_archived_events_nor_lose_them_from_gold(namespace):
+    events = [raw_event("a", lat=0.0), raw_event("b", 60, lat=1.0, lon=270.0)]
+    events.append(raw_event("c", 120, lat=3.0))
+    for night in (4, 5, 6):
+        add_to_bronze(namespace, *events)
+        run_night(namespace, date(2025, 3, night))
+        assert tuples(namespace.silver.read(), "event_id", "represents") == [("a", 3)]
+        assert tuples(namespace.gold.read(), "total_events", "distance_km") == [(3, 333.58)]
+    assert in_all_files(namespace.silver, "event_id") == ["a"]
+
+    add_to_bronze(namespace, raw_event("late", 90, lat=0.0))
+    for refresh in (lambda: run_night(namespace, date(2025, 3, 7)), lambda: build_gold(namespace)):
+        refresh()
+        assert tuples(namespace.gold.read(), "total_events", "distance_km") == [(4, 555.97)]
+
+
+def test_a_stream_that_starts_after_retention_sees_the_archived_events(namespace):
+    add_to_silver(namespace, event("a"), event("b", 60))
+    maintenance.apply_retention(namespace, CUTOFF)
+    track_sessions(namespace)
+    assert tuples(namespace.table("sessions").read(), "events") == [(2,)]
+
+
+def test_erasure_leaves_no_name_in_any_file_even_if_interrupted(spark, namespace, monkeypatch):
+    seed_register(namespace, frame(spark, "truck_details", [{"truck_id": "B", "driver": "Zoë "}]))
+    drivers = ["Zoe", "Zoe", " ZOË", None]
+    add_to_silver(namespace, *(event(f"{n}", n, driver=name) for n, name in enumerate(drivers)))
+    add_to_silver(namespace, event(None, event_ts=None, driver="Zoe"))
+    maintenance.apply_retention(namespace, CUTOFF)
+    for _ in range(2):
+        build_gold(namespace)
+
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(Table, "replace")
+        erase_former_drivers(namespace)
+    assert erase_former_drivers(namespace).isEmpty()
+    for table in (namespace.silver, namespace.archive, namespace.gold):
+        assert set(in_all_files(table, "driver")) <= {" ZOË", None}
+    days = tuples(namespace.gold.read(), "driver", "total_events")
+    assert days == [(" ZOË", 1), (None, 1), (None, 3)]
+
+
 @pytest.fixture(scope="module")
 def register(spark):
     regions = ["East"] * 21 + [None] * 10 + ["West"]

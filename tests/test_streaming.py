@@ -53,7 +53,7 @@ def results_after_crashes(request, spark, awkward_dataset):
             patch.setattr(Table, write, crashing(getattr(Table, write)))
         patch.setattr(runner, "run_until_drained", restarting)
         results = run_side_by_side(spark, selected_jobs(request), awkward_dataset)
-    crashed_namespaces = {table.split(".")[0] for table in attempts}
+    crashed_namespaces = {table.split(".")[1] for table in attempts}
     assert len(crashed_namespaces) == len(results)
     return results
 

@@ -1,33 +1,47 @@
 """Tables take each load once, survive interrupted writes and outlive their session."""
 
+from contextlib import suppress
+from dataclasses import replace
 from datetime import date, timedelta
 from itertools import count
-from shutil import copyfile
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from fleetlens.session import materialize, session_settings, shared_folder
+from fleetlens.operators.sizing import rough_row_count
+from fleetlens.session import discard, materialize, session_settings, shared_folder, working_tables
+from fleetlens.sources.catalog import CatalogEntry
 from fleetlens.sources.files import Files
 from fleetlens.sources.namespace import Namespace
-from fleetlens.sources.tables import on_dates
+from fleetlens.sources.tables import Load, on_dates
 from tests.building import as_in_a_new_process, columns, local_path
 from tests.comparing import tuples
 
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
 STORED = [("a", MONDAY), ("b", TUESDAY), ("c", None)]
+FIRST, SECOND = Load("stream", 0), Load("stream", 1)
+STEPS = [(DataFrameWriter, "save"), (CatalogEntry, "_alter"), (Files, "_put")]
+
+
+def replayed(load: Load) -> Load:
+    return replace(load, is_replay=True)
 
 
 @pytest.fixture
 def table(spark, namespace):
     ids, days = zip(*STORED)
-    namespace.table("things").append(columns(spark, id=ids, day=days), "day", "first")
+    namespace.table("things").append(columns(spark, id=ids, day=days), "day")
     return namespace.table("things")
 
 
-def test_a_repeated_load_is_skipped_and_reports_its_first_count(spark, table):
-    assert table.append(columns(spark, id="x", day=[MONDAY]), "day", "first") == 3
-    assert tuples(table.read()) == STORED
+def test_a_replay_appends_only_the_rows_that_are_missing(spark, namespace):
+    table, whole_load = namespace.table("things"), [*STORED, ("a", MONDAY), ("d", None)]
+    ids, days = zip(*whole_load)
+    table.append(columns(spark, id=ids[:3], day=days[:3]), "day", FIRST, "written_ts")
+    rows = columns(spark, id=ids, day=days)
+    assert [table.append(rows, "day", replayed(FIRST), "written_ts") for _ in range(2)] == [2, 0]
+    assert tuples(table.read(), "id", "day") == sorted(whole_load)
 
 
 def test_appends_match_columns_by_name_and_add_new_ones(spark, table):
@@ -41,17 +55,19 @@ def test_replace_changes_the_schema_without_disturbing_a_reader(spark, namespace
     table = namespace.table("things")
     table.replace(columns(spark, id="ab"))
     opened_before = table.read()
-    table.replace(columns(spark, size=[1]), load_id="second")
-    table.replace(columns(spark, size=[2]), load_id="second")
+    table.replace(columns(spark, size=[1]), load=SECOND)
+    table.replace(columns(spark, size=[2]), load=replayed(SECOND))
     assert tuples(opened_before) == [("a",), ("b",)]
     assert tuples(table.read()) == [(1,)]
-    assert len(table.superseded_folders()) == 1
+    table.replace(columns(spark, size=[3]))
+    assert sorted(path.name for path in local_path(table.home).iterdir()) == ["blue", "green"]
 
 
 def test_replace_partitions_leaves_the_others_alone(spark, table):
     table.replace_partitions(columns(spark, id="z", day=[MONDAY]), "day", dates=[None])
     assert tuples(table.read()) == [("b", TUESDAY), ("z", MONDAY)]
-    assert tuples(spark.read.parquet(*table.superseded_folders())) == [("a",), ("c",)]
+    every_file = spark.read.option("recursiveFileLookup", True).parquet(table.home)
+    assert tuples(every_file) == [("b",), ("z",)]
 
 
 def test_a_rewrite_with_the_wrong_row_count_changes_nothing(spark, table):
@@ -60,33 +76,56 @@ def test_a_rewrite_with_the_wrong_row_count_changes_nothing(spark, table):
     assert tuples(table.read()) == STORED
 
 
-@pytest.mark.parametrize("after_copying", [False, True])
-@pytest.mark.parametrize("failing_move", range(8))
-def test_an_interrupted_rewrite_is_seen_whole_or_not_at_all(
-    table, monkeypatch, failing_move, after_copying
-):
-    """A move may fail at once or, as in an object store, between copying and removing a file."""
-    move, moves = Files.move, count()
+@pytest.mark.parametrize("has_metastore", [True, False])
+@pytest.mark.parametrize("write", ["replace", "replace_partitions"])
+def test_a_stop_at_any_step_leaves_every_row_readable(spark, namespace, write, has_metastore):
+    """A write that stops may have cleared its target, as an overwrite does before it is done."""
+    ids, days = zip(*STORED)
+
+    def stopping(method):
+        def stop_or_go_on(target, *arguments):
+            if next(steps) == failing_step:
+                if isinstance(target, DataFrameWriter):
+                    for file in local_path(arguments[0]).rglob("*.parquet"):
+                        file.unlink()
+                raise OSError("Planned outage")
+            return method(target, *arguments)
 
-    def unreliable(files: Files, source: str, target: str) -> None:
-        if next(moves) == failing_move:
-            if after_copying:
-                local_path(target).parent.mkdir(parents=True, exist_ok=True)
-                copyfile(local_path(source), local_path(target))
-            raise OSError("Planned outage")
-        move(files, source, target)
+        return stop_or_go_on
 
-    def rewrite() -> None:
+    def rewrite(load: Load) -> None:
         rows = table.read().selectExpr("repeat(id, 2) AS id", "day")
-        table.replace_partitions(rows, "day", load_id="second")
-
-    rewritten = [(2 * name, day) for name, day in STORED]
-    monkeypatch.setattr(Files, "move", unreliable)
-    with pytest.raises(OSError, match="Planned outage"):
-        rewrite()
-    assert tuples(table.read()) in (STORED, rewritten)
-    rewrite()
-    assert tuples(table.read()) == rewritten
+        getattr(table, write)(rows, "day", load=load)
+
+    for failing_step in count():
+        name, steps = f"things_{failing_step}", count()
+        table = namespace.table(name)
+        table.append(columns(spark, id=ids, day=days), "day")
+        with pytest.MonkeyPatch.context() as patch, suppress(OSError):
+            patch.delattr(CatalogEntry, "drop")
+            for owner, method in STEPS:
+                patch.setattr(owner, method, stopping(getattr(owner, method)))
+            rewrite(SECOND)
+            break
+        if not has_metastore:
+            spark.sql(f"DROP TABLE {table.name}")
+        table = Namespace(spark, namespace.root, namespace.name).table(name)
+        assert has_metastore or table.exists()
+        assert tuples(spark.table(table.name).selectExpr("left(id, 1)", "day")) == STORED
+        rewrite(replayed(SECOND))
+        assert tuples(spark.table(table.name)) == [(2 * letter, day) for letter, day in STORED]
+    assert failing_step >= 7
+
+
+def test_a_replace_drops_the_partitions_that_it_lacks(spark, table):
+    table.replace(columns(spark, id="z", day=[MONDAY]), "day")
+    assert tuples(spark.table(table.name)) == [("z", MONDAY)]
+
+
+def test_the_size_of_a_partitioned_table_is_known_without_counting(table, monkeypatch):
+    rows = table.read()
+    monkeypatch.setattr(type(rows), "count", None)
+    assert 0 < rough_row_count(rows) < 1_000
 
 
 def test_a_load_of_many_files_arrives_whole(spark, table):
@@ -131,6 +170,15 @@ def test_intermediate_results_go_to_the_checkpoint_folder_of_the_session(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_working_tables_are_freed_but_results_and_other_files_are_not(spark, table):
+    with working_tables(spark) as keep:
+        working = materialize(spark.range(3))
+        result = keep(working.where("id > 0"))
+    discard(table.read())
+    assert not any(local_path(path).exists() for path in working.inputFiles())
+    assert (result.count(), tuples(table.read())) == (2, STORED)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/wh"})
