@@ -1,6 +1,6 @@
 """Calculations in which each row depends on the result for the row before, such as a filter.
 
-No window function expresses these, so a small Python step runs over the sorted rows in each task.
+No window function expresses these, so a Python function sweeps over the sorted rows of each task.
 Large keys are still cut into slices that run in parallel, as in the parareal method of Lions, Maday
 and Turinici (2001). Each slice first starts afresh. Where it ended gives a guess at the state that
 the next slice starts in, and slices run again until each starts just as the one before it ends.
@@ -9,6 +9,7 @@ That is the result of one pass from the beginning; good guesses get there in two
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from fleetlens.operators.joins import join_on
 from fleetlens.operators.ordered import ENDS_SLICE, IS_SLICED, SLICE, in_slices
-from fleetlens.session import materialize
+from fleetlens.session import discard, materialize, next_pass
 
 STARTS_GROUP = "_starts_group"
 # States that differ by less than this in every field differ only by floating-point noise.
@@ -24,6 +25,9 @@ _SAME_STATE = 1e-12
 
 # Takes the state so far, None on a key's first row, and the row's inputs; returns the new state.
 Step = Callable[..., tuple]
+# Takes a mask of the rows of a batch that begin a stretch, the state before each stretch, and the
+# input columns; returns one column per field of the state.
+Sweep = Callable[..., Sequence]
 # Takes the start and the end of a slice's last run, and a new start; guesses the new end.
 Shortcut = Callable[[tuple | None, tuple, tuple], tuple]
 
@@ -34,13 +38,25 @@ def in_sorted_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return rows.withColumn(STARTS_GROUP, is_first).sortWithinPartitions(*keys, *order)
 
 
+def row_by_row(step: Step) -> Sweep:
+    """A sweep for a calculation that cannot be done on whole columns."""
+
+    def sweep(is_first: np.ndarray, starts: list, *columns: np.ndarray) -> Sequence:
+        states, waiting = [], iter(starts)
+        for first, *values in zip(is_first.tolist(), *(column.tolist() for column in columns)):
+            states.append(step(next(waiting) if first else states[-1], *values))
+        return list(zip(*states))
+
+    return sweep
+
+
 def scan(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     inputs: Sequence[str],
     state: str,
-    step: Step,
+    sweep: Sweep,
     shortcut: Shortcut = lambda start, end, new_start: end,
 ) -> DataFrame:
     """Add to each row the state after it, whose numeric fields `state` declares in DDL.
@@ -52,7 +68,7 @@ def scan(
     slice_keys = [*keys, SLICE]
 
     def run(started: DataFrame) -> DataFrame:
-        return _step_through(in_sorted_groups(started, slice_keys, order), inputs, step)
+        return _swept(in_sorted_groups(started, slice_keys, order), inputs, sweep)
 
     def starting_from(starts: DataFrame, sliced: DataFrame, how: str) -> DataFrame:
         one_per_slice = F.broadcast(starts.select(*slice_keys, "_start"))
@@ -65,13 +81,14 @@ def scan(
     sliced = in_slices(rows, keys, order)
     needed = dict.fromkeys([*slice_keys, ENDS_SLICE, *order, *inputs])
     large = materialize(sliced.where(IS_SLICED).select(*needed))
-    tried = trials(large.withColumn("_start", F.lit(None).cast(state_type)))
+    slices = tried = trials(large.withColumn("_start", F.lit(None).cast(state_type)))
     while True:
-        slices = materialize(_with_revised_starts(tried, keys, shortcut))
+        slices = next_pass(slices, _with_revised_starts(tried, keys, shortcut))
         if (changed := slices.where("_changed")).isEmpty():
             break
         settled = slices.where(~F.col("_changed")).drop("_changed")
         tried = settled.unionByName(trials(starting_from(changed, large, "inner")))
+    discard(large)
 
     handed_on = slices.withColumns({SLICE: F.col(SLICE) + 1, "_start": F.col("_end")})
     return run(starting_from(handed_on, sliced, "left")).select(*rows.columns, *state_type.names)
@@ -100,19 +117,19 @@ def _with_revised_starts(tried: DataFrame, keys: Sequence[str], shortcut: Shortc
     return unchanged.groupBy(*keys).applyInArrow(revise, unchanged.schema)
 
 
-def _step_through(rows: DataFrame, inputs: Sequence[str], step: Step) -> DataFrame:
+def _swept(rows: DataFrame, inputs: Sequence[str], sweep: Sweep) -> DataFrame:
     """Add the state's fields to sorted groups of rows, each group beginning from its `_start`."""
 
     def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = None
         for batch in batches:
-            starts = map(_state, batch["_start"].filter(batch[STARTS_GROUP]).to_pylist())
-            columns = (batch[name].to_numpy(False).tolist() for name in (STARTS_GROUP, *inputs))
-            states = []
-            for is_first, *values in zip(*columns):
-                state = step(next(starts) if is_first else state, *values)
-                states.append(state)
-            for field, column in zip(batch["_start"].type, zip(*states)):
+            starts = list(map(_state, batch["_start"].filter(batch[STARTS_GROUP]).to_pylist()))
+            is_first = batch[STARTS_GROUP].to_numpy(False, writable=True)
+            if not is_first[0]:
+                is_first[0], starts = True, [state, *starts]
+            states = sweep(is_first, starts, *(batch[name].to_numpy(False) for name in inputs))
+            state = tuple(column[-1] for column in states)
+            for field, column in zip(batch["_start"].type, states):
                 batch = batch.append_column(field, pa.array(column, field.type))
             yield batch
 

@@ -5,7 +5,8 @@ the fixes of many trips line the roads densely. So:
 
 1. The fixes in each cell of about 100 metres become one node, at their mean position.
 2. Each node is linked to its nearest neighbour in each of eight directions, unless the way over
-   another neighbour is better.
+   another neighbour is better. The search widens ring by ring among ever fewer nodes, so that
+   long links bridge the gaps in sparsely sampled roads.
 3. Each hop is matched to the path between its ends with the least sum of squared link lengths.
    That path prefers many short links to one long one, so it follows the line of fixes.
 4. The links that hops were matched to are the roads.
@@ -14,32 +15,38 @@ A hop that finds no such path without a long detour stays unmatched and counts a
 """
 
 import math
+from collections import defaultdict
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.geo import KM_PER_DEGREE, cell_at, cell_index, cell_key, wrap_longitude
-from fleetlens.functions.readings import is_moving
-from fleetlens.operators.graphs import Links, adjacency, explore
+from fleetlens.functions.geo import cell_at, haversine_km, wrap_longitude
+from fleetlens.functions.readings import is_moving, reachable_km
+from fleetlens.operators.graphs import adjacency, explore
 from fleetlens.operators.joins import lookup
+from fleetlens.operators.proximity import cube_at, in_cubes_around
 from fleetlens.operators.sizing import on_all_cores
-from fleetlens.operators.tracks import is_possible_hop
+from fleetlens.operators.tracks import MAX_GAP_SECONDS, is_possible_hop
 from fleetlens.plans.tracks.episodes import continues_run, speed_runs, speed_steps
 from fleetlens.schemas import EVENT_COLUMNS
 from fleetlens.session import materialize
 from fleetlens.sources.datasets import load
 
 NODES_PER_DEGREE = 1024
-LONGEST_LINK_KM = 2.0
-LONGEST_HOP_KM = 8.0
 LONGEST_DETOUR = 1.5
-
-# Neighbours are sought in the surrounding blocks and paths in the surrounding tiles. The grid of
-# nodes bounds how many either holds, however many events there are.
-_BLOCKS_PER_DEGREE = 32
-_TILES_PER_DEGREE = 4
-_TILE_MARGIN_DEGREES = 0.1
+HOPS_PER_TASK = 2_000
+
+# A hop's nodes can be this much farther apart than its fixes.
+_NODE_SLACK_KM = 0.3
+# No path within the detour gets farther from a hop's start than this many times its length.
+_REACH_PER_KM = (1 + LONGEST_DETOUR) / 2
+# The widest ring holds the paths of the longest hop that a truck can make within a trip.
+_WIDEST_RING_KM = _REACH_PER_KM * (reachable_km(MAX_GAP_SECONDS) + _NODE_SLACK_KM)
+_RINGS_KM = [_WIDEST_RING_KM / 4**step for step in (3, 2, 1, 0)]
+# Paths are sought within tiles, which are cubes. The grid of nodes bounds how many a tile holds.
+_NARROWEST_TILE_KM = 24.0
 
 _HOP = ["from_node", "to_node"]
 _LEG_SCHEMA = (
@@ -50,18 +57,17 @@ _LEG_SCHEMA = (
 class RoadNetwork:
     """The roads inferred from a table of Silver events, and the trips matched to them."""
 
-    def __init__(self, events: DataFrame):
-        is_short = F.col("hop_km") <= LONGEST_HOP_KM
+    def __init__(self, events: DataFrame, hops_per_task: int = HOPS_PER_TASK):
         ends = {
             "from_node": cell_at("previous_lat", "previous_lon", NODES_PER_DEGREE),
             "to_node": cell_at("lat", "lon", NODES_PER_DEGREE),
-            "is_driven": continues_run(is_moving) & is_possible_hop() & is_short,
+            "is_driven": continues_run(is_moving) & is_possible_hop(),
         }
         readings = events.select(*EVENT_COLUMNS, "driver")
         self._steps = materialize(speed_steps(readings).where(is_moving()).withColumns(ends))
         driven = self._steps.where("is_driven")
         self._nodes = materialize(_nodes(driven))
-        self._legs = materialize(_matched_legs(driven, _links(self._nodes)))
+        self._legs = materialize(_matched_legs(driven, _links(self._nodes), hops_per_task))
 
     def segments(self) -> DataFrame:
         """The road segments, each once, with the number of hops that ran along it either way."""
@@ -100,20 +106,37 @@ def _nodes(hops: DataFrame) -> DataFrame:
 
 
 def _links(nodes: DataFrame) -> DataFrame:
-    """Each node's nearest neighbour per direction: source, target, km, and the source's place."""
-    blocks = _cells_around(_BLOCKS_PER_DEGREE, 1 / _BLOCKS_PER_DEGREE)
-    sources = on_all_cores(nodes, "node").withColumn("block", F.explode(blocks))
-    targets = nodes.withColumn("block", cell_at("lat", "lon", _BLOCKS_PER_DEGREE)).toDF(
-        "target", "target_lat", "target_lon", "block"
-    )
+    """The links of all rings: source, target, km, and the source's place.
+
+    From the second ring on, one node stands for each cube as wide as the ring before, so that
+    every node is compared with a bounded number of others.
+    """
+    rings = []
+    for km in _RINGS_KM:
+        rings.append(_links_within(nodes, km))
+        chosen = nodes.groupBy(cube_at("lat", "lon", F.lit(km)))
+        nodes = chosen.agg(*(F.min_by(name, "node").alias(name) for name in nodes.columns))
+        nodes = nodes.select("node", "lat", "lon")
+    return reduce(DataFrame.union, rings)
+
+
+def _links_within(nodes: DataFrame, km: float) -> DataFrame:
+    """Each node's nearest neighbour per direction, if it is within `km`."""
+    width = F.lit(2.01 * km)
+    sources = in_cubes_around(on_all_cores(nodes, "node"), "lat", "lon", F.lit(km), width)
+    targets = nodes.select("*", cube_at("lat", "lon", width))
+    targets = targets.toDF("target", "target_lat", "target_lon", "_cube")
     middle = F.radians((F.col("lat") + F.col("target_lat")) / 2)
     east = wrap_longitude(F.col("target_lon") - F.col("lon")) * F.cos(middle)
-    north = F.col("target_lat") - F.col("lat")
+    measures = {
+        "km": haversine_km("lat", "lon", "target_lat", "target_lon"),
+        "angle": F.atan2(F.col("target_lat") - F.col("lat"), east),
+    }
     direction = F.pmod(F.rint(F.col("angle") * 4 / math.pi), F.lit(8))
     return (
-        sources.join(targets, "block")
-        .withColumns({"km": KM_PER_DEGREE * F.hypot(east, north), "angle": F.atan2(north, east)})
-        .where((F.col("node") != F.col("target")) & (F.col("km") <= LONGEST_LINK_KM))
+        sources.join(targets, "_cube")
+        .withColumns(measures)
+        .where((F.col("node") != F.col("target")) & (F.col("km") <= km))
         .groupBy(F.col("node").alias("source"), "lat", "lon", direction)
         .agg(F.min(F.struct("km", "target", "angle")).alias("nearest"))
         .groupBy("source", "lat", "lon")
@@ -131,53 +154,78 @@ def _without_shortcuts(links: Column) -> Column:
     return F.filter(links, is_needed)
 
 
-def _matched_legs(hops: DataFrame, links: DataFrame) -> DataFrame:
+def _matched_legs(hops: DataFrame, links: DataFrame, hops_per_task: int) -> DataFrame:
     """One row per distinct hop between two nodes and link on its path."""
-    distinct_hops = (
+    dealt = materialize(_in_shares(hops, hops_per_task))
+    shares = materialize(dealt.select("ring", "_cube", "share").distinct())
+    links = links.withColumn("ring", F.explode(F.lit(_RINGS_KM[1:])))
+    nearby = in_cubes_around(links, "lat", "lon", F.col("ring"), _tile_width())
+    task = ["ring", "_cube", "share"]
+    offered = nearby.join(shares, ["ring", "_cube"]).select(
+        *task, "source", "target", (F.col("km") ** 2).alias("cost")
+    )
+    together = dealt.alias("hops").groupBy(*task).cogroup(offered.groupBy(*task))
+    return together.applyInPandas(_match_share, _LEG_SCHEMA)
+
+
+def _in_shares(hops: DataFrame, hops_per_task: int) -> DataFrame:
+    """Distinct hops with the `ring` that holds their paths, their tile, and a `share` of its work.
+
+    A busy tile has many shares. Hops from the same node stay together, as one search serves them.
+    """
+    reach = _REACH_PER_KM * F.col("straight_km")
+    ring = F.coalesce(*(F.when(reach <= km, km) for km in _RINGS_KM[1:-1]), F.lit(_RINGS_KM[-1]))
+    distinct = materialize(
         hops.where("from_node != to_node")
-        .groupBy(cell_at("previous_lat", "previous_lon", _TILES_PER_DEGREE).alias("tile"), *_HOP)
-        .agg(F.count("*").alias("hops"), F.max("hop_km").alias("straight_km"))
+        .groupBy(*_HOP)
+        .agg(
+            F.count("*").alias("hops"),
+            (F.max("hop_km") + _NODE_SLACK_KM).alias("straight_km"),
+            *(F.min(f"previous_{axis}").alias(axis) for axis in ("lat", "lon")),
+        )
+        .withColumn("ring", ring)
+        .withColumn("_cube", cube_at("lat", "lon", _tile_width()))
     )
-    tiles = F.explode(_cells_around(_TILES_PER_DEGREE, _TILE_MARGIN_DEGREES)).alias("tile")
-    tile_links = links.select(tiles, "source", "target", (F.col("km") ** 2).alias("cost"))
-    together = distinct_hops.groupBy("tile").cogroup(tile_links.groupBy("tile"))
-    return together.applyInPandas(_match_tile, _LEG_SCHEMA)
+    tiles = distinct.groupBy("ring", "_cube").agg(F.ceil(F.count("*") / hops_per_task).alias("n"))
+    busy = lookup(distinct, materialize(tiles.where("n > 1")), ["ring", "_cube"])
+    return busy.withColumn("share", F.pmod(F.xxhash64("from_node"), F.coalesce("n", F.lit(1))))
 
 
-def _match_tile(hops: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
+def _tile_width() -> Column:
+    return F.greatest(2.01 * F.col("ring"), F.lit(_NARROWEST_TILE_KM))
+
+
+def _match_share(hops: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
     reverse = links.rename(columns={"source": "target", "target": "source"})
-    roads = adjacency(pd.concat([links, reverse]).drop_duplicates())
-    legs = []
-    for _, start, goal, count, straight_km in hops.itertuples(index=False):
-        path = _path(roads, start, goal, straight_km**2)
-        if sum(km for _, _, km in path) <= LONGEST_DETOUR * straight_km:
-            legs += [(start, goal, count, *leg) for leg in path]
+    roads = adjacency(pd.concat([links, reverse]).drop_duplicates(["source", "target"]))
+    goals_of, legs = defaultdict(dict), []
+    for start, goal, *hop in hops[[*_HOP, "hops", "straight_km"]].itertuples(index=False):
+        goals_of[start][goal] = hop
+
+    for start, goals in goals_of.items():
+        reached, limit = {}, max(straight_km for _, straight_km in goals.values()) ** 2
+        for node, cost, before in explore(roads, [(start, 0.0)], limit):
+            reached[node] = cost, before
+            if node in goals:
+                count, straight_km = goals.pop(node)
+                path = _path_to(node, reached)
+                is_direct = sum(km for _, _, km in path) <= LONGEST_DETOUR * straight_km
+                if is_direct and cost <= straight_km**2:
+                    legs += [(start, node, count, *leg) for leg in path]
+                if not goals:
+                    break
     return pd.DataFrame(legs, columns=[*_HOP, "hops", "source", "target", "km"])
 
 
-def _path(roads: Links, start: int, goal: int, limit: float) -> list[tuple[int, int, float]]:
-    """The cheapest path as legs of (source, target, km); empty if it costs more than `limit`."""
-    reached = {}
-    for node, cost, before in explore(roads, [(start, 0.0)], limit):
-        reached[node] = cost, before
-        if node == goal:
-            break
-    legs, node = [], goal if goal in reached else start
-    while node != start:
-        cost, before = reached[node]
-        legs.append((before, node, math.sqrt(cost - reached[before][0])))
+def _path_to(node: int, reached: dict[int, tuple[float, int]]) -> list[tuple[int, int, float]]:
+    """The legs of (source, target, km) by which a search has reached a node."""
+    legs = []
+    while (before := reached[node][1]) != node:
+        legs.append((before, node, math.sqrt(reached[node][0] - reached[before][0])))
         node = before
     return legs
 
 
-def _cells_around(cells_per_degree: int, margin_degrees: float) -> Column:
-    """The cells within a margin of at most one cell around `lat` and `lon`."""
-    shifts = (-margin_degrees, 0, margin_degrees)
-    rows = [cell_index(F.col("lat") + shift, cells_per_degree) for shift in shifts]
-    columns = [cell_index(wrap_longitude(F.col("lon") + s), cells_per_degree) for s in shifts]
-    return F.array_distinct(F.array(*(cell_key(y, x) for y in rows for x in columns)))
-
-
 def matched_trips(events: DataFrame) -> DataFrame:
     """Each trip with its length along the inferred roads, beside the sum of its straight hops."""
     return RoadNetwork(events).trips()

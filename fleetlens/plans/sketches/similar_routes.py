@@ -79,9 +79,10 @@ def _proposed(shapes: DataFrame) -> DataFrame:
 def _measured(pairs: DataFrame, shapes: DataFrame) -> DataFrame:
     masks = shapes.select("shape", "block", "mask")
     shared = F.sum(F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))))
+    halves = lookup(materialize(pairs), masks, ["shape"], "inner")
+    other_masks = masks.toDF("other_shape", "block", "other_mask")
     return (
-        pairs.join(masks, "shape")
-        .join(masks.toDF("other_shape", "block", "other_mask"), ["other_shape", "block"])
+        lookup(halves, other_masks, ["other_shape", "block"], "inner")
         .groupBy("shape", "other_shape", "cells", "other_cells")
         .agg((shared / (F.col("cells") + F.col("other_cells") - shared)).alias("similarity"))
         .where(F.col("similarity") >= LEAST_SIMILARITY)

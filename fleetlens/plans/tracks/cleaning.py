@@ -2,6 +2,7 @@
 
 from math import asin, cos, radians, sin, sqrt
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from fleetlens.functions.geo import EARTH_RADIUS_KM
 from fleetlens.functions.readings import reachable_km
 from fleetlens.functions.times import MICROS_PER_SECOND
 from fleetlens.operators.joins import lookup
-from fleetlens.operators.scan import scan
+from fleetlens.operators.scan import row_by_row, scan
 from fleetlens.operators.tracks import (
     TRACK_ORDER,
     TRUCK,
@@ -46,7 +47,7 @@ def distance_without_glitches(events: DataFrame) -> DataFrame:
     fixes = lookup(_fixes(events, TRUCK_DAY), with_glitches, TRUCK_DAY, "left_semi")
     state = "kept_micros bigint, kept_lat double, kept_lon double, dropped int, km double"
     cleaned = (
-        scan(fixes, TRUCK_DAY, TRACK_ORDER, _FIX, state, _judge_fix, _judge_slice)
+        scan(fixes, TRUCK_DAY, TRACK_ORDER, _FIX, state, row_by_row(_judge_fix), _judge_slice)
         .groupBy(*TRUCK_DAY)
         .agg(F.sum("dropped").alias("dropped"), F.sum("km").alias("km"))
     )
@@ -64,7 +65,7 @@ def smoothed_tracks(events: DataFrame) -> DataFrame:
     """The estimate of a Kalman filter on position after each event, over a truck's history."""
     state = "estimate_micros bigint, smooth_lat double, smooth_lon double, variance_m2 double"
     fixes = _fixes(events, TRUCK)
-    estimates = scan(fixes, TRUCK, TRACK_ORDER, _FIX, state, _update_estimate, _skip_slice)
+    estimates = scan(fixes, TRUCK, TRACK_ORDER, _FIX, state, _filter_batch, _skip_slice)
     return estimates.select(
         "event_id", "truck_id", "event_ts", "smooth_lat", "smooth_lon", "variance_m2"
     )
@@ -92,14 +93,62 @@ def _judge_slice(start: tuple | None, end: tuple, new_start: tuple) -> tuple:
     return judged if is_dropped else end
 
 
-def _update_estimate(state: tuple | None, micros: int, lat: float, lon: float) -> tuple:
-    if state is None:
-        return micros, lat, lon, FIX_VARIANCE_M2
-    last_micros, last_lat, last_lon, variance = state
-    variance += DRIFT_M2_PER_SECOND * (micros - last_micros) / MICROS_PER_SECOND
-    gain = variance / (variance + FIX_VARIANCE_M2)
-    new_lon = _wrapped(last_lon + gain * _wrapped(lon - last_lon))
-    return micros, last_lat + gain * (lat - last_lat), new_lon, FIX_VARIANCE_M2 * gain
+def _filter_batch(
+    is_first: np.ndarray, starts: list, micros: np.ndarray, lat: np.ndarray, lon: np.ndarray
+) -> list[np.ndarray]:
+    """Filter all tracks of a batch at once, by composing the steps of the filter in doubling runs.
+
+    The estimate is carried as its offset from the latest fix, which each step shrinks by the gain.
+    """
+    fresh = zip(micros[is_first], lat[is_first], lon[is_first])
+    *earlier, variances = zip(*(start or (*fix, np.inf) for start, fix in zip(starts, fresh)))
+    changes = [np.diff(column, prepend=0) for column in (micros, lat, lon)]
+    for change, column, before in zip(changes, (micros, lat, lon), earlier):
+        change[is_first] = column[is_first] - before
+    elapsed, north, east = changes
+
+    drift = DRIFT_M2_PER_SECOND * elapsed / MICROS_PER_SECOND
+    drift[is_first] += variances
+    gains = _gains(is_first, drift / FIX_VARIANCE_M2)
+
+    # The short way round is measured from the estimate, but it is nearly always that from the fix.
+    turns = _turns(east)
+    while True:
+        lon_offsets = _offsets(is_first, gains, east - 360 * turns)
+        revised = _turns(east - np.where(is_first, 0, np.roll(lon_offsets, 1)))
+        if np.array_equal(revised, turns):
+            break
+        turns = revised
+    smooth_lon = lon + lon_offsets - 360 * _turns(lon + lon_offsets)
+    return [micros, lat + _offsets(is_first, gains, north), smooth_lon, FIX_VARIANCE_M2 * gains]
+
+
+def _gains(is_first: np.ndarray, drift: np.ndarray) -> np.ndarray:
+    """Each gain is (g + drift) / (g + drift + 1) of the gain g before it, which is 0 at first.
+
+    Maps of the form (a g + b) / (c g + 1) compose to a map of the same form.
+    """
+    a = np.where(is_first, 0, 1 / (drift + 1))
+    b, c = np.where(np.isinf(drift), 1, drift) / np.where(np.isinf(drift), 1, drift + 1), a.copy()
+    for run in (2**power for power in range(len(a).bit_length())):
+        (a1, b1, c1), (a2, b2, c2) = (a[:-run], b[:-run], c[:-run]), (a[run:], b[run:], c[run:])
+        composed = np.array([a2 * a1 + b2 * c1, a2 * b1 + b2, c2 * a1 + c1]) / (c2 * b1 + 1)
+        a[run:], b[run:], c[run:] = composed
+    return b
+
+
+def _offsets(is_first: np.ndarray, gains: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Each offset is (1 - gain) times the offset before it, which is 0 at first, less the move."""
+    factors, offsets = np.where(is_first, 0, 1 - gains), (gains - 1) * moves
+    for run in (2**power for power in range(len(moves).bit_length())):
+        offsets[run:] += factors[run:] * offsets[:-run]
+        factors[run:] = factors[run:] * factors[:-run]
+    return offsets
+
+
+def _turns(degrees: np.ndarray) -> np.ndarray:
+    """The full turns that have to be taken off to bring angles within ±180."""
+    return np.sign(degrees) * np.ceil((np.abs(degrees) - 180) / 360)
 
 
 def _skip_slice(start: tuple | None, end: tuple, new_start: tuple) -> tuple:

@@ -1,80 +1,130 @@
 """Shrinking daily tracks with the method of Douglas and Peucker.
 
 The method splits a track at the point farthest from its chord, until no point is too far. Tasks do
-that in numpy, for all tracks of a batch at once. A very long track is first cut into slices whose
-ends are kept, which costs a few points but no accuracy. Distances are measured in a plane that
-touches the Earth at the track's first position.
+that in numpy, for all tracks of a batch at once. A track that is too long for a task is first split
+in the same way by Spark aggregations. Distances are measured in a plane that touches the Earth at
+the track's first position.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.geo import wrap_longitude
-from fleetlens.operators.ordered import IS_SLICED, SLICE, in_slices
+from fleetlens.operators.joins import lookup
+from fleetlens.operators.ordered import with_row_number
 from fleetlens.operators.scan import STARTS_GROUP, in_sorted_groups
 from fleetlens.operators.tracks import TRACK_ORDER, TRUCK_DAY, track_events
+from fleetlens.session import discard, materialize, next_pass
 from fleetlens.sources.datasets import load
 
 TOLERANCE_M = 50.0
 METRES_PER_DEGREE = 111_195
 
-# A cut keeps two points, as every track does anyway, so cuts add about a twentieth at most.
-_TRACKS_PER_CUT = 20
-_MOST_POINTS_IN_MEMORY = 1_000_000
+POINTS_PER_TASK = 500_000
+# A zigzag can make every split take just one point off a piece. A piece that is still too long
+# after this many passes is split at the farthest point of its middle half instead.
+_FREE_PASSES = 32
 
 
-def simplified_tracks(events: DataFrame, tolerance_m: float = TOLERANCE_M) -> DataFrame:
+def simplified_tracks(
+    events: DataFrame, tolerance_m: float = TOLERANCE_M, points_per_task: int = POINTS_PER_TASK
+) -> DataFrame:
     """The events that keep each truck-day's shape to within the tolerance."""
-    track = track_events(events).select(*TRUCK_DAY, *TRACK_ORDER, "lat", "lon")
-    rows, tracks = track.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*TRUCK_DAY))).first()
-    fewest_rows = min(_TRACKS_PER_CUT * rows // max(tracks, 1), _MOST_POINTS_IN_MEMORY)
-    points = _in_plane(in_slices(track, TRUCK_DAY, TRACK_ORDER, fewest_rows))
 
     def simplify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slices in _whole_groups(batches):
-            x, y, starts = (slices[name].to_numpy() for name in ("x", "y", STARTS_GROUP))
-            yield from slices.filter(_kept_points(x + 1j * y, starts, tolerance_m)).to_batches()
-
-    ordered = in_sorted_groups(points, [*TRUCK_DAY, SLICE], TRACK_ORDER)
-    kept = ordered.mapInArrow(simplify, ordered.schema)
-    return kept.select("event_id", "truck_id", "event_ts", "lat", "lon")
-
-
-def _in_plane(sliced: DataFrame) -> DataFrame:
-    """Add `x` and `y`, in metres from the first position of the truck-day."""
-    position = F.struct("lat", "lon")
-    # One row per track that was cut, so their number is bounded like that of the slices.
-    origins = (
-        sliced.where(F.col(IS_SLICED) & (F.col(SLICE) == 0))
-        .groupBy(*TRUCK_DAY)
-        .agg(F.min_by(position, F.struct(*TRACK_ORDER)).alias("origin"))
-    )
-    first = F.first(position).over(Window.partitionBy(*TRUCK_DAY, SLICE).orderBy(*TRACK_ORDER))
+        for pieces in _whole_groups(batches):
+            x, y, starts = (pieces[name].to_numpy() for name in ("x", "y", STARTS_GROUP))
+            yield from pieces.filter(_kept_points(x + 1j * y, starts, tolerance_m)).to_batches()
+
+    def kept_of(points: DataFrame, keys: list[str]) -> DataFrame:
+        ordered = in_sorted_groups(points, keys, TRACK_ORDER)
+        return ordered.mapInArrow(simplify, ordered.schema)
+
+    result = ["event_id", "truck_id", "event_ts", "lat", "lon"]
+    track = track_events(events).select(*TRUCK_DAY, *TRACK_ORDER, "lat", "lon")
+    sizes = track.groupBy(*TRUCK_DAY).count()
+    long = materialize(sizes.where(F.col("count") > points_per_task).drop("count"))
+
+    first = F.first(F.struct("lat", "lon")).over(Window.partitionBy(TRUCK_DAY).orderBy(TRACK_ORDER))
+    short = lookup(track, long, TRUCK_DAY, "left_anti").withColumn("origin", first)
+    kept = kept_of(_in_plane(short), TRUCK_DAY).select(*result)
+    if long.isEmpty():
+        return kept
+    pieces = _in_pieces(lookup(track, long, TRUCK_DAY, "left_semi"), tolerance_m, points_per_task)
+    # A piece begins with the point that ends the one before it.
+    own = kept_of(pieces, [*TRUCK_DAY, "piece"]).where("number > piece OR number = 1")
+    return kept.union(own.select(*result))
+
+
+def _in_plane(points: DataFrame) -> DataFrame:
+    """Turn the `origin` of each point's track into `x` and `y`, in metres from there."""
     east = wrap_longitude(F.col("lon") - F.col("origin.lon")) * F.cos(F.radians("origin.lat"))
     north = F.col("lat") - F.col("origin.lat")
-    return (
-        sliced.join(F.broadcast(origins), TRUCK_DAY, "left")
-        .withColumn("origin", F.coalesce("origin", first))
-        .withColumns({"x": METRES_PER_DEGREE * east, "y": METRES_PER_DEGREE * north})
-        .drop("origin")
+    plane = {"x": METRES_PER_DEGREE * east, "y": METRES_PER_DEGREE * north}
+    return points.withColumns(plane).drop("origin")
+
+
+def _in_pieces(tracks: DataFrame, tolerance_m: float, most_points: int) -> DataFrame:
+    """Split tracks at their farthest points until each `piece` fits a task or is straight.
+
+    Points get a `number` within their track, and a piece has that of its first point. Of a
+    straight piece only the ends are returned.
+    """
+    origin = F.min_by(F.struct("lat", "lon"), F.struct(*TRACK_ORDER)).alias("origin")
+    origins = materialize(tracks.groupBy(*TRUCK_DAY).agg(origin))
+    numbered = with_row_number(tracks, TRUCK_DAY, TRACK_ORDER, "number")
+    stored = materialize(_in_plane(lookup(numbered, origins, TRUCK_DAY)))
+    point = F.struct("number", "x", "y")
+    ends = stored.groupBy(*TRUCK_DAY).agg(F.min(point).alias("first"), F.max(point).alias("last"))
+    unsplit, finished = lookup(stored, materialize(ends), TRUCK_DAY), []
+
+    number, first, last = F.col("number"), F.col("first.number"), F.col("last.number")
+    is_straight = F.col("worst") <= tolerance_m
+    before = F.struct("first", F.col("split").alias("last"))
+    after = F.struct(F.col("split").alias("first"), "last")
+    parts = F.array(
+        F.when(is_straight & number.isin(first, last), F.struct("first", "last")),
+        F.when(~is_straight & (number <= F.col("split.number")), before),
+        F.when(~is_straight & (number >= F.col("split.number")), after),
     )
+    while not unsplit.isEmpty():
+        is_central = 4 * F.least(number - first, last - number) >= last - first
+        claim = F.struct(is_central | F.lit(len(finished) < _FREE_PASSES), _offset(), -number)
+        splits = unsplit.groupBy(*TRUCK_DAY, "first")
+        splits = splits.agg(F.max(_offset()).alias("worst"), F.max_by(point, claim).alias("split"))
+        split = lookup(unsplit, materialize(splits), [*TRUCK_DAY, "first"])
+        columns = [*tracks.columns, "number", "x", "y"]
+        split = split.select(*columns, "worst", F.inline(F.array_compact(parts)))
+        stored = next_pass(stored, split)
+        fits = is_straight | (last - first < most_points)
+        finished.append(materialize(stored.where(fits).select(*columns, first.alias("piece"))))
+        unsplit = stored.where(~fits).drop("worst")
+    discard(stored)
+    return reduce(DataFrame.union, finished)
+
+
+def _offset() -> Column:
+    """The distance of a point from the segment between the `first` and `last` of its piece."""
+    chord_x, chord_y = (F.col(f"last.{axis}") - F.col(f"first.{axis}") for axis in "xy")
+    x, y = (F.col(axis) - F.col(f"first.{axis}") for axis in "xy")
+    along = F.try_divide(x * chord_x + y * chord_y, chord_x * chord_x + chord_y * chord_y)
+    along = F.least(F.greatest(along, F.lit(0)), F.lit(1))
+    return F.hypot(x - along * chord_x, y - along * chord_y)
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup a task's sorted batches so that a group is cut only if it outgrows memory."""
+    """Regroup a task's sorted batches so that no group is cut."""
     unfinished = []
     for batch in batches:
         starts = np.flatnonzero(batch[STARTS_GROUP].to_numpy(False))
         if len(starts) and (unfinished or starts[-1]):
             yield pa.Table.from_batches([*unfinished, batch.slice(0, starts[-1])])
             unfinished, batch = [], batch.slice(starts[-1])
-        elif sum(map(len, unfinished)) >= _MOST_POINTS_IN_MEMORY:
-            yield pa.Table.from_batches(unfinished)
-            unfinished = []
         unfinished.append(batch)
     if unfinished:
         yield pa.Table.from_batches(unfinished)

@@ -1,5 +1,6 @@
 """The operators give the results of their plain forms, and spread a hot key while doing so."""
 
+import re
 from itertools import accumulate, combinations, pairwise
 from random import Random
 
@@ -10,13 +11,13 @@ from pyspark.sql import functions as F
 from fleetlens.operators.dedup import drop_known, keep_first
 from fleetlens.operators.graphs import cheapest_costs, connected_components
 from fleetlens.operators.intervals import peak_overlap, with_coverage
-from fleetlens.operators.joins import join_on, lookup, salted_join
+from fleetlens.operators.joins import join_on, lookup, salted_join, screened
 from fleetlens.operators.medians import medians
 from fleetlens.operators.nearest import with_nearest
 from fleetlens.operators.ordered import SLICE, in_slices, with_previous, with_running
 from fleetlens.operators.proximity import close_pairs
 from fleetlens.operators.runs import summarise_runs
-from fleetlens.operators.scan import scan
+from fleetlens.operators.scan import row_by_row, scan
 from fleetlens.session import session_settings
 from tests.building import at, columns, event, history
 from tests.comparing import assert_same_rows, distance_km, plan_of, records, tuples
@@ -95,6 +96,7 @@ class TestWithAHotKey:
 
     @pytest.mark.parametrize("guessed_total", [0, 10**9])
     def test_scan_is_exact_however_bad_its_guesses(self, spark, guessed_total):
+        @row_by_row
         def add(state, number):
             return (number + (state[0] if state else 0),)
 
@@ -123,6 +125,14 @@ def test_drop_known_compares_exactly_and_never_matches_null(spark, threshold):
         assert tuples(drop_known(rows, known, "id")) == [("A",), (None,)]
 
 
+@pytest.mark.usefixtures("strained")
+def test_history_is_screened_before_its_shuffle_although_the_batch_cannot_be_broadcast(spark):
+    batch, known = spark.range(990_000, 1_040_000), spark.range(1_000_000)
+    assert 10_000 <= screened(known, batch, "id").count() < 10_100
+    plan = plan_of(drop_known(batch, known, "id"))
+    assert re.search(r"SortMergeJoin LeftAnti[\s\S]*Exchange.*\n.*BroadcastHashJoin LeftSemi", plan)
+
+
 def test_intervals_that_touch_overlap_but_are_covered_once(spark):
     spans = [(0, 10), (2, 4), (10, 12), (10, 10), (20, 21)]
     starts, ends = ([at(seconds) for seconds in edge] for edge in zip(*spans))
@@ -131,10 +141,11 @@ def test_intervals_that_touch_overlap_but_are_covered_once(spark):
     assert with_coverage(intervals, ["key"], "id").agg(F.sum("new_micros")).first()[0] == 13e6
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
+@pytest.mark.parametrize("edges_per_task", [20, 1_000])
+def test_components_of_a_long_chain_and_a_star(spark, edges_per_task):
     chain = Random(1).sample(range(200), 200)
     one, other = zip(*pairwise(chain), *((900, leaf) for leaf in range(500, 600)), (999, 999))
-    components = connected_components(columns(spark, one=one, other=other))
+    components = connected_components(columns(spark, one=one, other=other), edges_per_task)
     expected = dict.fromkeys(chain, 0) | dict.fromkeys([900, *range(500, 600)], 500)
     assert_same_rows(tuples(components), expected.items())
 

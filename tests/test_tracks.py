@@ -3,14 +3,14 @@
 import json
 import math
 from collections import defaultdict
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from random import Random
 from unittest.mock import patch
 
 import pytest
 
 from fleetlens.operators import scan
-from fleetlens.plans.places.roads import RoadNetwork
+from fleetlens.plans.places.roads import RoadNetwork, _in_shares
 from fleetlens.plans.tracks import simplify
 from fleetlens.plans.tracks.cleaning import (
     distance_without_glitches,
@@ -144,7 +144,7 @@ def assert_keeps_shape_with_few_points(rows: list[dict], events: list[dict]) ->
         for a, b in pairwise(places):
             assert all(offset(point, points[a], points[b]) <= 50 for point in points[a:b])
         fewest += douglas_peucker_size(points)
-    assert len(kept) == len(rows) <= 1.05 * fewest
+    assert len(kept) == len(rows) == fewest
 
 
 def test_simplified_tracks_keep_their_shape_with_few_points(cleaned):
@@ -153,18 +153,21 @@ def test_simplified_tracks_keep_their_shape_with_few_points(cleaned):
 
 
 @pytest.mark.usefixtures("strained")
-def test_a_track_that_outgrows_memory_keeps_its_shape(spark, monkeypatch):
-    monkeypatch.setattr(simplify, "_MOST_POINTS_IN_MEMORY", 400)
+@pytest.mark.parametrize("points_per_task", [700, 10_000])
+def test_the_points_kept_do_not_depend_on_what_fits_a_task(spark, points_per_task):
     draw = Random(1)
-    events = [event(f"{n}", n, lat=n / 50, lon=draw.gauss(0, 0.0005)) for n in range(4_000)]
-    kept = records(simplify.simplified_tracks(history(spark, events)))
-    assert_keeps_shape_with_few_points(kept, events)
+    east = accumulate(draw.gauss(0, 0.0005) for _ in range(4_000))
+    events = [event(f"{n}", n, lat=n / 1_000, lon=lon) for n, lon in enumerate(east)]
+    events.append(event("short track", DAY))
+    kept = simplify.simplified_tracks(history(spark, events), points_per_task=points_per_task)
+    assert_keeps_shape_with_few_points(records(kept), events)
 
 
 @pytest.mark.usefixtures("strained")
-def test_a_lone_straight_track_shrinks_to_its_ends(spark):
+def test_an_oversized_straight_track_shrinks_to_its_ends(spark):
     events = history(spark, (event(f"{n}", n, lat=n / 1e4) for n in range(4_000)))
-    assert tuples(simplify.simplified_tracks(events), "event_id") == [("0",), ("3999",)]
+    kept = simplify.simplified_tracks(events, points_per_task=100)
+    assert tuples(kept, "event_id") == [("0",), ("3999",)]
 
 
 def test_an_export_is_geojson_in_pieces_and_replaces_only_its_dates(spark, namespace):
@@ -194,10 +197,33 @@ def test_trips_along_a_winding_road_regain_the_corners_that_their_hops_cut(spark
             position = {"lat": lat, "lon": short_way(179.97 + lon)}
             events.append(event(f"{truck}-{fix}", 150 * fix, truck_id=f"T{truck}", **position))
 
-    network = RoadNetwork(history(spark, events))
+    network = RoadNetwork(history(spark, events), hops_per_task=30)
     trips = records(network.trips())
     assert len(trips) == 80
     assert all(trip["straight_km"] < 12.5 for trip in trips)
     assert [trip["road_km"] for trip in trips] == pytest.approx([15] * 80, rel=0.05)
     road_km = sum(segment["length_km"] for segment in records(network.segments()))
     assert road_km == pytest.approx(17.5, rel=0.1)
+
+
+def test_a_long_hop_in_the_far_north_follows_a_sparsely_sampled_road(spark):
+    """The road runs 12 km east at 60 degrees north, bending out by 4.5 km: it is 15 km long."""
+
+    def fix(truck_id: str, seconds: int, east: float) -> dict:
+        position = {"lat": 60 + (4.5 - 0.75 * abs(east - 6)) / 111.195, "lon": east / 55.597}
+        return event(f"{truck_id}-{seconds}", seconds, truck_id=truck_id, **position)
+
+    events = [*(fix("often", 150 * n, 3 * n) for n in range(5)), fix("rarely", 0, 0)]
+    network = RoadNetwork(history(spark, [*events, fix("rarely", 600, 12)]))
+    trips = tuples(network.trips(), "truck_id", "matched_hops", "straight_km", "road_km")
+    assert trips[1][0] == "rarely" and trips[1][1:] == pytest.approx((1, 12, 15), rel=0.01)
+    segments = tuples(network.segments(), "passes", "length_km")
+    assert segments == [pytest.approx((2, 3.75), rel=0.01)] * 4
+
+
+def test_the_hops_of_one_tile_spread_over_many_tasks(spark):
+    place = ["40.0d AS previous_lat", "10.0d AS previous_lon", "1.0d AS hop_km"]
+    hops = spark.range(5_000).selectExpr("id div 5 AS from_node", "-1 - id AS to_node", *place)
+    shares = _in_shares(hops, hops_per_task=100).groupBy("ring", "_cube", "share").count()
+    sizes = [row["count"] for row in records(shares)]
+    assert len(sizes) == 50 and max(sizes) < 200
