@@ -9,19 +9,24 @@ from fleetlens.operators.ordered import with_running
 from fleetlens.session import materialize
 
 
-def peak_overlap(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+def peak_overlap(intervals: DataFrame, keys: Sequence[str], owner: str | None = None) -> DataFrame:
     """Per key: its `intervals`, the `peak` number at one instant, and the first `peak_ts`.
 
-    Both ends belong to an interval, so one that ends when another starts overlaps with it.
+    Both ends belong to an interval, so one that ends when another starts overlaps with it. The
+    intervals of one `owner` may touch but not overlap further; those that touch count as one.
     """
-    instants = materialize(
-        intervals.unpivot(list(keys), ["start_ts", "end_ts"], "edge", "instant")
-        .groupBy(*keys, "instant")
-        .agg(
-            F.count_if(F.col("edge") == "start_ts").alias("starts"),
-            F.count_if(F.col("edge") == "end_ts").alias("ends"),
+    lasting = intervals.withColumn("lasts", F.col("start_ts") < F.col("end_ts"))
+    owned = [*keys, owner] if owner else list(keys)
+    edges = lasting.unpivot([*owned, "lasts"], ["start_ts", "end_ts"], "edge", "instant")
+    is_start, lasts = F.col("edge") == "start_ts", F.col("lasts")
+    if owner:
+        edges = edges.groupBy(*owned, "instant").agg(
+            F.every(is_start | ~lasts).alias("starts"), F.every(~is_start | ~lasts).alias("ends")
         )
-    )
+    else:
+        edges = edges.withColumns({"starts": is_start, "ends": ~is_start})
+    counts = (F.count_if(name).alias(name) for name in ("starts", "ends"))
+    instants = materialize(edges.groupBy(*keys, "instant").agg(*counts))
     net_change = F.col("starts") - F.col("ends")
     swept = with_running(instants, keys, ["instant"], before={"still_open": (F.sum, net_change)})
     overlapping = F.col("still_open") + F.col("starts")

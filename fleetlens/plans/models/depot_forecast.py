@@ -3,10 +3,12 @@
 A depot's history is short and noisy, while the fleet's weekly rhythm is well measured. The
 forecast is therefore the fleet's usual activity on that weekday times the depot's share of it. The
 share on a weekday is drawn towards the depot's share on all days.
+
+All history counts, a day the less the older it is. A day also counts in proportion to the fleet's
+activity on it, so the stray dates of trackers with wrong clocks weigh next to nothing.
 """
 
 from datetime import date, timedelta
-from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +20,11 @@ from fleetlens.sources.datasets import load_all
 from fleetlens.sources.tables import on_dates
 
 FORECAST_DAYS = 3
-HISTORY_DAYS = 56
 
 # How many observations of a weekday weigh as much as the depot's share on all days.
-_PRIOR_WEEKS = 6
-# History begins on the first day with this share of the busiest day's activity. What lies before
-# it comes from trackers with wrong clocks.
-_STARTED_SHARE = 0.1
+_PRIOR_WEEKS = 5
+# A day of this age weighs a quarter as much as yesterday.
+_FADING_DAYS = 60
 
 
 def depot_forecasts(
@@ -42,16 +42,18 @@ def depot_forecasts(
         first_date = last_load - timedelta(days=FORECAST_DAYS - 1)
 
     based = register.select("truck_id", "home_depot").dropna()
-    recent = timed_events(events).where(F.col("event_date") >= first_date - timedelta(HISTORY_DAYS))
-    active = recent.select(*TRUCK_DAY).distinct().join(based, TRUCK)
+    active = timed_events(events).select(*TRUCK_DAY).distinct().join(based, TRUCK)
+    age = F.date_diff(F.lit(first_date), "event_date")
+    weight = F.when(age > 0, (1 + age / _FADING_DAYS) ** -2).otherwise(0.0)
     activity = materialize(active.groupBy("home_depot", "event_date").count())
-    fleet = _fleet_history(activity, first_date)
+    activity = activity.withColumns({"weight": weight, "weekday": F.weekday("event_date")})
+    fleet = _fleet_weekdays(activity.where(age > 0), first_date)
 
     days = (first_date + timedelta(days=ahead) for ahead in range(FORECAST_DAYS))
     forecasts = (
         F.struct(
             F.lit(day).alias("forecast_date"),
-            _activity_on([day]).alias("actual_trucks"),
+            _activity_on(on_dates("event_date", [day])).alias("actual_trucks"),
             F.least(_expected(day, fleet), "registered").alias("forecast_trucks"),
         )
         for day in days
@@ -66,28 +68,34 @@ def depot_forecasts(
     )
 
 
-def _fleet_history(activity: DataFrame, first_date: date) -> dict[date, int]:
-    """The whole fleet's activity on each of at most HISTORY_DAYS days, idle ones included."""
-    past = activity.where(F.col("event_date") < first_date)
-    totals = dict(past.groupBy("event_date").sum("count").collect())
-    threshold = _STARTED_SHARE * max(totals.values(), default=0)
-    start = min((day for day, trucks in totals.items() if trucks >= threshold), default=first_date)
-    days = (start + timedelta(days=number) for number in range((first_date - start).days))
-    return {day: totals.get(day, 0) for day in days}
+def _fleet_weekdays(past: DataFrame, first_date: date) -> dict[int, tuple[float, float]]:
+    """For each weekday that history covers, the weighted sums of its activity and of its square."""
+    days = past.groupBy("event_date", "weekday", "weight").agg(F.sum("count").alias("trucks"))
+    weighted = F.col("weight") * F.col("trucks")
+    # Sums of decimals do not depend on their order, so reruns agree.
+    sums = (F.sum(term.cast("decimal(38, 18)")) for term in (weighted, weighted * F.col("trucks")))
+    age = F.max(F.date_diff(F.lit(first_date), "event_date"))
+    rows = days.groupBy("weekday").agg(*sums, age).collect()
+    covered = range(1, 1 + min(7, max((row[-1] for row in rows), default=0)))
+    idle = {(first_date.weekday() - back) % 7: (0.0, 0.0) for back in covered}
+    return idle | {weekday: (float(total), float(squares)) for weekday, total, squares, _ in rows}
 
 
-def _expected(day: date, fleet: dict[date, int]) -> Column:
+def _expected(day: date, fleet: dict[int, tuple[float, float]]) -> Column:
     """Aggregate: a depot's expected activity on a future day."""
-    if not fleet:
+    alike = [day.weekday()] if day.weekday() in fleet else list(fleet)
+    if not (total := sum(fleet[weekday][0] for weekday in alike)):
         return F.lit(0.0)
-    alike = [past for past in fleet if past.weekday() == day.weekday()] or list(fleet)
-    share = _activity_on(list(fleet)) / sum(fleet.values())
-    by_rhythm = share * fmean(fleet[past] for past in alike)
-    return (_activity_on(alike) + _PRIOR_WEEKS * by_rhythm) / (len(alike) + _PRIOR_WEEKS)
+    usual = sum(fleet[weekday][1] for weekday in alike) / total
+    weight = F.col("weight").cast("decimal(17, 15)")
+    overall = _activity_on(F.lit(True), weight) / sum(sorted(each for each, _ in fleet.values()))
+    prior = _PRIOR_WEEKS * usual
+    own = _activity_on(F.col("weekday").isin(alike), weight)
+    return usual * (own + prior * overall) / (total + prior)
 
 
-def _activity_on(days: list[date]) -> Column:
-    return F.sum(F.when(on_dates("event_date", days), F.col("count")).otherwise(0))
+def _activity_on(days: Column, weight: Column | int = 1) -> Column:
+    return F.sum(F.when(days, F.coalesce(F.col("count") * weight, F.lit(0))).otherwise(0))
 
 
 def depot_activity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

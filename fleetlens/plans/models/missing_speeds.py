@@ -1,58 +1,57 @@
 """Estimating missing and implausible speeds from the track around them.
 
-A regression tree learns when to trust the hop before an event, the hop after it, or the nearest
-reported speeds. Its target is the correction to the speed implied by the following hop.
+The first guess is the speed implied by the following hop. Events are put into fixed bins by how the
+hop before and the nearest reported speeds differ from that guess, and each bin learns the mean
+correction of all its training events.
 """
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.geo import haversine_km
 from fleetlens.functions.readings import TOP_SPEED_KMH, has_plausible_speed
 from fleetlens.functions.times import HOUR_SECONDS, seconds_between
+from fleetlens.operators.joins import lookup
 from fleetlens.operators.ordered import with_running
 from fleetlens.operators.tracks import TRACK_ORDER, TRUCK, track_events
-from fleetlens.plans.models.training import in_fixed_order
 from fleetlens.session import materialize
 from fleetlens.sources.datasets import load
 
 # Events whose id ends in this are held out, to show how far the estimates can be trusted.
 TEST_ID_ENDING = "0"
 
-_UNKNOWN = -1000.0
-# Targets are whole hundredths of a km/h: their sums are exact, so reruns grow the same tree.
-_TARGET_UNITS_PER_KMH = 100
+# Corrections are whole hundredths of a km/h: their sums are exact, so reruns agree.
+_UNITS_PER_KMH = 100
+# A bin's correction starts from this many events that need none.
+_PRIOR_EVENTS = 2
 
 
 def estimated_speeds(events: DataFrame) -> DataFrame:
     """An estimate for each event whose speed is 'missing' or that is held out as a 'test'."""
-    described = materialize(_with_surroundings(track_events(events)))
-    examples = described.withColumn("features", array_to_vector(F.col("clues")))
-    is_training = F.col("split") == "train"
-
-    wanted = examples.where(~is_training)
-    if examples.where(is_training).isEmpty():
-        estimate = F.lit(None).cast("double")
-    else:
-        label = F.rint((F.col("speed_kmh") - F.col("first_guess")) * _TARGET_UNITS_PER_KMH)
-        training = in_fixed_order(examples.where(is_training), "event_id")
-        tree = DecisionTreeRegressor(maxDepth=9, maxBins=64, minInstancesPerNode=10, seed=1)
-        wanted = tree.fit(training.withColumn("label", label)).transform(wanted)
-        corrected = F.col("first_guess") + F.col("prediction") / _TARGET_UNITS_PER_KMH
-        estimate = F.least(F.greatest(corrected, F.lit(0)), F.lit(TOP_SPEED_KMH))
-    return wanted.select(
+    asked = F.struct("event_id", "truck_id", "split", "speed_kmh", "first_guess")
+    error = F.rint((F.col("speed_kmh") - F.col("first_guess")) * _UNITS_PER_KMH)
+    # In one pass, the training events collapse into their bins while the others stay apart.
+    folded = materialize(
+        _with_surroundings(track_events(events))
+        .groupBy("bin", F.when(F.col("split") != "train", asked).alias("asked"))
+        .agg(F.count("*").alias("events"), F.sum(error).alias("errors"))
+    )
+    correction = F.col("errors") / (F.col("events") + _PRIOR_EVENTS) / _UNITS_PER_KMH
+    bins = materialize(folded.where("asked IS NULL").select("bin", correction.alias("correction")))
+    corrected = F.col("first_guess") + F.coalesce("correction", F.lit(0.0))
+    estimate = F.least(F.greatest(corrected, F.lit(0)), F.lit(TOP_SPEED_KMH))
+    wanted = folded.where("asked IS NOT NULL").select("bin", "asked.*")
+    return lookup(wanted, bins, ["bin"]).select(
         "event_id",
         "truck_id",
         "split",
         F.col("speed_kmh").alias("reported_speed_kmh"),
-        estimate.alias("estimated_speed_kmh"),
+        F.when(F.lit(not bins.isEmpty()), estimate).alias("estimated_speed_kmh"),
     )
 
 
 def _with_surroundings(track: DataFrame) -> DataFrame:
-    """Each event's `split`, `first_guess` and `clues`. Only training speeds serve as clues."""
+    """Each event's `split`, `first_guess` and `bin`. Only training speeds serve as clues."""
     split = (
         F.when(has_plausible_speed() & F.col("event_id").endswith(TEST_ID_ENDING), "test")
         .when(has_plausible_speed(), "train")
@@ -72,9 +71,9 @@ def _with_surroundings(track: DataFrame) -> DataFrame:
     speeds = [F.col(name) for name in names]
     first_guess = F.coalesce(*speeds, F.lit(0.0))
     clues = [
-        *speeds,
-        *(speed - first_guess for speed in speeds[1:]),
-        *(_seconds_to(neighbour) for neighbour in ("fix_before", "fix_after")),
+        _magnitude(first_guess, 6),
+        *(_magnitude(speed - first_guess, 4) for speed in speeds[1:]),
+        _magnitude(_seconds_to("fix_after"), 20),
     ]
     return surrounded.select(
         "event_id",
@@ -82,10 +81,15 @@ def _with_surroundings(track: DataFrame) -> DataFrame:
         "split",
         "speed_kmh",
         first_guess.alias("first_guess"),
-        F.array(*(F.coalesce(clue, F.lit(_UNKNOWN)) for clue in clues)).alias("clues"),
+        F.array(*clues).alias("bin"),
     )
 
 
+def _magnitude(value: Column, base: int) -> Column:
+    """A signed whole number that grows by one each time the value grows by the factor `base`."""
+    return (F.signum(value) * F.floor(F.log(float(base), 1 + F.abs(value)))).cast("int")
+
+
 def _seconds_to(neighbour: str) -> Column:
     return F.abs(seconds_between("event_ts", f"{neighbour}.event_ts"))
 

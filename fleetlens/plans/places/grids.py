@@ -15,8 +15,8 @@ from fleetlens.sources.datasets import load
 TRAFFIC_CELLS_PER_DEGREE = 64
 SITE_CELLS_PER_DEGREE = 4096
 BUSY_CELL_EVENTS = 3
-# A longer silence is taken for the end of a tour.
-LONGEST_OUTAGE_SECONDS = 2 * HOUR_SECONDS
+# After a longer silence, the tracker may as well have been switched off.
+LONG_OUTAGE_SECONDS = 2 * HOUR_SECONDS
 
 # Half of a cell's neighbours, as steps in row and column; the other half point back at it.
 _NEIGHBOURS = [(0, 1), (1, -1), (1, 0), (1, 1)]
@@ -75,10 +75,11 @@ def standing_sites(events: DataFrame) -> DataFrame:
 def outages_per_cell(events: DataFrame) -> DataFrame:
     """The map cells in which trackers of moving trucks fall silent for over ten minutes.
 
-    Many outages of one truck point to its tracker; those of many `trucks`, to the network.
+    Many outages of one truck point to its tracker; those of many `trucks`, to the network. All
+    silences count, and those of over two hours are also given apart as `long_outages`.
     """
     seconds = F.col("hop_seconds")
-    is_outage = (seconds > MAX_GAP_SECONDS) & (seconds <= LONGEST_OUTAGE_SECONDS)
+    is_outage, is_long = seconds > MAX_GAP_SECONDS, seconds > LONG_OUTAGE_SECONDS
     return (
         with_hops(track_events(events), "speed_kmh")
         .where(is_moving("previous_speed_kmh"))
@@ -91,6 +92,8 @@ def outages_per_cell(events: DataFrame) -> DataFrame:
             F.count_if(is_outage).alias("outages"),
             F.count_distinct(F.when(is_outage, F.col("truck_id"))).alias("trucks"),
             (F.sum(F.when(is_outage, seconds)) / 60).alias("silent_minutes"),
+            F.count_if(is_long).alias("long_outages"),
+            (F.sum(F.when(is_long, seconds).otherwise(0)) / 60).alias("long_silent_minutes"),
         )
         .where(F.col("outages") > 0)
         .withColumn("outage_share", F.col("outages") / F.col("hops"))

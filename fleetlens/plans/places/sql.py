@@ -30,7 +30,7 @@ FROM inside LEFT JOIN truck_details USING (truck_id) GROUP BY depot, truck_id, h
 YARD_OCCUPANCY_SQL = f"""
 WITH stays AS ({YARD_VISITS_SQL}),
 crowded AS (
-    SELECT *, (SELECT count(*) FROM stays other WHERE other.depot = stay.depot
+    SELECT *, (SELECT count(DISTINCT truck_id) FROM stays other WHERE other.depot = stay.depot
         AND stay.arrived_ts BETWEEN other.arrived_ts AND other.last_seen_ts) AS present
     FROM stays stay)
 SELECT depot, count(*) AS visits, count(*) FILTER (NOT is_home) AS guest_visits,
@@ -95,12 +95,14 @@ FROM moving GROUP BY 1, 2, 3"""
 
 OUTAGES_PER_CELL_SQL = f"""
 WITH moving AS (
-    SELECT *, hop_seconds > 600 AND hop_seconds <= 7200 AS is_outage
+    SELECT *, hop_seconds > 600 AS is_outage, hop_seconds > 7200 AS is_long
     FROM {HOPS} WHERE previous_speed BETWEEN 5 AND 200)
 SELECT floor(previous_lat * 64)::INT AS cell_y, floor(previous_lon * 64)::INT AS cell_x,
     count(*) AS hops, count(*) FILTER (is_outage) AS outages,
     count(DISTINCT truck_id) FILTER (is_outage) AS trucks,
-    sum(hop_seconds) FILTER (is_outage) / 60 AS silent_minutes, outages / hops AS outage_share
+    sum(hop_seconds) FILTER (is_outage) / 60 AS silent_minutes,
+    count(*) FILTER (is_long) AS long_outages,
+    sum(if(is_long, hop_seconds, 0)) / 60 AS long_silent_minutes, outages / hops AS outage_share
 FROM moving GROUP BY 1, 2 HAVING outages > 0"""
 
 STANDING_SITES_SQL = """

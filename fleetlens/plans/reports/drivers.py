@@ -25,11 +25,14 @@ from fleetlens.operators.tracks import (
 )
 from fleetlens.plans.tracks.episodes import SPEEDING_GAP_SECONDS, SPEEDING_KMH, continues_run
 from fleetlens.plans.tracks.hops import HARSH_KMH_PER_SECOND, speed_change_rate
+from fleetlens.session import materialize
 from fleetlens.sources.datasets import load
 
 # A common rule for drivers' hours: a break of 45 minutes after at most 4.5 hours at the wheel.
 BREAK_SECONDS = 45 * 60
 LONGEST_SPELL_HOURS = 4.5
+# A driver's rate of harsh manoeuvres starts from this much driving at the rate of the fleet.
+PRIOR_WATCHED_KM = 50
 
 _HOUR_MICROS = HOUR_SECONDS * MICROS_PER_SECOND
 
@@ -122,21 +125,23 @@ def safety_records(events: DataFrame) -> DataFrame:
     """Each driver's speeding and harsh manoeuvres, set against how much they drove.
 
     Only a tracker that reports every few seconds can see a harsh manoeuvre. Their rate is
-    therefore per 100 km of such `watched_km`, and null for a driver who has none.
+    therefore per 100 km of such `watched_km`, and null for a driver who has none. It is drawn
+    towards the fleet's rate, so that a few watched metres cannot make a driver the worst.
     """
-    rate = speed_change_rate()
+    in_motion = is_moving("previous_speed_kmh") | is_moving()
+    rate = F.when(in_motion & is_possible_hop(), speed_change_rate())
     is_speeding = continues_run(lambda speed: F.col(speed) > SPEEDING_KMH, SPEEDING_GAP_SECONDS)
 
     def total(column: str, counts: Column) -> Column:
         return F.sum(F.when(_is_driving() & counts, F.col(column)).otherwise(0.0))
 
-    records = (
+    records = materialize(
         with_hops(speed_track_events(events), "speed_kmh", "driver")
         .where(F.col("previous_driver").isNotNull())
         .groupBy(F.col("previous_driver").alias("driver"))
         .agg(
             total("hop_km", is_possible_hop()).alias("distance_km"),
-            total("hop_km", is_possible_hop() & rate.isNotNull()).alias("watched_km"),
+            F.sum(F.when(rate.isNotNull(), F.col("hop_km")).otherwise(0.0)).alias("watched_km"),
             (total("hop_seconds", F.lit(True)) / HOUR_SECONDS).alias("logged_hours"),
             (total("hop_seconds", is_speeding) / HOUR_SECONDS).alias("speeding_hours"),
             F.count_if(rate < -HARSH_KMH_PER_SECOND).alias("harsh_brakings"),
@@ -144,10 +149,13 @@ def safety_records(events: DataFrame) -> DataFrame:
         )
     )
     harsh = F.col("harsh_brakings") + F.col("harsh_accelerations")
+    watched = F.col("watched_km")
+    fleet_rate = records.agg(F.try_divide(F.sum(harsh), F.sum(watched))).first()[0] or 0.0
+    shrunk = (harsh + PRIOR_WATCHED_KM * fleet_rate) / (watched + PRIOR_WATCHED_KM)
     return records.withColumns(
         {
             "speeding_share": F.try_divide("speeding_hours", "logged_hours"),
-            "harsh_per_100_km": F.try_divide(100 * harsh, "watched_km"),
+            "harsh_per_100_km": F.when(watched > 0, 100 * shrunk),
         }
     )
 

@@ -74,20 +74,25 @@ FROM numbered GROUP BY driver, spell"""
 
 SAFETY_RECORDS_SQL = f"""
 WITH judged AS (
-    SELECT previous_driver, previous_speed >= 5 AND hop_seconds <= 600 AS is_driving,
+    SELECT previous_driver, hop_km, previous_speed >= 5 AND hop_seconds <= 600 AS is_driving,
         if(is_driving, hop_seconds / 3600, 0) AS driven_hours,
         if(is_driving AND hop_km <= 1 + 200 * hop_seconds / 3600, hop_km, 0) AS km,
         least(previous_speed, speed_kmh) > 100 AND hop_seconds <= 300 AS is_speeding,
-        if(hop_seconds BETWEEN 1 AND 5, (speed_kmh - previous_speed) / hop_seconds, NULL) AS rate
-    FROM {SPEED_HOPS} WHERE previous_driver IS NOT NULL)
-SELECT previous_driver AS driver, sum(km) AS distance_km,
-    sum(if(rate IS NULL, 0, km)) AS watched_km, sum(driven_hours) AS logged_hours,
+        if(hop_seconds BETWEEN 1 AND 5 AND greatest(previous_speed, speed_kmh) >= 5
+            AND hop_km <= 1 + 200 * hop_seconds / 3600,
+            (speed_kmh - previous_speed) / hop_seconds, NULL) AS rate
+    FROM {SPEED_HOPS} WHERE previous_driver IS NOT NULL),
+records AS (SELECT previous_driver AS driver, sum(km) AS distance_km,
+    sum(if(rate IS NULL, 0, hop_km)) AS watched_km, sum(driven_hours) AS logged_hours,
     sum(if(is_speeding, driven_hours, 0)) AS speeding_hours,
     count(*) FILTER (rate < -10.591) AS harsh_brakings,
     count(*) FILTER (rate > 10.591) AS harsh_accelerations,
-    speeding_hours / nullif(logged_hours, 0) AS speeding_share,
-    100 * (harsh_brakings + harsh_accelerations) / nullif(watched_km, 0) AS harsh_per_100_km
-FROM judged GROUP BY 1"""
+    speeding_hours / nullif(logged_hours, 0) AS speeding_share
+    FROM judged GROUP BY 1)
+SELECT *, CASE WHEN watched_km > 0 THEN 100 * (harsh_brakings + harsh_accelerations
+    + 50 * sum(harsh_brakings + harsh_accelerations) OVER () / sum(watched_km) OVER ())
+    / (watched_km + 50) END AS harsh_per_100_km
+FROM records"""
 
 DAILY_UTILIZATION_SQL = f"""
 WITH calendar AS (SELECT DISTINCT event_ts::DATE AS event_date FROM silver_history),

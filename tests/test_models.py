@@ -19,7 +19,7 @@ from fleetlens.plans.models.vehicle_types import vehicle_type_classifier
 from fleetlens.plans.tracks.sql import TRIPS_SQL
 from fleetlens.sources.datasets import load, load_all
 from fleetlens.sql_parts import TIMED, TRACK
-from tests.building import DAY, HOUR, columns, event, history
+from tests.building import DAY, HOUR, START, columns, event, history
 from tests.comparing import assert_same_rows, records, run_sql, tuples
 from tests.running import run_side_by_side
 
@@ -178,6 +178,16 @@ def test_depot_forecasts_ignore_the_days_that_they_forecast(spark, sample_datase
     assert tuples(depot_forecasts(past, register, first_date).drop("actual_trucks")) == informed
 
 
+def test_a_forecast_uses_old_days_too_but_less_than_recent_ones(spark):
+    ages = {"old": 105, "recent": 7}
+    events = history(spark, (event(name, -age * DAY, truck_id=name) for name, age in ages.items()))
+    register = columns(spark, truck_id=ages, home_depot=ages)
+    forecasts = depot_forecasts(events, register, START.date())
+    same_weekday = forecasts.where(F.col("forecast_date") == START.date())
+    (_, old), (_, recent) = tuples(same_weekday, "home_depot", "forecast_trucks")
+    assert 0 < old < recent and old + recent == pytest.approx(1)
+
+
 def test_each_kind_of_unusual_day_is_found_with_its_reason(spark):
     def day(truck_id: str, number: int, hour=0, lat=40.0, speed_kmh=50.0, step=0.005) -> list:
         start = number * DAY + hour * HOUR
