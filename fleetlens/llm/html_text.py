@@ -53,6 +53,9 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# The text under a page's title wins against up to this many times as much text elsewhere.
+_TITLE_WEIGHT = 5
+
 
 @dataclass(eq=False)
 class _Element:
@@ -222,13 +225,22 @@ def main_text(html: str, sigma: float = 1.0) -> str:
         return ""
 
     ratios = plain / [line.tags for line in page.lines]
-    is_content = upper_cluster(smoothed(ratios, sigma)) | (ratios == ratios.max())
-    votes = Counter()
-    for number in np.flatnonzero(is_content & (plain > 0)):
-        block = page.lines[number].block
-        votes[block.declared or block.container] += plain[number]
-    region = _region(votes.most_common(1)[0][0], page, is_content & (plain > 0))
-    return " ".join(line.text for line in region if _is_kept(line))
+    is_content = (upper_cluster(smoothed(ratios, sigma)) | (ratios == ratios.max())) & (plain > 0)
+    regions = [line.block.declared or line.block.container for line in page.lines]
+    titled, votes = _titled_region(page.lines, regions, plain), Counter()
+    for region, chars, counts in zip(regions, plain.tolist(), is_content.tolist()):
+        votes[region] += chars * (_TITLE_WEIGHT if region is titled else counts)
+    chosen = _region(votes.most_common(1)[0][0], page, is_content)
+    return " ".join(line.text for line in chosen if _is_kept(line))
+
+
+def _titled_region(
+    lines: list[_Line], regions: list[_Element], plain: np.ndarray
+) -> _Element | None:
+    """The region of the first text after the page's title, if it has just one title."""
+    titles = [number for number in np.flatnonzero(plain) if lines[number].block.tag == "h1"]
+    following = np.flatnonzero(plain[titles[0] + 1 :]) if len(titles) == 1 else []
+    return regions[titles[0] + 1 + following[0]] if len(following) else None
 
 
 def _settle_roles(elements: list[_Element], lines: list[_Line]) -> None:
@@ -265,7 +277,8 @@ def _region(chosen: _Element, page: _LineReader, is_content: np.ndarray) -> list
     if chosen.tag in ("html", "body"):
         prose = directly_in(chosen, _PROSE)
         dense = [number for number in directly_in(chosen) if is_content[number]]
-        return [lines[number] for number in (prose if is_content[prose].any() else dense)]
+        is_prose = is_content[prose].any() or not dense
+        return [lines[number] for number in (prose if is_prose else dense)]
 
     # An article may be split over several elements, and its title and lead may lie beside them.
     parts = [part for part in page.elements if part.kind == chosen.kind]

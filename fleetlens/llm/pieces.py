@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from fleetlens.llm.arrays import Ragged, ranges, utf8
-from fleetlens.llm.columns import text_or_empty, with_computed
+from fleetlens.llm.columns import in_batches, text_or_empty, with_computed
 from fleetlens.llm.merges import Merges, PairMemory
 from fleetlens.llm.suffix_array import occurrences
 
@@ -33,6 +33,8 @@ _WORD_END = 0xFE
 _UNKNOWN_PENALTY = 10
 # Larger batches repeat more of their words, and each word is segmented once per batch.
 _BATCH_BYTES = 3 * 2**20
+# Bounds the lattice that is held at once, even for a huge text in which no word repeats.
+_INDEX_BYTES = 2 * 2**20
 
 
 class Tokenizer:
@@ -89,7 +91,11 @@ class Tokenizer:
         is_border[text.offsets] = True
         borders = np.flatnonzero(is_border)
         words = Ragged(text.values, borders).to_binary().dictionary_encode()
-        ids = self._segment(utf8(words.dictionary)).take(words.indices.to_numpy())
+        parts = [self._segment(utf8(part)) for part in in_batches(words.dictionary, _INDEX_BYTES)]
+        ids = Ragged.of_lengths(
+            np.concatenate([part.values for part in parts]),
+            np.concatenate([part.lengths for part in parts]),
+        ).take(words.indices.to_numpy())
         return Ragged(ids.values, ids.offsets[np.searchsorted(borders, text.offsets)])
 
     def decode(self, ids: Ragged) -> pa.Array:

@@ -27,6 +27,9 @@ LAYOUTS = {
     f'<div class="post has-sidebar">{STORY}</div><div id="comments"><p>{CHATTER}</p></div>',
     "unnamed": f"<div>{MENU}</div><div>Buy now</div><div>{STORY}</div>"
     f"<div><h3>About us</h3><p>A small paper.</p>{MENU}</div><div>All rights reserved</div>",
+    "unnamed comments": f"<div>{STORY}</div><div><h3>Readers</h3><p>{CHATTER}</p></div>",
+    "lead beside the body": f"{MENU}<div><h1>Flood</h1><p>{FIRST}</p>"
+    f"<div><p>Yes.</p><p>{LAST}</p></div></div><div>Bye</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>Weather<br>Sunny</table>",
     "flat": f"<body>{MENU}<div>Buy now</div>{STORY}<div>All rights reserved</div>",
     "line breaks": f"{MENU}<div>Flood<br>{FIRST}<br>Yes.<br><br>{LAST}</div>{MENU}<div>Bye</div>",
