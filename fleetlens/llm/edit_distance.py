@@ -3,6 +3,13 @@
 from os.path import commonprefix
 
 
+def is_within(one: str, other: str, edits: int) -> bool:
+    """Whether the edit distance is at most `edits`. Cheap bounds settle most cases."""
+    if abs(len(one) - len(other)) > edits:
+        return False
+    return _edits_by_words(one, other) <= edits or edit_distance(one, other) <= edits
+
+
 def edit_distance(one: str, other: str) -> int:
     """The fewest insertions, deletions and replacements that turn one string into the other.
 
@@ -24,3 +31,18 @@ def edit_distance(one: str, other: str) -> int:
         grows, shrinks = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
         rises, falls = (shrinks | ~(level | grows)) & rows, grows & level & rows
     return len(other) + rises.bit_count() - falls.bit_count()
+
+
+def _edits_by_words(one: str, other: str) -> int:
+    """An upper bound: the cost of greedily deleting, inserting and replacing whole words."""
+    left, right, edits = one.split(" "), other.split(" "), 0
+    while left and right:
+        if left[-1] == right[-1]:
+            del left[-1], right[-1]
+        elif left[-3:-1] == right[-2:]:
+            edits += len(left.pop()) + 1
+        elif left[-2:] == right[-3:-1]:
+            edits += len(right.pop()) + 1
+        else:
+            edits += max(len(left.pop()), len(right.pop()))
+    return edits + sum(len(word) + 1 for word in left + right)

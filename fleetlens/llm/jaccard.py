@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.arrays import Ragged, digests
 from fleetlens.llm.columns import in_batches, row_key, text_or_empty, with_computed
-from fleetlens.llm.linking import Matcher, with_leaders
+from fleetlens.llm.linking import Matcher, followers, stored_items
 from fleetlens.llm.words import are_similar, as_fraction, shingle_sets
 from fleetlens.operators.graphs import smallest_reached
-from fleetlens.operators.joins import screened, spare_name
+from fleetlens.operators.joins import lookup, screened, spare_name
+from fleetlens.session import materialize, working_tables
 
 _COUNTERS = 2**22
 _STRIPES = 256
@@ -49,7 +50,8 @@ def jaccard_classes(
     judged apart by their texts, identical rows get identical results, and a null id ranks last.
     Other columns are not read.
     """
-    return classes_of(_leaders(docs, as_fraction(threshold), width, id_col, text_col), id_col)
+    texts = keyed_texts(docs, id_col, text_col)
+    return classes_of(*_prefix_search(texts, as_fraction(threshold), width), id_col)
 
 
 def drop_near_duplicates(
@@ -60,11 +62,12 @@ def drop_near_duplicates(
     text_col: str = "text",
 ) -> DataFrame:
     """Keep one row, with all its columns, of each class of `jaccard_classes`: the smallest id."""
-    key = spare_name(docs, "key")
-    leaders = _leaders(docs, as_fraction(threshold), width, id_col, text_col)
-    followers = leaders.where("key != leader").select(F.col("key").alias(key)).distinct()
+    key, texts = spare_name(docs, "key"), keyed_texts(docs, id_col, text_col)
+    items, matcher = _prefix_search(texts, as_fraction(threshold), width)
+    with working_tables(docs.sparkSession) as keep:
+        dropped = keep(followers(stored_items(items), matcher).select("key").distinct().toDF(key))
     distinct = docs.withColumn(key, row_key(id_col, text_col)).dropDuplicates([key])
-    return distinct.join(followers, key, "left_anti").drop(key)
+    return distinct.join(dropped, key, "left_anti").drop(key)
 
 
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -73,20 +76,24 @@ def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(key.alias("key"), text_or_empty(text_col).alias("payload"))
 
 
-def classes_of(leaders: DataFrame, id_col: str) -> DataFrame:
-    """The result of `with_leaders` in terms of documents."""
-    return leaders.select(
-        F.col("key.id").alias(id_col),
-        F.col("size").alias("n_shingles"),
-        F.col("leader.id").alias("component_id"),
-        (F.col("key") == F.col("leader")).alias("kept"),
-    )
-
-
-def _leaders(
-    docs: DataFrame, threshold: Fraction, width: int, id_col: str, text_col: str
-) -> DataFrame:
-    texts = keyed_texts(docs, id_col, text_col)
+def classes_of(items: DataFrame, matcher: Matcher, id_col: str) -> DataFrame:
+    """Link items that stand for documents, and give each its class."""
+    leader = F.coalesce("leader", "key")
+    with working_tables(items.sparkSession) as keep:
+        items = stored_items(items)
+        led = materialize(followers(items, matcher).distinct())
+        return keep(
+            lookup(items.select("key", "size"), led, ["key"]).select(
+                F.col("key.id").alias(id_col),
+                F.col("size").alias("n_shingles"),
+                leader["id"].alias("component_id"),
+                (F.col("key") == leader).alias("kept"),
+            )
+        )
+
+
+def _prefix_search(texts: DataFrame, threshold: Fraction, width: int) -> tuple[DataFrame, Matcher]:
+    """Texts as items whose buckets are their prefix, and the filters and the test for them."""
     ranks = _frequency_ranks(texts.select("payload"), width)
     above, below = threshold.numerator, threshold.denominator
 
@@ -107,8 +114,7 @@ def _leaders(
 
     schema = "node binary, size bigint, buckets array<bigint>"
     items = with_computed(texts, F.col("payload"), describe, schema)
-    matcher = Matcher(reach, lambda keys: screened(texts, keys, "key"), verify, quorum)
-    return with_leaders(items, matcher)
+    return items, Matcher(reach, lambda keys: screened(texts, keys, "key"), verify, quorum)
 
 
 def _prefixes(sets: Ragged, ranks: np.ndarray, threshold: Fraction) -> Ragged:

@@ -24,8 +24,8 @@ from fleetlens.llm.arrays import (
     utf8,
 )
 from fleetlens.llm.columns import row_key, text_or_empty, with_computed
-from fleetlens.llm.edit_distance import edit_distance
-from fleetlens.llm.linking import Matcher, with_leaders
+from fleetlens.llm.edit_distance import is_within
+from fleetlens.llm.linking import Matcher, followers, stored_items
 from fleetlens.llm.simhash import BLOCKS, simhash_blocks
 from fleetlens.llm.words import as_fraction
 from fleetlens.operators.joins import lookup, screened, spare_name
@@ -55,8 +55,8 @@ def drop_repeated_lines(
     """
     key, gone = spare_name(docs, "key"), spare_name(docs, "gone")
     with working_tables(docs.sparkSession) as keep:
-        repeats = _line_leaders(docs, as_fraction(threshold), id_col, text_col)
-        repeats = repeats.where("key != leader").groupBy(F.col("key.document").alias(key))
+        repeats = _repeats(docs, as_fraction(threshold), id_col, text_col)
+        repeats = repeats.groupBy(F.col("key.document").alias(key))
         repeats = keep(repeats.agg(F.sort_array(F.collect_set("key.number")).alias(gone)))
 
     def without(lines: Column) -> Column:
@@ -91,12 +91,13 @@ def _lines_of(text_col: str) -> Column:
     return F.split(text_or_empty(text_col), "\n")
 
 
-def _line_leaders(docs: DataFrame, threshold: Fraction, id_col: str, text_col: str) -> DataFrame:
-    """The `key` of each line, which is its document and number, and that of its group's first."""
-    numbered = F.posexplode(_lines_of(text_col)).alias("number", "line")
-    lines = docs.select(row_key(id_col, text_col).alias("document"), F.col(text_col))
-    lines = lines.select("document", numbered)
-    lines = lines.select(F.struct("document", "number").alias("key"), "line")
+def _repeats(docs: DataFrame, threshold: Fraction, id_col: str, text_col: str) -> DataFrame:
+    """The `key`, which is a document and a number, of each line that is not its group's first."""
+    texts = docs.select(row_key(id_col, text_col), F.col(text_col)).toDF("document", "text")
+
+    def lines(rows: DataFrame) -> DataFrame:
+        rows = rows.select("document", F.posexplode(_lines_of("text")).alias("number", "line"))
+        return rows.select(F.struct("document", "number").alias("key"), "line")
 
     def describe(batch: pa.Array) -> list:
         batch = normalised(batch)
@@ -108,15 +109,17 @@ def _line_leaders(docs: DataFrame, threshold: Fraction, id_col: str, text_col: s
         return [pc.binary_join_element_wise(pa.array(blocks), batch.cast(pa.binary()), b"")]
 
     def payloads(keys: DataFrame) -> DataFrame:
-        packed = with_computed(screened(lines, keys, "key"), F.col("line"), pack, "payload binary")
-        return packed.drop("line")
+        nearby = lines(screened(texts, keys.select("key.document"), "document"))
+        wanted = screened(nearby, keys, "key")
+        return with_computed(wanted, F.col("line"), pack, "payload binary").drop("line")
 
     def reach(size: Column, _: Column) -> Column:
         return F.call_function("div", size * threshold.denominator, F.lit(threshold.numerator))
 
     schema = "node binary, size bigint, buckets array<bigint>"
     matcher = Matcher(reach, payloads, lambda cell: _connect(cell.to_pylist(), threshold))
-    return with_leaders(with_computed(lines, F.col("line"), describe, schema), matcher)
+    items = with_computed(lines(texts), F.col("line"), describe, schema)
+    return followers(stored_items(items), matcher)
 
 
 def _connect(payloads: list[bytes], threshold: Fraction) -> np.ndarray:
@@ -143,4 +146,4 @@ def _connect(payloads: list[bytes], threshold: Fraction) -> np.ndarray:
 def _are_close(one: str, other: str, threshold: Fraction) -> bool:
     slack = threshold.denominator - threshold.numerator
     allowed = max(len(one), len(other)) * slack // threshold.denominator
-    return abs(len(one) - len(other)) <= allowed and edit_distance(one, other) <= allowed
+    return is_within(one, other, allowed)

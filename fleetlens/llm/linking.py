@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.graphs import connected_components
 from fleetlens.operators.joins import lookup, screened
-from fleetlens.session import discard, materialize, working_tables
+from fleetlens.session import materialize, next_pass
 
 CELL_NODES_SETTING = "spark.fleetlens.cellNodes"
 CELL_NODES = 512
@@ -46,21 +46,31 @@ class Matcher:
     quorum: Callable[[Column], Column] | None = None
 
 
-def with_leaders(items: DataFrame, matcher: Matcher) -> DataFrame:
-    """The `key`, `size` and `leader` of each item: the smallest key in its connected group.
+def stored_items(items: DataFrame) -> DataFrame:
+    """Materialize items: a `key`, the content's digest as `node`, a `size` and some `buckets`."""
+    group = F.xxhash64("size", "buckets").alias("group")
+    return materialize(items.select("key", "node", "size", "buckets", group))
 
-    Items have a `key`, a digest of their content as `node`, a `size` and an array of `buckets`.
-    Items of size 0 link with nothing, not even with each other.
+
+def followers(items: DataFrame, matcher: Matcher) -> DataFrame:
+    """The `key` of each stored item that is connected with a smaller one, the smallest as `leader`.
+
+    Items of size 0 link with nothing, not even with each other. Call it within `working_tables`.
     """
-    with working_tables(items.sparkSession) as keep:
-        items = items.select("key", "node", "size", "buckets")
-        items = materialize(items.withColumn("group", F.xxhash64("size", "buckets")))
-        filled = items.where("size > 0")
-        nodes = filled.groupBy("node", "group")
-        nodes = materialize(nodes.agg(F.min("key").alias("key"), F.count("*").alias("copies")))
-        components = _components(nodes, _shared_postings(filled, matcher), matcher)
-        led = lookup(items.select("key", "node", "size"), leaders_of(nodes, components), ["node"])
-        return keep(led.select("key", "size", F.coalesce("leader", "key").alias("leader")))
+    filled = items.where("size > 0")
+    is_one_node = F.min(F.xxhash64("node")) == F.max(F.xxhash64("node"))
+    members = F.when(is_one_node, 1).otherwise(F.count("*")).alias("members")
+    groups = filled.groupBy("group", "size", "buckets").agg(members, F.count("*").alias("items"))
+    groups = materialize(groups)
+    postings = _shared_postings(groups, matcher)
+
+    accompanied = groups.where("items > 1").select("group").union(postings.select("group"))
+    involved = next_pass(groups, screened(filled.drop("size", "buckets"), accompanied, "group"))
+    nodes = involved.groupBy("node", "group")
+    nodes = materialize(nodes.agg(F.min("key").alias("key"), F.count("*").alias("copies")))
+    leaders = leaders_of(nodes, _components(nodes, postings, matcher))
+    led = lookup(involved, leaders, ["node"], "inner")
+    return led.where("key != leader").select("key", "leader")
 
 
 def leaders_of(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -72,11 +82,8 @@ def leaders_of(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return materialize(lookup(linked, leaders, ["component"]).select("node", "leader"))
 
 
-def _shared_postings(items: DataFrame, matcher: Matcher) -> DataFrame:
+def _shared_postings(groups: DataFrame, matcher: Matcher) -> DataFrame:
     """One row per group and bucket in which it may have a partner, with the bucket's `crowd`."""
-    is_one_node = F.min(F.xxhash64("node")) == F.max(F.xxhash64("node"))
-    members = F.when(is_one_node, 1).otherwise(F.count("*")).alias("members")
-    groups = materialize(items.groupBy("group", "size", "buckets").agg(members))
     postings = groups.select("*", F.posexplode("buckets").alias("position", "bucket"))
     crowds = postings.groupBy("bucket").agg(
         F.sum("members").alias("crowd"), F.min("size").alias("smallest")
@@ -88,9 +95,7 @@ def _shared_postings(items: DataFrame, matcher: Matcher) -> DataFrame:
     if matcher.quorum:
         counted = shared.withColumn("shared", F.count("*").over(Window.partitionBy("group")))
         shared = counted.where(F.col("shared") >= matcher.quorum(F.col("size"))).drop("shared")
-    shared = materialize(shared.where("reach >= smallest").drop("smallest"))
-    discard(groups)
-    return shared
+    return materialize(shared.where("reach >= smallest").drop("smallest"))
 
 
 def _components(nodes: DataFrame, postings: DataFrame, matcher: Matcher) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm.arrays import Ragged, digests, lists_of, mix, odd_constants
 from fleetlens.llm.columns import text_or_empty, with_computed
 from fleetlens.llm.jaccard import classes_of, keyed_texts
-from fleetlens.llm.linking import Matcher, with_leaders
+from fleetlens.llm.linking import Matcher
 from fleetlens.llm.words import are_similar, as_fraction, shingle_sets
 from fleetlens.operators.graphs import smallest_reached
 from fleetlens.operators.joins import screened
@@ -102,4 +102,4 @@ def minhash_classes(
     schema = "node binary, size bigint, buckets array<bigint>"
     items = with_computed(texts, F.col("payload"), describe, schema)
     matcher = Matcher(reach, lambda keys: screened(texts, keys, "key"), verify)
-    return classes_of(with_leaders(items, matcher), id_col)
+    return classes_of(items, matcher, id_col)

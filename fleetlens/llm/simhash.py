@@ -12,7 +12,7 @@ blocks of 64 bits as they were.
 import numpy as np
 import pyarrow as pa
 
-from fleetlens.llm.arrays import Ragged, mix, odd_constants
+from fleetlens.llm.arrays import Ragged, mix, odd_constants, ranges
 from fleetlens.llm.words import hashed_words
 
 BLOCKS = 8
@@ -27,17 +27,24 @@ def simhash_blocks(lines: pa.Array) -> np.ndarray:
     """A matrix with BLOCKS signed integers of 64 bits for each line."""
     words, _ = hashed_words(lines)[0].counted()
     blocks = np.empty((len(lines), BLOCKS), np.uint64)
-    line = np.repeat(np.arange(len(lines)), words.lengths)
-    last_needed = (words.offsets[:-1] + np.minimum(words.lengths, _FEWEST_VOTERS) - 1)[line]
     for block, salt in enumerate(odd_constants(BLOCKS, seed=2)):
-        draws = (words.values * salt >> 32).view(np.int64)
-        ranked = line << 32 | draws
-        is_needed = ranked <= np.sort(ranked)[last_needed]
-        voters = words.where(is_needed | (draws <= _HIGHEST_VOTING_DRAW))
+        voters = words.where(_votes(Ragged(words.values * salt >> 32, words.offsets)))
         blocks[:, block] = majority_bits(Ragged(mix(voters.values + salt), voters.offsets))
     return blocks.view(np.int64)
 
 
+def _votes(draws: Ragged) -> np.ndarray:
+    """Which words vote: those with a low draw of 32 bits, and the lowest few of each line."""
+    votes = draws.values <= _HIGHEST_VOTING_DRAW
+    short = np.flatnonzero(draws.reduce(np.add, votes) < _FEWEST_VOTERS)
+    lengths = draws.lengths[short]
+    words = ranges(draws.offsets[short], lengths)
+    ranked = np.repeat(short << 32, lengths) | draws.values[words].view(np.int64)
+    last_needed = np.cumsum(lengths) - np.maximum(lengths - _FEWEST_VOTERS, 0) - 1
+    votes[words] = ranked <= np.sort(ranked)[np.repeat(last_needed, lengths)]
+    return votes
+
+
 def majority_bits(ballots: Ragged) -> np.ndarray:
     """For each row, the bits that are set in more than half of its values."""
     # Eight bits are tallied at once, each in a byte of its own, for up to 255 ballots at a time.

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fleetlens.llm.arrays import Ragged
-from fleetlens.llm.edit_distance import edit_distance
+from fleetlens.llm.edit_distance import edit_distance, is_within
 from fleetlens.llm.lines import drop_repeated_lines, normalised
 from fleetlens.llm.queries import line_dedup
 from fleetlens.llm.simhash import majority_bits, simhash_blocks
@@ -26,7 +26,7 @@ from tests.llm.corpora import (
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.text("abé", max_size=90), st.text("abé", max_size=90))
+@given(st.text("aé ", max_size=90), st.text("aé ", max_size=90))
 def test_edit_distance_equals_the_plain_table(one, other):
     row = list(range(len(other) + 1))
     for char in one:
@@ -34,6 +34,7 @@ def test_edit_distance_equals_the_plain_table(one, other):
         for place, other_char in enumerate(other):
             row.append(min(above[place] + (char != other_char), above[place + 1] + 1, row[-1] + 1))
     assert edit_distance(one, other) == row[-1]
+    assert is_within(one, other, row[-1]) and not is_within(one, other, row[-1] - 1)
 
 
 def test_majorities_equal_counting_each_bit():
