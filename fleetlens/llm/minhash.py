@@ -64,9 +64,9 @@ def with_fingerprint(
 
 def likeness(one: str, other: str) -> Column:
     """The share of places in which two fingerprint columns agree; null if either is null."""
-    starts = F.sequence(F.lit(1), F.length(one), F.lit(4))
-    agreed = F.filter(starts, lambda at: F.substring(one, at, 4) == F.substring(other, at, 4))
-    return F.when(F.col(other).isNotNull(), F.array_size(agreed) / F.array_size(starts))
+    minima = (F.regexp_extract_all(F.hex(name), F.lit(".{8}"), 0) for name in (one, other))
+    agreed = F.array_remove(F.zip_with(*minima, lambda left, right: left == right), False)
+    return 4 * F.array_size(agreed) / F.length(one)
 
 
 def minhash_classes(

@@ -128,7 +128,8 @@ def test_fingerprints_estimate_the_similarity_of_whole_texts(spark):
     others = [" ".join(text[:kept] + words(Random(7), 5_000 - kept)) for kept in (0, 2_500, 4_500)]
     pairs = documents(spark, [" ".join(text)] * 3, other=others)
     pairs = with_fingerprint(with_fingerprint(pairs), text_col="other", fingerprint_col="second")
-    estimates = tuples(pairs.select("doc_id", likeness("fingerprint", "second")))
+    shadowing = pairs.doc_id.alias("fingerprint")
+    estimates = tuples(pairs.select(shadowing, likeness("fingerprint", "second")))
     assert [share for _, share in estimates] == pytest.approx([0, 1 / 3, 9 / 11], abs=0.1)
 
 
