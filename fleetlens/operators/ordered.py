@@ -16,7 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.joins import join_on
-from fleetlens.operators.sizing import MAX_SLICES, fits_broadcast, rough_row_count, rows_per_slice
+from fleetlens.operators.sizing import (
+    LARGEST_PREFERRED_SLICE_ROWS,
+    MAX_SLICES,
+    fits_broadcast,
+    rough_row_count,
+    rows_per_slice,
+)
 from fleetlens.session import materialize
 
 SLICE = "_slice"
@@ -37,17 +43,17 @@ def in_slices(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    fewest_rows: int = 1,
     total_rows: int | None = None,
+    most_rows: int = LARGEST_PREFERRED_SLICE_ROWS,
 ) -> DataFrame:
     """Number the consecutive slices of each key from 0, as SLICE.
 
     ENDS_SLICE marks the last row of a slice that may be followed by another, and IS_SLICED the
-    rows of keys that were cut at all. Rows that tie in `order` share a slice. On average a slice
-    has no less than `fewest_rows`. Give the `total_rows` if rows are much wider than events.
+    rows of keys that were cut at all. Rows that tie in `order` share a slice. If rows are much
+    wider than events, give their `total_rows` and the `most_rows` for an average slice.
     """
     total = rough_row_count(rows) if total_rows is None else total_rows
-    slice_rows = max(rows_per_slice(rows.sparkSession, total), fewest_rows)
+    slice_rows = rows_per_slice(rows.sparkSession, total, most_rows)
     if total < _FEWEST_CUTS * slice_rows:
         whole = {SLICE: F.lit(0), ENDS_SLICE: F.lit(False), IS_SLICED: F.lit(False)}
         return rows.withColumns(whole)

@@ -28,14 +28,16 @@ def rough_row_count(rows: DataFrame) -> int:
     return size // _BYTES_PER_ROW if size < _UNKNOWN_BYTES else rows.count()
 
 
-def rows_per_slice(spark: SparkSession, total_rows: int) -> int:
+def rows_per_slice(
+    spark: SparkSession, total_rows: int, most_rows: int = LARGEST_PREFERRED_SLICE_ROWS
+) -> int:
     """The size of the slices into which a key with many rows is cut.
 
     Slices are small enough to spread a hot key over all cores, unless the session setting
     `spark.fleetlens.sliceRows` names a size, and large enough that MAX_SLICES hold all rows.
     """
     even_share = total_rows / (SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
-    preferred = max(SMALLEST_SLICE_ROWS, min(even_share, LARGEST_PREFERRED_SLICE_ROWS))
+    preferred = max(SMALLEST_SLICE_ROWS, min(even_share, most_rows))
     chosen = float(spark.conf.get(SLICE_ROWS_SETTING, None) or preferred)
     return math.ceil(max(chosen, total_rows / MAX_SLICES))
 
