@@ -13,6 +13,7 @@ We Beat the Prefix Filtering?", 2012). Shingles are compared by 64-bit hashes.
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.arrays import Ragged, digests
 from fleetlens.llm.columns import in_batches, row_key, text_or_empty, with_computed
-from fleetlens.llm.linking import Matcher, followers, stored_items
-from fleetlens.llm.words import are_similar, as_fraction, shingle_sets
-from fleetlens.operators.graphs import smallest_reached
+from fleetlens.llm.linking import Matcher, all_links, followers, stored_items
+from fleetlens.llm.words import as_fraction, first_similar, shingle_sets, similar_sets
 from fleetlens.operators.joins import lookup, screened, spare_name
 from fleetlens.session import materialize, working_tables
 
@@ -61,7 +61,10 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Keep one row, with all its columns, of each class of `jaccard_classes`: the smallest id."""
+    """Keep one row, with all its columns, of each class of `jaccard_classes`: the smallest id.
+
+    Of rows that have the same id and text but differ elsewhere, any one may stay.
+    """
     key, texts = spare_name(docs, "key"), keyed_texts(docs, id_col, text_col)
     items, matcher = _prefix_search(texts, as_fraction(threshold), width)
     with working_tables(docs.sparkSession) as keep:
@@ -70,6 +73,29 @@ def drop_near_duplicates(
     return distinct.join(dropped, key, "left_anti").drop(key)
 
 
+def similar_pairs(
+    docs: DataFrame,
+    threshold: float = 0.8,
+    width: int = 5,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """The links behind `jaccard_classes`, each once: `left_id`, `right_id` and `similarity`.
+
+    Of documents with the same set of shingles, the one with the smallest id stands for all, and
+    the others are paired with it alone. The left id is the smaller.
+    """
+    fraction = as_fraction(threshold)
+
+    def find(batch: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return similar_sets(shingle_sets(batch, width), fraction)
+
+    items, matcher = _prefix_search(keyed_texts(docs, id_col, text_col), fraction, width)
+    with working_tables(docs.sparkSession) as keep:
+        links = all_links(stored_items(items), matcher, find).select("key.id", "other.id", "value")
+        return keep(links.toDF("left_id", "right_id", "similarity"))
+
+
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Each document's `key`, and its text as `payload`."""
     key = row_key(id_col, text_col)
@@ -108,10 +134,7 @@ def _prefix_search(texts: DataFrame, threshold: Fraction, width: int) -> tuple[D
     def quorum(size: Column) -> Column:
         return 1 + F.call_function("div", size * above, F.lit(below * _SHINGLES_PER_EXTRA))
 
-    def verify(batch: pa.Array) -> np.ndarray:
-        similar = are_similar(shingle_sets(batch, width), threshold)
-        return smallest_reached(len(batch), *np.nonzero(similar))
-
+    verify = partial(first_similar, width=width, threshold=threshold)
     schema = "node binary, size bigint, buckets array<bigint>"
     items = with_computed(texts, F.col("payload"), describe, schema)
     return items, Matcher(reach, lambda keys: screened(texts, keys, "key"), verify, quorum)

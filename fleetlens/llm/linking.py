@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.graphs import connected_components
@@ -27,6 +27,10 @@ from fleetlens.session import materialize, next_pass
 CELL_NODES_SETTING = "spark.fleetlens.cellNodes"
 CELL_NODES = 512
 CELL_BYTES = 2 * 2**20
+_LINKS_PER_BATCH = 100_000
+
+# From the payloads of one cell: the positions of both ends of some links, and a value for each.
+Finder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -57,22 +61,34 @@ def followers(items: DataFrame, matcher: Matcher) -> DataFrame:
 
     Items of size 0 link with nothing, not even with each other. Call it within `working_tables`.
     """
-    filled = items.where("size > 0")
-    is_one_node = F.min(F.xxhash64("node")) == F.max(F.xxhash64("node"))
-    members = F.when(is_one_node, 1).otherwise(F.count("*")).alias("members")
-    groups = filled.groupBy("group", "size", "buckets").agg(members, F.count("*").alias("items"))
-    groups = materialize(groups)
-    postings = _shared_postings(groups, matcher)
-
-    accompanied = groups.where("items > 1").select("group").union(postings.select("group"))
-    involved = next_pass(groups, screened(filled.drop("size", "buckets"), accompanied, "group"))
-    nodes = involved.groupBy("node", "group")
-    nodes = materialize(nodes.agg(F.min("key").alias("key"), F.count("*").alias("copies")))
-    leaders = leaders_of(nodes, _components(nodes, postings, matcher))
+    involved, nodes, postings = _candidates(items, matcher)
+    leaders = leaders_of(nodes, _components(_members(nodes, postings, matcher), postings, matcher))
     led = lookup(involved, leaders, ["node"], "inner")
     return led.where("key != leader").select("key", "leader")
 
 
+def all_links(items: DataFrame, matcher: Matcher, find: Finder) -> DataFrame:
+    """Every link as a smaller `key`, an `other` one and a `value`, where `followers` is not enough.
+
+    Of a node's copies, only the first takes part; the others link to it with a value of 1. The work
+    grows with the square of a family's size, as the result does. Call it within `working_tables`.
+    """
+    involved, nodes, postings = _candidates(items, matcher)
+    members = _members(nodes, postings, matcher)
+    apart = {"component": F.xxhash64("node"), "family": F.col("home"), "settled": F.lit(False)}
+    guests = _open_meetings(members.drop("payload").withColumns(apart), postings)
+    ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other_node")
+    links = materialize(_meet(guests, members, find).select(*ends, "value").distinct())
+
+    firsts = nodes.select("node", "key")
+    links = lookup(links, firsts, ["node"], "inner")
+    links = lookup(links, firsts.toDF("other_node", "other"), ["other_node"], "inner")
+    copies = lookup(involved.withColumnRenamed("key", "other"), firsts, ["node"], "inner")
+    copies = copies.where("key != other").select("key", "other", F.lit(1.0).alias("value"))
+    keys = F.least("key", "other"), F.greatest("key", "other")
+    return copies.distinct().union(links.select(*keys, "value"))
+
+
 def leaders_of(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """The smallest `key` in its component, as `leader`, for each node with links or `copies`."""
     linked = nodes.join(components, "node", "left").where("component IS NOT NULL OR copies > 1")
@@ -82,6 +98,21 @@ def leaders_of(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return materialize(lookup(linked, leaders, ["component"]).select("node", "leader"))
 
 
+def _candidates(items: DataFrame, matcher: Matcher) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The items that may have a copy or a partner, their nodes, and their groups' postings."""
+    filled = items.where("size > 0")
+    is_one_node = F.min(F.xxhash64("node")) == F.max(F.xxhash64("node"))
+    members = F.when(is_one_node, 1).otherwise(F.count("*")).alias("members")
+    groups = filled.groupBy("group", "size", "buckets").agg(members, F.count("*").alias("items"))
+    groups = materialize(groups)
+    postings = _shared_postings(groups, matcher)
+
+    accompanied = groups.where("items > 1").select("group").union(postings.select("group"))
+    involved = next_pass(groups, screened(filled.drop("size", "buckets"), accompanied, "group"))
+    first, copies = F.min("key").alias("key"), F.count("*").alias("copies")
+    return involved, materialize(involved.groupBy("node", "group").agg(first, copies)), postings
+
+
 def _shared_postings(groups: DataFrame, matcher: Matcher) -> DataFrame:
     """One row per group and bucket in which it may have a partner, with the bucket's `crowd`."""
     postings = groups.select("*", F.posexplode("buckets").alias("position", "bucket"))
@@ -98,9 +129,9 @@ def _shared_postings(groups: DataFrame, matcher: Matcher) -> DataFrame:
     return materialize(shared.where("reach >= smallest").drop("smallest"))
 
 
-def _components(nodes: DataFrame, postings: DataFrame, matcher: Matcher) -> DataFrame:
-    cell_nodes = int(nodes.sparkSession.conf.get(CELL_NODES_SETTING, None) or CELL_NODES)
-    few = max(2, cell_nodes // 16)
+def _members(nodes: DataFrame, postings: DataFrame, matcher: Matcher) -> DataFrame:
+    """The nodes with postings: their `payload`, its `load`, their `home` and a bucket `away`."""
+    cell_nodes, few = _cell_limits(nodes.sparkSession)
     lottery = F.when(F.col("crowd") > few, F.xxhash64("bucket", "group"))
     choices = postings.groupBy("group").agg(
         F.max(F.struct("crowd", "bucket"))["bucket"].alias("home"),
@@ -110,28 +141,43 @@ def _components(nodes: DataFrame, postings: DataFrame, matcher: Matcher) -> Data
     # A node's load is the share of a cell that it takes up.
     load = F.greatest(F.octet_length("payload") / CELL_BYTES, F.lit(1 / cell_nodes))
     members = wanted.join(matcher.payloads(wanted.select("key")).dropDuplicates(["key"]), "key")
-    members = materialize(members.withColumn("load", F.least(load, F.lit(0.5))).drop("key"))
+    return materialize(members.withColumn("load", F.least(load, F.lit(0.5))).drop("key"))
+
+
+def _cell_limits(spark: SparkSession) -> tuple[int, int]:
+    """How many nodes fill a cell, and up to how many a bucket or component counts as small."""
+    cell_nodes = int(spark.conf.get(CELL_NODES_SETTING, None) or CELL_NODES)
+    return cell_nodes, max(2, cell_nodes // 16)
+
+
+def _components(members: DataFrame, postings: DataFrame, matcher: Matcher) -> DataFrame:
+    verify = matcher.verify
+
+    def spanning_links(payloads: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        roots = verify(payloads)
+        moved = np.flatnonzero(roots != np.arange(len(roots)))
+        return moved, roots[moved], np.ones(len(moved))
 
     visits = F.posexplode(F.array_compact(F.array("home", "away"))).alias("visit", "bucket")
     seats = members.select("node", "payload", "load", visits)
     cut_buckets = _slice_counts(seats, "bucket")
     cell = F.struct("bucket", _slice_of(F.xxhash64("node", "visit")))
-    links = _verified(lookup(seats, cut_buckets, ["bucket"]), cell, matcher)
+    links = _verified(lookup(seats, cut_buckets, ["bucket"]), cell, spanning_links).drop("value")
     components = materialize(connected_components(links))
 
-    guests = _open_meetings(_in_families(members, components, cut_buckets, few), postings)
+    guests = _open_meetings(_in_families(members, components, cut_buckets), postings)
     if guests.isEmpty():
         return components
-    return connected_components(components.union(_meet(guests, members, matcher)))
+    more_links = _meet(guests, members, spanning_links).drop("value")
+    return connected_components(components.union(more_links))
 
 
-def _in_families(
-    members: DataFrame, components: DataFrame, cut_buckets: DataFrame, few: int
-) -> DataFrame:
+def _in_families(members: DataFrame, components: DataFrame, cut_buckets: DataFrame) -> DataFrame:
     """Give each node a `family`: its component if that is large, or else its home.
 
     A family is `settled` if all its nodes have already been in one cell together.
     """
+    _, few = _cell_limits(members.sparkSession)
     large = materialize(components.groupBy("component").count().where(F.col("count") > few))
     placed = members.select("node", "group", "home", "load")
     placed = lookup(placed, cut_buckets.withColumnRenamed("bucket", "home"), ["home"])
@@ -176,7 +222,7 @@ def _open_meetings(placed: DataFrame, postings: DataFrame) -> DataFrame:
     return materialize(guests.select("node", "load", "family", "other"))
 
 
-def _meet(guests: DataFrame, members: DataFrame, matcher: Matcher) -> DataFrame:
+def _meet(guests: DataFrame, members: DataFrame, find: Finder) -> DataFrame:
     """Verify each slice of a family's guests against each slice of the other family's."""
     ours = _slice_counts(guests, "family", "other")
     theirs = ours.toDF("other", "family", "other_slices")
@@ -185,7 +231,7 @@ def _meet(guests: DataFrame, members: DataFrame, matcher: Matcher) -> DataFrame:
         "other_slice", F.explode(F.sequence(F.lit(0), F.coalesce("other_slices", F.lit(1)) - 1))
     )
     sides = F.array("family", _slice_of(F.xxhash64("node"))), F.array("other", "other_slice")
-    return _verified(seats, F.concat(F.least(*sides), F.greatest(*sides)), matcher)
+    return _verified(seats, F.concat(F.least(*sides), F.greatest(*sides)), find)
 
 
 def _slice_counts(seats: DataFrame, *keys: str) -> DataFrame:
@@ -198,19 +244,23 @@ def _slice_of(hashed: Column) -> Column:
     return F.pmod(hashed, F.coalesce("slices", F.lit(1)))
 
 
-def _verified(seats: DataFrame, cell: Column, matcher: Matcher) -> DataFrame:
-    """Links that connect the nodes of each cell as all of its similar pairs would."""
-    verify = matcher.verify
+def _verified(seats: DataFrame, cell: Column, find: Finder) -> DataFrame:
+    """The links found within each cell: `node`, `other` and `value`."""
 
-    def spanning_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, payloads = batch["seated"].flatten().flatten()
-            sizes = batch["seated"].value_lengths().to_numpy()
-            cells = zip((np.cumsum(sizes) - sizes).tolist(), sizes.tolist())
-            roots = np.concatenate([at + verify(payloads.slice(at, size)) for at, size in cells])
-            moved = np.flatnonzero(roots != np.arange(len(roots)))
-            yield pa.record_batch({"node": nodes.take(moved), "root": nodes.take(roots[moved])})
+            found, held = [], 0
+            for seated in batch["seated"]:
+                nodes, payloads = seated.values.flatten()
+                left, right, values = find(payloads)
+                ends = {"node": nodes.take(left), "other": nodes.take(right)}
+                found.append(pa.record_batch(ends | {"value": values}))
+                if (held := held + len(values)) >= _LINKS_PER_BATCH:
+                    yield pa.concat_batches(found)
+                    found, held = [], 0
+            if held:
+                yield pa.concat_batches(found)
 
     cells = seats.groupBy(cell).agg(F.collect_list(F.struct("node", "payload")).alias("seated"))
     cells = cells.where(F.size("seated") > 1).select("seated")
-    return cells.mapInArrow(spanning_links, "node binary, root binary")
+    return cells.mapInArrow(links, "node binary, other binary, value double")

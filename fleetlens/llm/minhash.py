@@ -5,6 +5,8 @@ smallest value under each. Two signatures agree in about the share of their plac
 Jaccard similarity of the texts (Broder, "On the Resemblance and Containment of Documents", 1997).
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,8 +16,7 @@ from fleetlens.llm.arrays import Ragged, digests, lists_of, mix, odd_constants
 from fleetlens.llm.columns import text_or_empty, with_computed
 from fleetlens.llm.jaccard import classes_of, keyed_texts
 from fleetlens.llm.linking import Matcher
-from fleetlens.llm.words import are_similar, as_fraction, shingle_sets
-from fleetlens.operators.graphs import smallest_reached
+from fleetlens.llm.words import as_fraction, first_similar, shingle_sets
 from fleetlens.operators.joins import screened
 
 PERMUTATIONS = 128
@@ -95,10 +96,7 @@ def minhash_classes(
     def reach(size: Column, _: Column) -> Column:
         return F.call_function("div", size * fraction.denominator, F.lit(fraction.numerator))
 
-    def verify(batch: pa.Array) -> np.ndarray:
-        similar = are_similar(shingle_sets(batch, width), fraction)
-        return smallest_reached(len(batch), *np.nonzero(similar))
-
+    verify = partial(first_similar, width=width, threshold=fraction)
     schema = "node binary, size bigint, buckets array<bigint>"
     items = with_computed(texts, F.col("payload"), describe, schema)
     matcher = Matcher(reach, lambda keys: screened(texts, keys, "key"), verify)

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from fleetlens.llm.arrays import Ragged, eight_bytes_at, mix, odd_constants, ranges, utf8
+from fleetlens.operators.graphs import smallest_reached
 
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _MATRIX_CELLS = 2**22
@@ -63,8 +64,8 @@ def as_fraction(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(10**6)
 
 
-def are_similar(sets: Ragged, threshold: Fraction) -> np.ndarray:
-    """A matrix that says which of some non-empty sets have a Jaccard similarity of `threshold`."""
+def similar_sets(sets: Ragged, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs of some non-empty sets that reach a Jaccard similarity, and their similarity."""
     sizes = sets.lengths
     order = np.argsort(sets.values)
     owner = np.repeat(np.arange(len(sets)), sizes)[order]
@@ -80,4 +81,12 @@ def are_similar(sets: Ragged, threshold: Fraction) -> np.ndarray:
         holds[owner[part], column[part] - first] = 1
         common += (holds @ holds.T).astype(np.int64)
     union = sizes[:, None] + sizes - common
-    return common * threshold.denominator >= union * threshold.numerator
+    is_similar = common * threshold.denominator >= union * threshold.numerator
+    pairs = np.nonzero(np.triu(is_similar, 1))
+    return *pairs, common[pairs] / union[pairs]
+
+
+def first_similar(texts: pa.Array, width: int, threshold: Fraction) -> np.ndarray:
+    """For each text with words, the first one that a chain of similar texts connects it with."""
+    left, right, _ = similar_sets(shingle_sets(texts, width), threshold)
+    return smallest_reached(len(texts), left, right)

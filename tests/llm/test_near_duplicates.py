@@ -8,7 +8,7 @@ from unittest.mock import patch
 import pytest
 
 from fleetlens.llm import linking
-from fleetlens.llm.jaccard import drop_near_duplicates, jaccard_classes
+from fleetlens.llm.jaccard import drop_near_duplicates, jaccard_classes, similar_pairs
 from fleetlens.llm.minhash import likeness, minhash_classes, with_fingerprint
 from fleetlens.llm.queries import jaccard_join
 from fleetlens.llm.sql import JACCARD_CLASSES_SQL
@@ -67,6 +67,19 @@ def test_another_threshold_and_width_with_few_words_and_no_broadcasts(spark):
     assert_same_rows(tuples(found), by_comparing_all(texts, "0.4", width=1))
 
 
+@pytest.mark.usefixtures("tiny_cells")
+def test_no_link_between_different_texts_is_lost(spark):
+    texts = tangled_corpus()
+    sets = [shingles(text) for text in texts]
+    copies = [(sets.index(own), n, 1.0) for n, own in enumerate(sets) if sets.index(own) < n]
+    links = [
+        (m, n, len(sets[m] & sets[n]) / len(sets[m] | sets[n]))
+        for m, n in combinations(sorted(set(map(sets.index, sets))), 2)
+        if 5 * len(sets[m] & sets[n]) >= 4 * len(sets[m] | sets[n])
+    ]
+    assert_same_rows(tuples(similar_pairs(documents(spark, [*texts, None, ""]))), copies + links)
+
+
 def test_a_realistic_corpus_matches_the_statement(spark, sample_dataset):
     expected = run_sql(sample_dataset, JACCARD_CLASSES_SQL).to_pydict()
     found = jaccard_join(spark, sample_dataset)
@@ -114,9 +127,9 @@ def test_a_large_family_costs_work_in_proportion_to_its_size(spark):
     original = words(draw, 150)
     docs = documents(spark, (" ".join(edited(draw, original, 1)) for _ in range(2_000)))
 
-    def counting(seats, cell, matcher, verified=linking._verified):
+    def counting(seats, cell, find, verified=linking._verified):
         seated.extend(size for _, size in seats.groupBy(cell).count().collect())
-        return verified(seats, cell, matcher)
+        return verified(seats, cell, find)
 
     with patch.object(linking, "_verified", counting):
         assert set(tuples(jaccard_classes(docs), "component_id")) == {(0,)}
