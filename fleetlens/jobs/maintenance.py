@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from fleetlens.functions.times import time_bucket, utc_date
 from fleetlens.jobs.register import seed_register, truck_attributes
 from fleetlens.jobs.silver import import_history, namespace_with_history
-from fleetlens.operators.dedup import drop_known
 from fleetlens.operators.joins import lookup
 from fleetlens.operators.tracks import TRACK_ORDER
 from fleetlens.schemas import EVENT_COLUMNS, REPRESENTS, REWRITTEN, TRUCK_ATTRIBUTES
@@ -86,12 +85,12 @@ def apply_retention(namespace: Namespace, cutoff: date | None = None) -> int:
 
     rows = silver.where(on_dates("event_date", dates))
     kept = materialize(_first_per_period(rows.where(is_identified)))
-    removed = drop_known(rows.where(is_identified), kept, "event_id").drop(REPRESENTS, REWRITTEN)
+    removed = rows.where(is_identified).join(kept, "event_id", "left_anti")
     archive = namespace.archive
     # An interrupted run may have archived these rows without removing them from Silver.
-    archived = archive.read_or_empty(removed.schema).where(on_dates("event_date", dates))
-    moved = drop_known(removed, archived, "event_id").hint("rebalance", "event_date")
-    archive.append(moved, "event_date")
+    archived = archive.read_or_empty(rows.schema).where(on_dates("event_date", dates))
+    moved = removed.join(archived, "event_id", "left_anti").drop(REPRESENTS, REWRITTEN)
+    archive.append(moved.hint("rebalance", "event_date"), "event_date")
 
     remaining = kept.unionByName(rows.where(~is_identified))
     before, after = rows.count(), remaining.count()

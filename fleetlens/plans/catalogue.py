@@ -12,6 +12,7 @@ from fleetlens.plans.quality import landing, loaded_events, raw_events, restatem
 from fleetlens.plans.reports import distances, drivers, utilization
 from fleetlens.plans.sketches import counts, similar_routes
 from fleetlens.plans.tracks import cleaning, episodes, hops, simplify
+from fleetlens.session import working_tables
 from fleetlens.sources.history import all_events
 from fleetlens.sources.landing import landed_files
 from fleetlens.sources.namespace import Namespace
@@ -105,5 +106,6 @@ REPORTS = {
 def publish_report(namespace: Namespace, name: str) -> Table:
     """Compute a report over a namespace and store it there as the table `report_<name>`."""
     table = namespace.table(f"report_{name}")
-    table.replace(REPORTS[name].over(namespace))
+    with working_tables(namespace.spark):
+        table.replace(REPORTS[name].over(namespace))
     return table

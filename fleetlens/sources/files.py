@@ -1,6 +1,5 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
-from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -38,14 +37,6 @@ class Files:
         matches = self._system.globStatus(self._path(f"{escaped}/{pattern}"))
         return matches[-1].getPath().getName() if matches else None
 
-    def newest(self, paths: Iterable[str]) -> str | None:
-        """Of some files, the one that was written last; None if none of them exists."""
-
-        def written(path: str) -> int:
-            return self._system.getFileStatus(self._path(path)).getModificationTime()
-
-        return max(filter(self.exists, paths), key=written, default=None)
-
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 

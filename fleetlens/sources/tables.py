@@ -28,7 +28,7 @@ ROWS_PER_FILE = 10_000_000
 # but a backlog that is copied in keeps its old modification times.
 ANY_FILE_AGE = "36500d"
 
-_SCHEMA_FILE, _LOAD_FILE, _PENDING_FILE = "_schema.json", "_last_load", "_pending.json"
+_SCHEMAS, _LOAD_FILE, _PENDING_FILE = "_schema", "_last_load", "_pending.json"
 
 
 def on_dates(column: str, dates: Iterable[date | None]) -> Column:
@@ -61,9 +61,12 @@ class Load:
 
 @dataclass(frozen=True)
 class _Layout:
+    """A data folder and its schema. Of two folders, the live one has the higher `number`."""
+
     folder: str
     schema: StructType
     partition_by: str | None
+    number: int = 0
 
 
 class Table:
@@ -256,9 +259,10 @@ class Table:
 
     def _fitted_to(self, rows: DataFrame, partition_by: str | None) -> _Layout:
         self.create(rows.schema, partition_by)
-        if (actual := self._settled().partition_by) != partition_by:
-            raise ValueError(f"{self.name} is partitioned by {actual}")
-        self.add_columns(rows.schema)
+        if (layout := self._settled()).partition_by != partition_by:
+            raise ValueError(f"{self.name} is partitioned by {layout.partition_by}")
+        if not set(rows.columns) <= set(layout.schema.names):
+            self.add_columns(rows.schema)
         return self._served
 
     def _free_folder(self) -> str:
@@ -270,15 +274,20 @@ class Table:
 
     def _stored_layout(self) -> _Layout | None:
         """The data folder that was completed last. Its schema is the last thing written to it."""
-        path = self._files.newest(f"{self.home}/{n}/{_SCHEMA_FILE}" for n in ("blue", "green"))
-        if path is None:
+        folders = (f"{self.home}/{colour}" for colour in ("blue", "green"))
+        files = [(name, at) for at in folders for name in self._files.names(f"{at}/{_SCHEMAS}")]
+        if not files:
             return None
-        stored = json.loads(self._files.read_text(path))
-        return _Layout(path.rpartition("/")[0], StructType.fromJson(stored), stored["partition_by"])
+        name, folder = max(files)
+        if self._served and self._served.number == int(name):
+            return self._served
+        stored = json.loads(self._files.read_text(f"{folder}/{_SCHEMAS}/{name}"))
+        return _Layout(folder, StructType.fromJson(stored), stored["partition_by"], int(name))
 
     def _publish(self, layout: _Layout) -> None:
-        stored = layout.schema.jsonValue() | {"partition_by": layout.partition_by}
-        self._files.overwrite_text(f"{layout.folder}/{_SCHEMA_FILE}", json.dumps(stored))
+        layout = replace(layout, number=self._served.number + 1 if self._served else 0)
+        stored = json.dumps(layout.schema.jsonValue() | {"partition_by": layout.partition_by})
+        self._files.write_text(f"{layout.folder}/{_SCHEMAS}/{layout.number:09d}", stored)
         self._serve(layout)
         self._is_registered = True
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.schemas import REWRITTEN
-from fleetlens.session import session_settings
+from fleetlens.session import session_settings, working_tables
 from fleetlens.sources.history import with_archived
 from fleetlens.sources.namespace import Namespace
 from fleetlens.sources.tables import Load
@@ -41,7 +41,8 @@ def drain(
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         stream_id = json.loads(namespace.files.read_text(f"{checkpoint}/metadata"))["id"]
-        handle(batch, Load(stream_id, batch_id, is_replay=str(batch_id) in begun_before))
+        with working_tables(namespace.spark):
+            handle(batch, Load(stream_id, batch_id, is_replay=str(batch_id) in begun_before))
 
     writer = (
         stream.writeStream.outputMode(mode)
