@@ -51,6 +51,7 @@ _CHROME_WORDS = set(
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Classes such as "has-sidebar" or "tag-social" describe an element without naming it.
 _DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # The text under a page's title wins against up to this many times as much text elsewhere.
@@ -108,8 +109,8 @@ class _LineReader(HTMLParser):
         self._link_chars = self._tags = 0
 
     def read(self, html: str) -> None:
-        # Browsers take marked sections for comments, whereas this parser rejects unknown ones.
-        self.feed(html.replace("<![", "<!-["))
+        # Unlike a browser, the parser would fail on unknown marked sections and on huge numbers.
+        self.feed(_HUGE_REFERENCE.sub("\ufffd", html.replace("<![", "<!-[")))
         self.close()
         self._end_line()
         while self._current.parent:

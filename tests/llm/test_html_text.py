@@ -53,6 +53,7 @@ def test_the_story_is_found_whole_and_alone(layout):
 def test_references_white_space_and_inline_markup():
     page = "<p> Fish&nbsp;&amp;\n\t chips &#x1F642; un<b>break</b>able <a href=x>&lt;p&gt;</a> "
     assert main_text(page) == "Fish & chips 🙂 unbreakable <p>"
+    assert main_text(f"a&#{'9' * 5_000};<![if x]>b") == "a\ufffdb"
 
 
 def test_smoothing_lifts_a_short_line_between_long_ones_into_the_upper_cluster():
