@@ -30,6 +30,8 @@ def route_late_events(namespace: Namespace, delay_seconds: int = HOUR_SECONDS) -
     watermarks = namespace.table(WATERMARK_TABLE)
 
     def route(batch: DataFrame, load: Load) -> None:
+        if watermarks.was_replaced_by(load):
+            return
         stored = watermarks.read_or_empty("watermark_ts timestamp")
         micros = stored.agg(F.max(F.unix_micros("watermark_ts"))).first()[0]
         watermark = F.timestamp_micros(F.lit(micros).cast("bigint"))

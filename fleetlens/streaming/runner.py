@@ -36,8 +36,11 @@ def drain(
     After a failure the next run hands over the same batch again, marked as a replay, so `handle`
     must be safe to repeat.
     """
-    checkpoint = namespace.checkpoint(job)
-    begun_before = namespace.files.names(f"{checkpoint}/offsets")
+    checkpoint, begun_before = namespace.checkpoint(job), set()
+
+    def start() -> StreamingQuery:
+        begun_before.update(namespace.files.names(f"{checkpoint}/offsets"))
+        return writer.start()
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         stream_id = json.loads(namespace.files.read_text(f"{checkpoint}/metadata"))["id"]
@@ -50,7 +53,7 @@ def drain(
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
     )
-    run_until_drained(namespace.spark, writer.start)
+    run_until_drained(namespace.spark, start)
 
 
 def follow_bronze(namespace: Namespace, job: str, handle: Handler) -> None:
