@@ -2,7 +2,7 @@
 
 The first guess is the speed implied by the following hop. Events are put into fixed bins by how the
 hop before and the nearest reported speeds differ from that guess, and each bin learns the mean
-correction of all its training events.
+correction of all its training events. A bin with few of them leans on a coarser one.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +22,7 @@ TEST_ID_ENDING = "0"
 
 # Corrections are whole hundredths of a km/h: their sums are exact, so reruns agree.
 _UNITS_PER_KMH = 100
-# A bin's correction starts from this many events that need none.
+# A bin's correction starts from this many events with that of its coarse bin.
 _PRIOR_EVENTS = 2
 
 
@@ -33,15 +33,18 @@ def estimated_speeds(events: DataFrame) -> DataFrame:
     # In one pass, the training events collapse into their bins while the others stay apart.
     folded = materialize(
         _with_surroundings(track_events(events))
-        .groupBy("bin", F.when(F.col("split") != "train", asked).alias("asked"))
+        .groupBy("coarse_bin", "bin", F.when(F.col("split") != "train", asked).alias("asked"))
         .agg(F.count("*").alias("events"), F.sum(error).alias("errors"))
     )
-    correction = F.col("errors") / (F.col("events") + _PRIOR_EVENTS) / _UNITS_PER_KMH
-    bins = materialize(folded.where("asked IS NULL").select("bin", correction.alias("correction")))
-    corrected = F.col("first_guess") + F.coalesce("correction", F.lit(0.0))
+    bins = materialize(folded.where("asked IS NULL").drop("asked"))
+    coarse = bins.groupBy("coarse_bin").agg((F.sum("errors") / F.sum("events")).alias("prior"))
+    wanted = folded.where("asked IS NOT NULL").select("coarse_bin", "bin", "asked.*")
+    informed = lookup(lookup(wanted, bins, ["coarse_bin", "bin"]), coarse, ["coarse_bin"])
+
+    errors = F.col("errors") + _PRIOR_EVENTS * F.col("prior")
+    corrected = F.col("first_guess") + errors / (F.col("events") + _PRIOR_EVENTS) / _UNITS_PER_KMH
     estimate = F.least(F.greatest(corrected, F.lit(0)), F.lit(TOP_SPEED_KMH))
-    wanted = folded.where("asked IS NOT NULL").select("bin", "asked.*")
-    return lookup(wanted, bins, ["bin"]).select(
+    return informed.fillna(0, ["errors", "events", "prior"]).select(
         "event_id",
         "truck_id",
         "split",
@@ -51,7 +54,7 @@ def estimated_speeds(events: DataFrame) -> DataFrame:
 
 
 def _with_surroundings(track: DataFrame) -> DataFrame:
-    """Each event's `split`, `first_guess` and `bin`. Only training speeds serve as clues."""
+    """Each event's `split`, `first_guess` and two bins. Only training speeds serve as clues."""
     split = (
         F.when(has_plausible_speed() & F.col("event_id").endswith(TEST_ID_ENDING), "test")
         .when(has_plausible_speed(), "train")
@@ -70,6 +73,7 @@ def _with_surroundings(track: DataFrame) -> DataFrame:
     names = ("leaving", "reading_after.speed_kmh", "arriving", "reading_before.speed_kmh")
     speeds = [F.col(name) for name in names]
     first_guess = F.coalesce(*speeds, F.lit(0.0))
+    reported = F.coalesce("reading_after.speed_kmh", "reading_before.speed_kmh")
     clues = [
         _magnitude(first_guess, 6),
         *(_magnitude(speed - first_guess, 4) for speed in speeds[1:]),
@@ -81,6 +85,7 @@ def _with_surroundings(track: DataFrame) -> DataFrame:
         "split",
         "speed_kmh",
         first_guess.alias("first_guess"),
+        F.array(_magnitude(reported - first_guess, 2)).alias("coarse_bin"),
         F.array(*clues).alias("bin"),
     )
 
