@@ -1,12 +1,14 @@
 """Column helpers that all corpus operators share."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -16,6 +18,8 @@ from fleetlens.operators.joins import spare_name
 # Small enough for a batch's working arrays to stay in the processor's cache.
 BATCH_SIZE = 2**18
 
+_TRANSFER_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def text_or_empty(name: str) -> Column:
     """A text column with null as the empty text and broken UTF-8 as replacement characters."""
@@ -31,6 +35,22 @@ def row_key(id_col: str, content_col: str) -> Column:
     )
 
 
+def bound_transfers(spark: SparkSession) -> None:
+    """Have Spark hand Python at most 4 MB at a time, unless the session names a size of its own.
+
+    By default it sends 10,000 texts at once, of which the JVM and Python each hold several copies.
+    """
+    if spark.conf.get(_TRANSFER_BYTES_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_BYTES_SETTING, 4 * 2**20)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system; an idle Python worker would keep its peak for ever."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def in_batches(values: pa.Array, size: int = BATCH_SIZE) -> Iterator[pa.Array]:
     """Cut texts or lists into batches of `size` bytes or elements, plus at most one whole row."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
@@ -51,6 +71,7 @@ def with_computed(
 
     Only the source travels to Python. Columns of the same names are replaced, others are kept.
     """
+    bound_transfers(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
     names, arrow_type = result_type.names, to_arrow_type(result_type)
 
@@ -59,6 +80,7 @@ def with_computed(
         for array in arrays:
             for batch in in_batches(array, batch_size):
                 yield pa.StructArray.from_arrays(compute(batch), names).cast(arrow_type)
+        release_memory()
 
     # Behind a generator the function runs once, however many filters and columns use its result.
     result = spare_name(rows, "computed")

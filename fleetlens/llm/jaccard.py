@@ -21,7 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.arrays import Ragged, digests
-from fleetlens.llm.columns import in_batches, row_key, text_or_empty, with_computed
+from fleetlens.llm.columns import (
+    bound_transfers,
+    in_batches,
+    release_memory,
+    row_key,
+    text_or_empty,
+    with_computed,
+)
 from fleetlens.llm.linking import Matcher, all_links, followers, stored_items
 from fleetlens.llm.words import as_fraction, first_similar, shingle_sets, similar_sets
 from fleetlens.operators.joins import lookup, screened, spare_name
@@ -164,9 +171,11 @@ def _frequency_ranks(texts: DataFrame, width: int) -> np.ndarray:
         for batch in batches:
             for part in in_batches(batch["payload"]):
                 np.add.at(counters, _counter_of(shingle_sets(part, width).values), np.uint32(1))
-        if counters.any():
-            stripes = [stripe.tobytes() for stripe in counters.reshape(_STRIPES, -1)]
-            yield pa.record_batch({"stripe": np.arange(_STRIPES), "counts": stripes})
+        for stripe, counts in enumerate(counters.reshape(_STRIPES, -1)):
+            if counts.any():
+                yield pa.record_batch({"stripe": [stripe], "counts": [counts.tobytes()]})
+        del counters, counts
+        release_memory()
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
@@ -175,15 +184,17 @@ def _frequency_ranks(texts: DataFrame, width: int) -> np.ndarray:
                 counts = np.frombuffer(counts.as_buffer(), np.uint32)
                 sums[stripe] = sums.get(stripe, np.int64(0)) + counts
         for stripe, counts in sums.items():
-            yield pa.record_batch({"stripe": [stripe], "counts": [counts.tobytes()]})
+            clipped = np.minimum(counts, 2**32 - 1).astype(np.uint32)
+            yield pa.record_batch({"stripe": [stripe], "counts": [clipped.tobytes()]})
 
+    bound_transfers(texts.sparkSession)
     schema = "stripe bigint, counts binary"
     summed = texts.mapInArrow(count, schema).repartition("stripe").mapInArrow(add_up, schema)
-    totals = np.zeros((_STRIPES, _COUNTERS // _STRIPES), np.int64)
+    totals = np.zeros((_STRIPES, _COUNTERS // _STRIPES), np.uint32)
     for stripe, counts in summed.collect():
-        totals[stripe] = np.frombuffer(counts, np.int64)
-    ranks = np.searchsorted(np.unique(totals), totals.ravel())
-    return np.minimum(ranks, 2**16 - 1).astype(np.uint16)
+        totals[stripe] = np.frombuffer(counts, np.uint32)
+    levels = np.unique(totals)[: 2**16 - 1]
+    return np.concatenate([np.searchsorted(levels, row).astype(np.uint16) for row in totals])
 
 
 def _counter_of(shingles: np.ndarray) -> np.ndarray:

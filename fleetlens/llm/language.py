@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.arrays import Ragged, code_points, lists_of, mix, ranges
-from fleetlens.llm.columns import in_batches, text_or_empty, with_computed
+from fleetlens.llm.columns import bound_transfers, in_batches, text_or_empty, with_computed
 from fleetlens.operators.joins import lookup
 from fleetlens.session import materialize, working_tables
 
@@ -200,42 +200,45 @@ def _posterior_bits(bits: np.ndarray, chars: np.ndarray, temperature: float) ->
 def _gram_counts(texts: DataFrame) -> DataFrame:
     """How often each `lang` has each `gram`: in `total`, and `without_aside` texts."""
 
-    def summed(parts: list[pa.Table]) -> pa.Table:
-        totals = pa.concat_tables(parts).group_by("values", use_threads=False)
-        return totals.aggregate([("counts", "sum")]).rename_columns({"counts_sum": "counts"})
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallies = defaultdict(lambda: (np.zeros(0, np.uint64), np.zeros(0, np.int64)))
         for batch in batches:
             batch = batch.filter(_has_letter(batch["text"]))
             rows_of = defaultdict(list)
             for row, kind in enumerate(zip(batch["lang"].to_pylist(), batch["aside"].to_pylist())):
                 rows_of[kind].append(row)
-            for (lang, aside), rows in rows_of.items():
-                for table in tallies(batch["text"].take(rows)):
-                    table = table.append_column("lang", pa.repeat(lang, len(table)))
-                    table = table.append_column("aside", pa.repeat(aside, len(table)))
-                    yield from table.to_batches()
-
-    def tallies(column: pa.Array) -> Iterator[pa.Table]:
-        held = []
-        for part in in_batches(column, _BATCH_BYTES):
-            grams, counts = np.unique(character_grams(part).values, return_counts=True)
-            held.append(pa.table({"values": grams.view(np.int64), "counts": counts}))
-            if sum(map(len, held)) > _HELD_GRAMS:
-                yield summed(held)
-                held = []
-        if held:
-            yield summed(held)
-
-    partial = texts.mapInArrow(count, "values bigint, counts bigint, lang string, aside boolean")
+            for kind, rows in rows_of.items():
+                for part in in_batches(batch["text"].take(rows), _BATCH_BYTES):
+                    tallies[kind] = _tallied(*tallies[kind], character_grams(part).values)
+            if sum(len(grams) for grams, _ in tallies.values()) > _HELD_GRAMS:
+                yield from emptied(tallies)
+        yield from emptied(tallies)
+
+    def emptied(tallies: dict) -> Iterator[pa.RecordBatch]:
+        while tallies:
+            kind, (grams, counts) = tallies.popitem()
+            columns = [*(pa.repeat(value, len(grams)) for value in kind), grams.view("i8"), counts]
+            yield pa.record_batch(columns, names=["lang", "aside", "gram", "counts"])
+
+    bound_transfers(texts.sparkSession)
+    partial = texts.mapInArrow(count, "lang string, aside boolean, gram bigint, counts bigint")
     return materialize(
-        partial.groupBy("lang", F.col("values").alias("gram")).agg(
+        partial.groupBy("lang", "gram").agg(
             F.sum("counts").alias("total"),
             F.sum(F.when(F.col("aside"), 0).otherwise(F.col("counts"))).alias("without_aside"),
         )
     )
 
 
+def _tallied(grams: np.ndarray, counts: np.ndarray, more: np.ndarray) -> tuple:
+    """Sorted distinct grams and their counts, after more grams have been seen."""
+    new_grams, new_counts = np.unique(more, return_counts=True)
+    grams, counts = np.concatenate([grams, new_grams]), np.concatenate([counts, new_counts])
+    order = np.argsort(grams, kind="stable")
+    firsts = np.flatnonzero(np.append(True, np.diff(grams[order]) != 0))
+    return grams[order[firsts]], np.add.reduceat(counts[order], firsts)
+
+
 def _commonest(counts: DataFrame, max_grams: int) -> pa.Table:
     """At most `max_grams` rows of the counts, as a local table."""
     sizes = [size for _, size in counts.groupBy("lang").count().take(MAX_LANGUAGES + 1)]

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlens.llm.columns import release_memory
 from fleetlens.operators.graphs import connected_components
 from fleetlens.operators.joins import lookup, screened
 from fleetlens.session import materialize, next_pass
@@ -260,6 +261,7 @@ def _verified(seats: DataFrame, cell: Column, find: Finder) -> DataFrame:
                     found, held = [], 0
             if held:
                 yield pa.concat_batches(found)
+        release_memory()
 
     cells = seats.groupBy(cell).agg(F.collect_list(F.struct("node", "payload")).alias("seated"))
     cells = cells.where(F.size("seated") > 1).select("seated")

@@ -7,8 +7,8 @@ and by compatibility with the piece before for a BPE model, which gives the ids
 """
 
 import os
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Callable, Iterator
+from functools import cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -34,7 +34,7 @@ _UNKNOWN_PENALTY = 10
 # Larger batches repeat more of their words, and each word is segmented once per batch.
 _BATCH_BYTES = 3 * 2**20
 # Bounds the lattice that is held at once, even for a huge text in which no word repeats.
-_INDEX_BYTES = 2 * 2**20
+_INDEX_BYTES = 300_000
 
 
 class Tokenizer:
@@ -91,7 +91,11 @@ class Tokenizer:
         is_border[text.offsets] = True
         borders = np.flatnonzero(is_border)
         words = Ragged(text.values, borders).to_binary().dictionary_encode()
-        parts = [self._segment(utf8(part)) for part in in_batches(words.dictionary, _INDEX_BYTES)]
+        relax = self._relax_by_score
+        if self.merges:
+            relax = partial(_relax_by_merges, PairMemory(self.merges))
+        indexed = map(utf8, in_batches(words.dictionary, _INDEX_BYTES))
+        parts = [self._segment(part, relax) for part in indexed]
         ids = Ragged.of_lengths(
             np.concatenate([part.values for part in parts]),
             np.concatenate([part.lengths for part in parts]),
@@ -109,15 +113,14 @@ class Tokenizer:
         rows = zip(Ragged(joined.values, joined.offsets[ids.offsets]), prefixes)
         return pa.array([str(row[prefix:], "utf-8", "replace") for row, prefix in rows], pa.utf8())
 
-    def _segment(self, words: Ragged) -> Ragged:
-        """The ids of each word."""
+    def _segment(self, words: Ragged, relax: Callable) -> Ragged:
+        """The ids of each word. `relax` picks, step by step, the edge that wins each position."""
         text = np.insert(words.values, words.offsets[1:], _WORD_END)
         word_starts = words.offsets + np.arange(len(words) + 1)
         depth = ranges(0, words.lengths + 1).astype(np.min_scalar_type(words.lengths.max()))
 
         # For each position, the piece that ends there on the chosen path, and where it starts.
         last_id, last_start = np.full(len(text), self.unknown, np.int32), np.zeros_like(text, "i4")
-        relax = self._relax_by_merges if self.merges else self._relax_by_score
         for starts, ends, ids in relax(self._edges_by_depth(text, depth), last_id):
             last_id[ends], last_start[ends] = ids, starts
 
@@ -154,12 +157,6 @@ class Tokenizer:
             step = order[first:after]
             yield starts[step], ends[step], ids[step]
 
-    def _relax_by_merges(self, steps: Iterator[tuple], last_id: np.ndarray) -> Iterator[tuple]:
-        pairs = PairMemory(self.merges)
-        for starts, ends, ids in steps:
-            wins = pairs.stay_apart(last_id[starts], ids)
-            yield starts[wins], ends[wins], ids[wins]
-
     def _relax_by_score(self, steps: Iterator[tuple], last_id: np.ndarray) -> Iterator[tuple]:
         best = np.zeros(len(last_id))
         for starts, ends, ids in steps:
@@ -170,6 +167,14 @@ class Tokenizer:
             yield starts[wins], ends[wins], ids[wins]
 
 
+def _relax_by_merges(
+    pairs: PairMemory, steps: Iterator[tuple], last_id: np.ndarray
+) -> Iterator[tuple]:
+    for starts, ends, ids in steps:
+        wins = pairs.stay_apart(last_id[starts], ids)
+        yield starts[wins], ends[wins], ids[wins]
+
+
 def _character_lengths(first_bytes: np.ndarray) -> np.ndarray:
     return np.int32(1) + (first_bytes >= 0xC0) + (first_bytes >= 0xE0) + (first_bytes >= 0xF0)
 
