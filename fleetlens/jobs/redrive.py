@@ -60,7 +60,7 @@ def redrive_quarantine(namespace: Namespace, by_parsed_time: bool = False) -> in
             batch = batch.withColumn("event_ts", F.col("_event_ts_text"))
         repaired = repaired_events(batch.drop("rejection_reason", "_quarantine_ts"))
         as_sent = repaired.withColumn("event_ts", F.col("_event_ts_text")).drop("_event_ts_text")
-        counts.append(append_to_silver(namespace, with_parsed_time(as_sent), load))
+        counts.append(append_to_silver(namespace, with_parsed_time(as_sent), batch, load))
 
     namespace.silver.add_columns([StructField("repair", StringType())])
     drain(namespace, "redrive", namespace.quarantine.stream(), recover)

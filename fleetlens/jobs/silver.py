@@ -18,6 +18,7 @@ from fleetlens.jobs.register import seed_register, truck_attributes
 from fleetlens.operators.dedup import COPIES, drop_known, keep_first
 from fleetlens.operators.joins import lookup
 from fleetlens.schemas import BRONZE_COLUMNS, LOAD_ID, REPRESENTS, SILVER_COLUMNS
+from fleetlens.session import side_by_side
 from fleetlens.sources import datasets
 from fleetlens.sources.history import loaded_ids
 from fleetlens.sources.namespace import Namespace
@@ -49,13 +50,14 @@ class SilverOptions:
         while the quarantine and the metrics record the new pass beside the old.
     strict: An unreadable time on a valid event fails the load instead of becoming null.
     bytes_per_batch: A backlog is worked off in batches of about this much of Bronze's files.
-    after_write: Is told of each of a batch's WRITES as soon as it is done.
+    after_write: Is told of each of a batch's WRITES as soon as it is done. They then take turns;
+        otherwise the quarantine and Silver are written at the same time.
     """
 
     checkpoint: str = "silver"
     strict: bool = False
     bytes_per_batch: int | None = None
-    after_write: Callable[[str], None] = lambda write: None
+    after_write: Callable[[str], None] | None = None
 
 
 def with_parsed_time(events: DataFrame, strict: bool = False) -> DataFrame:
@@ -106,10 +108,10 @@ def load_silver(namespace: Namespace, options: SilverOptions = SilverOptions())
     drain(namespace, options.checkpoint, stream, load_batch)
 
 
-def append_to_silver(namespace: Namespace, events: DataFrame, load: Load) -> int:
+def append_to_silver(namespace: Namespace, events: DataFrame, raw: DataFrame, load: Load) -> int:
     """Append the events that were never loaded, with their trucks' attributes.
 
-    `events` holds at most one row per id. A null id matches nothing but the load's own earlier
+    `events` holds at most one row per id of `raw`. A null id matches only the load's own earlier
     attempt. Returns the number of events that all attempts at the load have appended.
     """
     earlier = 0
@@ -117,7 +119,7 @@ def append_to_silver(namespace: Namespace, events: DataFrame, load: Load) -> int
         stored = namespace.silver.appended_by(load)
         earlier, with_id = stored.agg(F.count("*"), F.count("event_id")).first()
         events = events.dropna(subset=["event_id"]) if earlier > with_id else events
-    new = drop_known(events, loaded_ids(namespace), "event_id")
+    new = drop_known(events, loaded_ids(namespace), "event_id", source=raw)
     rows = _in_silver_layout(enriched_events(new, truck_attributes(namespace)))
     return earlier + namespace.silver.append(rows, "event_date", load)
 
@@ -126,19 +128,29 @@ def _load_batch(namespace: Namespace, raw: DataFrame, load: Load, options: Silve
     processed, invalid, duplicates = _count_rows(raw)
     if not processed:
         return
-    if invalid:
-        namespace.quarantine.append(rejected_events(raw), "_ingest_date", load, "_quarantine_ts")
-    options.after_write("quarantine")
+    report = options.after_write or (lambda write: None)
 
-    inserted = 0
-    if processed > invalid:
+    def write_quarantine() -> None:
+        if invalid:
+            rejected = rejected_events(raw)
+            namespace.quarantine.append(rejected, "_ingest_date", load, stamp="_quarantine_ts")
+        report("quarantine")
+
+    def write_silver() -> int:
         accepted = accepted_events(raw, options.strict).drop(COPIES)
-        inserted = append_to_silver(namespace, accepted, load)
-    options.after_write("silver")
+        count = append_to_silver(namespace, accepted, raw, load) if processed > invalid else 0
+        report("silver")
+        return count
+
+    if options.after_write:
+        write_quarantine()
+        inserted = write_silver()
+    else:
+        _, inserted = side_by_side(namespace.spark, write_quarantine, write_silver)
 
     counts = dict(zip(COUNTERS, (load.batch_id, processed, invalid, duplicates, inserted)))
     namespace.metrics.append(_metrics_row(namespace.spark, counts), load=load, stamp="processed_ts")
-    options.after_write("metrics")
+    report("metrics")
     log.info("Loaded a batch into %s: %s", namespace.silver.name, counts)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.joins import screened
+from fleetlens.operators.sizing import fits_broadcast
 
 COPIES = "_copies"
 
@@ -25,11 +26,18 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return grouped.select(*keys, "_first.*", COPIES).select(*rows.columns, COPIES)
 
 
-def drop_known(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+def drop_known(
+    rows: DataFrame, known: DataFrame, key: str, source: DataFrame | None = None
+) -> DataFrame:
     """The rows whose key is null or not among the known ones. The rows may not repeat a key.
 
-    A long history is only scanned: a bitmap of bounded size, made from the rows' keys, screens it,
-    and only the keys that pass are shuffled for the exact comparison.
+    A long history is only scanned. It is screened by the rows' keys if they are few, or else by a
+    bitmap of bounded size, and only what passes is shuffled for the exact comparison. The keys are
+    taken from `source`, if the rows were derived from one that is cheaper to read.
     """
-    suspects = screened(known.select(key).dropna(), rows, key, _SCREEN_WORDS)
-    return rows.join(suspects, key, "left_anti").select(*rows.columns)
+    known, wanted = known.select(key).dropna(), (source or rows).select(key)
+    if fits_broadcast(hashes := wanted.select(F.xxhash64(key).alias("_hash"))):
+        suspects = known.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "left_semi")
+    else:
+        suspects = screened(known, wanted, key, _SCREEN_WORDS)
+    return rows.join(suspects.hint("merge"), key, "left_anti").select(*rows.columns)

@@ -49,7 +49,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Deal rows that are costly to process out by a unique key, if their input has few splits.
+    """Deal rows that are costly to process out by a key, if their input has few splits.
 
     An input that is large enough to keep all cores busy by itself is not shuffled.
     """

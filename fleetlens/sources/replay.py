@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import DAY_SECONDS, time_bucket, utc_date
+from fleetlens.operators.sizing import on_all_cores
 from fleetlens.session import scratch_folder
 from fleetlens.sources.catalog import NULL_PARTITION
 from fleetlens.sources.files import Files
@@ -77,7 +78,8 @@ def replay(
     """
     table.create(rows.schema, partition_by)
     spark, folder = rows.sparkSession, f"{scratch_folder(rows.sparkSession)}/deliveries"
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder)
+    numbered = on_all_cores(rows.withColumn("delivery", delivery), partition_by or "delivery")
+    numbered.write.partitionBy("delivery").parquet(folder)
     names = Files(spark, folder).names(folder)
     for count, name in enumerate(sorted(names, key=lambda name: int(name.split("=")[1])), 1):
         table.append(spark.read.schema(rows.schema).parquet(f"{folder}/{name}"), partition_by)

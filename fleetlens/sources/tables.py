@@ -336,9 +336,13 @@ def _writer(
     rows: DataFrame, partition_by: str | None = None, overwrite: str | None = None
 ) -> DataFrameWriter:
     """`overwrite` is "static" for the whole folder or "dynamic" for the partitions of the rows."""
-    # Under a number of its own, a write cannot commit what the tasks of a killed one left behind.
-    attempt = {"mapreduce.job.application.attempt.id": uuid4().int % 2**31}
-    writer = rows.write.format("parquet").options(maxRecordsPerFile=ROWS_PER_FILE, **attempt)
+    options = {
+        "maxRecordsPerFile": ROWS_PER_FILE,
+        # Under its own number, a write cannot commit what the tasks of a killed one left behind.
+        "mapreduce.job.application.attempt.id": uuid4().int % 2**31,
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+    }
+    writer = rows.write.format("parquet").options(**options)
     if overwrite:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite)
     return writer.partitionBy(partition_by) if partition_by else writer

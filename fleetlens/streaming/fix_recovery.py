@@ -56,7 +56,7 @@ def track_fix_recoveries(namespace: Namespace) -> None:
         )
         new = materialize(fixes.distinct())
         fix_times.append(new, "event_date", load)
-        nearby = materialize(_fixes_near(fix_times.read(), new))
+        nearby = materialize(_fixes_near(fix_times.read().select(*new.columns), new))
         changed = recoveries_of(nearby).where("may_change")
         keys = ["truck_id", "rejected_ts"]
         rows = changed.select(*keys, "recovered_ts", "recovery_seconds", "event_date")
