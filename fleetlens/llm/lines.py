@@ -25,7 +25,7 @@ from fleetlens.llm.arrays import (
 )
 from fleetlens.llm.columns import row_key, text_or_empty, with_computed
 from fleetlens.llm.edit_distance import is_within
-from fleetlens.llm.linking import Matcher, followers, stored_items
+from fleetlens.llm.linking import Matcher, followers, reach_by_size, stored_items
 from fleetlens.llm.simhash import BLOCKS, simhash_blocks
 from fleetlens.llm.words import as_fraction
 from fleetlens.operators.joins import lookup, screened, spare_name
@@ -113,11 +113,11 @@ def _repeats(docs: DataFrame, threshold: Fraction, id_col: str, text_col: str) -
         wanted = screened(nearby, keys, "key")
         return with_computed(wanted, F.col("line"), pack, "payload binary").drop("line")
 
-    def reach(size: Column, _: Column) -> Column:
-        return F.call_function("div", size * threshold.denominator, F.lit(threshold.numerator))
+    def verify(cell: pa.Array) -> np.ndarray:
+        return _connect(cell.to_pylist(), threshold)
 
     schema = "node binary, size bigint, buckets array<bigint>"
-    matcher = Matcher(reach, payloads, lambda cell: _connect(cell.to_pylist(), threshold))
+    matcher = Matcher(reach_by_size(threshold), payloads, verify)
     items = with_computed(lines(texts), F.col("line"), describe, schema)
     return followers(stored_items(items), matcher)
 

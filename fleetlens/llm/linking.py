@@ -14,6 +14,7 @@ are dealt into cells of bounded size, and a task verifies a cell and returns a s
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,12 @@ class Matcher:
     quorum: Callable[[Column], Column] | None = None
 
 
+def reach_by_size(threshold: Fraction) -> Callable[[Column, Column], Column]:
+    """The reach under any similarity that is at most the smaller size over the larger."""
+    above, below = threshold.numerator, threshold.denominator
+    return lambda size, position: F.call_function("div", size * below, F.lit(above))
+
+
 def stored_items(items: DataFrame) -> DataFrame:
     """Materialize items: a `key`, the content's digest as `node`, a `size` and some `buckets`."""
     group = F.xxhash64("size", "buckets").alias("group")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm.arrays import Ragged, digests, lists_of, mix, odd_constants
 from fleetlens.llm.columns import text_or_empty, with_computed
 from fleetlens.llm.jaccard import classes_of, keyed_texts
-from fleetlens.llm.linking import Matcher
+from fleetlens.llm.linking import Matcher, reach_by_size
 from fleetlens.llm.words import as_fraction, first_similar, shingle_sets
 from fleetlens.operators.joins import screened
 
@@ -93,11 +93,8 @@ def minhash_classes(
         keys = bands(signatures(sets, permutations), band_rows)
         return [digests(sets), sets.lengths, lists_of(keys)]
 
-    def reach(size: Column, _: Column) -> Column:
-        return F.call_function("div", size * fraction.denominator, F.lit(fraction.numerator))
-
     verify = partial(first_similar, width=width, threshold=fraction)
     schema = "node binary, size bigint, buckets array<bigint>"
     items = with_computed(texts, F.col("payload"), describe, schema)
-    matcher = Matcher(reach, lambda keys: screened(texts, keys, "key"), verify)
+    matcher = Matcher(reach_by_size(fraction), lambda keys: screened(texts, keys, "key"), verify)
     return classes_of(items, matcher, id_col)
