@@ -99,6 +99,7 @@ def _filter_batch(
     """Filter all tracks of a batch at once, by composing the steps of the filter in doubling runs.
 
     The estimate is carried as its offset from the latest fix, which each step shrinks by the gain.
+    A track without an earlier estimate starts from its first fix with infinite variance.
     """
     fresh = zip(micros[is_first], lat[is_first], lon[is_first])
     *earlier, variances = zip(*(start or (*fix, np.inf) for start, fix in zip(starts, fresh)))
@@ -129,7 +130,8 @@ def _gains(is_first: np.ndarray, drift: np.ndarray) -> np.ndarray:
     Maps of the form (a g + b) / (c g + 1) compose to a map of the same form.
     """
     a = np.where(is_first, 0, 1 / (drift + 1))
-    b, c = np.where(np.isinf(drift), 1, drift) / np.where(np.isinf(drift), 1, drift + 1), a.copy()
+    b = np.divide(drift, drift + 1, out=np.ones_like(drift), where=np.isfinite(drift))
+    c = a.copy()
     for run in (2**power for power in range(len(a).bit_length())):
         (a1, b1, c1), (a2, b2, c2) = (a[:-run], b[:-run], c[:-run]), (a[run:], b[run:], c[run:])
         composed = np.array([a2 * a1 + b2 * c1, a2 * b1 + b2, c2 * a1 + c1]) / (c2 * b1 + 1)
