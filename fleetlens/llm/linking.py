@@ -30,6 +30,8 @@ CELL_NODES_SETTING = "spark.fleetlens.cellNodes"
 CELL_NODES = 512
 CELL_BYTES = 2 * 2**20
 _LINKS_PER_BATCH = 100_000
+# Stands for all small families together.
+_POOL = 0
 
 # From the payloads of one cell: the positions of both ends of some links, and a value for each.
 Finder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -84,7 +86,8 @@ def all_links(items: DataFrame, matcher: Matcher, find: Finder) -> DataFrame:
     involved, nodes, postings = _candidates(items, matcher)
     members = _members(nodes, postings, matcher)
     apart = {"component": F.xxhash64("node"), "family": F.col("home"), "settled": F.lit(False)}
-    guests = _open_meetings(members.drop("payload").withColumns(apart), postings)
+    placed = members.drop("payload").withColumns(apart | {"is_large": F.lit(False)})
+    guests = _open_meetings(placed, postings)
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other_node")
     links = materialize(_meet(guests, members, find).select(*ends, "value").distinct())
 
@@ -181,7 +184,7 @@ def _components(members: DataFrame, postings: DataFrame, matcher: Matcher) -> Da
 
 
 def _in_families(members: DataFrame, components: DataFrame, cut_buckets: DataFrame) -> DataFrame:
-    """Give each node a `family`: its component if that is large, or else its home.
+    """Give each node a `family`: its component if that `is_large`, or else its home.
 
     A family is `settled` if all its nodes have already been in one cell together.
     """
@@ -199,35 +202,42 @@ def _in_families(members: DataFrame, components: DataFrame, cut_buckets: DataFra
             component.alias("component"),
             F.when(is_small, F.col("home")).otherwise(component).alias("family"),
             (is_small & F.col("slices").isNull()).alias("settled"),
+            (~is_small).alias("is_large"),
         )
     )
 
 
 def _open_meetings(placed: DataFrame, postings: DataFrame) -> DataFrame:
-    """Each node with each `other` family in which it may have a link to another component."""
-    groups = placed.groupBy("group", "family", "settled").agg(
+    """Each node with each `other` family in which it may have a link to another component.
+
+    A large family meets all small ones as one pool, so that it is not sent to each of them.
+    """
+    groups = placed.groupBy("group", "family", "settled", "is_large").agg(
         F.min("component").alias("first"), F.max("component").alias("last")
     )
     claims = postings.join(groups, "group")
-    offers = claims.groupBy("bucket", F.col("family").alias("other")).agg(
-        F.min("size").alias("other_size"),
-        F.max("reach").alias("other_reach"),
-        F.min("first").alias("other_first"),
-        F.max("last").alias("other_last"),
+    # A family takes part under this name, depending on whether it `meets_large` or small ones.
+    name = F.when(F.col("meets_large") & ~F.col("is_large"), _POOL).otherwise(F.col("family"))
+    offers = (
+        claims.withColumn("meets_large", F.explode(F.lit([False, True])))
+        .groupBy("bucket", "meets_large", "is_large", name)
+        .agg(F.min("size"), F.max("reach"), F.min("first"), F.max("last"))
+        # From here on, as seen from the other side.
+        .toDF("bucket", "is_large", "meets_large", "other", "smallest", "farthest", "low", "high")
     )
     bucket = Window.partitionBy("bucket")
-    is_mixed = F.min("other_first").over(bucket) != F.max("other_last").over(bucket)
+    is_mixed = F.min("low").over(bucket) != F.max("high").over(bucket)
     offers = materialize(offers.withColumn("is_mixed", is_mixed).where("is_mixed"))
     meetings = (
-        lookup(claims, offers, ["bucket"], "inner")
-        .where("size <= other_reach AND other_size <= reach")
-        .where(F.least("first", "other_first") != F.greatest("last", "other_last"))
+        lookup(claims, offers, ["bucket", "is_large"], "inner")
+        .where("size <= farthest AND smallest <= reach")
+        .where(F.least("first", "low") != F.greatest("last", "high"))
         .where("family != other OR NOT settled")
-        .select("group", "family", "other")
+        .select("group", "family", name.alias("name"), "other")
         .distinct()
     )
     guests = lookup(placed, meetings, ["group", "family"], "inner")
-    return materialize(guests.select("node", "load", "family", "other"))
+    return materialize(guests.select("node", "load", F.col("name").alias("family"), "other"))
 
 
 def _meet(guests: DataFrame, members: DataFrame, find: Finder) -> DataFrame:

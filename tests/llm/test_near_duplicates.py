@@ -136,6 +136,20 @@ def test_a_large_family_costs_work_in_proportion_to_its_size(spark):
     assert sum(seated) <= 2 * 2_000 and max(seated) <= 40
 
 
+def test_a_large_family_meets_all_its_near_misses_at_once(spark):
+    draw, meetings = Random(8), []
+    original = words(draw, 150)
+    texts = [" ".join(edited(draw, original, edits)) for edits in [1] * 300 + [3] * 40]
+
+    def counting(guests, members, find, meet=linking._meet):
+        meetings.extend(count for _, count in guests.groupBy("node").count().collect())
+        return meet(guests, members, find)
+
+    with patch.object(linking, "_meet", counting):
+        assert_same_rows(tuples(minhash_classes(documents(spark, texts))), by_comparing_all(texts))
+    assert meetings.count(1) >= 300
+
+
 def test_fingerprints_estimate_the_similarity_of_whole_texts(spark):
     text = words(Random(6), 5_000)
     others = [" ".join(text[:kept] + words(Random(7), 5_000 - kept)) for kept in (0, 2_500, 4_500)]
