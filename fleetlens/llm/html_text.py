@@ -48,6 +48,7 @@ _CHROME_WORDS = set(
     "related replies reply share sharing side sidebar signup social sponsor sponsored subscribe "
     "toolbar topbar widget".split()
 )
+_CHOSEN_NAME = re.compile(r"(?<![^\W_])[A-Za-z]+\d{0,2}(?![^\W_])")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Classes such as "has-sidebar" or "tag-social" describe an element without naming it.
 _DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
@@ -182,9 +183,7 @@ def _opened(tag: str, attrs: dict[str, str | None], parent: _Element, line: int)
         names = _DESCRIBING_CLASS.sub("", element.classes)
         if tag not in _HEADINGS:
             names += f" {attrs.get('id') or ''}"
-        element.is_chrome |= attrs.get("role") in _CHROME_ROLES or any(
-            word.lower() in _CHROME_WORDS for word in _NAME_WORD.findall(names)
-        )
+        element.is_chrome |= attrs.get("role") in _CHROME_ROLES or _names_chrome(names)
         element.is_unseen |= (
             "hidden" in attrs
             or attrs.get("aria-hidden") == "true"
@@ -194,6 +193,12 @@ def _opened(tag: str, attrs: dict[str, str | None], parent: _Element, line: int)
     return element
 
 
+def _names_chrome(names: str) -> bool:
+    """Generated names, such as "c9ad01", mean nothing, whatever letters they happen to hold."""
+    chosen = " ".join(_CHOSEN_NAME.findall(names))
+    return any(word.lower() in _CHROME_WORDS for word in _NAME_WORD.findall(chosen))
+
+
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
     """A Gaussian moving average, whose weights also sum to 1 near both ends."""
     radius = int(np.ceil(3 * sigma))

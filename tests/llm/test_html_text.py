@@ -30,6 +30,7 @@ LAYOUTS = {
     "unnamed comments": f"<div>{STORY}</div><div><h3>Readers</h3><p>{CHATTER}</p></div>",
     "lead beside the body": f"{MENU}<div><h1>Flood</h1><p>{FIRST}</p>"
     f"<div><p>Yes.</p><p>{LAST}</p></div></div><div>Bye</div>",
+    "generated names": f'<div class="c9ad01">{STORY}<p id="top_ad2">Buy</p></div><p>{CHATTER}</p>',
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>Weather<br>Sunny</table>",
     "flat": f"<body>{MENU}<div>Buy now</div>{STORY}<div>All rights reserved</div>",
     "line breaks": f"{MENU}<div>Flood<br>{FIRST}<br>Yes.<br><br>{LAST}</div>{MENU}<div>Bye</div>",
