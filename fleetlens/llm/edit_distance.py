@@ -2,12 +2,16 @@
 
 from os.path import commonprefix
 
+_PIECE = 4
+
 
 def is_within(one: str, other: str, edits: int) -> bool:
     """Whether the edit distance is at most `edits`. Cheap bounds settle most cases."""
     if abs(len(one) - len(other)) > edits:
         return False
-    return _edits_by_words(one, other) <= edits or edit_distance(one, other) <= edits
+    if _edits_by_words(one, other) <= edits:
+        return True
+    return not _lacks_too_much(one, other, edits) and edit_distance(one, other) <= edits
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -33,6 +37,19 @@ def edit_distance(one: str, other: str) -> int:
     return len(other) + rises.bit_count() - falls.bit_count()
 
 
+def _lacks_too_much(one: str, other: str, edits: int) -> bool:
+    """A lower bound: each separate piece that the other string lacks within reach costs an edit."""
+    growth = len(other) - len(one)
+    back, ahead = (edits - growth) // 2, (edits + growth) // 2 + _PIECE
+    at = 0
+    while at + _PIECE <= len(one) and edits >= 0:
+        if other.find(one[at : at + _PIECE], max(at - back, 0), at + ahead) < 0:
+            at, edits = at + _PIECE, edits - 1
+        else:
+            at += 1
+    return edits < 0
+
+
 def _edits_by_words(one: str, other: str) -> int:
     """An upper bound: the cost of greedily deleting, inserting and replacing whole words."""
     left, right, edits = one.split(" "), other.split(" "), 0

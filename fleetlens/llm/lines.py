@@ -1,8 +1,10 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Lines are normalised to lower case without punctuation and fingerprinted by SimHash. Two lines link
-if their fingerprints share a block and their edit similarity, one minus the edit distance over the
-longer length, reaches the threshold. Of each connected group only the first occurrence stays.
+Lines are normalised to lower case without punctuation and fingerprinted twice: by SimHash of their
+words, and by their character grams. Two lines link if either fingerprint proposes them and their
+edit similarity, one minus the edit distance over the longer length, reaches the threshold. Of each
+connected group only the first occurrence stays. Fingerprints are random: about one in a hundred
+pairs right at the threshold is missed if its edits are spread evenly, and fewer otherwise.
 """
 
 from collections.abc import Iterator
@@ -25,11 +27,12 @@ from fleetlens.llm.arrays import (
 )
 from fleetlens.llm.columns import row_key, text_or_empty, with_computed
 from fleetlens.llm.edit_distance import is_within
+from fleetlens.llm.gram_blocks import WIDTH, are_near, gram_fingerprints, near_buckets
 from fleetlens.llm.linking import Matcher, followers, reach_by_size, stored_items
 from fleetlens.llm.simhash import BLOCKS, simhash_blocks
 from fleetlens.llm.words import as_fraction
 from fleetlens.operators.joins import lookup, screened, spare_name
-from fleetlens.session import working_tables
+from fleetlens.session import discard, materialize, working_tables
 
 
 def _normal_forms() -> np.ndarray:
@@ -40,6 +43,7 @@ def _normal_forms() -> np.ndarray:
 
 
 _NORMAL_FORMS = _normal_forms()
+_HEAD_BYTES = 8 * BLOCKS + WIDTH
 
 
 def drop_repeated_lines(
@@ -103,10 +107,16 @@ def _repeats(docs: DataFrame, threshold: Fraction, id_col: str, text_col: str) -
         batch = normalised(batch)
         return [digests(utf8(batch)), pc.utf8_length(batch), lists_of(simhash_blocks(batch))]
 
+    def fingerprint(batch: pa.Array) -> list:
+        batch = normalised(batch)
+        prints = [row.tobytes() for row in gram_fingerprints(batch)]
+        return [digests(utf8(batch)), pc.utf8_length(batch), pa.array(prints)]
+
     def pack(batch: pa.Array) -> list:
         batch = normalised(batch)
-        blocks = [fingerprint.tobytes() for fingerprint in simhash_blocks(batch)]
-        return [pc.binary_join_element_wise(pa.array(blocks), batch.cast(pa.binary()), b"")]
+        prints = np.hstack([simhash_blocks(batch).view(np.uint8), gram_fingerprints(batch)])
+        heads = [row.tobytes() for row in prints]
+        return [pc.binary_join_element_wise(pa.array(heads), batch.cast(pa.binary()), b"")]
 
     def payloads(keys: DataFrame) -> DataFrame:
         nearby = lines(screened(texts, keys.select("key.document"), "document"))
@@ -116,21 +126,30 @@ def _repeats(docs: DataFrame, threshold: Fraction, id_col: str, text_col: str) -
     def verify(cell: pa.Array) -> np.ndarray:
         return _connect(cell.to_pylist(), threshold)
 
+    schema = "node binary, size bigint, fingerprint binary"
+    near = near_buckets(with_computed(lines(texts), F.col("line"), fingerprint, schema), threshold)
+
     schema = "node binary, size bigint, buckets array<bigint>"
     matcher = Matcher(reach_by_size(threshold), payloads, verify)
-    items = with_computed(lines(texts), F.col("line"), describe, schema)
-    return followers(stored_items(items), matcher)
+    described = with_computed(lines(texts), F.col("line"), describe, schema)
+    described = materialize(described.drop("line"))
+    buckets = F.coalesce(F.concat("buckets", "near"), "buckets")
+    items = stored_items(lookup(described, near, ["node"]).withColumn("buckets", buckets))
+    discard(described)
+    return followers(items, matcher)
 
 
 def _connect(payloads: list[bytes], threshold: Fraction) -> np.ndarray:
     """The first line that each is connected with. Lines already connected are not compared."""
-    fingerprints = b"".join(payload[: 8 * BLOCKS] for payload in payloads)
-    blocks = np.frombuffer(fingerprints, np.int64).reshape(-1, BLOCKS)
-    lines = [payload[8 * BLOCKS :].decode() for payload in payloads]
+    heads = b"".join(payload[:_HEAD_BYTES] for payload in payloads)
+    blocks = np.frombuffer(heads, np.int64).reshape(len(payloads), -1)[:, :BLOCKS]
+    prints = np.frombuffer(heads, np.uint8).reshape(len(payloads), -1)[:, -WIDTH:]
+    lines = [payload[_HEAD_BYTES:].decode() for payload in payloads]
     roots = np.arange(len(lines))
 
     def candidates(line: int) -> Iterator[int]:
-        waiting = np.flatnonzero((blocks[:line] == blocks[line]).any(axis=1))
+        by_words = (blocks[:line] == blocks[line]).any(axis=1)
+        waiting = np.flatnonzero(by_words | are_near(prints[:line], prints[line], threshold))
         while len(waiting := waiting[roots[waiting] != roots[line]]):
             yield waiting[0]
             waiting = waiting[1:]

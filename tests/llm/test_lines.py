@@ -1,5 +1,6 @@
 """Fuzzy line deduplication, against comparing all pairs of lines."""
 
+from fractions import Fraction
 from itertools import combinations
 from random import Random
 
@@ -9,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fleetlens.llm import gram_blocks
 from fleetlens.llm.arrays import Ragged
 from fleetlens.llm.edit_distance import edit_distance, is_within
 from fleetlens.llm.lines import drop_repeated_lines, normalised
@@ -71,12 +73,10 @@ def test_the_result_equals_comparing_all_pairs_of_lines(spark):
     lines = [" ".join(edited(draw, each, draw.randint(0, min(3, len(each))))) for each in stock * 5]
     draw.shuffle(lines)
 
-    blocks = simhash_blocks(pa.array(lines))
     links = (
         (m, n)
         for (m, one), (n, other) in combinations(enumerate(lines), 2)
-        if (blocks[m] == blocks[n]).any()
-        and 100 * edit_distance(one, other) <= 15 * max(len(one), len(other))
+        if 100 * edit_distance(one, other) <= 15 * max(len(one), len(other))
     )
     first = smallest_linked(range(len(lines)), links)
     numbers = [range(start, start + 7) for start in range(0, len(lines), 7)]
@@ -88,6 +88,34 @@ def test_the_result_equals_comparing_all_pairs_of_lines(spark):
     assert_same_rows(tuples(drop_repeated_lines(docs)), expected)
 
 
+def test_short_lines_and_long_ones_at_the_threshold_are_found(spark):
+    # All lines, and the typing errors in them, are made up for the test.
+    pairs = [
+        ("Copyright 2023 Acme Corporation", "Copyright 2024 Acme Corporation"),
+        ("Newsletter", "Newsleter"),
+        ("本网站的所有内容均受版权保护", "本网页的所有内容均受版权保护"),
+    ]
+    draw = Random(3)
+    for length in (3, 5, 20, 80, 400):
+        line = " ".join(words(draw, length))
+        pairs.append((line, "".join("z" if at % 7 == 6 else c for at, c in enumerate(line))))
+        line = " ".join(words(draw, length))
+        pairs.append((line, "z" * (len(line) * 15 // 85) + line))
+    originals, copies = map("\n".join, zip(*pairs))
+    found = drop_repeated_lines(documents(spark, [originals, copies]))
+    assert_same_rows(tuples(found), [(0, originals, 0), (1, "", len(pairs))])
+
+
+def test_a_block_too_full_to_hold_loses_no_line(monkeypatch):
+    monkeypatch.setattr(gram_blocks, "_HELD_ROWS", 5)
+    nodes, blocks = [bytes([n]) * 16 for n in range(20)], [1] * 2 + [2] * 15 + [3] * 3
+    columns = {"size": [9] * 20, "fingerprint": [bytes(gram_blocks.WIDTH)] * 20}
+    rows = pa.table({"node": nodes, "block": blocks, **columns})
+    found = pa.Table.from_batches(gram_blocks._split_blocks(rows.to_batches(4), Fraction(17, 20)))
+    assert sorted(found["node"].to_pylist()) == nodes
+    assert sorted(np.unique(found["bucket"], return_counts=True)[1]) == [2, 3, 15]
+
+
 def test_odd_rows(spark):
     long = " ".join(words(Random(2), 60_000))
     rows = [
