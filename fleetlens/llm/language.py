@@ -4,29 +4,31 @@ Spark counts the character 4-grams of all training texts. Each language's model
 arrays of hashes with a weight beside each hash. A text gets the language under which it has the
 lowest cross-entropy per character. Texts that the models have not seen calibrate how high that may
 be before the answer is rejected, and how a lead over other languages turns into a probability.
+
+No gram is ever dropped. Models too large for the arrays are estimated in Spark and kept in a table.
+The arrays then serve the commonest grams, and all others are scored through a join.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from math import inf
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.arrays import Ragged, code_points, lists_of, mix, ranges
+from fleetlens.llm.arrays import Ragged, code_points, lists_of, matrix_of, mix, ranges
 from fleetlens.llm.columns import bound_transfers, in_batches, text_or_empty, with_computed
-from fleetlens.operators.joins import lookup
+from fleetlens.llm.gram_weights import BITS, ORDER, ORDERS, all_weights, joined_bits, weights_for
+from fleetlens.operators.joins import lookup, spare_name
 from fleetlens.session import materialize, working_tables
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 
-# A gram is ORDER characters of 16 bits in one integer, the latest in the lowest bits.
-ORDER, _BITS = 4, 16
 _SURROGATES = range(0xD800, 0xE000)
 _CALIBRATION_FOLDS = 10
 _FEWEST_CALIBRATION_TEXTS = 20
@@ -50,6 +52,8 @@ class HashArray:
         return cls(hashes[order], weights[order].astype(np.float32))
 
     def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
+        if not len(self.hashes):
+            return np.full(len(hashes), default, np.float32)
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[at] == hashes, self.weights[at], default)
 
@@ -68,7 +72,7 @@ class CharacterModel:
         for order in range(ORDER, 0, -1):
             once, twice = np.sum(counts == 1), np.sum(counts == 2)
             discount = once / (once + 2 * twice) if once and twice else 0.75
-            contexts, context = np.unique(grams >> _BITS, return_inverse=True)
+            contexts, context = np.unique(grams >> BITS, return_inverse=True)
             totals = np.bincount(context, counts)
             shares.insert(0, HashArray.of(grams, (counts - discount) / totals[context]))
             backoffs.insert(0, HashArray.of(contexts, discount * np.bincount(context) / totals))
@@ -83,6 +87,7 @@ class LanguageModel:
     usual         each language's median bits per character on its own texts
     tolerance     the excess over that, weighted by length, beyond which an answer is rejected
     temperature   divides log-likelihoods before they become probabilities
+    table         all weights, if `models` hold only those that the commonest grams need
     """
 
     languages: tuple[str, ...]
@@ -90,34 +95,49 @@ class LanguageModel:
     usual: tuple[float, ...]
     tolerance: float = inf
     temperature: float = 1
+    table: DataFrame | None = None
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """By language, the probability of each gram's last character after the ones before it."""
-        result = np.full((len(self.models), len(grams)), 2.0**-_BITS)
+        result = np.full((len(self.models), len(grams)), 2.0**-BITS)
         for level in range(ORDER):
             short = _shortened(grams, level + 1)
             hashes, gram = np.unique(mix(short), return_inverse=True)
-            context_hashes, context = np.unique(mix(short >> _BITS), return_inverse=True)
+            context_hashes, context = np.unique(mix(short >> BITS), return_inverse=True)
             for row, model in zip(result, self.models):
                 row *= model.backoffs[level].get(context_hashes, 1)[context]
                 row += model.shares[level].get(hashes, 0)[gram]
         return result
 
-    def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Bits per character, by text and language, and each text's number of characters."""
-        grams = character_grams(texts)
-        distinct = pa.array(grams.values).dictionary_encode()
-        which = distinct.indices.to_numpy().astype(np.intp)
-        surprises = -np.log2(self.probabilities(distinct.dictionary.to_numpy()))
-        bits = np.array([grams.reduce(np.add, row[which], np.float64) for row in surprises])
-        return (bits / np.maximum(grams.lengths, 1)).T, grams.lengths
+    def holds(self, grams: np.ndarray) -> np.ndarray:
+        """Which grams are in the arrays of any language."""
+        hashes, gram = np.unique(mix(grams), return_inverse=True)
+        held = np.zeros(len(hashes), bool)
+        for model in self.models:
+            held |= model.shares[-1].get(hashes, -1) >= 0
+        return held[gram]
+
+    def total_bits(self, texts: pa.Array, only_held: bool) -> np.ndarray:
+        """For each text, its bits by language and last its characters; 0 if it has no letter."""
+        totals = np.zeros((len(texts), len(self.models) + 1))
+        if self.models and len(rows := np.flatnonzero(_has_letter(texts))):
+            grams = character_grams(texts.take(rows))
+            encoded = pa.array(grams.values).dictionary_encode()
+            distinct = encoded.dictionary.to_numpy()
+            which = encoded.indices.to_numpy().astype(np.intp)
+            surprises = -np.log2(self.probabilities(distinct))
+            if only_held:
+                surprises *= self.holds(distinct)
+            bits = [grams.reduce(np.add, row[which], np.float64) for row in surprises]
+            totals[rows] = np.column_stack([*bits, grams.lengths])
+        return totals
 
 
 def character_grams(texts: pa.Array) -> Ragged:
     """The gram that ends at each character of the lower-cased texts, which follow on spaces."""
     chars = code_points(pc.utf8_lower(texts))
     codes = chars.values.astype(np.uint16)
-    wide = np.flatnonzero(chars.values >> _BITS)
+    wide = np.flatnonzero(chars.values >> BITS)
     codes[wide] = _SURROGATES.start + chars.values[wide] % len(_SURROGATES)
     grams = np.empty((len(codes), ORDER), "<u2")
     for back in range(ORDER):
@@ -135,17 +155,26 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the whole text of every row that has a language and a letter.
 
-    If the texts have more than `max_grams` distinct grams, each language keeps an equal number of
-    its commonest, which bounds the model's size. A tenth of the texts is scored by models without
-    them, to reject the share `false_rejections` of such texts; with under 20 of them, nothing will
-    be rejected. Repeated rows count as often as they come.
+    Every gram counts. `max_grams` only bounds how many are held in memory, and has no bearing on
+    the result; a model with more refers to a table that lasts as long as the application. A tenth
+    of the texts is scored by models without them, to reject the share `false_rejections` of such
+    texts; with under 20 of them, nothing will be rejected. Repeated rows count as often as they
+    come.
     """
     texts = docs.select(F.col(lang_col).cast("string"), text_or_empty(text_col))
     texts = texts.toDF("lang", "text").where(F.col("lang").isNotNull())
     texts = texts.withColumn("aside", F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0)
-    with working_tables(docs.sparkSession):
-        counts = _commonest(_gram_counts(texts), max_grams)
-        model, trial = _estimate(counts, "total"), _estimate(counts, "without_aside")
+    with working_tables(docs.sparkSession) as keep:
+        counts = _gram_counts(texts)
+        sizes = [size for _, size in counts.groupBy("lang").count().take(MAX_LANGUAGES + 1)]
+        if len(sizes) > MAX_LANGUAGES:
+            raise ValueError(f"The training texts have more than {MAX_LANGUAGES} languages")
+        if sum(sizes) <= max_grams:
+            local = counts.toArrow()
+            model, trial = _estimate(local, "total"), _estimate(local, "without_aside")
+        else:
+            model = _estimate_as_table(counts, "total", max_grams, keep)
+            trial = _estimate_as_table(counts, "without_aside", max_grams, materialize)
         if not trial.languages:
             return model
         unseen = texts.where(F.col("aside") & F.col("lang").isin(*trial.languages))
@@ -160,26 +189,70 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text")
     letter, and any text under a model without languages get "und", a score of 0, no cross-entropy
     and a rejection. Columns with these four names are replaced and all others are kept.
     """
-
-    def identify(texts: pa.Array) -> list:
-        names = np.full(len(texts), UNDETERMINED, object)
-        scores, entropies = np.zeros(len(texts)), np.full(len(texts), np.nan)
-        rejected = np.ones(len(texts), bool)
-        if model.languages and len(rows := np.flatnonzero(_has_letter(texts))):
-            bits, chars = model.cross_entropies(texts.take(rows))
+    languages, usual = np.array(model.languages, object), np.array(model.usual)
+    tolerance, temperature = model.tolerance, model.temperature
+
+    def identify(bits: np.ndarray, chars: np.ndarray) -> list:
+        names = np.full(len(chars), UNDETERMINED, object)
+        scores, entropies = np.zeros(len(chars)), np.full(len(chars), np.nan)
+        rejected = np.ones(len(chars), bool)
+        if len(rows := np.flatnonzero(chars)):
+            bits, chars = bits[rows], chars[rows]
             best, lowest = bits.argmin(axis=1), bits.min(axis=1)
-            names[rows], entropies[rows] = np.array(model.languages, object)[best], lowest
-            scores[rows] = np.exp2(-_posterior_bits(bits, chars, model.temperature).min(axis=1))
-            excess = (lowest - np.array(model.usual)[best]) * _steadiness(chars)
-            rejected[rows] = excess > model.tolerance
+            names[rows], entropies[rows] = languages[best], lowest
+            scores[rows] = np.exp2(-_posterior_bits(bits, chars, temperature).min(axis=1))
+            rejected[rows] = (lowest - usual[best]) * _steadiness(chars) > tolerance
         return [names, scores, pa.array(entropies, from_pandas=True), rejected]
 
     schema = "lang_pred string, score double, cross_entropy double, rejected boolean"
-    return with_computed(docs, text_or_empty(text_col), identify, schema, _BATCH_BYTES)
+    return _with_judged(docs, text_or_empty(text_col), model, identify, schema)
+
+
+def _with_judged(
+    rows: DataFrame,
+    text: Column,
+    model: LanguageModel,
+    judge: Callable[[np.ndarray, np.ndarray], list],
+    schema: str,
+) -> DataFrame:
+    """Add what `judge` derives from bits per character, by text and language, and from lengths.
+
+    A text without a letter has the length 0.
+    """
+    arrays, is_split = replace(model, table=None), model.table is not None
+
+    def judged(totals: np.ndarray) -> list:
+        return judge(totals[:, :-1] / np.maximum(totals[:, -1:], 1), totals[:, -1])
+
+    def scored(texts: pa.Array) -> list:
+        totals = arrays.total_bits(texts, only_held=is_split)
+        return [lists_of(totals)] if is_split else judged(totals)
+
+    def rare_grams(texts: pa.Array) -> list:
+        grams = character_grams(texts)
+        rare, times = grams.where(~arrays.holds(grams.values)).counted()
+        return [rare.to_lists(np.int64), Ragged(times, rare.offsets).to_lists(np.int64)]
+
+    if not is_split:
+        return with_computed(rows, text, scored, schema, _BATCH_BYTES)
+
+    key, held, joined = (spare_name(rows, name) for name in ("digest", "held", "joined"))
+    digest = F.unhex(F.sha2(text, 256))
+    with working_tables(rows.sparkSession) as keep:
+        texts = rows.select(digest.alias("text"), text.alias("content")).distinct()
+        lists = "gram array<bigint>, times array<bigint>"
+        rare = with_computed(texts, F.col("content"), rare_grams, lists, _BATCH_BYTES)
+        rare = materialize(rare.select("text", F.inline(F.arrays_zip("gram", "times"))))
+        sums = keep(joined_bits(rare, model.table, len(model.languages)).toDF(key, joined))
+    rows = lookup(rows.withColumn(key, digest), sums, [key])
+    rows = with_computed(rows, text, scored, f"{held} array<double>", _BATCH_BYTES)
+    both = F.zip_with(held, joined, lambda one, other: one + F.coalesce(other, F.lit(0.0)))
+    rows = with_computed(rows, F.coalesce(both, held), lambda sums: judged(matrix_of(sums)), schema)
+    return rows.drop(key, held, joined)
 
 
 def _shortened(grams: np.ndarray, order: int) -> np.ndarray:
-    return grams & ((1 << _BITS * order) - 1)
+    return grams & ((1 << BITS * order) - 1)
 
 
 def _has_letter(texts: pa.Array) -> np.ndarray:
@@ -239,20 +312,47 @@ def _tallied(grams: np.ndarray, counts: np.ndarray, more: np.ndarray) -> tuple:
     return grams[order[firsts]], np.add.reduceat(counts[order], firsts)
 
 
-def _commonest(counts: DataFrame, max_grams: int) -> pa.Table:
-    """At most `max_grams` rows of the counts, as a local table."""
-    sizes = [size for _, size in counts.groupBy("lang").count().take(MAX_LANGUAGES + 1)]
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"The training texts have more than {MAX_LANGUAGES} languages")
-    if sum(sizes) > max_grams:
-        # Grams are ranked in fine classes of frequency, in which a hash breaks the ties.
-        grade = F.floor(F.log2("total") * 8) * 256 + F.pmod(F.xxhash64("gram"), F.lit(256))
-        graded = counts.withColumn("grade", grade)
-        so_far = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("grade")))
-        grades = graded.groupBy("lang", "grade").count().withColumn("so_far", so_far)
-        grades = materialize(grades.where(F.col("so_far") <= max_grams // len(sizes)))
-        counts = lookup(graded, grades, ["lang", "grade"], "left_semi")
-    return counts.toArrow()
+def _commonest(counts: DataFrame, max_grams: int) -> DataFrame:
+    """The commonest grams that have at most `max_grams` rows of the counts between them."""
+    grams = counts.groupBy("gram").agg(F.sum("count").alias("total"), F.count("*").alias("rows"))
+    # Grams are ranked in fine classes of frequency, in which a hash breaks the ties.
+    grade = F.floor(F.log2("total") * 8) * 256 + F.pmod(F.xxhash64("gram"), F.lit(256))
+    graded = materialize(grams.withColumn("grade", grade))
+    grades = graded.groupBy("grade").agg(F.sum("rows").alias("rows"))
+    grades = grades.withColumn("so_far", F.sum("rows").over(Window.orderBy(F.desc("grade"))))
+    grades = materialize(grades.where(F.col("so_far") <= max_grams))
+    return materialize(lookup(graded, grades, ["grade"], "left_semi"))
+
+
+def _estimate_as_table(
+    counts: DataFrame, column: str, max_grams: int, store: Callable[[DataFrame], DataFrame]
+) -> LanguageModel:
+    counts = counts.where(F.col(column) > 0)
+    languages = sorted(language for (language,) in counts.select("lang").distinct().collect())
+    if not languages:
+        return LanguageModel((), (), ())
+    number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
+    counts = counts.select(number, "gram", column).toDF("language", "gram", "count")
+    table = store(all_weights(counts))
+
+    # A gram also needs weights of the languages that lack it, so fewer grams may fit.
+    most_weights = 2 * ORDER * max_grams
+    while True:
+        needed = weights_for(_commonest(counts, max_grams), table)
+        needed = materialize(needed.select("part", "key", F.inline("weights")).distinct())
+        if max_grams <= 0 or needed.count() <= most_weights:
+            break
+        max_grams //= 2
+
+    def by_language(part: int) -> list[HashArray]:
+        rows = needed.where(F.col("part") == part).select("language", "key", "weight").toArrow()
+        numbers, keys, weights = (values.to_numpy() for values in rows.columns)
+        masks = (numbers == number for number in range(len(languages)))
+        return [HashArray.of(keys[own].view(np.uint64), weights[own]) for own in masks]
+
+    shares, backoffs = (zip(*[by_language(sign * order) for order in ORDERS]) for sign in (1, -1))
+    models = tuple(map(CharacterModel, shares, backoffs))
+    return LanguageModel(tuple(languages), models, (0.0,) * len(languages), table=table)
 
 
 def _estimate(counts: pa.Table, column: str) -> LanguageModel:
@@ -270,10 +370,9 @@ def _calibrated(
 ) -> LanguageModel:
     """Calibrate a model by how its twin `trial` scores texts that it has not seen."""
 
-    def measure(texts: pa.Array) -> list:
-        bits, chars = trial.cross_entropies(texts)
+    def measure(bits: np.ndarray, chars: np.ndarray) -> list:
         losses = np.hstack([_posterior_bits(bits, chars, heat) for heat in _TEMPERATURES])
-        return [lists_of(bits), lists_of(losses), _steadiness(chars) * _has_letter(texts)]
+        return [lists_of(bits), lists_of(losses), _steadiness(chars)]
 
     schema = "bits array<double>, losses array<double>, steadiness double"
     own = F.array_position(F.lit(list(trial.languages)), F.col("lang")) - 1
@@ -282,7 +381,7 @@ def _calibrated(
         f"loss_{heat}": F.least(F.col("losses")[own + number * len(trial.languages)], F.lit(16))
         for number, heat in enumerate(_TEMPERATURES)
     }
-    scored = with_computed(unseen, F.col("text"), measure, schema, _BATCH_BYTES)
+    scored = _with_judged(unseen, F.col("text"), trial, measure, schema)
     scored = scored.withColumns({"bits": F.col("bits")[own], **losses}).drop("text", "losses")
     scored = materialize(scored.where("steadiness > 0"))
 

@@ -72,6 +72,17 @@ def test_a_bounded_model_still_tells_languages_apart(spark, training):
     assert set(tuples(found, "lang_pred")) == {("south",)}
 
 
+@pytest.mark.parametrize("max_grams", [0, 600])
+def test_the_bound_on_memory_has_no_bearing_on_the_result(spark, training, model, max_grams):
+    split = fit_language_model(training, max_grams=max_grams)
+    assert split.languages == model.languages and split.usual == pytest.approx(model.usual)
+    assert (split.tolerance, split.temperature) == (model.tolerance, model.temperature)
+    texts = [text for language in ALPHABETS for text in texts_in(language, 20, 5)]
+    docs = with_clashing_columns(documents(spark, [*texts, texts[0], None, "", "12", "語語語語𐐀"]))
+    found, expected = (records(with_language(docs, each).sort("doc_id")) for each in (split, model))
+    assert found == [pytest.approx(row, abs=1e-9) for row in expected]
+
+
 def test_odd_rows(spark, model):
     mostly_south = "krüst " * 20_000 + "limón " * 300_000
     texts = [None, "", "12 + 3 🙂", "KRÜST", "KRÜST", mostly_south, "𐐀"]
