@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from fleetlens.llm import gram_blocks
 from fleetlens.llm.arrays import Ragged
-from fleetlens.llm.edit_distance import edit_distance, is_within
+from fleetlens.llm.edit_distance import edit_distance, is_within, may_be_similar
 from fleetlens.llm.lines import drop_repeated_lines, normalised
 from fleetlens.llm.queries import line_dedup
 from fleetlens.llm.simhash import majority_bits, simhash_blocks
@@ -116,6 +116,41 @@ def test_a_block_too_full_to_hold_loses_no_line(monkeypatch):
     assert sorted(np.unique(found["bucket"], return_counts=True)[1]) == [2, 3, 15]
 
 
+@settings(max_examples=500, deadline=None, database=None, derandomize=True)
+@given(st.integers(), st.integers(1, 400), st.integers(0, 30))
+def test_the_bound_on_grams_never_parts_lines_at_their_own_similarity(seed, length, edits):
+    draw = Random(seed)
+    one = other = "".join(draw.choices("abcdé𠀋 ", k=length))
+    for _ in range(edits):
+        at = draw.choice([0, len(other), draw.randint(0, len(other))])
+        other = other[:at] + draw.choice(["", "z"]) + other[at + draw.randint(0, 1) :]
+    texts = sorted([one, other], key=len)
+    similarity = 1 - Fraction(edit_distance(one, other), len(texts[1]))
+    assert may_be_similar(pa.array(texts), np.array([1]), np.array([0]), similarity).all()
+
+
+@pytest.mark.parametrize("rows_per_cell", [48_000, 20])
+def test_long_lines_from_few_words_share_a_bucket_only_with_their_copies(
+    spark, monkeypatch, rows_per_cell
+):
+    # The lines, and the typing errors in their copies, are made up for the test.
+    monkeypatch.setattr(gram_blocks, "_ROWS_PER_CELL", rows_per_cell, raising=False)
+    draw = Random(4)
+    stock = ["".join(draw.choices("abcdefghijklmnop", k=3)) for _ in range(70)]
+    lines = [" ".join(draw.choices(stock, k=200)) for _ in range(200)]
+    lines += ["".join("z" if at % 8 == 7 else c for at, c in enumerate(x)) for x in lines[:20]]
+    table = {
+        "node": [bytes([n]) * 16 for n in range(220)],
+        "size": list(map(len, lines)),
+        "fingerprint": [row.tobytes() for row in gram_blocks.gram_fingerprints(pa.array(lines))],
+        "line": lines,
+    }
+    found = gram_blocks.near_buckets(spark.createDataFrame(pa.table(table)), Fraction(17, 20))
+    buckets = {row["node"][0]: set(row["near"]) for row in records(found)}
+    assert all(buckets[n] & buckets[200 + n] for n in range(20))
+    assert len(buckets) < 50
+
+
 def test_odd_rows(spark):
     long = " ".join(words(Random(2), 60_000))
     rows = [
