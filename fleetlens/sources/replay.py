@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import DAY_SECONDS, time_bucket, utc_date
-from fleetlens.operators.sizing import on_all_cores
 from fleetlens.session import scratch_folder
 from fleetlens.sources.catalog import NULL_PARTITION
 from fleetlens.sources.files import Files
@@ -78,7 +77,9 @@ def replay(
     """
     table.create(rows.schema, partition_by)
     spark, folder = rows.sparkSession, f"{scratch_folder(rows.sparkSession)}/deliveries"
-    numbered = on_all_cores(rows.withColumn("delivery", delivery), partition_by or "delivery")
+    # Unlike a plain repartition, the hint divides a large date or delivery among many tasks.
+    keys = ["delivery", partition_by] if partition_by else ["delivery"]
+    numbered = rows.withColumn("delivery", delivery).hint("rebalance", *keys)
     numbered.write.partitionBy("delivery").parquet(folder)
     names = Files(spark, folder).names(folder)
     for count, name in enumerate(sorted(names, key=lambda name: int(name.split("=")[1])), 1):
