@@ -10,11 +10,13 @@ from fleetlens.functions.json_lines import common_type, json_kind
 from fleetlens.functions.times import utc_date
 from fleetlens.operators.joins import lookup
 from fleetlens.schemas import BRONZE_COLUMNS, EVENT_SCHEMA, RESCUED
+from fleetlens.session import session_settings
 from fleetlens.sources.datasets import load
 from fleetlens.sources.landing import (
     file_name,
     land_files,
     landed_fields,
+    listing_settings,
     parse_lines,
     parse_lines_with_rescue,
     read_landing,
@@ -66,7 +68,8 @@ def load_bronze(
         .option("checkpointLocation", namespace.checkpoint("bronze"))
         .trigger(availableNow=True)
     )
-    run_until_drained(namespace.spark, lambda: writer.toTable(namespace.bronze.name))
+    with session_settings(namespace.spark, listing_settings(namespace)):
+        run_until_drained(namespace.spark, lambda: writer.toTable(namespace.bronze.name))
 
 
 def new_fields(lines: DataFrame, taken: list[str]) -> list[StructField]:
@@ -98,7 +101,8 @@ def _add_new_fields(namespace: Namespace) -> None:
         if added := namespace.bronze.add_columns(new_fields(lines, taken)):
             log.info("Added the columns %s to %s", added, namespace.bronze.name)
 
-    drain(namespace, "bronze_schema", read_landing(namespace), widen)
+    with session_settings(namespace.spark, listing_settings(namespace)):
+        drain(namespace, "bronze_schema", read_landing(namespace), widen)
 
 
 def _loaded_fields(namespace: Namespace) -> StructType:

@@ -205,6 +205,19 @@ def test_a_backlog_is_worked_off_in_bounded_batches_of_few_jobs(spark, namespace
     assert 0 < len(context.statusTracker().getJobIdsForGroup(*runs)) <= 3 * 12
 
 
+def test_no_job_lists_the_landed_files_again(spark, namespace):
+    def jobs_to_load(count: int) -> int:
+        for number in range(count):
+            land(namespace, f"{count}-{number}", as_json([raw_event(f"{count}-{number}")]))
+        scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+        before = scheduler.numTotalJobs()
+        load_bronze(namespace, evolve=True)
+        return scheduler.numTotalJobs() - before
+
+    assert jobs_to_load(20) >= jobs_to_load(40)
+    assert namespace.bronze.read().count() == 60
+
+
 def test_new_fields_become_columns_and_misfits_keep_their_own_text(spark, namespace):
     def load(name: str, *fields: str) -> None:
         lines = (f'{{"event_id": "{name}{n}", "lat": 1, {more}}}' for n, more in enumerate(fields))
