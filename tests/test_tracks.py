@@ -10,6 +10,7 @@ from unittest.mock import patch
 import pytest
 
 from fleetlens.operators import scan
+from fleetlens.plans.places import roads
 from fleetlens.plans.places.roads import RoadNetwork, _in_shares
 from fleetlens.plans.tracks import simplify
 from fleetlens.plans.tracks.cleaning import (
@@ -20,6 +21,7 @@ from fleetlens.plans.tracks.cleaning import (
 )
 from fleetlens.plans.tracks.export import export_routes, read_routes
 from fleetlens.plans.tracks.simplify import track_simplify
+from fleetlens.session import session_settings
 from tests.building import DAY, event, history, local_path
 from tests.comparing import distance_km, records, stored_rows, tuples
 from tests.running import STRAINED, run_side_by_side
@@ -227,3 +229,34 @@ def test_the_hops_of_one_tile_spread_over_many_tasks(spark):
     shares = _in_shares(hops, hops_per_task=100).groupBy("ring", "_cube", "share").count()
     sizes = [row["count"] for row in records(shares)]
     assert len(sizes) == 50 and max(sizes) < 200
+
+
+def grid_nodes(spark):
+    place = ["40 + id div 30 * 1e-3 AS lat", "10 + id % 30 * 1e-3 AS lon"]
+    return spark.range(900).selectExpr("id AS node", *place)
+
+
+def test_choosing_the_nearest_neighbours_shuffles_only_the_nodes(spark):
+    links = roads._links_within(grid_nodes(spark), 0.2, tasks=3)
+    with session_settings(spark, roads._SETTINGS):
+        assert links._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    assert {1, 30} <= {row["target"] for row in records(links.where("source = 0"))}
+
+
+def test_a_tile_with_many_nodes_is_copied_for_fewer_shares_and_loses_no_hop(spark):
+    place = ["40.0d AS previous_lat", "10.0d AS previous_lon", "1.0d AS hop_km"]
+    hops = spark.range(5_000).selectExpr("id AS from_node", "-1 - id AS to_node", *place)
+    nodes = spark.range(5_000).selectExpr("id AS node", "40.0d AS lat", "10.0d AS lon")
+    shares = _in_shares(hops, hops_per_task=100, nodes=nodes).groupBy("share").count()
+    sizes = [row["count"] for row in records(shares)]
+    assert len(sizes) == 2 and sum(sizes) == 5_000
+
+
+def test_each_share_is_offered_a_link_once_whatever_its_ring_and_direction(spark):
+    place = ["40.0d AS previous_lat", "10.0d AS previous_lon", "1.0d AS hop_km"]
+    hops = spark.range(2).selectExpr("id AS from_node", "1 - id AS to_node", *place)
+    tiles = _in_shares(hops, hops_per_task=1).select("ring", "_cube", "shares").distinct()
+    ends = ["0 AS area", "id % 2 AS source", "1 - id % 2 AS target"]
+    links = spark.range(8).selectExpr(*ends, "40.0d AS lat", "10.0d AS lon", "0.5d AS km")
+    offered = roads._offered_links(links, tiles).select("share", "source", "target", "cost")
+    assert sorted(map(tuple, offered.collect())) == [(0, [0], [1], [0.25]), (1, [0], [1], [0.25])]
