@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.times import time_bucket, utc_date
 from fleetlens.jobs.register import seed_register, truck_attributes
 from fleetlens.jobs.silver import import_history, namespace_with_history
+from fleetlens.operators.dedup import drop_listed, possibly_among
 from fleetlens.operators.joins import lookup
 from fleetlens.operators.tracks import TRACK_ORDER
 from fleetlens.schemas import EVENT_COLUMNS, REPRESENTS, REWRITTEN, TRUCK_ATTRIBUTES
@@ -84,12 +85,14 @@ def apply_retention(namespace: Namespace, cutoff: date | None = None) -> int:
         return 0
 
     rows = silver.where(on_dates("event_date", dates))
-    kept = materialize(_first_per_period(rows.where(is_identified)))
-    removed = rows.where(is_identified).join(kept, "event_id", "left_anti")
-    archive = namespace.archive
-    # An interrupted run may have archived these rows without removing them from Silver.
-    archived = archive.read_or_empty(rows.schema).where(on_dates("event_date", dates))
-    moved = removed.join(archived, "event_id", "left_anti").drop(REPRESENTS, REWRITTEN)
+    identified, archive = rows.where(is_identified), namespace.archive
+    kept = materialize(_first_per_period(identified))
+    settled = kept.select("event_id")
+    if archive.exists():
+        # An interrupted run may have archived these rows without removing them from Silver.
+        archived = archive.read().where(on_dates("event_date", dates))
+        settled = settled.union(materialize(possibly_among(archived, identified, "event_id")))
+    moved = drop_listed(identified.drop(REPRESENTS, REWRITTEN), settled, "event_id")
     archive.append(moved.hint("rebalance", "event_date"), "event_date")
 
     remaining = kept.unionByName(rows.where(~is_identified))

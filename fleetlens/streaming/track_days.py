@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.jobs.gold import SUMMARY_ORDER
-from fleetlens.operators.joins import join_on, lookup
+from fleetlens.operators.joins import join_on, screened, spare_name
 from fleetlens.operators.ordered import with_previous
 from fleetlens.operators.tracks import TRUCK, TRUCK_DAY
 from fleetlens.session import materialize
@@ -45,7 +45,9 @@ def follow_track_days(
         dates = distinct_dates(affected, "event_date")
         events = usable(all_events(namespace, dates))
         days = affected.select(*TRUCK_DAY)
-        replace_rows(result, days, derive(_steps(events, affected)), "event_date", dates, load)
+        derived = derive(_steps(events, affected))
+        rows = join_on(materialize(derived), days, TRUCK_DAY, "left_semi", null_safe=True)
+        replace_rows(result, days, rows, "event_date", dates, load)
         replace_rows(day_ends, days, affected.drop("start"), "event_date", dates, load)
 
     follow_silver(namespace, job, refresh)
@@ -68,13 +70,14 @@ def _affected_days(events: DataFrame, day_ends: Table) -> DataFrame:
 
 
 def _steps(events: DataFrame, affected: DataFrame) -> DataFrame:
-    starts = affected.select(
-        *TRUCK_DAY, F.col("start.lat").alias("start_lat"), F.col("start.lon").alias("start_lon")
-    )
-    days = lookup(events, starts, TRUCK_DAY, "inner", null_safe=True)
-    return with_previous(days, TRUCK_DAY, SUMMARY_ORDER, ["lat", "lon"]).withColumns(
-        {
-            "previous_lat": F.coalesce("previous_lat", "start_lat"),
-            "previous_lon": F.coalesce("previous_lon", "start_lon"),
-        }
-    )
+    """The events of the affected truck-days, and of a few others, with their previous positions.
+
+    Each day is led by a row with its start, so its events are shuffled once and for no join.
+    """
+    day, is_event = spare_name(events, "_day"), spare_name(events, "_is_event")
+    keyed = (rows.withColumn(day, F.xxhash64(*TRUCK_DAY)) for rows in (events, affected))
+    wanted = screened(*keyed, day).drop(day).withColumn(is_event, F.lit(True))
+    starts = affected.select(*TRUCK_DAY, "start.lat", "start.lon", F.lit(False).alias(is_event))
+    led = wanted.unionByName(starts, allowMissingColumns=True)
+    steps = with_previous(led, TRUCK_DAY, [is_event, *SUMMARY_ORDER], ["lat", "lon"])
+    return steps.where(is_event).drop(is_event)
