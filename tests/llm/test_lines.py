@@ -3,6 +3,7 @@
 from fractions import Fraction
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,8 @@ from hypothesis import strategies as st
 
 from fleetlens.llm import gram_blocks
 from fleetlens.llm.arrays import Ragged
-from fleetlens.llm.edit_distance import edit_distance, is_within, may_be_similar
-from fleetlens.llm.lines import drop_repeated_lines, normalised
+from fleetlens.llm.edit_distance import edit_distance, edit_distances, is_within, may_be_similar
+from fleetlens.llm.lines import _connect, drop_repeated_lines, normalised
 from fleetlens.llm.queries import line_dedup
 from fleetlens.llm.simhash import majority_bits, simhash_blocks
 from tests.comparing import assert_same_rows, records, stored_rows, tuples
@@ -39,6 +40,56 @@ def test_edit_distance_equals_the_plain_table(one, other):
     assert is_within(one, other, row[-1]) and not is_within(one, other, row[-1] - 1)
 
 
+def test_edit_distances_side_by_side_equal_those_of_single_pairs():
+    draw = Random(5)
+    lengths = [0, 1, 2, 63, 64, 65, 127, 128, 129, 200] * 7
+    texts = ["".join(draw.choices("aé𠀋 ", k=length)) for length in lengths]
+    texts += [text[3:] + "a" for text in texts[:10]]
+    ones, others = np.divmod(np.arange(len(texts) ** 2), len(texts))
+    expected = [edit_distance(texts[m], texts[n]) for m, n in zip(ones, others)]
+    assert edit_distances(pa.array(texts), ones, others).tolist() == expected
+
+
+def test_lines_from_one_template_are_not_measured_pair_by_pair():
+    # The lines are made up for the test.
+    draw = Random(6)
+    codes = ["".join(draw.choices("abcdefgh", k=draw.randint(12, 14))) for _ in range(200)]
+    lines = [f"your order has been sent under the number {code}" for code in codes]
+    texts = pa.array(lines)
+    heads = np.hstack([simhash_blocks(texts).view(np.uint8), gram_blocks.gram_fingerprints(texts)])
+    payloads = [head.tobytes() + line.encode() for head, line in zip(heads, lines)]
+    with patch("fleetlens.llm.lines.is_within", wraps=is_within) as measure:
+        roots = _connect(payloads, Fraction(17, 20)).tolist()
+    links = [(m, n) for m, n in combinations(range(200), 2) if is_within(codes[m], codes[n], 8)]
+    first = smallest_linked(range(200), links)
+    assert roots == [first[n] for n in range(200)]
+    assert measure.call_count < 3 * len(lines)
+
+
+def test_the_search_of_a_block_meets_each_partner_and_no_other_line():
+    draw, threshold = np.random.default_rng(7), Fraction(17, 20)
+    prints = draw.integers(256, size=(3_000, gram_blocks.WIDTH), dtype=np.uint8)
+    seats = np.arange(len(prints))
+    ends = np.minimum(seats + 1 + seats**2 // 40_000, len(seats))
+    expected, used = seats.copy(), set()
+    for one in range(0, 2_700, 3):
+        other = int(draw.choice([ends[one], ends[one] - 1, draw.integers(one, ends[one])]))
+        if not used & {one, other}:
+            used |= {one, other}
+            prints[other] = prints[one]
+            expected[other] = one if other < ends[one] else other
+    groups = gram_blocks._Groups(prints, None, threshold)
+    groups.search(seats, ends)
+    assert groups.roots.tolist() == expected.tolist()
+
+
+def test_deflated_lines_are_smaller_and_come_back_unchanged():
+    lines = [" ".join(words(Random(8), 200)), "", "é 𠀋", " ".join(words(Random(9), 20_000))]
+    packed = gram_blocks.deflated(pa.array(lines))
+    assert gram_blocks._as_text(packed).to_pylist() == lines
+    assert len(packed[0].as_py()) < 0.7 * len(lines[0])
+
+
 def test_majorities_equal_counting_each_bit():
     lengths = np.array([0, 1, 2, 255, 256, 0, 1_000, 7])
     values = np.random.default_rng(1).integers(2**64, size=lengths.sum(), dtype=np.uint64) | 1
