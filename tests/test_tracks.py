@@ -223,6 +223,18 @@ def test_a_long_hop_in_the_far_north_follows_a_sparsely_sampled_road(spark):
     assert segments == [pytest.approx((2, 3.75), rel=0.01)] * 4
 
 
+def test_trips_are_summed_without_shuffling_positions_or_speeds(spark):
+    fixes = (event(f"{n}", 60 * n, lat=40 + n / 200) for n in range(3))
+    network = RoadNetwork(history(spark, fixes))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        trips = network.trips()
+        plan = spark._jvm.PythonSQLUtils.explainString(trips._jdf.queryExecution(), "formatted")
+    shuffled = " ".join(part.splitlines()[0] for part in plan.split(") Exchange\n")[1:])
+    assert "hop_km#" in shuffled
+    assert not any(f"{name}#" in shuffled for name in ("lat", "lon", "speed_kmh", "driver"))
+    assert tuples(trips, "first_event_id", "hops", "matched_hops") == [("0", 2, 2)]
+
+
 def test_the_hops_of_one_tile_spread_over_many_tasks(spark):
     place = ["40.0d AS previous_lat", "10.0d AS previous_lon", "1.0d AS hop_km"]
     hops = spark.range(5_000).selectExpr("id div 5 AS from_node", "-1 - id AS to_node", *place)
