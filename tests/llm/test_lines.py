@@ -202,6 +202,34 @@ def test_long_lines_from_few_words_share_a_bucket_only_with_their_copies(
     assert len(buckets) < 50
 
 
+@pytest.mark.parametrize("pass_bytes", [2**28, 2**18])
+def test_only_lines_in_doubt_are_shuffled_with_their_texts(spark, monkeypatch, pass_bytes):
+    # The lines, and the typing errors in their copies, are made up for the test.
+    monkeypatch.setattr(gram_blocks, "_SMALLEST_PASS_BYTES", pass_bytes, raising=False)
+    draw = Random(10)
+    lines = ["".join(draw.choices("abcdefghijklmnop ", k=k)) for k in [9_000] * 5 + [200] * 245]
+    lines += ["".join("z" if at % 7 == 6 else c for at, c in enumerate(x)) for x in lines[:5]]
+    table = {
+        "node": [bytes([n]) * 16 for n in range(255)],
+        "size": list(map(len, lines)),
+        "fingerprint": [row.tobytes() for row in gram_blocks.gram_fingerprints(pa.array(lines))],
+        "line": lines,
+    }
+    rows = spark.createDataFrame(pa.table(table))
+    repartition, texts_shuffled = type(rows).repartition, []
+
+    def counting(seats, *keys):
+        texts_shuffled.append(seats.count() if "line" in seats.columns else 0)
+        return repartition(seats, *keys)
+
+    monkeypatch.setattr(type(rows), "repartition", counting)
+    found = gram_blocks.near_buckets(rows, Fraction(17, 20))
+    buckets = {row["node"][0]: row["near"] for row in records(found)}
+    assert sorted(buckets) == [*range(5), *range(250, 255)]
+    assert all(buckets[n] == buckets[250 + n] for n in range(5))
+    assert 0 < sum(texts_shuffled) < len(lines)
+
+
 def test_odd_rows(spark):
     long = " ".join(words(Random(2), 60_000))
     rows = [
