@@ -15,6 +15,7 @@ from fleetlens.llm import gram_blocks
 from fleetlens.llm.arrays import Ragged
 from fleetlens.llm.edit_distance import edit_distance, edit_distances, is_within, may_be_similar
 from fleetlens.llm.lines import _connect, drop_repeated_lines, normalised
+from fleetlens.llm.outlines import outlines, outlines_allow
 from fleetlens.llm.queries import line_dedup
 from fleetlens.llm.simhash import majority_bits, simhash_blocks
 from tests.comparing import assert_same_rows, records, stored_rows, tuples
@@ -167,6 +168,15 @@ def test_a_block_too_full_to_hold_loses_no_line(monkeypatch):
     assert sorted(np.unique(found["bucket"], return_counts=True)[1]) == [2, 3, 15]
 
 
+def test_the_last_block_of_a_task_is_searched_across_its_batches():
+    prints = [np.random.default_rng(n % 4).bytes(gram_blocks.WIDTH) for n in range(12)]
+    nodes = [bytes([n]) * 16 for n in range(12)]
+    rows = pa.table({"node": nodes, "block": [1] * 12, "size": [9] * 12, "fingerprint": prints})
+    found = pa.Table.from_batches(gram_blocks._split_blocks(rows.to_batches(4), Fraction(17, 20)))
+    buckets = found.sort_by("node")["bucket"].to_pylist()
+    assert len(set(buckets)) == 4 and buckets == buckets[:4] * 3
+
+
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
 @given(st.integers(), st.integers(1, 400), st.integers(0, 30))
 def test_the_bound_on_grams_never_parts_lines_at_their_own_similarity(seed, length, edits):
@@ -230,6 +240,53 @@ def test_only_lines_in_doubt_are_shuffled_with_their_texts(spark, monkeypatch, p
     assert 0 < sum(texts_shuffled) < len(lines)
 
 
+def test_lines_that_are_near_by_chance_are_not_searched_again(spark, monkeypatch):
+    # The lines, and the typing errors in their copies, are made up for the test.
+    draw = Random(11)
+    stock = ["".join(draw.choices("abcdefghijklmnop", k=3)) for _ in range(70)]
+    lines = [" ".join(draw.choices(stock, k=200)) for _ in range(600)]
+    copies = ["".join("z" if at % 7 == 6 else c for at, c in enumerate(x)) for x in lines[:5]]
+    search, searched_again = gram_blocks._searched, []
+
+    def noting(seats, threshold, *text):
+        if text:
+            searched_again.extend(tuples(seats.select("line")))
+        return search(seats, threshold, *text)
+
+    monkeypatch.setattr(gram_blocks, "_searched", noting)
+    texts = ["\n".join(lines), "\n".join(copies), "!\n".join(copies).upper()]
+    found = drop_repeated_lines(documents(spark, texts))
+    assert_same_rows(tuples(found), [(0, texts[0], 0), (1, "", 5), (2, "", 5)])
+    assert 0 < len(searched_again) <= 2 * len(copies)
+    again = gram_blocks._as_text(pa.array([line for (line,) in searched_again]))
+    assert set(again.to_pylist()) <= {*lines[:5], *copies}
+
+
+@settings(max_examples=500, deadline=None, database=None, derandomize=True)
+@given(st.integers(), st.integers(1, 400), st.integers(0, 60))
+def test_outlines_never_part_lines_at_their_own_similarity(seed, length, edits):
+    draw = Random(seed)
+    one = other = "".join(draw.choices("abcdé𠀋 ", k=length))
+    for _ in range(edits):
+        at = draw.choice([0, len(other), draw.randint(0, len(other))])
+        other = other[:at] + draw.choice(["", "z"]) + other[at + draw.randint(0, 1) :]
+    texts = sorted([one, other], key=len)
+    similarity = 1 - Fraction(edit_distance(one, other), len(texts[1]))
+    drawn, sizes = outlines(pa.array(texts)), np.array([len(text) for text in texts])
+    assert outlines_allow(drawn, sizes, np.array([1]), np.array([0]), similarity).all()
+
+
+@pytest.mark.parametrize("length", [40, 64, 65, 300, 3_000])
+def test_outlines_part_unrelated_lines_and_keep_shifted_ones(length):
+    draw, shift = Random(length), length * 15 // 200
+    texts = [" ".join(words(draw, length)) for _ in range(30)]
+    lines = [text[start : start + length] for start in (0, shift) for text in texts]
+    ones, others = np.divmod(np.arange(60**2), 60)
+    drawn, sizes = outlines(pa.array(lines)), np.full(60, length)
+    allowed = outlines_allow(drawn, sizes, ones, others, Fraction(17, 20))
+    assert allowed.tolist() == (ones % 30 == others % 30).tolist()
+
+
 def test_odd_rows(spark):
     long = " ".join(words(Random(2), 60_000))
     rows = [
